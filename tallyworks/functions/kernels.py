@@ -1,0 +1,139 @@
+"""Array kernels for the inner loops that would otherwise need one Spark row per step.
+
+Each works on one bounded piece of data that Spark has partitioned, and Spark combines the results.
+"""
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# The kernels travel with the job, so executors need numpy and pyarrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_CHUNK = 1 << 20
+
+
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long arrays as a matrix of doubles."""
+    values = pa.chunked_array(vectors).combine_chunks().flatten()
+    return values.to_numpy().astype(np.float64).reshape(len(vectors), -1)
+
+
+def count_characters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn batches of ``(group, text)``, the text as UTF-8 bytes, into ``(group, ch, n)``."""
+    for batch in batches:
+        grouped = pa.table(batch).group_by("group", use_threads=False).aggregate([("text", "list")])
+        for group, texts in zip(grouped["group"], grouped["text_list"]):
+            text = "".join(piece.decode("utf-8", "replace") for piece in texts.as_py())
+            for start in range(0, len(text), _CHUNK):
+                codes = np.frombuffer(text[start : start + _CHUNK].encode("utf-32-le"), "<u4")
+                counts = np.bincount(codes)
+                seen = np.flatnonzero(counts)
+                columns = [pa.repeat(group, len(seen)), [chr(code) for code in seen], counts[seen]]
+                yield pa.record_batch(columns, names=["group", "ch", "n"])
+
+
+def _row_chunks(matrix: np.ndarray, n_partners: int) -> list[slice]:
+    """Slices of rows small enough that their products with all partners fit in a few megabytes."""
+    step = max(1, _CHUNK // n_partners)
+    return [slice(start, start + step) for start in range(0, len(matrix), step)]
+
+
+def _angles(matrix: np.ndarray, axes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows' lengths, and the angle between each row and each unit axis."""
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    cosines = matrix @ axes.T / np.where(lengths > 0, lengths, 1)
+    return lengths, np.arccos(np.clip(cosines, -1, 1))
+
+
+def nearest_axis(vectors: pa.Array, axes: np.ndarray) -> pa.StructArray:
+    """For each vector the index ``cone`` of the closest axis, the ``angle`` to it, its ``length``."""
+    matrix, pieces = to_matrix(vectors), []
+    for rows in _row_chunks(matrix, len(axes)):
+        lengths, angles = _angles(matrix[rows], axes)
+        pieces.append((angles.argmin(axis=1).astype(np.int32), angles.min(axis=1), lengths[:, 0]))
+    columns = [np.concatenate(column) for column in zip(*pieces)]
+    return pa.StructArray.from_arrays(columns, names=["cone", "angle", "length"])
+
+
+def reachable_cones(
+    vectors: pa.Array, floors: pa.Array, axes: np.ndarray, widths: np.ndarray, reaches: np.ndarray
+) -> pa.Array:
+    """For each vector, the cones that could hold a partner whose dot product reaches its floor.
+
+    A cone's members lie within ``widths`` radians of its axis and are at most ``reaches`` long.
+    """
+    matrix, floor_column, found = to_matrix(vectors), floors.to_numpy()[:, None], []
+    for rows in _row_chunks(matrix, len(axes)):
+        lengths, angles = _angles(matrix[rows], axes)
+        # The small allowance keeps a rounding error from hiding a tie.
+        best_cosine = np.cos(np.clip(angles - widths, 0, np.pi / 2)) + 1e-6
+        found.extend(map(np.flatnonzero, lengths * reaches * best_cosine >= floor_column[rows]))
+    return pa.array(found, pa.list_(pa.int32()))
+
+
+def top_dot_products(queries: pa.Table, targets: pa.Table, k: int) -> pa.Table:
+    """``(query_id, target_id, score)`` for each query's ``k`` best targets, ties to the lower id.
+
+    A query's ``excluded`` ids, all of which are among the targets, are passed over.
+    """
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    if queries.num_rows and targets.num_rows:
+        targets = targets.sort_by("target_id")
+        query_ids, target_ids = queries["query_id"].to_numpy(), targets["target_id"].to_numpy()
+        matrix, partners = to_matrix(queries["vector"]), to_matrix(targets["vector"]).T
+        excluded, cut = queries["excluded"].combine_chunks(), max(0, len(target_ids) - k)
+        for chunk in _row_chunks(matrix, len(target_ids)):
+            scores, banned = matrix[chunk] @ partners, excluded[chunk]
+            owners = np.repeat(np.arange(len(scores)), banned.value_lengths().fill_null(0))
+            scores[owners, np.searchsorted(target_ids, banned.flatten())] = -np.inf
+            kth_best = np.partition(scores, cut, axis=1)[:, cut, None]
+            rows, columns = np.nonzero(scores >= np.maximum(kth_best, np.finfo(float).min))
+            values = scores[rows, columns]
+            best_first = np.lexsort((columns, -values, rows))
+            kept = best_first[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+            found.append((query_ids[chunk][rows[kept]], target_ids[columns[kept]], values[kept]))
+    columns = [np.concatenate(column) for column in zip(*found)]
+    return pa.table(columns, names=["query_id", "target_id", "score"])
+
+
+def co_rating_sums(left: pa.Table, right: pa.Table, min_common: int, k: int) -> pa.Table:
+    """Multiply two sparse blocks of ``(user_id, item_id, rating, length, is_split)`` over users.
+
+    Gives ``(item_id, other_id, n_common, dot, lengths)``. A sum that involves a split item is only
+    a part and is always returned. The others are complete, so only those are returned that are
+    among an item's ``k`` best cosines with at least ``min_common`` users.
+    """
+    no_ids = np.empty(0, np.int64)
+    found = [(no_ids, no_ids, no_ids, np.empty(0), np.empty(0))]
+    names = ("user_id", "item_id", "rating", "length", "is_split")
+    left, right = left.sort_by("item_id"), right.sort_by("user_id")
+    users, items, ratings, lengths, is_split = (left[name].to_numpy() for name in names)
+    raters, rated, other_ratings, other_lengths, other_split = (right[n].to_numpy() for n in names)
+    other_ids, first_rows, other_index = np.unique(rated, return_index=True, return_inverse=True)
+    other_lengths, other_split = other_lengths[first_rows], other_split[first_rows]
+    # For each rating on the left, the stretch of the same user's ratings on the right.
+    starts = np.searchsorted(raters, users)
+    sizes = np.searchsorted(raters, users, side="right") - starts
+
+    for item, row, n_rows in zip(*np.unique(items, return_index=True, return_counts=True)):
+        own = slice(row, row + n_rows)
+        ends = np.cumsum(sizes[own])
+        matches = np.repeat(starts[own] + sizes[own] - ends, sizes[own]) + np.arange(ends[-1])
+        others = other_index[matches]
+        products = np.repeat(ratings[own], sizes[own]) * other_ratings[matches]
+        counts, dots = np.bincount(others), np.bincount(others, products)
+        partners = np.flatnonzero(counts)
+        partners = partners[other_ids[partners] != item]
+        is_part = is_split[row] | other_split[partners]
+        complete = partners[~is_part & (counts[partners] >= min_common)]
+        cosines = dots[complete] / (lengths[row] * other_lengths[complete])
+        best = complete[np.argsort(-cosines, kind="stable")[:k]]
+        kept = np.concatenate([partners[is_part], best])
+        norms = lengths[row] * other_lengths[kept]
+        found.append((np.full(len(kept), item), other_ids[kept], counts[kept], dots[kept], norms))
+    columns = [np.concatenate(column) for column in zip(*found)]
+    return pa.table(columns, names=["item_id", "other_id", "n_common", "dot", "lengths"])
