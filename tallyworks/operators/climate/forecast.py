@@ -1,7 +1,7 @@
 """A one-day-ahead temperature forecast for every place."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.climate.daily import PLACE, by_date, daily_values
@@ -24,7 +24,7 @@ def _features(readings: DataFrame) -> DataFrame:
         daily_values(readings)
         .withColumns({"previous_temp": previous_day_temp(), **means})
         .where(F.col("previous_temp").isNotNull())
-        .withColumns({name: F.col(name) - F.col("previous_temp") for name in _FEATURES})
+        .withColumns({name: F.zeroifnull(F.col(name) - F.col("previous_temp")) for name in means})
     )
 
 

@@ -42,16 +42,17 @@ def assign_zones(profiles: DataFrame, centres: Sequence[Sequence[float]], k: int
     zone that is lacking is then founded on the profile farthest from all centres.
     """
     while True:
-        assigned = profiles.withColumn("nearest", _nearest(centres))
         outliers = (
-            assigned.groupBy("nearest.zone")
+            profiles.withColumn("nearest", _nearest(centres))
+            .groupBy("nearest.zone")
             .agg(F.max(F.struct("nearest.distance", "profile")).alias("outlier"))
             .collect()
         )
+        used = [centres[row.zone - 1] for row in sorted(outliers)]
         farthest = max(row.outlier for row in outliers)
-        if len(outliers) == k or farthest.distance == 0:
-            return assigned.select(*profiles.columns, "nearest.zone")
-        centres = [*(centres[row.zone - 1] for row in sorted(outliers)), farthest.profile]
+        if len(used) == k or farthest.distance == 0:
+            return profiles.withColumn("zone", _nearest(used)["zone"])
+        centres = [*used, farthest.profile]
 
 
 def climate_zones(readings: DataFrame, k: int = 6, seed: int = 42) -> DataFrame:

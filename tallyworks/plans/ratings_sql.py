@@ -12,7 +12,7 @@ _RATING_FIELDS = f"""
 {decimal(_field(3))} AS rating
 """
 
-_CURRENT_RATINGS = """(
+CURRENT_RATINGS = """(
     SELECT * FROM ratings WHERE isfinite(rating)
     QUALIFY row_number() OVER (
         PARTITION BY user_id, item_id ORDER BY rated_at DESC NULLS LAST, rating DESC) = 1
@@ -34,7 +34,7 @@ FROM (SELECT *, {_RATING_FIELDS} FROM rating_feed) WHERE reason IS NOT NULL
 """
 
 ITEM_RANKING = f"""
-WITH kept AS {_CURRENT_RATINGS}
+WITH kept AS {CURRENT_RATINGS}
 SELECT *, row_number() OVER (ORDER BY score DESC, item_id) AS position FROM (
     SELECT item_id, count(*) AS n_ratings, avg(rating) AS avg_rating,
            (sum(rating) + 10 * (SELECT avg(rating) FROM kept)) / (count(*) + 10) AS score
@@ -42,7 +42,7 @@ SELECT *, row_number() OVER (ORDER BY score DESC, item_id) AS position FROM (
 """
 
 USER_RATING_PROFILE = f"""
-WITH kept AS {_CURRENT_RATINGS}
+WITH kept AS {CURRENT_RATINGS}
 SELECT user_id, count(*) AS n_ratings, avg(rating) AS avg_rating,
        stddev_samp(rating) AS stddev_rating, count(peer_mean) AS n_shared,
        avg(peer_mean) AS peer_avg_rating
@@ -56,7 +56,7 @@ GROUP BY user_id
 ITEM_SIMILARITY = f"""
 WITH kept AS (
     SELECT *, sqrt(sum(rating * rating) OVER (PARTITION BY item_id)) AS length
-    FROM {_CURRENT_RATINGS}
+    FROM {CURRENT_RATINGS}
 )
 SELECT * FROM (
     SELECT a.item_id, b.item_id AS other_id, count(*) AS n_common,

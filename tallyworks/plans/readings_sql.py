@@ -29,10 +29,12 @@ FROM readings
 """
 
 LOAD_CSV_INFERRED = f"""
-WITH cells AS (
-    SELECT unnest(range(1, 9))::INT AS position,
-           unnest(['region', 'country', 'state', 'city', 'month', 'day', 'year', 'temp'])
-               AS column_name,
+WITH columns (position, column_name) AS (
+    VALUES (1, 'region'), (2, 'country'), (3, 'state'), (4, 'city'), (5, 'month'), (6, 'day'),
+           (7, 'year'), (8, 'temp')
+),
+cells AS (
+    SELECT unnest(range(1, 9)) AS place,
            unnest([region, country, state, city, month::VARCHAR, day::VARCHAR, year::VARCHAR,
                    temp::VARCHAR]) AS value
     FROM ({READ_CSV_INFERRED})
@@ -43,8 +45,8 @@ SELECT position, column_name,
                          WHEN count({whole_number("value")}) THEN 'bigint'
                          WHEN count(try_cast(value AS DOUBLE)) THEN 'double'
                          ELSE 'string' END AS data_type,
-       count(*) AS n_rows, count(*) - count(value) AS n_null
-FROM cells GROUP BY position, column_name
+       count(place) AS n_rows, count(place) - count(value) AS n_null
+FROM columns LEFT JOIN cells ON place = position GROUP BY position, column_name
 """
 
 DROP_MISSING = "SELECT * FROM readings WHERE temp > -90 AND NOT isnan(temp)"

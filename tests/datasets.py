@@ -10,6 +10,12 @@ import pyarrow.parquet as pq
 
 from tallyworks.sources.tables import SCHEMAS, table_path
 
+# Characters that cannot be seen in source text.
+NO_BREAK = "\N{NO-BREAK SPACE}"
+ZERO_WIDTH = "\N{ZERO WIDTH SPACE}"
+LINE_SEPARATOR = "\N{LINE SEPARATOR}"
+ACCENT = "\N{COMBINING ACUTE ACCENT}"
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -45,8 +51,10 @@ def _numbered(rng: random.Random, lines: list[str]) -> list[tuple]:
 def _prose(rng: random.Random) -> list[str]:
     words = (
         "the the the a of sea sea whale whale, (whale) Whale whale's Ahab Ahab’s ocean o-c-e-a-n"
-        " death Death's NATURE-death creature creatures Don't café élan 4x --- Zed море 🌊 é"
-    ).split(" ") + ["", "", "a\tb", "x y", "\x1c", " ", "​", '"q"', "\\", "\x85"]
+        " death Death's NATURE-death creature creatures Don't café élan 4x --- Zed море 🌊"
+    ).split(" ")
+    words += ["", "", "a\tb", f"x{NO_BREAK}y", f"e{ACCENT}", "\x1c", "\x85", '"q"', "\\"]
+    words += [LINE_SEPARATOR, ZERO_WIDTH]
     lines = [" ".join(rng.choices(words, k=rng.choice([1, 1, 2, 5, 9]))) for _ in range(500)]
     lines += ["", "", "   ", " a  b  ", "\t", " ".join(rng.choices(words, k=3000))] * 2
     rng.shuffle(lines)
@@ -56,7 +64,8 @@ def _prose(rng: random.Random) -> list[str]:
 def _records(rng: random.Random) -> list[str]:
     tied = [f"{n},Ann,Town,{state},1,Road" for n in range(40) for state in (" North", "South\t")]
     others = ["a,b,c,", "a,b,c,,e", "a,b", "", ",,,,", "a,b,c, ", '1,"Lee, Jo",Town,East,2', ",,,é"]
-    others += ["id,name,town,state", "a,b,c,north,,,", "a,b,c,N ", "a,b,c,x\ty," + "z" * 5000]
+    others += ["id,name,town,state", "a,b,c,north,,,", f"a,b,c,N{NO_BREAK}"]
+    others += ["a,b,c,x\ty," + "z" * 5000]
     return tied + rng.choices(others, k=90)
 
 
@@ -74,7 +83,7 @@ _PLACES = [
     ("America", "US", None, "007"),
     (None, None, None, None),
     ("", "", "", ""),
-    (" Asia", "Cland", None, "Tab\there​"),
+    (" Asia", "Cland", None, f"Tab\there{ZERO_WIDTH}"),
 ]
 
 _CAPITALS = [
@@ -82,7 +91,7 @@ _CAPITALS = [
     ("Jordan", "Port"),
     ("Aland", "Vale, Old Town"),
     ("Aland", "Hill"),
-    ("ALAND​", '"HILL"'),
+    (f"ALAND{ZERO_WIDTH}", '"HILL"'),
     ("Bland", "Bogotá"),
     ("Bland", "Bogot"),
     ("Dland", "Port"),
