@@ -8,11 +8,25 @@ FIRST_YEAR = 1900
 LAST_YEAR = 2100
 
 
+def _clamp(value: Column, lowest: int, highest: int) -> Column:
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
+def is_real_month(year: Column, month: Column) -> Column:
+    return year.between(FIRST_YEAR, LAST_YEAR) & month.between(1, 12)
+
+
 def real_date(year: Column, month: Column, day: Column) -> Column:
     """The date that three numbers name; null unless it exists and lies in the accepted years."""
-    zero = F.lit(0)
-    midnight = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)
-    return F.when(year.between(FIRST_YEAR, LAST_YEAR), midnight.cast("date"))
+    # make_date fails on bad input, and the optimizer may evaluate it ahead of any condition.
+    first = F.make_date(_clamp(year, FIRST_YEAR, LAST_YEAR), _clamp(month, 1, 12), F.lit(1))
+    in_month = (day >= 1) & ((day <= 28) | (day <= F.dayofmonth(F.last_day(first))))
+    return F.when(is_real_month(year, month) & in_month, F.date_add(first, _clamp(day, 1, 31) - 1))
+
+
+def month_number(year: Column, month: Column) -> Column:
+    """A month as a number such as 201203. All impossible ones are 0, so there are 2,413 at most."""
+    return F.when(is_real_month(year, month), 100 * year + month).otherwise(0)
 
 
 def padded_month(month: Column) -> Column:

@@ -16,7 +16,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _CHUNK = 1 << 20
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def _to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix of doubles."""
     values = pa.chunked_array(vectors).combine_chunks().flatten()
     return values.to_numpy().astype(np.float64).reshape(len(vectors), -1)
@@ -36,6 +36,18 @@ def count_characters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 yield pa.record_batch(columns, names=["group", "ch", "n"])
 
 
+def solve_ridge(upper_triangles: pa.Array, right_sides: pa.Array, penalties: pa.Array) -> pa.Array:
+    """For each row, solve a symmetric system with a penalty added to its diagonal."""
+    targets = _to_matrix(right_sides)
+    n_systems, size = targets.shape
+    rows, columns = np.triu_indices(size)
+    systems = np.empty((n_systems, size, size))
+    systems[:, rows, columns] = systems[:, columns, rows] = _to_matrix(upper_triangles)
+    systems += penalties.to_numpy()[:, None, None] * np.eye(size)
+    solutions = np.linalg.solve(systems, targets[:, :, None])
+    return pa.array(list(solutions[:, :, 0].astype(np.float32)))
+
+
 def _row_chunks(matrix: np.ndarray, n_partners: int) -> list[slice]:
     """Slices of rows small enough that their products with all partners fit in a few megabytes."""
     step = max(1, _CHUNK // n_partners)
@@ -50,8 +62,8 @@ def _angles(matrix: np.ndarray, axes: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def nearest_axis(vectors: pa.Array, axes: np.ndarray) -> pa.StructArray:
-    """For each vector the index ``cone`` of the closest axis, the ``angle`` to it, its ``length``."""
-    matrix, pieces = to_matrix(vectors), []
+    """Each vector's closest axis as ``cone``, its ``angle`` to that axis and its ``length``."""
+    matrix, pieces = _to_matrix(vectors), []
     for rows in _row_chunks(matrix, len(axes)):
         lengths, angles = _angles(matrix[rows], axes)
         pieces.append((angles.argmin(axis=1).astype(np.int32), angles.min(axis=1), lengths[:, 0]))
@@ -66,7 +78,7 @@ def reachable_cones(
 
     A cone's members lie within ``widths`` radians of its axis and are at most ``reaches`` long.
     """
-    matrix, floor_column, found = to_matrix(vectors), floors.to_numpy()[:, None], []
+    matrix, floor_column, found = _to_matrix(vectors), floors.to_numpy()[:, None], []
     for rows in _row_chunks(matrix, len(axes)):
         lengths, angles = _angles(matrix[rows], axes)
         # The small allowance keeps a rounding error from hiding a tie.
@@ -84,7 +96,7 @@ def top_dot_products(queries: pa.Table, targets: pa.Table, k: int) -> pa.Table:
     if queries.num_rows and targets.num_rows:
         targets = targets.sort_by("target_id")
         query_ids, target_ids = queries["query_id"].to_numpy(), targets["target_id"].to_numpy()
-        matrix, partners = to_matrix(queries["vector"]), to_matrix(targets["vector"]).T
+        matrix, partners = _to_matrix(queries["vector"]), _to_matrix(targets["vector"]).T
         excluded, cut = queries["excluded"].combine_chunks(), max(0, len(target_ids) - k)
         for chunk in _row_chunks(matrix, len(target_ids)):
             scores, banned = matrix[chunk] @ partners, excluded[chunk]
@@ -137,3 +149,40 @@ def co_rating_sums(left: pa.Table, right: pa.Table, min_common: int, k: int) ->
         found.append((np.full(len(kept), item), other_ids[kept], counts[kept], dots[kept], norms))
     columns = [np.concatenate(column) for column in zip(*found)]
     return pa.table(columns, names=["item_id", "other_id", "n_common", "dot", "lengths"])
+
+
+def follow_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Find the ``(side, id)`` that run out of spare links as the links of such members go.
+
+    The input is some of the links, as ``(user_id, item_id, user_spare, item_spare)``.
+    """
+    if not (batches := list(batches)):
+        return
+    links, sides = pa.Table.from_batches(batches), {}
+    for side in ("user", "item"):
+        ids, rows, ends = np.unique(links[f"{side}_id"], return_index=True, return_inverse=True)
+        sides[side] = ids, ends, links[f"{side}_spare"].to_numpy()[rows]
+    alive = np.arange(links.num_rows)
+    while (lost := np.any([spare[ends[alive]] < 0 for _, ends, spare in sides.values()], 0)).any():
+        for _, ends, spare in sides.values():
+            np.subtract.at(spare, ends[alive[lost]], 1)
+        alive = alive[~lost]
+    for side, (ids, _, spare) in sides.items():
+        fallen = ids[spare < 0].astype(np.int64)
+        yield pa.record_batch([pa.repeat(side, len(fallen)), fallen], names=["side", "id"])
+
+
+def label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn a few edges ``(a, b)`` into ``(node, label)``, with one label per connected group."""
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node], node = parents[parent], parents[parent]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            parents[root(a)] = root(b)
+    columns = [pa.array(ids, pa.int64()) for ids in (list(parents), list(map(root, parents)))]
+    yield pa.record_batch(columns, names=["node", "label"])

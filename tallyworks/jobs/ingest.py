@@ -1,12 +1,13 @@
 """Jobs that load raw files into typed tables, audit them and keep tables current.
 
-A table changes only when a job has written all of it. After a failure or a stop, the earlier content
-is still there and the job can simply be run again.
+A table changes only when a job has written all of it. After a failure or a stop, the earlier
+content is still there and the job can simply be run again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.dates import month_number
 from tallyworks.operators.climate.daily import newest_versions, reading_versions
 from tallyworks.sources.capitals import read_capitals
 from tallyworks.sources.inferred_csv import describe_columns, read_csv_inferred
@@ -14,6 +15,7 @@ from tallyworks.sources.lines import read_numbered_lines
 from tallyworks.sources.ratings import parse_rating_lines, read_ratings
 from tallyworks.sources.readings import parse_reading_lines, read_readings
 from tallyworks.sources.tables import read_table
+from tallyworks.storage.scratch import materialize
 from tallyworks.storage.table import MergedTable, StoredTable
 
 _VERSIONS_SCHEMA = (
@@ -54,18 +56,24 @@ def ingest_lines(
 def load_csv(
     spark: SparkSession, input_path: str, table_path: str, *, multi_line: bool = False
 ) -> DataFrame:
-    """Replace a table from CSV files of unknown schema, and describe the columns that were found."""
+    """Replace a table from CSV files of unknown schema, and describe the columns found."""
     rows = read_csv_inferred(spark, input_path, multi_line=multi_line)
     return describe_columns(StoredTable(spark, table_path).replace(rows))
 
 
 def audit_readings(spark: SparkSession, lines_path: str, quarantine_path: str) -> DataFrame:
     """Count a table of raw temperature lines by file and verdict, and quarantine damaged lines."""
-    judged = parse_reading_lines(read_table(spark, lines_path))
-    damaged = judged.where(F.col("temp").isNull() & F.col("verdict").isin("short", "bad_temp"))
-    quarantine = StoredTable(spark, quarantine_path)
-    quarantine.replace(damaged.select("file_id", "line_no", "line", "verdict"))
-    return judged.groupBy("file_id", "verdict").agg(F.count("*").alias("n"))
+    is_damaged = F.col("verdict").isin("short", "bad_temp")
+    # One pass serves both ends: a damaged line is a group of its own, the rest are only counted.
+    groups = materialize(
+        parse_reading_lines(read_table(spark, lines_path))
+        .withColumn("damaged", F.when(is_damaged, F.struct("line_no", "line")))
+        .groupBy("file_id", "verdict", "damaged")
+        .agg(F.count("*").alias("n"))
+    )
+    quarantine = groups.where(is_damaged).select("file_id", "damaged.*", "verdict")
+    StoredTable(spark, quarantine_path).replace(quarantine)
+    return groups.groupBy("file_id", "verdict").agg(F.sum("n").alias("n"))
 
 
 def audit_rating_feed(spark: SparkSession, feed_path: str, quarantine_path: str) -> DataFrame:
@@ -76,7 +84,8 @@ def audit_rating_feed(spark: SparkSession, feed_path: str, quarantine_path: str)
 
 
 def _reading_versions_table(spark: SparkSession, table_path: str) -> MergedTable:
-    return MergedTable(spark, table_path, _VERSIONS_SCHEMA, newest_versions)
+    month = month_number(F.col("year"), F.col("month"))
+    return MergedTable(spark, table_path, _VERSIONS_SCHEMA, newest_versions, zone=month)
 
 
 def current_readings(spark: SparkSession, table_path: str) -> DataFrame:
@@ -90,7 +99,7 @@ def merge_readings(batch: DataFrame, table_path: str) -> None:
     Withdrawals stay stored, out of sight, so that an older reading which arrives later cannot undo
     them. Batches may therefore come in any order and more than once.
     """
-    _reading_versions_table(batch.sparkSession, table_path).merge(reading_versions(batch))
+    _reading_versions_table(batch.sparkSession, table_path).append(reading_versions(batch))
 
 
 def upsert_readings(spark: SparkSession, batch_path: str, table_path: str) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.ratings import evaluation, recommend
-from tallyworks.operators.ratings.model import AlsSettings, FactorModel, als_train, fold_in_users
+from tallyworks.operators.ratings.model import FactorModel
 from tallyworks.operators.ratings.selection import PAIR, finite_ratings, split_rows
+from tallyworks.operators.ratings.training import AlsSettings, als_train, fold_in_users
 from tallyworks.sources.ratings import read_ratings
 from tallyworks.sources.tables import read_table
 from tallyworks.storage.scratch import materialize

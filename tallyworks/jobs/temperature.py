@@ -63,8 +63,8 @@ def temperature_report(
 ) -> DataFrame:
     """Replace four report folders, from one pass over raw temperature files.
 
-    They hold each region's extremes, one region's yearly means, one country's warmest cities and the
-    capitals' yearly means. The rows returned are (report, name, year, temp), unrounded.
+    They hold each region's extremes, one region's yearly means, one country's warmest cities and
+    the capitals' yearly means. The rows returned are (report, name, year, temp), unrounded.
     """
     readings = read_readings(spark, readings_path, numeric_dates=False)
     summary = materialize(summaries.summarize(readings, *_REPORT_GRAIN))

@@ -22,6 +22,7 @@ from tallyworks.operators.climate.cleaning import has_valid_temp
 from tallyworks.operators.climate.daily import with_obs_date
 from tallyworks.operators.climate.summaries import avg_by, summarize
 from tallyworks.operators.joins import broadcast_if_small
+from tallyworks.storage.scratch import materialize
 
 KEYS = ["country_key", "capital_key"]
 
@@ -29,10 +30,16 @@ KEYS = ["country_key", "capital_key"]
 SENTENCE = "%s is the capital of %s and its average temperature is %s"
 
 
-def _with_keys(rows: DataFrame, city: str) -> DataFrame:
-    return rows.withColumns(
-        {"country_key": name_key(F.col("country")), "capital_key": name_key(F.col(city))}
-    )
+def _keyed_list(capitals: DataFrame) -> DataFrame:
+    keys = (name_key(F.col(name)) for name in ("country", "capital"))
+    return capitals.withColumns(dict(zip(KEYS, keys)))
+
+
+def _keyed_places(places: DataFrame) -> DataFrame:
+    # For a key that could be null, a join would push a null check, and with it the whole cleaning,
+    # below the aggregation and onto every reading.
+    keys = (F.coalesce(name_key(F.col(name)), F.lit("")) for name in ("country", "city"))
+    return places.dropna(subset=["country", "city"]).withColumns(dict(zip(KEYS, keys)))
 
 
 def _listed_places(capitals: DataFrame) -> DataFrame:
@@ -54,11 +61,11 @@ def capital_max_lookup(readings: DataFrame, capitals: DataFrame) -> DataFrame:
     up from a broadcast if it is small enough.
     """
     last_listed = (
-        _with_keys(capitals, "capital")
+        _keyed_list(capitals)
         .groupBy("country_key")
         .agg(F.max_by("capital_key", "seq").alias("capital_key"))
     )
-    places = _with_keys(summarize(readings, "country", "city"), "city")
+    places = _keyed_places(summarize(readings, "country", "city"))
     matched = places.join(broadcast_if_small(last_listed), KEYS)
     names = (clean_name(F.col(name)).alias(name) for name in ("country", "city"))
     return matched.groupBy(*names).agg(F.max("max_temp").alias("max_temp"))
@@ -71,15 +78,15 @@ def capital_max_shuffle(readings: DataFrame, capitals: DataFrame) -> DataFrame:
     merge. Both sides have one row per key when they meet in a sort-merge join.
     """
     spelling = F.struct(*(clean_name(F.col(name)).alias(name) for name in ("country", "capital")))
-    listed = _with_keys(capitals, "capital").groupBy(KEYS).agg(F.max_by(spelling, "seq").alias("s"))
-    maxima = summarize(_with_keys(summarize(readings, "country", "city"), "city"), *KEYS)
+    listed = _keyed_list(capitals).groupBy(KEYS).agg(F.max_by(spelling, "seq").alias("s"))
+    maxima = summarize(_keyed_places(summarize(readings, "country", "city")), *KEYS)
     return maxima.join(listed.hint("merge"), KEYS).select("s.*", "max_temp")
 
 
 def capital_max_by_key(readings: DataFrame, capitals: DataFrame) -> DataFrame:
     """``(country_key, capital_key, n, max_temp)`` of every listed capital that has readings."""
-    places = _with_keys(summarize(readings, "country", "city"), "city")
-    listed = _with_keys(capitals, "capital").select(KEYS).distinct()
+    places = _keyed_places(summarize(readings, "country", "city"))
+    listed = _keyed_list(capitals).select(KEYS).distinct()
     return summarize(places.join(listed, KEYS), *KEYS).select(*KEYS, "n", "max_temp")
 
 
@@ -128,10 +135,11 @@ def capital_sentences(capital_avgs: DataFrame) -> DataFrame:
 
 def capital_hottest_days(readings: DataFrame, capitals: DataFrame) -> DataFrame:
     """``(country_key, capital_key, obs_date, max_temp)`` for all dates at a year's maximum."""
-    listed = broadcast_if_small(_with_keys(capitals, "capital").select(KEYS))
+    spellings = _keyed_places(readings.select("country", "city").distinct())
+    matching = materialize(spellings.join(_keyed_list(capitals).select(KEYS).distinct(), KEYS))
     days = (
-        _with_keys(with_obs_date(readings.where(has_valid_temp())), "city")
-        .join(listed, KEYS, "left_semi")
+        with_obs_date(readings.where(has_valid_temp()))
+        .join(broadcast_if_small(matching), ["country", "city"])
         .groupBy(*KEYS, "obs_date")
         .agg(F.max("temp").alias("max_temp"))
     )
@@ -159,13 +167,17 @@ def capital_match_audit(readings: DataFrame, capitals: DataFrame) -> DataFrame:
 
     ``is_last_listed`` marks the entries that ``capital_max_lookup`` uses.
     """
-    places = summarize(readings, "country", F.col("city").alias("capital"))
-    places = _with_keys(places, "capital")
-    last_seq = F.max("seq").over(Window.partitionBy("country_key"))
-    audit = _with_keys(capitals, "capital").withColumn(
-        "is_last_listed", F.col("country").isNotNull() & (F.col("seq") == last_seq)
+    places = materialize(summarize(readings, "country", "city").select("country", "city", "n"))
+    rules = {
+        "n_exact": (places, ["country", "city"]),
+        "n_city_only": (places, ["city"]),
+        "n_by_key": (_keyed_places(places), KEYS),
+    }
+    is_last = F.col("seq") == F.max("seq").over(Window.partitionBy("country_key"))
+    audit = _keyed_list(capitals).withColumns(
+        {"city": F.col("capital"), "is_last_listed": F.col("country").isNotNull() & is_last}
     )
-    rules = {"n_exact": ["country", "capital"], "n_city_only": ["capital"], "n_by_key": KEYS}
-    for name, keys in rules.items():
-        audit = audit.join(places.groupBy(keys).agg(F.sum("n").alias(name)), keys, "left")
-    return audit.fillna(0, list(rules)).select("seq", "country", "capital", *rules, "is_last_listed")
+    for name, (rows, keys) in rules.items():
+        audit = audit.join(rows.groupBy(keys).agg(F.sum("n").alias(name)), keys, "left")
+    counts = (F.zeroifnull(name).alias(name) for name in rules)
+    return audit.select("seq", "country", "capital", *counts, "is_last_listed")

@@ -30,7 +30,7 @@ def filter_equals(rows: DataFrame, col: str, value: str, ignore_case: bool = Fal
 
 
 def normalize_keys(rows: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Clean the names in ``cols`` and add each in lower case as ``<col>_key``. Null becomes empty."""
+    """Clean the names in ``cols``, nulls to empty, and add each in lower case as ``<col>_key``."""
     cleaned = rows.withColumns({col: F.coalesce(clean_name(F.col(col)), F.lit("")) for col in cols})
     return cleaned.withColumns({f"{col}_key": F.lower(col) for col in cols})
 

@@ -1,13 +1,13 @@
 """What is missing from the temperature series, and estimates for it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.climate.cleaning import has_valid_temp
 from tallyworks.operators.climate.daily import (
     PLACE,
     by_date,
-    daily_values,
+    dated_places,
     reading_date,
     reported_days,
 )
@@ -37,13 +37,33 @@ def reading_coverage(readings: DataFrame) -> DataFrame:
 
 
 def reading_gaps(readings: DataFrame) -> DataFrame:
-    """``(country, state, city, first_date, last_date, n_days)`` for each hole inside a series."""
-    previous = F.lag("obs_date").over(by_date())
-    stretches = daily_values(readings).select(
+    """``(country, state, city, first_date, last_date, n_days)`` for each hole inside a series.
+
+    The days that a place has in a month are the bits of one number, so only months are shuffled.
+    """
+
+    def last_of(days: Column) -> Column:
+        return F.when(days > 0, F.date_add("month_start", F.length(F.bin(days)) - 1))
+
+    months = (
+        dated_places(readings.where(has_valid_temp()))
+        .groupBy(*PLACE, F.trunc("obs_date", "month").alias("month_start"))
+        .agg(F.expr("bit_or(shiftleft(1L, day - 1))").alias("days"))
+    )
+    in_order = Window.partitionBy(PLACE).orderBy("month_start")
+    # A gap can end only before a day whose bit is set while the one below it is not.
+    run_starts = (
+        months.withColumn("last_before_month", F.lag(last_of(F.col("days"))).over(in_order))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(30))))
+        .where("bit_get(days & ~shiftleft(days, 1), bit) = 1")
+    )
+    resumed = F.date_add("month_start", "bit")
+    previous = F.coalesce(last_of(F.expr("days % shiftleft(1L, bit)")), "last_before_month")
+    stretches = run_starts.select(
         *PLACE,
         F.date_add(previous, 1).alias("first_date"),
-        F.date_sub("obs_date", 1).alias("last_date"),
-        (F.datediff("obs_date", previous) - 1).alias("n_days"),
+        F.date_sub(resumed, 1).alias("last_date"),
+        (F.datediff(resumed, previous) - 1).alias("n_days"),
     )
     return stretches.where(F.col("n_days") > 0)
 

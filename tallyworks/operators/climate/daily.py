@@ -25,16 +25,20 @@ def with_obs_date(readings: DataFrame) -> DataFrame:
     return readings.withColumn("obs_date", reading_date()).where(F.col("obs_date").isNotNull())
 
 
+def dated_places(readings: DataFrame) -> DataFrame:
+    """The readings that belong to a series: those with a country, a city and an ``obs_date``."""
+    return with_obs_date(readings.where(F.col("country").isNotNull() & F.col("city").isNotNull()))
+
+
 def reported_days(readings: DataFrame) -> DataFrame:
     """``(country, state, city, obs_date, temp)`` for every date on which a place has a reading.
 
     ``temp`` is the valid temperature received last, or the highest of those received together. It
-    is null if the day has only placeholders. Readings without a country or city are left out.
+    is null if the day has only placeholders.
     """
     latest_valid = F.max(F.when(has_valid_temp(), F.struct("received_at", "temp")))["temp"]
-    named = readings.where(F.col("country").isNotNull() & F.col("city").isNotNull())
     # This aggregate sorts by its keys, which is quickest with the most telling ones first.
-    days = with_obs_date(named).groupBy("obs_date", *reversed(PLACE))
+    days = dated_places(readings).groupBy("obs_date", *reversed(PLACE))
     return days.agg(latest_valid.alias("temp")).select(*PLACE, "obs_date", "temp")
 
 

@@ -4,12 +4,12 @@ Targets are grouped by direction into cones. Each query first searches the cone
 gives it a score to beat. It then searches only those other cones whose direction, width and longest
 vector leave room for such a score (Ram and Gray, 2012), so no better target can be missed.
 
-A task multiplies a bounded slice of a cone's queries with a bounded piece of its targets and returns
-only each query's best. Neither side is broadcast or collected, apart from one row per cone.
+A task multiplies a bounded slice of a cone's queries with a bounded piece of its targets and
+returns only each query's best. Neither side is broadcast or collected, apart from one row per cone.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +23,15 @@ from tallyworks.storage.scratch import materialize
 
 # Bounds every per-cone table that is collected or broadcast here.
 MAX_CONES = 16_384
+_MIN_QUERIES_PER_TASK = 2_000
 
 
 @dataclass(frozen=True)
 class TaskSize:
-    """About how many targets and queries one task multiplies. No choice changes the result."""
+    """About the most targets and queries that a task multiplies. The result is the same for any."""
 
     targets: int = 20_000
-    queries: int = 4_000
+    queries: int = 200_000
 
 
 def _pick_axes(targets: DataFrame, n_cones: int) -> np.ndarray:
@@ -67,6 +68,10 @@ def _parts_per_cone(rows: DataFrame, part_size: int, name: str) -> DataFrame:
     return F.broadcast(rows.groupBy("cone").agg(n_parts.alias(name)))
 
 
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
 def _each(n_parts: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(n_parts) - 1))
 
@@ -95,8 +100,10 @@ def _search(
         .withColumn("slice", hash_bucket(F.col("n_slices"), "query_id"))
         .select(*task, "query_id", "vector", "excluded")
     )
+    # Every slice needs a copy of the targets, so they are spread out before they are copied.
     task_targets = (
-        placed.join(slices, "cone")
+        placed.repartition(_cores(targets), "target_id")
+        .join(slices, "cone")
         .withColumn("slice", _each("n_slices"))
         .select(*task, "target_id", "vector")
     )
@@ -122,6 +129,8 @@ def top_matches(
     def best(found: DataFrame) -> DataFrame:
         return top_per_group(found, ["query_id"], [F.desc("score"), "target_id"], k)
 
+    share_of_a_core = math.ceil(queries.count() / _cores(queries))
+    size = replace(size, queries=min(size.queries, max(share_of_a_core, _MIN_QUERIES_PER_TASK)))
     n_cones = min(math.ceil(targets.count() / size.targets), MAX_CONES)
     if n_cones <= 1:
         queries, targets = (rows.withColumn("cone", F.lit(0)) for rows in (queries, targets))

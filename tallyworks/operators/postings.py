@@ -20,8 +20,9 @@ def posting_blocks(occurrences: DataFrame, term: str, file: str) -> DataFrame:
 
     ``n`` counts the occurrences, and ``line_nos`` holds each of their lines once, ascending.
     """
+    line_nos = F.array_distinct(F.sort_array(F.collect_list("line_no")))
     return occurrences.groupBy(term, file, "block").agg(
-        F.count("*").alias("n"), F.sort_array(F.collect_set("line_no")).alias("line_nos")
+        F.count("*").alias("n"), line_nos.alias("line_nos")
     )
 
 

@@ -54,15 +54,18 @@ def merge_sessions(sessions: DataFrame, gap_minutes: int = 30) -> DataFrame:
     return combined(numbered).drop("part")
 
 
-def weekly_item_totals(ratings: DataFrame) -> DataFrame:
-    """``(week_start, item_id, n_ratings, avg_rating)`` of dated ratings; weeks start on Monday."""
-    return ratings.groupBy(week_start(F.col("rated_at")).alias("week_start"), "item_id").agg(
-        F.count("*").alias("n_ratings"), F.avg("rating").alias("avg_rating")
-    )
+def with_week(ratings: DataFrame) -> DataFrame:
+    """The dated ratings, each with the Monday of its week as ``week_start``."""
+    return dated_ratings(ratings).withColumn("week_start", week_start(F.col("rated_at")))
 
 
-def weekly_chart(totals: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most rated of each week's ``weekly_item_totals``, with ties to the lower id."""
+def weekly_chart(ratings: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most rated items of each week, with ties to the lower id, and their mean rating."""
+    totals = (
+        with_week(ratings)
+        .groupBy("week_start", "item_id")
+        .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("avg_rating"))
+    )
     ranked = top_per_group(totals, ["week_start"], [F.desc("n_ratings"), "item_id"], k)
     return ranked.select("week_start", "position", "item_id", "n_ratings", "avg_rating")
 

@@ -1,10 +1,12 @@
 """The shape of the graph in which a finite rating links a user and an item."""
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.kernels import follow_losses, label_remainder
 from tallyworks.operators.joins import broadcast_if_small, fixed_width_bytes, splittable
 from tallyworks.operators.ratings.selection import (
     PAIR,
@@ -15,38 +17,59 @@ from tallyworks.operators.ratings.selection import (
 )
 from tallyworks.storage.scratch import materialize, scratch_path, scratch_scope
 
-_PEELS_PER_CHECKPOINT = 4
+_PEELS_PER_CHECKPOINT = 2
+# A member is fragile with fewer than this many times the links that it needs.
+_FRAGILE_FACTOR = 4
+_FRAGILE_LINKS_PER_TASK = 2_000_000
 
 
 def _links(ratings: DataFrame) -> DataFrame:
     return finite_ratings(ratings).select(PAIR)
 
 
+def _falling_members(
+    links: DataFrame, fragile: DataFrame, n_fragile: int, min_links: int
+) -> DataFrame:
+    """The ``fragile`` members with too few links, and those that they drag down with them.
+
+    Long chains of losses run through members with few links to spare. Tasks follow such chains in
+    bounded shares of the links among them, which saves a pass over all links for every step.
+    """
+    spare = F.col("n_links") - min_links
+    for side in SIDES:
+        members = one_side(fragile, side, spare.alias(f"{side}_spare"))
+        lookup = broadcast_if_small(members, fixed_width_bytes(n_fragile, 2))
+        links = links.join(lookup, f"{side}_id")
+    most_links = n_fragile * _FRAGILE_FACTOR * min_links / 2
+    shares = links.repartitionByRange(math.ceil(most_links / _FRAGILE_LINKS_PER_TASK), "item_id")
+    dragged_down = shares.mapInArrow(follow_losses, "side string, id bigint")
+    return fragile.where(spare < 0).select("side", "id").union(dragged_down)
+
+
 def dense_core(ratings: DataFrame, min_links: int = 10) -> DataFrame:
     """``(side, id, n_links)`` of the largest set whose members all have ``min_links`` within it.
 
     Members with too few links are peeled off until none is left, however long that takes.
     """
     result_path = scratch_path(ratings.sparkSession, "core")
+    is_weak = F.col("n_links") < min_links
+    is_fragile = F.col("n_links") < _FRAGILE_FACTOR * min_links
     with scratch_scope():
-        links = stored_links = materialize(_links(ratings).distinct())
-        peeled, n_peeled = None, 0
+        links = materialize(_links(ratings).distinct())
         for peel in count(1):
             members = materialize(
                 both_sides(links).groupBy("side", "id").agg(F.count("*").alias("n_links"))
             )
-            weak = members.where(F.col("n_links") < min_links)
-            if (n_weak := weak.count()) == 0:
+            n_weak, n_fragile = members.agg(F.count_if(is_weak), F.count_if(is_fragile)).first()
+            if n_weak == 0:
                 return materialize(members, result_path)
-            # Later peels remove little, so the links are filtered anew rather than rewritten.
-            peeled, n_peeled = weak if peeled is None else peeled.union(weak), n_peeled + n_weak
-            links = stored_links
+            fragile = members.where(is_fragile)
+            peeled = materialize(_falling_members(links, fragile, n_fragile, min_links).distinct())
             for side in SIDES:
-                gone = broadcast_if_small(one_side(peeled, side), fixed_width_bytes(n_peeled, 1))
+                gone = broadcast_if_small(one_side(peeled, side), fixed_width_bytes(n_fragile, 1))
                 links = links.join(gone, f"{side}_id", "left_anti")
             if peel % _PEELS_PER_CHECKPOINT == 0:
-                links = stored_links = materialize(links)
-                peeled, n_peeled = None, 0
+                links = materialize(links)
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -60,16 +83,17 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def component_labels(edges: DataFrame) -> DataFrame:
+def component_labels(edges: DataFrame, small_remainder: int = 10_000) -> DataFrame:
     """``(node, label)`` for the graph ``(a, b)``: connected nodes share the id of one of them.
 
     Every node moves into the neighbour, or itself, that a fresh hash ranks first, and the smaller
     graph that results is treated alike. The number of passes is logarithmic even for a long chain
-    (Bögeholz, Brand and Todor, 2020), and a hub's neighbours are combined before the shuffle.
+    (Bögeholz, Brand and Todor, 2020), and a hub's neighbours are combined before the shuffle. Once
+    at most ``small_remainder`` edges are left, a task finishes them in one step.
     """
     moves = []
     edges = materialize(_distinct_edges(edges))
-    while n_edges := edges.count():
+    while (n_edges := edges.count()) > small_remainder:
         a_rank, b_rank = (F.xxhash64(F.lit(len(moves)), end) for end in ("a", "b"))
         offers = edges.select(
             F.explode(F.array("a", "b")).alias("node"),
@@ -80,10 +104,10 @@ def component_labels(edges: DataFrame) -> DataFrame:
         moves.append(move)
         lookup = broadcast_if_small(move, fixed_width_bytes(2 * n_edges, 2))
         edges = materialize(_distinct_edges(_relabel(_relabel(edges, "a", lookup), "b", lookup)))
-    labels = moves.pop() if moves else edges.toDF("node", "label")
+    labels = materialize(edges.coalesce(1).mapInArrow(label_remainder, "node bigint, label bigint"))
     for move in reversed(moves):
         labels = _relabel(move, "label", labels)
-    return materialize(labels)
+    return labels
 
 
 def components(ratings: DataFrame) -> DataFrame:

@@ -32,6 +32,11 @@ def one_side(members: DataFrame, side: str, *columns: Column | str) -> DataFrame
     return members.where(F.col("side") == side).select(F.col("id").alias(f"{side}_id"), *columns)
 
 
+def side_counts() -> list[Column]:
+    """Aggregates that count the rows of a ``(side, id)`` table as ``user`` and ``item``."""
+    return [F.count_if(F.col("side") == side).alias(side) for side in SIDES]
+
+
 def _pair_draw(seed: int) -> Column:
     return hash_uniform(seed, *(F.col(name).cast("bigint") for name in PAIR))
 

@@ -25,10 +25,14 @@ from tallyworks.storage.scratch import materialize
 
 # No piece of an item fills more than this part of a block, so that hashing fills blocks evenly.
 _PIECES_PER_BLOCK = 4
+# Each tile is a task of its own, until there are so many that they have to share.
+_MAX_TASKS = 200_000
 
 
-def _blocked_ratings(ratings: DataFrame, min_common: int, block_ratings: int) -> DataFrame:
-    """The current ratings of the items that can have a partner, each with its ``block``."""
+def _deal_into_blocks(
+    ratings: DataFrame, min_common: int, block_ratings: int
+) -> tuple[DataFrame, int]:
+    """The current ratings that can matter, each with a ``block``, and the number of blocks."""
     kept = materialize(current_ratings(ratings).drop("rated_at"))
     items = (
         kept.groupBy("item_id")
@@ -39,13 +43,14 @@ def _blocked_ratings(ratings: DataFrame, min_common: int, block_ratings: int) ->
     enough_for_all_cores = math.isqrt(2 * ratings.sparkSession.sparkContext.defaultParallelism)
     n_blocks = max(math.ceil(n_ratings / block_ratings), enough_for_all_cores)
     n_pieces = F.ceil(F.col("n") * _PIECES_PER_BLOCK / block_ratings)
-    return kept.join(broadcast_if_small(items, fixed_width_bytes(n_items, 3)), "item_id").select(
+    blocked = kept.join(broadcast_if_small(items, fixed_width_bytes(n_items, 3)), "item_id").select(
         *PAIR,
         "rating",
         "length",
         (n_pieces > 1).alias("is_split"),
         hash_bucket(n_blocks, "item_id", hash_bucket(n_pieces, "user_id")).alias("block"),
     )
+    return blocked, n_blocks
 
 
 def item_similarity(
@@ -58,18 +63,23 @@ def item_similarity(
     """
 
     def multiply(tile: pa.Table) -> pa.Table:
-        low, high = (tile.filter(pc.field("block") == pc.field(end)) for end in ("low", "high"))
-        sides = [(low, high)] if tile["low"][0] == tile["high"][0] else [(low, high), (high, low)]
+        # A tile on the diagonal has one block, which is multiplied with itself.
+        blocks = [tile.filter(pc.field("block") == block) for block in tile["block"].unique()]
+        sides = zip(blocks, reversed(blocks))
         return pa.concat_tables(co_rating_sums(*pair, min_common, k) for pair in sides)
 
-    blocked = _blocked_ratings(ratings, min_common, block_ratings)
+    blocked, n_blocks = _deal_into_blocks(ratings, min_common, block_ratings)
     user_blocks = blocked.groupBy("user_id").agg(F.collect_set("block").alias("blocks"))
+    low, high = F.least("block", "partner"), F.greatest("block", "partner").cast("bigint")
+    n_tasks = min(n_blocks * (n_blocks + 1) // 2, _MAX_TASKS)
     sums = (
         blocked.join(splittable(user_blocks), "user_id")
         .withColumn("partner", F.explode("blocks"))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
+        .withColumn("task", (F.col("tile") % n_tasks).cast("int"))
         .drop("blocks", "partner")
-        .groupBy("low", "high")
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", "tile")
         .applyInArrow(
             multiply, "item_id bigint, other_id bigint, n_common bigint, dot double, lengths double"
         )

@@ -33,23 +33,27 @@ def book_profile(book_lines: DataFrame) -> DataFrame:
     White space is not counted among the characters, and a line without others is blank.
     """
     line = F.col("line")
-    per_line = book_lines.select(
-        "book_id",
-        F.length(F.regexp_replace(line, tokens.WHITE_SPACE, "")).alias("n_chars"),
-        F.size(tokens.space_tokens(line)).alias("n_tokens"),
-        F.size(tokens.initial_letters(line)).alias("n_letter_tokens"),
-    )
-    sizes = per_line.groupBy("book_id").agg(
-        F.count("*").alias("n_lines"),
-        F.count_if(F.col("n_chars") == 0).alias("n_blank"),
-        *(F.sum(name).alias(name) for name in ("n_chars", "n_tokens", "n_letter_tokens")),
-    )
-    vocabulary = (
-        _book_words(book_lines)
+    sizes = {
+        "n_lines": F.lit(1),
+        "n_blank": line.rlike(rf"\A{tokens.WHITE_SPACE}*+\z").cast("int"),
+        "n_chars": F.length(F.regexp_replace(line, tokens.WHITE_SPACE, "")),
+        "n_tokens": F.size(tokens.space_tokens(line)),
+        "n_letter_tokens": F.size(tokens.initial_letters(line)),
+    }
+    # Each line's sizes ride on an extra null word, so that one scan serves both kinds of count.
+    word = F.explode(F.array_append(tokens.words(line), F.lit(None).cast("string")))
+    carried = (F.sum(F.when(F.isnull("word"), F.col(name))).alias(name) for name in sizes)
+    return (
+        book_lines.withColumns(sizes)
+        .withColumn("word", word)
+        .groupBy("book_id", "word")
+        .agg(*carried, F.count("word").alias("n_words"))
         .groupBy("book_id")
-        .agg(F.count("*").alias("n_words"), F.count_distinct("word").alias("n_distinct_words"))
+        .agg(
+            *(F.sum(name).alias(name) for name in (*sizes, "n_words")),
+            F.count("word").alias("n_distinct_words"),
+        )
     )
-    return sizes.join(vocabulary, "book_id", "left").fillna(0, ["n_words", "n_distinct_words"])
 
 
 def distinctive_words(book_lines: DataFrame, k: int = 10) -> DataFrame:

@@ -1,6 +1,7 @@
 """Named queries over a folder of the standard tables, each a function of ``(spark, data_dir)``.
 
-A query binds an operator or a job to its tables and default parameters. Jobs that read files get the
-archived rows replayed as files, and write their output to scratch space. Beside each module, a
-``*_sql`` module states the same results in DuckDB's SQL, wherever SQL can, for the tests to compare.
+A query binds an operator or a job to its tables and default parameters. Jobs that read files get
+the archived rows replayed as files, and write their output to scratch space. Beside each module, a
+``*_sql`` module states the same results in DuckDB's SQL, wherever SQL can, for the tests to
+compare.
 """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.jobs import ingest, temperature
 from tallyworks.operators.climate import capitals, correlations
-from tallyworks.plans.running import capital_file, new_output, replay_through, text_files
+from tallyworks.plans.running import as_files, capital_file, new_output, run_as_stream, run_on_files
 from tallyworks.sources import replay
 from tallyworks.sources.tables import load_table, table_path
 from tallyworks.streaming import readings as streams
@@ -14,8 +14,8 @@ def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load_table(spark, data_dir, "readings"), load_table(spark, data_dir, "capitals")
 
 
-def _raw_files(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return text_files(spark, data_dir, "reading_lines"), capital_file(spark, data_dir)
+def _raw_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    return load_table(spark, data_dir, "reading_lines"), capital_file(spark, data_dir)
 
 
 def ingest_capitals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,24 +81,23 @@ def capital_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capital_max_last_listed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maxima of the last listed capitals, from raw CSV files to a sorted folder."""
-    files = _raw_files(spark, data_dir)
-    return temperature.capital_max_last_listed(spark, *files, new_output(spark))
+    return run_on_files(temperature.capital_max_last_listed, *_raw_inputs(spark, data_dir))
 
 
 def capital_max_all_listed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maxima of all listed capitals, from raw CSV files to a sorted folder."""
-    files = _raw_files(spark, data_dir)
-    return temperature.capital_max_all_listed(spark, *files, new_output(spark))
+    return run_on_files(temperature.capital_max_all_listed, *_raw_inputs(spark, data_dir))
 
 
 def capital_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports of means by region, year, city and capital, from CSV files with headers."""
     readings, listed = _tables(spark, data_dir)
-    files = replay.as_csv_files(readings), replay.as_csv_files(listed)
-    return temperature.capital_report(spark, *files, new_output(spark), multi_line=True)
+    as_csv = replay.write_csv_files
+    job, capitals_path = temperature.capital_report, as_files(listed, as_csv)
+    return run_on_files(job, readings, capitals_path, write=as_csv, multi_line=True)
 
 
 def stream_capital_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each capital's all-time maximum after the readings have arrived in several batches."""
     readings = load_table(spark, data_dir, "readings")
-    return replay_through(streams.stream_capital_max, readings, table_path(data_dir, "capitals"))
+    return run_as_stream(streams.stream_capital_max, readings, table_path(data_dir, "capitals"))

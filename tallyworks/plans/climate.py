@@ -12,7 +12,7 @@ from tallyworks.operators.climate import (
     trends,
     zones,
 )
-from tallyworks.plans.running import capital_file, new_output, replay_through, text_files
+from tallyworks.plans.running import capital_file, new_output, run_as_stream, run_on_files
 from tallyworks.sources.lines import read_lines
 from tallyworks.sources.tables import load_table
 from tallyworks.storage import text_output
@@ -149,16 +149,15 @@ def write_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_temperature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Asia's monthly means, from raw CSV files to a sorted folder."""
-    files = text_files(spark, data_dir, "reading_lines")
-    return jobs.monthly_temperature(spark, files, new_output(spark))
+    return run_on_files(jobs.monthly_temperature, load_table(spark, data_dir, "reading_lines"))
 
 
 def temperature_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four temperature reports, from raw CSV files."""
-    files = text_files(spark, data_dir, "reading_lines")
-    return jobs.temperature_report(spark, files, capital_file(spark, data_dir), new_output(spark))
+    lines = load_table(spark, data_dir, "reading_lines")
+    return run_on_files(jobs.temperature_report, lines, capital_file(spark, data_dir))
 
 
 def stream_monthly_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's monthly means and late readings, from a stream."""
-    return replay_through(streams.stream_monthly_temperature, _readings(spark, data_dir))
+    return run_as_stream(streams.stream_monthly_temperature, _readings(spark, data_dir))

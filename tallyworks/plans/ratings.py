@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.jobs import ingest
 from tallyworks.operators.ratings import activity, baselines, graph, selection, similarity
-from tallyworks.plans.running import new_output, replay_through, text_files
+from tallyworks.plans.running import as_files, new_output, run_as_stream, run_on_files
 from tallyworks.sources import ratings
 from tallyworks.sources.tables import load_table, table_path
 from tallyworks.streaming import ratings as streams
@@ -16,13 +16,12 @@ def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of the raw rating files."""
-    return ratings.read_ratings(spark, text_files(spark, data_dir, "rating_lines"))
+    return ratings.read_ratings(spark, as_files(load_table(spark, data_dir, "rating_lines")))
 
 
 def ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table loaded from the raw rating files, all or nothing."""
-    files = text_files(spark, data_dir, "rating_lines")
-    return ingest.ingest_ratings(spark, files, new_output(spark))
+    return run_on_files(ingest.ingest_ratings, load_table(spark, data_dir, "rating_lines"))
 
 
 def rating_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,14 +71,14 @@ def approx_active_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rating_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current ratings after the feed has arrived in several batches."""
-    return replay_through(streams.stream_rating_upsert, load_table(spark, data_dir, "rating_feed"))
+    return run_as_stream(streams.stream_rating_upsert, load_table(spark, data_dir, "rating_feed"))
 
 
 def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sittings after the ratings have arrived in several batches."""
-    return replay_through(streams.stream_rating_sessions, _ratings(spark, data_dir))
+    return run_as_stream(streams.stream_rating_sessions, _ratings(spark, data_dir))
 
 
 def stream_trending_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly charts after the ratings have arrived in several batches."""
-    return replay_through(streams.stream_trending_items, _ratings(spark, data_dir))
+    return run_as_stream(streams.stream_trending_items, _ratings(spark, data_dir))

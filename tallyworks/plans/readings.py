@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tallyworks.functions.dates import midnight
 from tallyworks.jobs import ingest, temperature
 from tallyworks.operators.climate import cleaning, completeness, estimates
-from tallyworks.plans.running import new_output, replay_through, text_files
+from tallyworks.plans.running import as_files, new_output, run_as_stream, run_on_files
 from tallyworks.sources import inferred_csv, readings, replay
 from tallyworks.sources.tables import load_table, table_path
-from tallyworks.storage.scratch import scratch_path
+from tallyworks.storage.scratch import temporary_path
 from tallyworks.streaming import readings as streams
 
 
@@ -17,22 +17,19 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "readings")
 
 
-def _reading_files(spark: SparkSession, data_dir: str) -> str:
-    return text_files(spark, data_dir, "reading_lines")
-
-
-def _headed_files(spark: SparkSession, data_dir: str) -> str:
-    return replay.as_csv_files(_readings(spark, data_dir).drop("received_at"), min_files=4)
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "reading_lines")
 
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of the raw temperature files."""
-    return readings.read_readings(spark, _reading_files(spark, data_dir))
+    return readings.read_readings(spark, as_files(_lines(spark, data_dir)))
 
 
 def read_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings as loaded from CSV files with headers and no given schema."""
-    return inferred_csv.read_csv_inferred(spark, _headed_files(spark, data_dir), multi_line=True)
+    files = as_files(_readings(spark, data_dir).drop("received_at"), replay.write_csv_files)
+    return inferred_csv.read_csv_inferred(spark, files, multi_line=True)
 
 
 def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,13 +64,13 @@ def sample_readings_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table loaded from the raw temperature files."""
-    return ingest.ingest_readings(spark, _reading_files(spark, data_dir), new_output(spark))
+    return run_on_files(ingest.ingest_readings, _lines(spark, data_dir))
 
 
 def load_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns found when the readings are loaded from CSV files of unknown schema."""
-    files = _headed_files(spark, data_dir)
-    return ingest.load_csv(spark, files, new_output(spark), multi_line=True)
+    rows = _readings(spark, data_dir).drop("received_at")
+    return run_on_files(ingest.load_csv, rows, write=replay.write_csv_files, multi_line=True)
 
 
 def reading_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,21 +94,20 @@ def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly summary after two runs; the second is offered the first one's files again."""
-    lines = load_table(spark, data_dir, "reading_lines")
-    landing_path, output_path = scratch_path(spark, "landing"), new_output(spark)
+    lines, output_path = _lines(spark, data_dir), new_output(spark)
     lands_early = F.xxhash64("file_id") < 0
-    for lands_now in (lands_early, ~lands_early):
-        replay.land_source_files(lines.where(lands_now), landing_path)
-        streams.refresh_monthly_summary(spark, landing_path, output_path)
+    with temporary_path(spark, "landing") as landing_path:
+        for lands_now in (lands_early, ~lands_early):
+            replay.land_source_files(lines.where(lands_now), landing_path)
+            streams.refresh_monthly_summary(spark, landing_path, output_path)
     return streams.monthly_summary(spark, output_path)
 
 
 def stream_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines accepted from the raw temperature files as they arrive."""
-    lines = load_table(spark, data_dir, "reading_lines")
-    return replay_through(streams.stream_ingest_readings, lines)
+    return run_as_stream(streams.stream_ingest_readings, _lines(spark, data_dir))
 
 
 def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading once, from a stream with copies and re-deliveries."""
-    return replay_through(streams.stream_dedup_readings, _readings(spark, data_dir))
+    return run_as_stream(streams.stream_dedup_readings, _readings(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.jobs import records as jobs
 from tallyworks.operators import records
 from tallyworks.operators.postings import whole_postings
-from tallyworks.plans.running import new_output, replay_through, text_files
+from tallyworks.plans.running import new_output, run_as_stream, run_on_files
 from tallyworks.sources.tables import load_table, table_path
 from tallyworks.streaming import counts as streams
 
@@ -42,15 +42,15 @@ def state_record_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count per state, from text files to a sorted folder."""
-    return jobs.state_count(spark, text_files(spark, data_dir, "record_lines"), new_output(spark))
+    return run_on_files(jobs.state_count, _records(spark, data_dir))
 
 
 def top_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The states with the most records, from text files to a folder."""
-    return jobs.top_state(spark, text_files(spark, data_dir, "record_lines"), new_output(spark))
+    return run_on_files(jobs.top_state, _records(spark, data_dir))
 
 
 def stream_state_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts and leaders after the records have arrived in several batches."""
     text = _records(spark, data_dir).select("line")
-    return replay_through(streams.stream_state_leaders, text, file_format="text")
+    return run_as_stream(streams.stream_state_leaders, text, file_format="text")

@@ -6,31 +6,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.sources import replay
 from tallyworks.sources.tables import load_table
-from tallyworks.storage.scratch import scratch_path, scratch_scope
+from tallyworks.storage.scratch import scratch_path, temporary_path
 from tallyworks.streaming.runner import Pace
 
+Job = Callable[..., DataFrame]
+FileWriter = Callable[[DataFrame, str], None]
 
-def text_files(spark: SparkSession, data_dir: str, table: str) -> str:
-    """A folder that holds a table's lines as text files."""
-    return replay.as_text_files(load_table(spark, data_dir, table))
+
+def new_output(spark: SparkSession) -> str:
+    """A path for a job's output that does not exist yet."""
+    return scratch_path(spark, "output")
+
+
+def as_files(rows: DataFrame, write: FileWriter = replay.write_text_files) -> str:
+    """A folder that holds the rows as files for as long as the session lasts."""
+    path = scratch_path(rows.sparkSession, "input")
+    write(rows, path)
+    return path
 
 
 def capital_file(spark: SparkSession, data_dir: str) -> str:
     """A folder that holds the raw list of capitals, whose order matters."""
-    return replay.as_text_files(load_table(spark, data_dir, "capital_lines"), in_order=True)
+    return as_files(load_table(spark, data_dir, "capital_lines").orderBy("line_no"))
 
 
-def new_output(spark: SparkSession) -> str:
-    """A path for a job's output that does not exist yet."""
-    return scratch_path(spark, "output")
+def run_on_files(
+    job: Job, rows: DataFrame, *paths: str, write: FileWriter = replay.write_text_files, **options
+) -> DataFrame:
+    """Hand rows to a batch job as files; ``paths`` are the job's further inputs."""
+    spark = rows.sparkSession
+    with temporary_path(spark, "input") as input_path:
+        write(rows, input_path)
+        return job(spark, input_path, *paths, new_output(spark), **options)
 
 
-def replay_through(
-    job: Callable[..., DataFrame], rows: DataFrame, *paths: str, file_format: str = "parquet"
+def run_as_stream(
+    job: Job, rows: DataFrame, *paths: str, file_format: str = "parquet"
 ) -> DataFrame:
     """Feed rows to a streaming job in several batches; ``paths`` are the job's further inputs."""
     spark = rows.sparkSession
-    output_path = new_output(spark)
-    with scratch_scope():
-        input_path, files_per_batch = replay.as_deliveries(rows, file_format)
-        return job(spark, input_path, *paths, output_path, pace=Pace(files_per_batch))
+    with temporary_path(spark, "input") as input_path:
+        pace = Pace(files_per_batch=replay.write_deliveries(rows, input_path, file_format))
+        return job(spark, input_path, *paths, new_output(spark), pace=pace)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.jobs import text as jobs
 from tallyworks.operators.postings import whole_postings
 from tallyworks.operators.text import bigrams, characters, counts, search, vocabulary
-from tallyworks.plans.running import new_output, replay_through, text_files
+from tallyworks.plans.running import as_files, new_output, run_as_stream, run_on_files
 from tallyworks.sources import lines
 from tallyworks.sources.tables import load_table, table_path
 from tallyworks.streaming import counts as streams
@@ -15,13 +15,9 @@ def _books(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "book_lines")
 
 
-def _book_files(spark: SparkSession, data_dir: str) -> str:
-    return text_files(spark, data_dir, "book_lines")
-
-
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the books' text files."""
-    return lines.read_lines(spark, _book_files(spark, data_dir))
+    return lines.read_lines(spark, as_files(_books(spark, data_dir)))
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,25 +103,25 @@ def word_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word count, from text files to a sorted folder."""
-    return jobs.word_count(spark, _book_files(spark, data_dir), new_output(spark))
+    return run_on_files(jobs.word_count, _books(spark, data_dir))
 
 
 def keyword_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case-sensitive keyword count, from text files to a sorted folder."""
-    return jobs.keyword_count(spark, _book_files(spark, data_dir), new_output(spark))
+    return run_on_files(jobs.keyword_count, _books(spark, data_dir))
 
 
 def initial_letter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count by first letter, from text files to a sorted folder."""
-    return jobs.initial_letters(spark, _book_files(spark, data_dir), new_output(spark))
+    return run_on_files(jobs.initial_letters, _books(spark, data_dir))
 
 
 def text_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The character, keyword and bigram reports, from text files in one run."""
-    return jobs.text_statistics(spark, _book_files(spark, data_dir), new_output(spark))
+    return run_on_files(jobs.text_statistics, _books(spark, data_dir))
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running word count after the books have arrived in several batches."""
     text = _books(spark, data_dir).select("line")
-    return replay_through(streams.stream_word_count, text, file_format="text")
+    return run_as_stream(streams.stream_word_count, text, file_format="text")

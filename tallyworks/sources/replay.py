@@ -1,18 +1,16 @@
 """Replaying archived tables as the files they stand for.
 
 The file and streaming jobs read what lands in a folder. To run one over history that is kept as a
-table, the rows are laid out unchanged as such files in scratch space. Tasks write their own share
-of the rows, so nothing is shuffled and a large source file is never one task's work.
+table, the rows are laid out unchanged as such files. Tasks write their own share of the rows, so
+nothing is shuffled and a large source file is never one task's work.
 """
 
 import math
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-
-from tallyworks.storage.scratch import scratch_path
+from pyspark.sql import DataFrame, DataFrameWriter
 
 _BATCHES = 3
+_MIN_ROWS_PER_FILE = 40_000
 
 # Values must reach the reader as they are: untrimmed, and with quotes doubled.
 _CSV_OPTIONS = {
@@ -24,39 +22,31 @@ _CSV_OPTIONS = {
 }
 
 
-class Deliveries(NamedTuple):
-    """A folder of files, and how many of them make up one batch of a stream."""
+def write_text_files(lines: DataFrame, path: str) -> None:
+    """Write each ``line``. Sorted lines keep their order if the files are taken by name."""
+    lines.select("line").write.text(path)
 
-    path: str
-    files_per_batch: int
 
+def land_source_files(lines: DataFrame, path: str) -> None:
+    """Add the lines of each ``file_id`` to a landing folder, in a sub-folder of their own."""
+    lines.select("file_id", "line").write.mode("append").partitionBy("file_id").text(path)
 
-def as_text_files(lines: DataFrame, *, in_order: bool = False) -> str:
-    """Write each ``line``; with ``in_order``, the files taken by name follow ``line_no``."""
-    path = scratch_path(lines.sparkSession, "text")
-    (lines.orderBy("line_no") if in_order else lines).select("line").write.text(path)
-    return path
 
+def _writer_of_many_files(rows: DataFrame) -> DataFrameWriter:
+    """Cut the rows into at least a file per batch, and large inputs into one per batch and core."""
+    per_batch = rows.count() / _BATCHES
+    per_core = per_batch / rows.sparkSession.sparkContext.defaultParallelism
+    limit = math.ceil(min(per_batch, max(per_core, _MIN_ROWS_PER_FILE)))
+    return rows.write.option("maxRecordsPerFile", limit)
 
-def land_source_files(lines: DataFrame, landing_path: str) -> None:
-    """Add the lines of each ``file_id`` to a landing folder, in a sub-folder of their own."""
-    lines.select("file_id", "line").write.mode("append").partitionBy("file_id").text(landing_path)
-
-
-def as_csv_files(rows: DataFrame, min_files: int = 1) -> str:
-    """Write the rows as CSV files that each start with a header."""
-    path = scratch_path(rows.sparkSession, "csv")
-    limit = math.ceil(rows.count() / min_files) if min_files > 1 else 0
-    rows.write.option("maxRecordsPerFile", limit).csv(path, **_CSV_OPTIONS)
-    return path
-
-
-def as_deliveries(rows: DataFrame, file_format: str = "parquet") -> Deliveries:
-    """Write the rows as files that a stream takes in at least three batches, given three rows."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "deliveries")
-    limit = math.ceil(rows.count() / _BATCHES)
-    rows.write.option("maxRecordsPerFile", limit).save(path, file_format)
-    n_files = len(spark.read.load(path, file_format, rows.schema).inputFiles())
-    files_per_batch = min(math.ceil(n_files / _BATCHES), (n_files - 1) // (_BATCHES - 1))
-    return Deliveries(path, max(1, files_per_batch))
+
+def write_csv_files(rows: DataFrame, path: str) -> None:
+    """Write the rows as several CSV files that each start with a header."""
+    _writer_of_many_files(rows).csv(path, **_CSV_OPTIONS)
+
+
+def write_deliveries(rows: DataFrame, path: str, file_format: str = "parquet") -> int:
+    """Write the rows for a stream. Returns how many files at a time make three or more batches."""
+    _writer_of_many_files(rows).save(path, file_format)
+    n_files = len(rows.sparkSession.read.load(path, file_format, rows.schema).inputFiles())
+    return max(1, min(math.ceil(n_files / _BATCHES), (n_files - 1) // (_BATCHES - 1)))

@@ -7,6 +7,7 @@ class SharedPath:
     """A path on whichever Hadoop file system its scheme names: HDFS, an object store or a disk."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._make_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())

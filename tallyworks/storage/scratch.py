@@ -30,13 +30,26 @@ def scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, f"{scratch_root(spark)}/tallyworks-{uuid.uuid4().hex}")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path that does not exist yet, kept until the enclosing ``scratch_scope`` or Spark ends."""
-    parent = f"{scratch_root(spark)}/tallyworks-{uuid.uuid4().hex}"
-    folder = TemporaryFolder(spark, parent)
+    folder = _new_folder(spark)
     if (scope := _scope.get()) is not None:
         scope.append(folder)
-    return f"{parent}/{name}"
+    return f"{folder.path}/{name}"
+
+
+@contextmanager
+def temporary_path(spark: SparkSession, name: str) -> Iterator[str]:
+    """A scratch path for the length of one block."""
+    folder = _new_folder(spark)
+    try:
+        yield f"{folder.path}/{name}"
+    finally:
+        folder.remove()
 
 
 @contextmanager

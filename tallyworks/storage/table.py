@@ -13,7 +13,8 @@ import uuid
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.storage.filesystem import SharedPath
@@ -104,15 +105,47 @@ class StoredTable:
         self._schema = rows.schema
 
 
+def in_zones_of(rows: DataFrame, zone: Column) -> Column:
+    """Whether ``zone``, which is never null and has few values, is one that occurs in ``rows``."""
+    return zone.isin([value for (value,) in rows.select(zone).distinct().collect()])
+
+
+class DistinctTable(StoredTable):
+    """An append-only table that holds each row once, and so remembers what a stream has seen.
+
+    Its files are sorted by the column ``zone``, such as a month. An append looks only at the zones
+    that its rows fall in, and Parquet's statistics skip the rest of the history.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, zone: str):
+        super().__init__(spark, path, schema)
+        self._zone = zone
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        stored = self.read().where(in_zones_of(rows, F.col(self._zone)))
+        # Grouping, unlike an anti-join, treats nulls as equal and combines copies early.
+        new = (
+            rows.withColumn("is_stored", F.lit(False))
+            .unionByName(stored.withColumn("is_stored", F.lit(True)))
+            .groupBy(rows.columns)
+            .agg(F.max("is_stored").alias("is_stored"))
+            .where(~F.col("is_stored"))
+        )
+        super().append(new.drop("is_stored").sortWithinPartitions(self._zone), batch_id)
+
+
 class MergedTable(StoredTable):
     """A table with one row per key, kept current without rewriting all of it for every batch.
 
     ``combine`` reduces rows of the table's schema to one per key, for example by adding up counts
     or keeping the newest. The outcome must not depend on how the rows were grouped beforehand.
 
-    A merge folds the batch together with the most recent segments only, and a read combines the few
-    segments there are. After n merges, both their number and the times that any row has been
+    An append folds its rows together with the most recent segments only, and a read combines the
+    few segments there are. After n appends, both their number and the times that any row has been
     rewritten are of the order of log n.
+
+    If batches touch few values of some function of the key, such as its month, pass that as
+    ``zone``. Stored rows of other zones are then not shuffled.
     """
 
     def __init__(
@@ -121,29 +154,34 @@ class MergedTable(StoredTable):
         path: str,
         schema: StructType | str,
         combine: Callable[[DataFrame], DataFrame],
+        zone: Column | None = None,
     ):
         super().__init__(spark, path, schema)
         self._combine = combine
+        self._zone = zone
 
     def read(self) -> DataFrame:
         segments = list(self._current_segments())
-        rows = self._read(segments)
-        return self._combine(rows) if len(segments) > 1 else rows
+        newest = self._read(segments[:1])
+        return self._fold(newest, segments[1:]) if len(segments) > 1 else newest
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        self.merge(rows, batch_id)
-
-    def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Fold ``rows``, which need not have one row per key yet, into the table."""
+        """Merge ``rows``, which need not have one row per key yet, into the table."""
         if (number := self._next_number(batch_id)) is None:
             return
-        folded, first = [], number
+        recent, first = [], number
         for segment in self._current_segments():
             # A segment that stands for over twice as many updates as the new one is left alone.
             if first - segment.first > 2 * (number - first + 1):
                 break
-            folded.append(segment)
+            recent.append(segment)
             first = segment.first
-        if folded:
-            rows = rows.unionByName(self._read(folded))
-        self._commit(self._combine(rows), first, number)
+        self._commit(self._fold(rows, recent) if recent else self._combine(rows), first, number)
+
+    def _fold(self, rows: DataFrame, segments: list[_Segment]) -> DataFrame:
+        if self._zone is None:
+            return self._combine(rows.unionByName(self._read(segments)))
+        rows, oldest = rows.unionByName(self._read(segments[:-1])), self._read(segments[-1:])
+        is_touched = in_zones_of(rows, self._zone)
+        combined = self._combine(rows.unionByName(oldest.where(is_touched)))
+        return combined.unionByName(oldest.where(~is_touched))

@@ -1,8 +1,9 @@
 """Jobs that watch a folder and keep stored tables current.
 
-A job keeps its checkpoint and its tables side by side in one output folder. It commits each batch to
-a table under the batch's number, so after a stop it resumes without losing or repeating anything.
+A job keeps its checkpoint and its tables side by side in one output folder. It commits each batch
+to a table under the batch's number, so after a stop it resumes without losing or repeating
+anything.
 
-No job uses a watermark: a row counts however late it comes, and results never depend on the order of
-files or on how they fall into batches.
+No job uses a watermark: a row counts however late it comes, and results never depend on the order
+of files or on how they fall into batches.
 """

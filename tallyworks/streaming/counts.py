@@ -25,7 +25,7 @@ def stream_word_count(
     table = word_counts_table(spark, output_path)
 
     def add_batch(lines: DataFrame, batch_id: int) -> None:
-        table.merge(word_count(lines), batch_id)
+        table.append(word_count(lines), batch_id)
 
     run_stream(watch_text(spark, input_path, pace), output_path, add_batch, pace)
     return table.read()

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.ratings.model import AlsSettings, FactorModel, als_train
+from tallyworks.operators.ratings.evaluation import mean_squared_error
+from tallyworks.operators.ratings.model import FactorModel
 from tallyworks.operators.ratings.selection import PAIR, split_ratings
+from tallyworks.operators.ratings.training import AlsSettings, als_train
 from tallyworks.storage.scratch import materialize
 from tallyworks.storage.table import StoredTable
 from tallyworks.streaming.ratings import current_ratings_table, upsert_feed_batch
@@ -31,7 +33,7 @@ def stream_score_requests(
         answers.append(model.predict_with_fallback(requests), batch_id)
 
     requests = watch_table(spark, input_path, "score_requests", pace).select("request_id", *PAIR)
-    run_stateful_stream(requests.dropDuplicates(["request_id"]), output_path, answer, pace, "append")
+    run_stateful_stream(requests.dropDuplicates(["request_id"]), output_path, answer, pace)
     return answers.read()
 
 
@@ -48,9 +50,8 @@ def compare_models(
         if model is not None:
             answered = model.predict_with_fallback(scored)
             scored = answered.withColumn(name, F.col("prediction")).drop("source", "prediction")
-    candidate_mse, published_mse = (
-        F.avg((F.col("rating") - F.col(name)) ** 2) for name in ("candidate", "published")
-    )
+    candidate_mse = mean_squared_error(F.col("candidate"))
+    published_mse = mean_squared_error(F.col("published"))
     return scored.agg(
         F.count("*").alias("n_held_out"),
         candidate_mse.alias("candidate_mse"),
@@ -71,8 +72,8 @@ def stream_model_refresh(
     """Retrain after every batch of the rating feed, and publish the model only if it is no worse.
 
     The held-out pairs are chosen by a hash, so no version has ever been trained on them. The model
-    is published under ``model`` in the output folder, with the batch as its version. Returns the log
-    of decisions, one row per batch.
+    is published under ``model`` in the output folder, with the batch as its version. Returns the
+    log of decisions, one row per batch.
     """
     ratings = current_ratings_table(spark, output_path)
     models = StoredTable(spark, f"{output_path}/model")
@@ -84,7 +85,7 @@ def stream_model_refresh(
         candidate = als_train(split.where(F.col("split") == "train"), settings)
         published = None if models.version() is None else FactorModel(models.read())
         verdict = compare_models(candidate, published, split.where(F.col("split") == "test"))
-        decision = materialize(verdict.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*"))
+        decision = materialize(verdict.selectExpr(f"bigint({batch_id}) AS batch_id", "*"))
         # Logged first: after a stop between the two, the batch is trained again and then published.
         decisions.append(decision, batch_id)
         if decision.first()["is_published"]:

@@ -9,8 +9,9 @@ from tallyworks.functions.dates import epoch_seconds
 from tallyworks.operators.ratings import activity
 from tallyworks.operators.ratings.selection import PAIR
 from tallyworks.sources.ratings import parse_rating_lines
-from tallyworks.storage.table import MergedTable, StoredTable
-from tallyworks.streaming.runner import Pace, run_stateful_stream, run_stream, watch_table
+from tallyworks.sources.tables import SCHEMAS
+from tallyworks.storage.table import DistinctTable, MergedTable, StoredTable, in_zones_of
+from tallyworks.streaming.runner import Pace, run_stream, watch_table
 
 
 def current_ratings_table(spark: SparkSession, output_path: str) -> MergedTable:
@@ -25,7 +26,9 @@ def current_ratings_table(spark: SparkSession, output_path: str) -> MergedTable:
     return MergedTable(spark, f"{output_path}/ratings", schema, keep_newest)
 
 
-def upsert_feed_batch(spark: SparkSession, output_path: str, feed: DataFrame, batch_id: int) -> None:
+def upsert_feed_batch(
+    spark: SparkSession, output_path: str, feed: DataFrame, batch_id: int
+) -> None:
     """Quarantine a batch's malformed lines and merge the others into the current ratings.
 
     A line without a readable time of its own takes the time at which it was received.
@@ -35,7 +38,7 @@ def upsert_feed_batch(spark: SparkSession, output_path: str, feed: DataFrame, ba
     StoredTable(spark, f"{output_path}/quarantine").append(malformed, batch_id)
     time = F.coalesce("epoch_seconds", epoch_seconds(F.col("received_at"))).alias("epoch_seconds")
     ratings = parsed.where(is_valid).select(*PAIR, "rating", time, "line_id")
-    current_ratings_table(spark, output_path).merge(ratings, batch_id)
+    current_ratings_table(spark, output_path).append(ratings, batch_id)
 
 
 def stream_rating_upsert(
@@ -73,34 +76,28 @@ def stream_rating_sessions(
     """Group each user's arriving ratings into sittings. A late rating may join two into one."""
     ratings = watch_table(spark, input_path, "ratings", pace)
     table = _sessions_table(spark, output_path, gap_minutes)
-    run_stream(activity.as_sessions(ratings), output_path, table.merge, pace)
+    run_stream(activity.as_sessions(ratings), output_path, table.append, pace)
     return rating_sessions(spark, output_path, gap_minutes)
 
 
 def stream_trending_items(
     spark: SparkSession, input_path: str, output_path: str, *, k: int = 10, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep a chart of each week's most rated items. Repeated deliveries count once."""
+    """Keep a chart of each week's most rated items. Repeated deliveries count once.
+
+    Each rating is stored once, and a batch redraws the charts of just the weeks that it touches.
+    """
+    seen_schema = f"{SCHEMAS['ratings']}, week_start date"
+    seen = DistinctTable(spark, f"{output_path}/ratings", seen_schema, zone="week_start")
     schema = "week_start date, position int, item_id bigint, n_ratings bigint, avg_rating double"
     chart = StoredTable(spark, f"{output_path}/chart", schema)
 
-    def update_chart(changed_totals: DataFrame, batch_id: int) -> None:
-        # Counts only rise, so an item that is neither on the chart nor has changed stays off it.
-        contenders = (
-            chart.read()
-            .drop("position")
-            .unionByName(changed_totals)
-            .groupBy("week_start", "item_id")
-            .agg(
-                F.max("n_ratings").alias("n_ratings"),
-                F.max_by("avg_rating", "n_ratings").alias("avg_rating"),
-            )
-        )
-        chart.replace(activity.weekly_chart(contenders, k), batch_id)
-
-    ratings = activity.dated_ratings(watch_table(spark, input_path, "ratings", pace))
-    # The state compares bytes, and adding zero turns -0.0 into the 0.0 that it equals.
-    distinct = ratings.withColumn("rating", F.col("rating") + 0.0).dropDuplicates()
-    totals = activity.weekly_item_totals(distinct)
-    run_stateful_stream(totals, output_path, update_chart, pace, "update")
+    def update_chart(batch: DataFrame, batch_id: int) -> None:
+        seen.append(batch, batch_id)
+        is_touched = in_zones_of(batch, F.col("week_start"))
+        redrawn = activity.weekly_chart(seen.read().where(is_touched), k)
+        chart.replace(chart.read().where(~is_touched).unionByName(redrawn), batch_id)
+
+    ratings = activity.with_week(watch_table(spark, input_path, "ratings", pace))
+    run_stream(ratings, output_path, update_chart, pace)
     return chart.read()

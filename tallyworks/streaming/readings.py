@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.dates import FIRST_YEAR, LAST_YEAR, padded_month
+from tallyworks.functions.dates import month_number, padded_month
 from tallyworks.operators.climate import capitals
 from tallyworks.operators.climate.cleaning import has_valid_temp
 from tallyworks.operators.climate.daily import with_obs_date
 from tallyworks.operators.climate.summaries import mean_temp, summarize
 from tallyworks.sources.readings import READING_FIELDS, parse_reading_lines, with_numeric_dates
 from tallyworks.sources.tables import read_table
-from tallyworks.storage.table import MergedTable, StoredTable
+from tallyworks.storage.table import DistinctTable, MergedTable, StoredTable
 from tallyworks.streaming.runner import Pace, run_stream, watch_table, watch_text
 
 _READING_SCHEMA = (
@@ -50,28 +50,13 @@ def stream_dedup_readings(
     """Append each arriving reading once, dropping copies and re-deliveries however late they come.
 
     The table itself is the memory of what has been seen, so no second copy grows in a state store.
-    Its files are sorted by the month measured, and a batch looks up only the months it touches.
+    A batch is compared only with the stored readings of the months that it touches.
     """
-    table = StoredTable(spark, f"{output_path}/readings", f"{_READING_SCHEMA}, period int")
-    year, month = F.col("year"), F.col("month")
-    # All impossible months share period 0, so there are at most 2,413 periods.
-    is_plausible = year.between(FIRST_YEAR, LAST_YEAR) & month.between(1, 12)
-    period = F.when(is_plausible, 100 * year + month).otherwise(0).alias("period")
-
-    def append_new(batch: DataFrame, batch_id: int) -> None:
-        periods = [row.period for row in batch.select("period").distinct().collect()]
-        seen = table.read().where(F.col("period").isin(periods))
-        new = (
-            batch.withColumn("is_seen", F.lit(False))
-            .union(seen.withColumn("is_seen", F.lit(True)))
-            .groupBy(batch.columns)
-            .agg(F.max("is_seen").alias("is_seen"))
-            .where(~F.col("is_seen"))
-        )
-        table.append(new.drop("is_seen").sortWithinPartitions("period"), batch_id)
-
+    schema = f"{_READING_SCHEMA}, period int"
+    table = DistinctTable(spark, f"{output_path}/readings", schema, zone="period")
+    period = month_number(F.col("year"), F.col("month")).alias("period")
     readings = watch_table(spark, input_path, "readings", pace).select(*READING_FIELDS, period)
-    run_stream(readings, output_path, append_new, pace)
+    run_stream(readings, output_path, table.append, pace)
     return table.read().drop("period")
 
 
@@ -113,7 +98,7 @@ def stream_monthly_temperature(
         F.when(is_late, 0.0).otherwise(F.col("temp")).alias("total"),
         is_late.cast("bigint").alias("n_late"),
     )
-    run_stream(contributions, output_path, _monthly_totals_table(spark, output_path).merge, pace)
+    run_stream(contributions, output_path, _monthly_totals_table(spark, output_path).append, pace)
     return monthly_temperatures(spark, output_path)
 
 
@@ -140,7 +125,7 @@ def stream_capital_max(
     table, listed = capital_maxima_table(spark, output_path), read_table(spark, capitals_path)
 
     def add_batch(readings: DataFrame, batch_id: int) -> None:
-        table.merge(capitals.capital_max_by_key(readings, listed), batch_id)
+        table.append(capitals.capital_max_by_key(readings, listed), batch_id)
 
     run_stream(watch_table(spark, input_path, "readings", pace), output_path, add_batch, pace)
     return table.read()
@@ -175,7 +160,7 @@ def refresh_monthly_summary(
 
     def load(lines: DataFrame, batch_id: int) -> None:
         readings = parse_reading_lines(lines).withColumn("month", padded_month(F.col("month")))
-        summary.merge(summarize(readings, *_SUMMARY_KEYS), batch_id)
+        summary.append(summarize(readings, *_SUMMARY_KEYS), batch_id)
         files = lines.groupBy("file").agg(F.count("*").alias("n_lines"))
         loaded_files.append(files.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 

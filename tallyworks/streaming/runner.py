@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallyworks.sources.tables import SCHEMAS
 from tallyworks.storage.scratch import materialize, scratch_scope
@@ -52,16 +52,13 @@ def watch_table(spark: SparkSession, path: str, table: str, pace: Pace) -> DataF
     return _watch(spark, pace).schema(SCHEMAS[table]).parquet(path)
 
 
-def _start(stream: DataFrame, output_path: str, handle: BatchHandler, pace: Pace, output_mode: str):
+def _start(stream: DataFrame, output_path: str, handle: BatchHandler, pace: Pace) -> StreamingQuery:
     def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             handle(batch, batch_id)
 
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{output_path}/checkpoint")
-        .foreachBatch(handle_in_scope)
-    )
+    writer = stream.writeStream.foreachBatch(handle_in_scope)
+    writer = writer.option("checkpointLocation", f"{output_path}/checkpoint")
     if pace.poll_seconds:
         return writer.trigger(processingTime=f"{pace.poll_seconds} seconds").start()
     return writer.trigger(availableNow=True).start()
@@ -69,7 +66,7 @@ def _start(stream: DataFrame, output_path: str, handle: BatchHandler, pace: Pace
 
 def run_stream(stream: DataFrame, output_path: str, handle: BatchHandler, pace: Pace) -> None:
     """Pass every batch and its number to ``handle``, until the stream ends or fails."""
-    _start(stream, output_path, handle, pace, "append").awaitTermination()
+    _start(stream, output_path, handle, pace).awaitTermination()
 
 
 @contextmanager
@@ -85,9 +82,9 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 
 
 def run_stateful_stream(
-    stream: DataFrame, output_path: str, handle: BatchHandler, pace: Pace, output_mode: str
+    stream: DataFrame, output_path: str, handle: BatchHandler, pace: Pace
 ) -> None:
-    """``run_stream`` for a stream that aggregates or drops duplicates.
+    """``run_stream`` for a stream that keeps state, such as one that drops duplicates.
 
     Each batch is stored before it is handled. State is committed only by computing a batch in full,
     and a handler may skip one that its table already has.
@@ -98,5 +95,5 @@ def run_stateful_stream(
 
     # A stream takes its own copy of the settings when it starts.
     with _defaults(stream.sparkSession, _STATE_DEFAULTS):
-        query = _start(stream, output_path, handle_stored, pace, output_mode)
+        query = _start(stream, output_path, handle_stored, pace)
     query.awaitTermination()

@@ -80,7 +80,7 @@ def test_merges_keep_few_segments_and_leave_old_ones_unwritten(spark, tmp_path):
 
     table = MergedTable(spark, str(tmp_path), "key bigint, n bigint", add_up)
     for merges in range(1, 13):
-        table.merge(spark.range(4, numPartitions=1).selectExpr("id % 2 AS key", "1L AS n"))
+        table.append(spark.range(4, numPartitions=1).selectExpr("id % 2 AS key", "1L AS n"))
         assert_rows(table.read(), [(0, 2 * merges), (1, 2 * merges)])
         assert len(list(tmp_path.iterdir())) - len(table.obsolete_paths()) <= 3
     assert len(list(tmp_path.glob("updates-00000000-*"))) < 6
