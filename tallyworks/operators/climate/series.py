@@ -54,6 +54,27 @@ def anomalies(readings: DataFrame, deviations: float = 2.5) -> DataFrame:
     return compared.where((spread > 0) & (distance > deviations * spread))
 
 
+def yearly_departures(readings: DataFrame) -> DataFrame:
+    """``(country, year, n_days, avg_departure)``: how far each year lay above the normals.
+
+    A plain yearly mean moves with the places and seasons that happened to report. Here each day is
+    first compared with its own place's normal for the month. A normal that rests on a single year
+    compares that year with itself, so its days are left out.
+    """
+    month, year = Window.partitionBy("month", *PLACE), F.year("obs_date")
+    days = _daily_values_by_month(readings).select(
+        "country",
+        year.alias("year"),
+        (F.col("temp") - F.avg("temp").over(month)).alias("departure"),
+        (F.min(year).over(month) < F.max(year).over(month)).alias("spans_years"),
+    )
+    return (
+        days.where("spans_years")
+        .groupBy("country", "year")
+        .agg(F.count("*").alias("n_days"), F.avg("departure").alias("avg_departure"))
+    )
+
+
 def heat_waves(readings: DataFrame, percentile: int = 90, min_days: int = 3) -> DataFrame:
     """Runs of at least ``min_days`` consecutive days above a percentile of the place's own values.
 

@@ -18,6 +18,19 @@ def word_index(book_lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFra
     return posting_blocks(occurrences, "word", "book_id")
 
 
+def lines_with_all(index: DataFrame, words: Sequence[str]) -> DataFrame:
+    """``(book_id, line_no)`` of the lines that hold all the words, from a ``word_index`` alone."""
+    wanted = sorted({word.lower() for word in words})
+    return (
+        index.where(F.col("word").isin(wanted))
+        .select("book_id", F.explode("line_nos").alias("line_no"))
+        .groupBy("book_id", "line_no")
+        .agg(F.count("*").alias("n_words"))
+        .where(F.col("n_words") == len(wanted))
+        .drop("n_words")
+    )
+
+
 def _neighbours(order: WindowSpec, width: int) -> dict[str, Column]:
     steps = range(1, width + 1)
     return {

@@ -93,6 +93,11 @@ def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.anomalies(_readings(spark, data_dir))
 
 
+def yearly_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much warmer than its places' normals each year was in each country."""
+    return series.yearly_departures(_readings(spark, data_dir))
+
+
 def heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of three or more days among the hottest tenth of their place."""
     return series.heat_waves(_readings(spark, data_dir))

@@ -93,6 +93,17 @@ WINDOW same AS (PARTITION BY country, state, city, month(obs_date))
 QUALIFY min(temp) OVER same < max(temp) OVER same AND abs(temp - normal_temp) > 2.5 * stddev_temp
 """
 
+YEARLY_DEPARTURES = f"""
+WITH daily AS {DAILY_VALUES},
+normals AS (
+    SELECT country, state, city, month(obs_date) AS month, avg(temp) AS normal_temp FROM daily
+    GROUP BY ALL HAVING count(DISTINCT year(obs_date)) > 1
+)
+SELECT a.country, year(obs_date)::INT AS year, count(*) AS n_days,
+       avg(temp - normal_temp) AS avg_departure
+FROM daily a JOIN normals b ON {_SAME_PLACE} AND month(obs_date) = month GROUP BY ALL
+"""
+
 HEAT_WAVES = f"""
 WITH daily AS {DAILY_VALUES},
 thresholds AS (

@@ -101,6 +101,12 @@ def word_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return whole_postings(blocks, "word", "book_id")
 
 
+def word_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that hold both "whale" and "ocean", looked up in the stored word index."""
+    index = jobs.word_index(spark, table_path(data_dir, "book_lines"), new_output(spark))
+    return search.lines_with_all(index, ["whale", "ocean"])
+
+
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word count, from text files to a sorted folder."""
     return run_on_files(jobs.word_count, _books(spark, data_dir))

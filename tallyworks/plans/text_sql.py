@@ -132,6 +132,10 @@ SELECT word, book_id, count(*) AS n, list_sort(list(DISTINCT line_no)) AS line_n
 FROM {_OCCURRENCES} GROUP BY word, book_id
 """
 
+WORD_INDEX_SEARCH = f"""
+SELECT book_id, line_no FROM book_lines WHERE list_has_all({_WORDS}, ['whale', 'ocean'])
+"""
+
 TEXT_STATISTICS_JOB = f"""
 SELECT 'char' AS report, ch AS term, n FROM ({CHAR_COUNT})
 UNION ALL SELECT 'keyword', word, n FROM ({KEYWORD_COUNT_FOLDED})
