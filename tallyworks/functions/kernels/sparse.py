@@ -1,0 +1,71 @@
+"""The product of two sparse blocks of the rating matrix."""
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+class _Block(NamedTuple):
+    """Ratings as parallel arrays. ``length`` and ``is_split`` describe the rated item."""
+
+    user_id: np.ndarray
+    item_id: np.ndarray
+    rating: np.ndarray
+    length: np.ndarray
+    is_split: np.ndarray
+
+
+def _sorted_block(ratings: pa.Table, by: str) -> _Block:
+    ordered = ratings.select(_Block._fields).sort_by(by)
+    return _Block(*(column.to_numpy() for column in ordered.columns))
+
+
+def _joined_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The indexes of several ranges, one range after another."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts + sizes - ends, sizes) + np.arange(ends[-1])
+
+
+def _co_rating_sums(left: _Block, right: _Block, min_common: int, k: int) -> pa.Table:
+    """Take the items of ``left`` one by one, adding up what their raters rated in ``right``."""
+    other_ids, rows, other_index = np.unique(right.item_id, return_index=True, return_inverse=True)
+    other_lengths, other_is_split = right.length[rows], right.is_split[rows]
+    # For each rating on the left, the range of the same user's ratings on the right.
+    starts = np.searchsorted(right.user_id, left.user_id)
+    sizes = np.searchsorted(right.user_id, left.user_id, side="right") - starts
+
+    found = []
+    for item, row, n_rows in zip(*np.unique(left.item_id, return_index=True, return_counts=True)):
+        own = slice(row, row + n_rows)
+        matches = _joined_ranges(starts[own], sizes[own])
+        others = other_index[matches]
+        products = np.repeat(left.rating[own], sizes[own]) * right.rating[matches]
+        counts, dots = np.bincount(others), np.bincount(others, products).astype(float)
+
+        partners = np.flatnonzero(counts)
+        partners = partners[other_ids[partners] != item]
+        is_partial = left.is_split[row] | other_is_split[partners]
+        complete = partners[~is_partial & (counts[partners] >= min_common)]
+        cosines = dots[complete] / (left.length[row] * other_lengths[complete])
+        best = complete[np.argsort(-cosines, kind="stable")[:k]]
+
+        kept = np.concatenate([partners[is_partial], best])
+        lengths = left.length[row] * other_lengths[kept]
+        found.append((np.full(len(kept), item), other_ids[kept], counts[kept], dots[kept], lengths))
+    columns = [np.concatenate(column) for column in zip(*found)]
+    return pa.table(columns, names=["item_id", "other_id", "n_common", "dot", "lengths"])
+
+
+def multiply_tile(tile: pa.Table, min_common: int, k: int) -> pa.Table:
+    """Multiply the two ``block``s of a tile both ways over users, or its only one with itself.
+
+    Gives ``(item_id, other_id, n_common, dot, lengths)``. A sum that involves a split item is
+    partial and is always returned. The others are complete, so only those are returned that are
+    among an item's ``k`` best cosines with at least ``min_common`` users.
+    """
+    blocks = [tile.filter(pc.equal(tile["block"], block)) for block in tile["block"].unique()]
+    lefts = [_sorted_block(block, "item_id") for block in blocks]
+    rights = [_sorted_block(block, "user_id") for block in reversed(blocks)]
+    return pa.concat_tables(_co_rating_sums(*pair, min_common, k) for pair in zip(lefts, rights))

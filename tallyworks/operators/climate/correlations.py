@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.climate.capitals import with_is_capital
-from tallyworks.operators.climate.daily import PLACE, daily_values
+from tallyworks.operators.climate.daily import PLACE, daily_series
 from tallyworks.operators.climate.series import previous_day_temp
 from tallyworks.operators.joins import splittable
 from tallyworks.storage.scratch import materialize
@@ -18,7 +18,7 @@ def capital_correlations(readings: DataFrame, capitals: DataFrame, min_days: int
     partner per day. The correlation is null if either series never varies.
     """
     changes = (
-        daily_values(readings)
+        daily_series(readings)
         .select(*PLACE, "obs_date", (F.col("temp") - previous_day_temp()).alias("change"))
         .where(F.col("change").isNotNull())
     )

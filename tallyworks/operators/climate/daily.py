@@ -1,19 +1,21 @@
 """From deliveries to one value per place and day.
 
-A place is an exact ``(country, state, city)``, where the state may be null. Readings are combined
-per place and day before they are shuffled. What remains of a place is at most one row for each of
-the 73,414 accepted dates, however many readings it had, so windows over a place are bounded.
+A place is an exact ``(country, state, city)``, where the state may be null. However many readings
+it has, its series has at most one row for each accepted date, so windows over a series are bounded.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyworks.functions.dates import real_date
+from tallyworks.functions.dates import N_DATES, real_date
 from tallyworks.operators.climate.cleaning import has_valid_temp
 
 PLACE = ["country", "state", "city"]
 READING_KEY = [*PLACE, "year", "month", "day"]
 
+# Sorting is quickest with the most telling key in front.
+_CITY_FIRST = ["city", "state", "country"]
+
 
 def reading_date() -> Column:
     """A reading's date, or null if it has no real one."""
@@ -30,26 +32,48 @@ def dated_places(readings: DataFrame) -> DataFrame:
     return with_obs_date(readings.where(F.col("country").isNotNull() & F.col("city").isNotNull()))
 
 
-def reported_days(readings: DataFrame) -> DataFrame:
-    """``(country, state, city, obs_date, temp)`` for every date on which a place has a reading.
-
-    ``temp`` is the valid temperature received last, or the highest of those received together. It
-    is null if the day has only placeholders.
-    """
+def _per_day(dated: DataFrame, keys: list[str]) -> DataFrame:
     latest_valid = F.max(F.when(has_valid_temp(), F.struct("received_at", "temp")))["temp"]
-    # This aggregate sorts by its keys, which is quickest with the most telling ones first.
-    days = dated_places(readings).groupBy("obs_date", *reversed(PLACE))
-    return days.agg(latest_valid.alias("temp")).select(*PLACE, "obs_date", "temp")
+    return dated.groupBy(keys).agg(latest_valid.alias("temp")).select(*PLACE, "obs_date", "temp")
 
 
 def daily_values(readings: DataFrame) -> DataFrame:
-    """The ``reported_days`` that have a valid temperature."""
-    return reported_days(readings.where(has_valid_temp()))
+    """``(country, state, city, obs_date, temp)`` for every date with a valid reading.
+
+    ``temp`` is the valid temperature received last, or the highest of those received together.
+    """
+    return _per_day(dated_places(readings.where(has_valid_temp())), ["obs_date", *_CITY_FIRST])
+
+
+def daily_series(readings: DataFrame, *, keep_missing: bool = False) -> DataFrame:
+    """The ``daily_values``, for use with windows over a place.
+
+    With ``keep_missing``, a date that has only placeholders stays, with a null ``temp``.
+
+    The readings per place are counted first. If no place has more than a series can be long, they
+    go straight to their place's task, and one shuffle serves both the days and the windows.
+    Otherwise they are combined per day first, which spreads a crowded place over many tasks.
+    """
+    dated = dated_places(readings if keep_missing else readings.where(has_valid_temp()))
+    sizes = readings.groupBy(F.xxhash64(*PLACE)).count()
+    if (sizes.agg(F.max("count")).first()[0] or 0) > N_DATES:
+        return _per_day(dated, ["obs_date", *_CITY_FIRST])
+    return _per_day(dated.repartition(*_CITY_FIRST), [*_CITY_FIRST, "obs_date"])
+
+
+def over_place(*also_within: Column | str) -> WindowSpec:
+    """A place's series, or each part of it that is equal in further columns."""
+    return Window.partitionBy(*_CITY_FIRST, *also_within)
 
 
 def by_date(*also_within: Column | str) -> WindowSpec:
-    """A place's daily values in order. A range over this window is counted in calendar days."""
-    return Window.partitionBy(*also_within, *reversed(PLACE)).orderBy(F.unix_date("obs_date"))
+    """``over_place`` in the order of the dates."""
+    return over_place(*also_within).orderBy("obs_date")
+
+
+def calendar_days(first: int, last: int) -> WindowSpec:
+    """The part of a place's series from ``first`` to ``last`` calendar days after a row's date."""
+    return over_place().orderBy(F.unix_date("obs_date")).rangeBetween(first, last)
 
 
 def reading_versions(readings: DataFrame) -> DataFrame:
@@ -64,5 +88,5 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     Among versions received together, the highest temperature wins, and any beats a withdrawal.
     """
     newest = F.max(F.struct("received_at", "temp")).alias("newest")
-    winners = versions.groupBy("year", "month", "day", *reversed(PLACE)).agg(newest)
+    winners = versions.groupBy("year", "month", "day", *_CITY_FIRST).agg(newest)
     return winners.select(*READING_KEY, "newest.temp", "newest.received_at")

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.operators.climate.daily import PLACE, by_date, daily_values
+from tallyworks.operators.climate.daily import PLACE, by_date, calendar_days, daily_series
 from tallyworks.operators.climate.series import previous_day_temp
 from tallyworks.storage.scratch import materialize
 
@@ -13,15 +13,11 @@ _FEATURES = ("to_recent_days", "to_fortnight", "to_normal")
 
 def _features(readings: DataFrame) -> DataFrame:
     """For days that follow a daily value: how far three means of earlier days lie above it."""
-    in_order, same_month = by_date(), by_date(F.month("obs_date"))
-    frames = (
-        in_order.rangeBetween(-3, -1),
-        in_order.rangeBetween(-14, -1),
-        same_month.rowsBetween(Window.unboundedPreceding, -1),
-    )
+    same_month = by_date(F.month("obs_date")).rowsBetween(Window.unboundedPreceding, -1)
+    frames = calendar_days(-3, -1), calendar_days(-14, -1), same_month
     means = {name: F.avg("temp").over(frame) for name, frame in zip(_FEATURES, frames)}
     return (
-        daily_values(readings)
+        daily_series(readings)
         .withColumns({"previous_temp": previous_day_temp(), **means})
         .where(F.col("previous_temp").isNotNull())
         .withColumns({name: F.zeroifnull(F.col(name) - F.col("previous_temp")) for name in means})

@@ -3,11 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.operators.climate.daily import PLACE, by_date, daily_values
+from tallyworks.operators.climate.daily import (
+    PLACE,
+    by_date,
+    calendar_days,
+    daily_series,
+    over_place,
+)
 
 
-def _daily_values_by_month(readings: DataFrame) -> DataFrame:
-    return daily_values(readings).withColumn("month", F.month("obs_date"))
+def _series_with_month(readings: DataFrame) -> DataFrame:
+    return daily_series(readings).withColumn("month", F.month("obs_date"))
 
 
 def previous_day_temp() -> Column:
@@ -19,8 +25,7 @@ def previous_day_temp() -> Column:
 
 def monthly_normals(readings: DataFrame) -> DataFrame:
     """Count, mean, exact median and sample standard deviation per place and calendar month."""
-    # A median cannot be combined from parts, so the days are brought together first.
-    months = _daily_values_by_month(readings).repartition(*PLACE, "month").groupBy(*PLACE, "month")
+    months = _series_with_month(readings).groupBy(*PLACE, "month")
     return months.agg(
         F.count("*").alias("n_days"),
         F.avg("temp").alias("avg_temp"),
@@ -31,8 +36,8 @@ def monthly_normals(readings: DataFrame) -> DataFrame:
 
 def moving_average(readings: DataFrame, days: int = 30) -> DataFrame:
     """Each daily value with the number and mean of those in the ``days`` calendar days up to it."""
-    trailing = by_date().rangeBetween(1 - days, 0)
-    return daily_values(readings).select(
+    trailing = calendar_days(1 - days, 0)
+    return daily_series(readings).select(
         "*",
         F.count("*").over(trailing).cast("int").alias("n_days"),
         F.avg("temp").over(trailing).alias("avg_temp"),
@@ -41,8 +46,8 @@ def moving_average(readings: DataFrame, days: int = 30) -> DataFrame:
 
 def anomalies(readings: DataFrame, deviations: float = 2.5) -> DataFrame:
     """The days more than ``deviations`` standard deviations off their place's monthly normal."""
-    month = Window.partitionBy("month", *PLACE)
-    compared = _daily_values_by_month(readings).select(
+    month = over_place("month")
+    compared = _series_with_month(readings).select(
         *PLACE,
         "obs_date",
         "temp",
@@ -61,8 +66,8 @@ def yearly_departures(readings: DataFrame) -> DataFrame:
     first compared with its own place's normal for the month. A normal that rests on a single year
     compares that year with itself, so its days are left out.
     """
-    month, year = Window.partitionBy("month", *PLACE), F.year("obs_date")
-    days = _daily_values_by_month(readings).select(
+    month, year = over_place("month"), F.year("obs_date")
+    days = _series_with_month(readings).select(
         "country",
         year.alias("year"),
         (F.col("temp") - F.avg("temp").over(month)).alias("departure"),
@@ -80,11 +85,11 @@ def heat_waves(readings: DataFrame, percentile: int = 90, min_days: int = 3) ->
 
     The ``threshold`` is exact, by nearest rank. A day without a value ends a run.
     """
-    by_temp = Window.partitionBy(PLACE).orderBy("temp")
+    by_temp = over_place().orderBy("temp")
     whole_series = by_temp.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     reaches = 100 * F.row_number().over(by_temp) >= percentile * F.count("*").over(whole_series)
     hot_days = (
-        daily_values(readings)
+        daily_series(readings)
         .withColumn("reaches", reaches)
         .withColumn("threshold", F.min(F.when(F.col("reaches"), F.col("temp"))).over(whole_series))
         .where(F.col("temp") > F.col("threshold"))
@@ -115,7 +120,7 @@ def record_highs(readings: DataFrame) -> DataFrame:
     record_so_far = F.max("temp").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     previous = F.col("previous_temp")
     return (
-        _daily_values_by_month(readings)
+        _series_with_month(readings)
         .withColumn("previous_temp", record_so_far)
         .where(previous.isNull() | (F.col("temp") > previous))
         .withColumn("previous_date", F.lag("obs_date").over(in_order))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.kernels import nearest_axis, reachable_cones, top_dot_products
+from tallyworks.functions.kernels.dense import nearest_axis, reachable_cones, top_dot_products
 from tallyworks.functions.numbers import hash_bucket
 from tallyworks.operators.ranking import top_per_group
 from tallyworks.storage.scratch import materialize

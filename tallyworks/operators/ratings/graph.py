@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.kernels import follow_losses, label_remainder
+from tallyworks.functions.kernels.graph import follow_losses, label_remainder
 from tallyworks.operators.joins import broadcast_if_small, fixed_width_bytes, splittable
 from tallyworks.operators.ratings.selection import (
     PAIR,

@@ -1,9 +1,9 @@
 """Exact item-to-item cosine similarity, from how the same users rated them.
 
 This is the sparse product of the rating matrix with itself, computed in tiles. Items are dealt into
-blocks of a bounded number of ratings, and a task multiplies two blocks in memory. It returns only
-each item's best partners, so the pairs within a user's ratings never become rows. A rating is sent
-only to the tiles in which its user has something to multiply it with.
+blocks of a bounded number of ratings. A task multiplies two blocks in memory and returns only each
+item's best partners. A rating is sent once for each block in which its user has ratings, not once
+for each of them, so even a user who has rated everything causes no flood of pairs.
 
 An item with too many ratings for one block is split over several by user. Tiles then return partial
 sums for it, which are added up before the ranking.
@@ -11,13 +11,11 @@ sums for it, which are added up before the ranking.
 
 import math
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.kernels import co_rating_sums
-from tallyworks.functions.numbers import hash_bucket
+from tallyworks.functions.kernels.sparse import multiply_tile
+from tallyworks.functions.numbers import hash_bucket, hash_uniform
 from tallyworks.operators.joins import broadcast_if_small, fixed_width_bytes, splittable
 from tallyworks.operators.ranking import top_per_group
 from tallyworks.operators.ratings.selection import PAIR, current_ratings
@@ -43,12 +41,14 @@ def _deal_into_blocks(
     enough_for_all_cores = math.isqrt(2 * ratings.sparkSession.sparkContext.defaultParallelism)
     n_blocks = max(math.ceil(n_ratings / block_ratings), enough_for_all_cores)
     n_pieces = F.ceil(F.col("n") * _PIECES_PER_BLOCK / block_ratings)
+    # All items cut the users in the same order, so the pieces of two items meet in few tiles.
+    piece = F.floor(hash_uniform(0, "user_id") * n_pieces)
     blocked = kept.join(broadcast_if_small(items, fixed_width_bytes(n_items, 3)), "item_id").select(
-        *PAIR,
+        *(F.col(name).cast("bigint") for name in PAIR),
         "rating",
         "length",
         (n_pieces > 1).alias("is_split"),
-        hash_bucket(n_blocks, "item_id", hash_bucket(n_pieces, "user_id")).alias("block"),
+        hash_bucket(n_blocks, "item_id", piece).alias("block"),
     )
     return blocked, n_blocks
 
@@ -61,13 +61,6 @@ def item_similarity(
     Partners need ``min_common`` users in common, and ties go to the lower id. Every user counts,
     however many items the user has rated. ``block_ratings`` only sets the size of a task.
     """
-
-    def multiply(tile: pa.Table) -> pa.Table:
-        # A tile on the diagonal has one block, which is multiplied with itself.
-        blocks = [tile.filter(pc.field("block") == block) for block in tile["block"].unique()]
-        sides = zip(blocks, reversed(blocks))
-        return pa.concat_tables(co_rating_sums(*pair, min_common, k) for pair in sides)
-
     blocked, n_blocks = _deal_into_blocks(ratings, min_common, block_ratings)
     user_blocks = blocked.groupBy("user_id").agg(F.collect_set("block").alias("blocks"))
     low, high = F.least("block", "partner"), F.greatest("block", "partner").cast("bigint")
@@ -81,7 +74,8 @@ def item_similarity(
         .repartitionById(n_tasks, "task")
         .groupBy("task", "tile")
         .applyInArrow(
-            multiply, "item_id bigint, other_id bigint, n_common bigint, dot double, lengths double"
+            lambda tile: multiply_tile(tile, min_common, k),
+            "item_id bigint, other_id bigint, n_common bigint, dot double, lengths double",
         )
     )
     cosines = (

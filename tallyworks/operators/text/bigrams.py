@@ -81,6 +81,7 @@ def approx_frequent_bigrams(
             F.call_function("approx_top_k_accumulate", pair, tracked).alias("sketch"),
             F.count("*").alias("n"),
         )
+        # With a constant key, a corpus without pairs gives no group to combine.
         .groupBy(F.lit(True))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.kernels import count_characters
+from tallyworks.functions.kernels.characters import count_characters
 from tallyworks.functions.tokens import WHITE_SPACE
 
 

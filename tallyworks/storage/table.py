@@ -38,6 +38,8 @@ class StoredTable:
     With a ``schema``, a table that was never written reads as empty.
     """
 
+    _SEGMENTS_BEFORE_FOLDING = 32
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
         self.path = path
@@ -47,10 +49,6 @@ class StoredTable:
         """The number of the last committed update, if there is one."""
         return next((segment.last for segment in self._current_segments()), None)
 
-    def has_batch(self, batch_id: int) -> bool:
-        version = self.version()
-        return version is not None and version >= batch_id
-
     def read(self) -> DataFrame:
         """The rows committed so far. Later updates do not change the returned DataFrame."""
         return self._read(list(self._current_segments()))
@@ -62,8 +60,22 @@ class StoredTable:
         return self.read()
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        if (number := self._next_number(batch_id)) is not None:
-            self._commit(rows, number, number)
+        """Add rows. Once there are many segments, the recent small ones are folded in with them.
+
+        That keeps the number of segments low, while no row is rewritten more than about log n times
+        in n appends.
+        """
+        if (number := self._next_number(batch_id)) is None:
+            return
+        segments, recent, first = list(self._current_segments()), [], number
+        if len(segments) >= self._SEGMENTS_BEFORE_FOLDING:
+            for segment in segments:
+                # A segment that stands for over twice as many updates as the new one is left alone.
+                if first - segment.first > 2 * (number - first + 1):
+                    break
+                recent.append(segment)
+                first = segment.first
+        self._commit(self._fold(rows, recent), first, number)
 
     def obsolete_paths(self) -> list[str]:
         """Superseded and abandoned segments, which a retention policy may clear away."""
@@ -85,10 +97,15 @@ class StoredTable:
                 yield segment
 
     def _next_number(self, batch_id: int | None) -> int | None:
-        if batch_id is not None:
-            return None if self.has_batch(batch_id) else batch_id
         version = self.version()
-        return 0 if version is None else version + 1
+        following = 0 if version is None else version + 1
+        if batch_id is None:
+            return following
+        return batch_id if batch_id >= following else None
+
+    def _fold(self, rows: DataFrame, segments: list[_Segment]) -> DataFrame:
+        """What a segment holds that stands for both the rows and the given segments."""
+        return rows.unionByName(self._read(segments)) if segments else rows
 
     def _read(self, segments: list[_Segment]) -> DataFrame:
         if segments:
@@ -131,7 +148,10 @@ class DistinctTable(StoredTable):
             .agg(F.max("is_stored").alias("is_stored"))
             .where(~F.col("is_stored"))
         )
-        super().append(new.drop("is_stored").sortWithinPartitions(self._zone), batch_id)
+        super().append(new.drop("is_stored"), batch_id)
+
+    def _fold(self, rows: DataFrame, segments: list[_Segment]) -> DataFrame:
+        return super()._fold(rows, segments).sortWithinPartitions(self._zone)
 
 
 class MergedTable(StoredTable):
@@ -140,14 +160,15 @@ class MergedTable(StoredTable):
     ``combine`` reduces rows of the table's schema to one per key, for example by adding up counts
     or keeping the newest. The outcome must not depend on how the rows were grouped beforehand.
 
-    An append folds its rows together with the most recent segments only, and a read combines the
-    few segments there are. After n appends, both their number and the times that any row has been
-    rewritten are of the order of log n.
+    An append combines its rows with the most recent segments only, and a read combines the few
+    segments there are.
 
     If batches touch few values of some function of the key, such as its month, pass that as
     ``zone``. Stored rows of other zones are then not shuffled.
     """
 
+    _SEGMENTS_BEFORE_FOLDING = 1
+
     def __init__(
         self,
         spark: SparkSession,
@@ -165,23 +186,10 @@ class MergedTable(StoredTable):
         newest = self._read(segments[:1])
         return self._fold(newest, segments[1:]) if len(segments) > 1 else newest
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Merge ``rows``, which need not have one row per key yet, into the table."""
-        if (number := self._next_number(batch_id)) is None:
-            return
-        recent, first = [], number
-        for segment in self._current_segments():
-            # A segment that stands for over twice as many updates as the new one is left alone.
-            if first - segment.first > 2 * (number - first + 1):
-                break
-            recent.append(segment)
-            first = segment.first
-        self._commit(self._fold(rows, recent) if recent else self._combine(rows), first, number)
-
     def _fold(self, rows: DataFrame, segments: list[_Segment]) -> DataFrame:
-        if self._zone is None:
-            return self._combine(rows.unionByName(self._read(segments)))
-        rows, oldest = rows.unionByName(self._read(segments[:-1])), self._read(segments[-1:])
-        is_touched = in_zones_of(rows, self._zone)
-        combined = self._combine(rows.unionByName(oldest.where(is_touched)))
+        if self._zone is None or not segments:
+            return self._combine(super()._fold(rows, segments))
+        newer, oldest = super()._fold(rows, segments[:-1]), self._read(segments[-1:])
+        is_touched = in_zones_of(newer, self._zone)
+        combined = self._combine(newer.unionByName(oldest.where(is_touched)))
         return combined.unionByName(oldest.where(~is_touched))

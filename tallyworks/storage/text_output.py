@@ -44,8 +44,9 @@ def write_lines(
     mode = _save_mode(rows.sparkSession, path, replace)
     if order_by:
         rows = rows.orderBy(*order_by)
-    values = (F.coalesce(rows[name].cast("string"), F.lit("")) for name in rows.columns)
-    rows.select(F.concat_ws("\t", *values)).write.mode(mode).text(path)
+    positions = [f"c{position}" for position in range(len(rows.columns))]
+    values = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in positions)
+    rows.toDF(*positions).select(F.concat_ws("\t", *values)).write.mode(mode).text(path)
 
 
 def write_tsv(rows: DataFrame, path: str, *, single_file: bool = True) -> None:

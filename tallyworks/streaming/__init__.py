@@ -4,6 +4,7 @@ A job keeps its checkpoint and its tables side by side in one output folder. It
 to a table under the batch's number, so after a stop it resumes without losing or repeating
 anything.
 
-No job uses a watermark: a row counts however late it comes, and results never depend on the order
-of files or on how they fall into batches.
+A row counts however late it comes, so no watermark could ever let a state store forget anything.
+The tables are therefore the jobs' only state: they are compact Parquet in the shared folder, and a
+batch reads or rewrites only a part of them.
 """

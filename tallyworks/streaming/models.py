@@ -7,10 +7,9 @@ from tallyworks.operators.ratings.evaluation import mean_squared_error
 from tallyworks.operators.ratings.model import FactorModel
 from tallyworks.operators.ratings.selection import PAIR, split_ratings
 from tallyworks.operators.ratings.training import AlsSettings, als_train
-from tallyworks.storage.scratch import materialize
 from tallyworks.storage.table import StoredTable
 from tallyworks.streaming.ratings import current_ratings_table, upsert_feed_batch
-from tallyworks.streaming.runner import Pace, run_stateful_stream, run_stream, watch_table
+from tallyworks.streaming.runner import Pace, run_stream, watch_table
 
 _DECISION_SCHEMA = (
     "batch_id bigint, n_held_out bigint, candidate_mse double, published_mse double,"
@@ -30,10 +29,14 @@ def stream_score_requests(
     answers = StoredTable(spark, f"{output_path}/answers", schema)
 
     def answer(requests: DataFrame, batch_id: int) -> None:
-        answers.append(model.predict_with_fallback(requests), batch_id)
+        # Ids mostly rise, so their range spares reading most of the earlier answers.
+        lowest, highest = requests.agg(F.min("request_id"), F.max("request_id")).first()
+        answered = answers.read().where(F.col("request_id").between(lowest, highest))
+        new = requests.dropDuplicates(["request_id"]).join(answered, "request_id", "left_anti")
+        answers.append(model.predict_with_fallback(new), batch_id)
 
     requests = watch_table(spark, input_path, "score_requests", pace).select("request_id", *PAIR)
-    run_stateful_stream(requests.dropDuplicates(["request_id"]), output_path, answer, pace)
+    run_stream(requests, output_path, answer, pace)
     return answers.read()
 
 
@@ -85,10 +88,9 @@ def stream_model_refresh(
         candidate = als_train(split.where(F.col("split") == "train"), settings)
         published = None if models.version() is None else FactorModel(models.read())
         verdict = compare_models(candidate, published, split.where(F.col("split") == "test"))
-        decision = materialize(verdict.selectExpr(f"bigint({batch_id}) AS batch_id", "*"))
         # Logged first: after a stop between the two, the batch is trained again and then published.
-        decisions.append(decision, batch_id)
-        if decision.first()["is_published"]:
+        decisions.append(verdict.selectExpr(f"bigint({batch_id}) AS batch_id", "*"), batch_id)
+        if decisions.read().where(F.col("batch_id") == batch_id).first()["is_published"]:
             models.replace(candidate.vectors, batch_id)
 
     run_stream(watch_table(spark, input_path, "rating_feed", pace), output_path, refresh, pace)

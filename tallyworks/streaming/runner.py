@@ -1,25 +1,13 @@
 """Reading a watched folder and running a stream batch by batch."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyworks.sources.tables import SCHEMAS
-from tallyworks.storage.scratch import materialize, scratch_scope
-
-# State without a watermark only grows, so it is kept on disk, and only its changes are uploaded.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-BatchHandler = Callable[[DataFrame, int], None]
+from tallyworks.storage.scratch import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -52,48 +40,22 @@ def watch_table(spark: SparkSession, path: str, table: str, pace: Pace) -> DataF
     return _watch(spark, pace).schema(SCHEMAS[table]).parquet(path)
 
 
-def _start(stream: DataFrame, output_path: str, handle: BatchHandler, pace: Pace) -> StreamingQuery:
+def run_stream(
+    stream: DataFrame, output_path: str, handle: Callable[[DataFrame, int], None], pace: Pace
+) -> None:
+    """Pass every batch and its number to ``handle``, until the stream ends or fails."""
+
     def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             handle(batch, batch_id)
 
     writer = stream.writeStream.foreachBatch(handle_in_scope)
-    writer = writer.option("checkpointLocation", f"{output_path}/checkpoint")
     if pace.poll_seconds:
-        return writer.trigger(processingTime=f"{pace.poll_seconds} seconds").start()
-    return writer.trigger(availableNow=True).start()
-
-
-def run_stream(stream: DataFrame, output_path: str, handle: BatchHandler, pace: Pace) -> None:
-    """Pass every batch and its number to ``handle``, until the stream ends or fails."""
-    _start(stream, output_path, handle, pace).awaitTermination()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+        writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
+    query = writer.start(checkpointLocation=f"{output_path}/checkpoint")
     try:
-        yield
+        query.awaitTermination()
     finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
-def run_stateful_stream(
-    stream: DataFrame, output_path: str, handle: BatchHandler, pace: Pace
-) -> None:
-    """``run_stream`` for a stream that keeps state, such as one that drops duplicates.
-
-    Each batch is stored before it is handled. State is committed only by computing a batch in full,
-    and a handler may skip one that its table already has.
-    """
-
-    def handle_stored(batch: DataFrame, batch_id: int) -> None:
-        handle(materialize(batch), batch_id)
-
-    # A stream takes its own copy of the settings when it starts.
-    with _defaults(stream.sparkSession, _STATE_DEFAULTS):
-        query = _start(stream, output_path, handle_stored, pace)
-    query.awaitTermination()
+        query.stop()

@@ -6,6 +6,8 @@ import pytest
 from tallyworks.session import session_builder
 from tests import datasets
 
+DATA_FOLDERS = ["sample_dir", "awkward_dir", "empty_dir"]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,6 +18,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.codegen.cache.maxEntries", "3000")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone with daylight saving, to show that no result depends on it.
         .config("spark.sql.session.timeZone", "America/New_York")
@@ -44,7 +47,7 @@ def empty_dir(tmp_path_factory) -> str:
     return datasets.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(params=DATA_FOLDERS)
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 

@@ -1,3 +1,4 @@
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.session import run_concurrently
 from tallyworks.sources.tables import read_table
 from tallyworks.storage.scratch import materialize, scratch_path, scratch_root, scratch_scope
-from tallyworks.storage.table import MergedTable, StoredTable
+from tallyworks.storage.table import DistinctTable, MergedTable, StoredTable
 from tallyworks.storage.text_output import write_lines, write_tsv
 from tests.helpers import assert_rows, write_text, written_lines
 
@@ -74,14 +75,27 @@ def test_a_replayed_batch_is_skipped(spark, tmp_path):
     assert_rows(table.read(), [(0,), (1,), (2,)])
 
 
-def test_merges_keep_few_segments_and_leave_old_ones_unwritten(spark, tmp_path):
+def test_a_distinct_table_holds_each_row_once_also_after_folding(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(StoredTable, "_SEGMENTS_BEFORE_FOLDING", 3)
+    table = DistinctTable(spark, str(tmp_path), "id bigint, zone bigint", zone="zone")
+    for start in (0, 2, 4, 6, 1):
+        table.append(spark.range(start, start + 4).selectExpr("id", "id div 3 AS zone"))
+    assert_rows(table.read(), [(n, n // 3) for n in range(10)])
+    assert len(table.obsolete_paths()) == 3
+
+
+@pytest.mark.parametrize("zoned", [False, True])
+def test_merges_keep_few_segments_and_leave_old_ones_unwritten(spark, tmp_path, zoned):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
-    table = MergedTable(spark, str(tmp_path), "key bigint, n bigint", add_up)
-    for merges in range(1, 13):
-        table.append(spark.range(4, numPartitions=1).selectExpr("id % 2 AS key", "1L AS n"))
-        assert_rows(table.read(), [(0, 2 * merges), (1, 2 * merges)])
+    zone, counts = F.col("key") if zoned else None, Counter()
+    table = MergedTable(spark, str(tmp_path), "key bigint, n bigint", add_up, zone)
+    for start in range(12):
+        batch = spark.range(start, start + 3, numPartitions=1)
+        table.append(batch.selectExpr("id div 2 % 4 AS key", "1L AS n"))
+        counts.update(n // 2 % 4 for n in range(start, start + 3))
+        assert_rows(table.read(), list(counts.items()))
         assert len(list(tmp_path.iterdir())) - len(table.obsolete_paths()) <= 3
     assert len(list(tmp_path.glob("updates-00000000-*"))) < 6
 
