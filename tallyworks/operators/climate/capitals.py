@@ -21,7 +21,7 @@ from tallyworks.functions.strings import clean_name, name_key
 from tallyworks.operators.climate.cleaning import has_valid_temp
 from tallyworks.operators.climate.daily import with_obs_date
 from tallyworks.operators.climate.summaries import avg_by, summarize
-from tallyworks.operators.joins import broadcast_if_small
+from tallyworks.operators.joins import broadcast_if_small, is_small
 from tallyworks.storage.scratch import materialize
 
 KEYS = ["country_key", "capital_key"]
@@ -115,10 +115,12 @@ def capital_avg(readings: DataFrame, capitals: DataFrame) -> DataFrame:
 def capital_avg_broadcast(readings: DataFrame, capitals: DataFrame) -> DataFrame:
     """``capital_avg`` with the list sent to the scan, so that other cities are never aggregated.
 
-    A list too large to broadcast falls back on a shuffle join.
+    With a list too large to broadcast, this is plain ``capital_avg``.
     """
-    listed = broadcast_if_small(_listed_places(capitals))
-    in_capitals = readings.join(listed, ["country", "city"], "left_semi")
+    listed = _listed_places(capitals)
+    if not is_small(listed):
+        return capital_avg(readings, capitals)
+    in_capitals = readings.join(F.broadcast(listed), ["country", "city"], "left_semi")
     return _as_capital_avg(avg_by(in_capitals, "country", "city"))
 
 

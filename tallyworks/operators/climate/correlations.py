@@ -28,11 +28,11 @@ def capital_correlations(readings: DataFrame, capitals: DataFrame, min_days: int
         .groupBy("country", "obs_date")
         .agg(F.avg("change").alias("capital_change"))
     )
-    # Unlike corr, this yields null rather than an error for a constant series.
-    correlation = F.try_divide(
-        F.covar_pop("change", "capital_change"),
-        F.stddev_pop("change") * F.stddev_pop("capital_change"),
-    )
+    # A constant series makes corr fail, and its computed spread can miss zero by a rounding error.
+    own, capital = F.col("change"), F.col("capital_change")
+    both_vary = (F.min(own) < F.max(own)) & (F.min(capital) < F.max(capital))
+    spreads = F.stddev_pop(own) * F.stddev_pop(capital)
+    correlation = F.when(both_vary, F.try_divide(F.covar_pop(own, capital), spreads))
     return (
         changes.where(~F.col("is_capital"))
         .join(splittable(capital_changes), ["country", "obs_date"])

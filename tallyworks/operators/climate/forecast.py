@@ -29,7 +29,9 @@ def _fit_weights(training: DataFrame) -> list[float]:
     columns = (*_FEATURES, "(temp - previous_temp)")
     products = (f"zeroifnull(sum({row} * {column}))" for row in _FEATURES for column in columns)
     moments = np.reshape(training.selectExpr(*products).first(), (len(_FEATURES), -1))
-    return np.linalg.lstsq(moments[:, :-1], moments[:, -1], rcond=1e-9)[0].tolist()
+    weights = np.linalg.lstsq(moments[:, :-1], moments[:, -1], rcond=1e-9)[0]
+    # The last digits depend on the order of summing. Without them, forecasts repeat exactly.
+    return np.around(weights, 8).tolist()
 
 
 def next_day_forecast(readings: DataFrame, test_from: str = "2012-01-01") -> DataFrame:

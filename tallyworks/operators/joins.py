@@ -35,12 +35,15 @@ def splittable(lookup: DataFrame) -> DataFrame:
     return lookup.hint("rebalance")
 
 
-def broadcast_if_small(lookup: DataFrame, n_bytes: int | None = None) -> DataFrame:
-    """Broadcast a lookup within the session's limit, and make a larger one ``splittable``.
+def is_small(lookup: DataFrame, n_bytes: int | None = None) -> bool:
+    """Whether a lookup is within the session's limit for broadcasts.
 
-    The lookup is measured unless the caller knows a bound on its size and passes it as ``n_bytes``.
+    It is measured, unless the caller knows a bound on its size and passes that as ``n_bytes``.
     """
     limit = lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-    if n_bytes is None:
-        n_bytes = measure_bytes(lookup)
-    return F.broadcast(lookup) if n_bytes <= int(limit) else splittable(lookup)
+    return (measure_bytes(lookup) if n_bytes is None else n_bytes) <= int(limit)
+
+
+def broadcast_if_small(lookup: DataFrame, n_bytes: int | None = None) -> DataFrame:
+    """Broadcast a lookup that ``is_small``, and make a larger one ``splittable``."""
+    return F.broadcast(lookup) if is_small(lookup, n_bytes) else splittable(lookup)

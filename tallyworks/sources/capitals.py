@@ -15,16 +15,12 @@ def read_capital_entries(spark: SparkSession, path: str) -> DataFrame:
     numbering the lines.
     """
     fields = F.col("fields")
-    lines = read_located_lines(spark, path)
+    entry = F.struct(csv_value(fields, 0).alias("country"), csv_value(fields, 1).alias("capital"))
+    lines = read_located_lines(spark, path).withColumn("fields", split_csv(F.col("line"), 2))
     return (
-        with_parsed_column(lines, "fields", split_csv(F.col("line"), 2))
-        .where(F.size(fields) >= 2)
-        .select(
-            F.col("location").alias("seq"),
-            csv_value(fields, 0).alias("country"),
-            csv_value(fields, 1).alias("capital"),
-        )
-        .where(F.col("country") != "country")
+        with_parsed_column(lines, "entry", entry)
+        .select(F.col("location").alias("seq"), "entry.*")
+        .where(F.col("capital").isNotNull() & (F.col("country") != "country"))
     )
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.storage.table import StoredTable
+from tallyworks.storage.table import MergedTable, StoredTable
 
 _FILE_LINES = "file_id bigint, line_no bigint, line string"
 
@@ -38,6 +38,9 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A table that one of the batch jobs has stored, or else plain Parquet."""
-    stored = StoredTable(spark, path)
-    return spark.read.parquet(path) if stored.version() is None else stored.read()
+    """A table that a job has stored, or else plain Parquet."""
+    if MergedTable.is_at(spark, path):
+        raise ValueError(f"{path} is kept by merging; use the reader beside the job that keeps it")
+    if StoredTable.is_at(spark, path):
+        return StoredTable(spark, path).read()
+    return spark.read.parquet(path)

@@ -9,6 +9,7 @@ class SharedPath:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._make_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._path = self._make_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -18,11 +19,16 @@ class SharedPath:
     def holds(self, relative_path: str) -> bool:
         return self._fs.exists(self._make_path(self._path, relative_path))
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries; none if it does not exist."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names of the folder's entries that match a glob; none if it does not exist."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+        matching = self._fs.listStatus(self._path, self._make_filter(pattern))
+        return [status.getPath().getName() for status in matching]
+
+    def size(self) -> int:
+        """The bytes of all files under the path."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def create_marker(self, name: str) -> None:
         """Create an empty file in the folder, failing if it is already there."""

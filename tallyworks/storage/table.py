@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 from tallyworks.storage.filesystem import SharedPath
 
 _COMMITTED = "_COMMITTED"
-_SEGMENT_NAME = re.compile(r"updates-(\d+)-(\d+)-[0-9a-f]+")
+# Up to this size, rewriting a segment costs less than having one more.
+_SMALL_SEGMENT_BYTES = 8 << 20
 
 
 class _Segment(NamedTuple):
@@ -29,6 +30,12 @@ class _Segment(NamedTuple):
     name: str
 
 
+def _list_segments(spark: SparkSession, path: str, prefix: str) -> list[_Segment]:
+    pattern = re.compile(rf"{prefix}-(\d+)-(\d+)-[0-9a-f]{{12}}")
+    matches = map(pattern.fullmatch, SharedPath(spark, path).names(f"{prefix}-*"))
+    return [_Segment(int(match[2]), int(match[1]), match[0]) for match in matches if match]
+
+
 class StoredTable:
     """A table that is replaced as a whole or appended to.
 
@@ -38,6 +45,7 @@ class StoredTable:
     With a ``schema``, a table that was never written reads as empty.
     """
 
+    _SEGMENT_PREFIX = "updates"
     _SEGMENTS_BEFORE_FOLDING = 32
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
@@ -45,6 +53,11 @@ class StoredTable:
         self.path = path
         self._schema = schema
 
+    @classmethod
+    def is_at(cls, spark: SparkSession, path: str) -> bool:
+        """Whether a path holds a table of this kind, even one without a complete update."""
+        return bool(_list_segments(spark, path, cls._SEGMENT_PREFIX))
+
     def version(self) -> int | None:
         """The number of the last committed update, if there is one."""
         return next((segment.last for segment in self._current_segments()), None)
@@ -60,22 +73,10 @@ class StoredTable:
         return self.read()
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. Once there are many segments, the recent small ones are folded in with them.
-
-        That keeps the number of segments low, while no row is rewritten more than about log n times
-        in n appends.
-        """
-        if (number := self._next_number(batch_id)) is None:
-            return
-        segments, recent, first = list(self._current_segments()), [], number
-        if len(segments) >= self._SEGMENTS_BEFORE_FOLDING:
-            for segment in segments:
-                # A segment that stands for over twice as many updates as the new one is left alone.
-                if first - segment.first > 2 * (number - first + 1):
-                    break
-                recent.append(segment)
-                first = segment.first
-        self._commit(self._fold(rows, recent), first, number)
+        """Add rows. Recent small segments may be folded in with them, to keep segments few."""
+        if (number := self._next_number(batch_id)) is not None:
+            folded = self._segments_to_fold()
+            self._commit(self._fold(rows, folded), folded[-1].first if folded else number, number)
 
     def obsolete_paths(self) -> list[str]:
         """Superseded and abandoned segments, which a retention policy may clear away."""
@@ -85,8 +86,7 @@ class StoredTable:
         return [f"{self.path}/{name}" for last, _, name in sorted(obsolete) if last <= version]
 
     def _segments(self) -> list[_Segment]:
-        matches = map(_SEGMENT_NAME.fullmatch, SharedPath(self.spark, self.path).names())
-        return [_Segment(int(match[2]), int(match[1]), match[0]) for match in matches if match]
+        return _list_segments(self.spark, self.path, self._SEGMENT_PREFIX)
 
     def _current_segments(self) -> Iterator[_Segment]:
         """The committed segments that no later one covers, newest first."""
@@ -103,6 +103,23 @@ class StoredTable:
             return following
         return batch_id if batch_id >= following else None
 
+    def _segments_to_fold(self) -> list[_Segment]:
+        """The newest segments, up to one that is over twice their size together.
+
+        A large segment is thus rewritten only once half as much again has been added, and the
+        number of segments grows with the logarithm of the table's size.
+        """
+        segments, sizes = list(self._current_segments()), []
+        if len(segments) < self._SEGMENTS_BEFORE_FOLDING:
+            return []
+        for segment in segments:
+            size = SharedPath(self.spark, f"{self.path}/{segment.name}").size()
+            if sizes and size > max(2 * sum(sizes), _SMALL_SEGMENT_BYTES):
+                break
+            sizes.append(size)
+        is_worthwhile = len(sizes) > 1 or sizes[0] <= _SMALL_SEGMENT_BYTES
+        return segments[: len(sizes)] if is_worthwhile else []
+
     def _fold(self, rows: DataFrame, segments: list[_Segment]) -> DataFrame:
         """What a segment holds that stands for both the rows and the given segments."""
         return rows.unionByName(self._read(segments)) if segments else rows
@@ -116,7 +133,7 @@ class StoredTable:
         return self.spark.createDataFrame([], self._schema).limit(0)
 
     def _commit(self, rows: DataFrame, first: int, last: int) -> None:
-        path = f"{self.path}/updates-{first:08d}-{last:08d}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.path}/{self._SEGMENT_PREFIX}-{first:08d}-{last:08d}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(path)
         SharedPath(self.spark, path).create_marker(_COMMITTED)
         self._schema = rows.schema
@@ -167,6 +184,8 @@ class MergedTable(StoredTable):
     ``zone``. Stored rows of other zones are then not shuffled.
     """
 
+    # Named apart, so that the segments cannot be mistaken for a table that needs no combining.
+    _SEGMENT_PREFIX = "merges"
     _SEGMENTS_BEFORE_FOLDING = 1
 
     def __init__(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.ratings.evaluation import mean_squared_error
+from tallyworks.operators.ratings.evaluation import compare_models
 from tallyworks.operators.ratings.model import FactorModel
 from tallyworks.operators.ratings.selection import PAIR, split_ratings
 from tallyworks.operators.ratings.training import AlsSettings, als_train
@@ -40,29 +40,6 @@ def stream_score_requests(
     return answers.read()
 
 
-def compare_models(
-    candidate: FactorModel, published: FactorModel | None, held_out: DataFrame
-) -> DataFrame:
-    """One row ``(n_held_out, candidate_mse, published_mse, is_published)``.
-
-    Both models answer every held-out rating as they would in service, fallbacks included, so that
-    neither gains by knowing fewer users. The candidate passes if its error is known and no worse.
-    """
-    scored = held_out.select(*PAIR, "rating", F.lit(None).cast("double").alias("published"))
-    for name, model in (("candidate", candidate), ("published", published)):
-        if model is not None:
-            answered = model.predict_with_fallback(scored)
-            scored = answered.withColumn(name, F.col("prediction")).drop("source", "prediction")
-    candidate_mse = mean_squared_error(F.col("candidate"))
-    published_mse = mean_squared_error(F.col("published"))
-    return scored.agg(
-        F.count("*").alias("n_held_out"),
-        candidate_mse.alias("candidate_mse"),
-        published_mse.alias("published_mse"),
-        F.coalesce(candidate_mse <= published_mse, candidate_mse.isNotNull()).alias("is_published"),
-    )
-
-
 def stream_model_refresh(
     spark: SparkSession,
     input_path: str,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyworks.sources.tables import SCHEMAS
+from tallyworks.storage.filesystem import SharedPath
 from tallyworks.storage.scratch import scratch_scope
 
 
@@ -44,6 +45,10 @@ def run_stream(
     stream: DataFrame, output_path: str, handle: Callable[[DataFrame, int], None], pace: Pace
 ) -> None:
     """Pass every batch and its number to ``handle``, until the stream ends or fails."""
+    # Without its checkpoint, a stream would number its batches anew and the tables would skip them.
+    existing = SharedPath(stream.sparkSession, output_path).names()
+    if existing and "checkpoint" not in existing:
+        raise FileExistsError(f"{output_path} is not empty but has no checkpoint to resume from")
 
     def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():

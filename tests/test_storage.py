@@ -85,19 +85,28 @@ def test_a_distinct_table_holds_each_row_once_also_after_folding(spark, monkeypa
 
 
 @pytest.mark.parametrize("zoned", [False, True])
-def test_merges_keep_few_segments_and_leave_old_ones_unwritten(spark, tmp_path, zoned):
+def test_small_merges_leave_a_large_load_unwritten(spark, monkeypatch, tmp_path, zoned):
     def add_up(rows):
-        return rows.groupBy("key").agg(F.sum("n").alias("n"))
-
-    zone, counts = F.col("key") if zoned else None, Counter()
-    table = MergedTable(spark, str(tmp_path), "key bigint, n bigint", add_up, zone)
-    for start in range(12):
-        batch = spark.range(start, start + 3, numPartitions=1)
-        table.append(batch.selectExpr("id div 2 % 4 AS key", "1L AS n"))
-        counts.update(n // 2 % 4 for n in range(start, start + 3))
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    monkeypatch.setattr("tallyworks.storage.table._SMALL_SEGMENT_BYTES", 0)
+    zone, counts = F.col("id") % 10 if zoned else None, Counter()
+    table = MergedTable(spark, str(tmp_path), "id bigint, n bigint", add_up, zone)
+
+    def merge(ids: range) -> int:
+        table.append(spark.range(ids.start, ids.stop).selectExpr("id", "1L AS n"))
+        counts.update(ids)
         assert_rows(table.read(), list(counts.items()))
-        assert len(list(tmp_path.iterdir())) - len(table.obsolete_paths()) <= 3
-    assert len(list(tmp_path.glob("updates-00000000-*"))) < 6
+        return len(list(tmp_path.iterdir())) - len(table.obsolete_paths())
+
+    merge(range(5000))
+    assert max(merge(range(start, start + 3)) for start in range(6)) <= 3
+    assert len(list(tmp_path.glob("merges-00000000-*"))) == 1
+
+    merge(range(4000, 9000))
+    assert merge(range(1)) == 1
+    with pytest.raises(ValueError, match="kept by merging"):
+        read_table(spark, table.path)
 
 
 def test_lines_are_written_raw_and_sorted_across_files(spark, configure, tmp_path):
