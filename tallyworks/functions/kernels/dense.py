@@ -4,6 +4,8 @@ import numpy as np
 import pyarrow as pa
 
 _CHUNK = 1 << 20
+# Loosens a bound just enough that no rounding error can hide a tie.
+_ALLOWANCE = 1e-6
 
 
 def _to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -30,39 +32,41 @@ def _row_chunks(matrix: np.ndarray, n_partners: int) -> list[slice]:
     return [slice(start, start + step) for start in range(0, len(matrix), step)]
 
 
-def _angles(matrix: np.ndarray, axes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows' lengths, and the angle between each row and each unit axis."""
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    cosines = matrix @ axes.T / np.where(lengths > 0, lengths, 1)
-    return lengths, np.arccos(np.clip(cosines, -1, 1))
+def nearest_axis(vectors: pa.Array, axes: np.ndarray) -> pa.Array:
+    """For each vector, the index of the unit axis that is closest in direction."""
+    matrix = _to_matrix(vectors)
+    nearest = [(matrix[rows] @ axes.T).argmax(axis=1) for rows in _row_chunks(matrix, len(axes))]
+    return pa.array(np.concatenate(nearest), pa.int32())
 
 
-def nearest_axis(vectors: pa.Array, axes: np.ndarray) -> pa.StructArray:
-    """Each vector's closest axis as ``cone``, its ``angle`` to that axis and its ``length``."""
-    matrix, pieces = _to_matrix(vectors), []
-    for rows in _row_chunks(matrix, len(axes)):
-        lengths, angles = _angles(matrix[rows], axes)
-        pieces.append((angles.argmin(axis=1).astype(np.int32), angles.min(axis=1), lengths[:, 0]))
-    columns = [np.concatenate(column) for column in zip(*pieces)]
-    return pa.StructArray.from_arrays(columns, names=["cone", "angle", "length"])
-
-
-def reachable_cones(
-    vectors: pa.Array, floors: pa.Array, axes: np.ndarray, widths: np.ndarray, reaches: np.ndarray
-) -> pa.Array:
-    """For each vector, the cones that could hold a partner whose dot product reaches its floor.
+def reachable_axes(vectors: pa.Array, floors: pa.Array, axes: np.ndarray) -> pa.Array:
+    """For each unit vector, the axes whose cells could hold a partner with a cosine at its floor.
 
-    A cone's members lie within ``widths`` radians of its axis and are at most ``reaches`` long.
+    All of another cell lies beyond the plane halfway between its axis and the vector's own.
     """
     matrix, floor_column, found = _to_matrix(vectors), floors.to_numpy()[:, None], []
     for rows in _row_chunks(matrix, len(axes)):
-        lengths, angles = _angles(matrix[rows], axes)
-        # The small allowance keeps a rounding error from hiding a tie.
-        best_cosine = np.cos(np.clip(angles - widths, 0, np.pi / 2)) + 1e-6
-        found.extend(map(np.flatnonzero, lengths * reaches * best_cosine >= floor_column[rows]))
+        cosines = matrix[rows] @ axes.T
+        axis_distances = np.sqrt(np.maximum(2 - 2 * axes[cosines.argmax(axis=1)] @ axes.T, 0))
+        to_plane = (cosines.max(axis=1, keepdims=True) - cosines) / (axis_distances + _ALLOWANCE)
+        best_cosines = np.sqrt(np.maximum(1 - to_plane**2, 0)) + _ALLOWANCE
+        found.extend(map(np.flatnonzero, best_cosines >= floor_column[rows]))
     return pa.array(found, pa.list_(pa.int32()))
 
 
+def _best_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of each row's ``k`` highest finite scores, ties to the lower column."""
+    n_columns, floor = scores.shape[1], np.finfo(float).min
+    if n_columns > 4 * k:
+        # The k-th highest of the maxima of 4k stretches leaves little more than k scores to sort.
+        maxima = np.maximum.reduceat(scores, np.arange(4 * k) * n_columns // (4 * k), axis=1)
+        floor = np.maximum(np.sort(maxima, axis=1)[:, -k, None], floor)
+    rows, columns = np.divmod(np.flatnonzero(scores >= floor), n_columns)
+    best_first = np.lexsort((columns, -scores[rows, columns], rows))
+    kept = best_first[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+    return rows[kept], columns[kept]
+
+
 def top_dot_products(queries: pa.Table, targets: pa.Table, k: int) -> pa.Table:
     """``(query_id, target_id, score)`` for each query's ``k`` best targets, ties to the lower id.
 
@@ -72,17 +76,13 @@ def top_dot_products(queries: pa.Table, targets: pa.Table, k: int) -> pa.Table:
     if queries.num_rows and targets.num_rows:
         targets = targets.sort_by("target_id")
         query_ids, target_ids = queries["query_id"].to_numpy(), targets["target_id"].to_numpy()
-        matrix, partners = _to_matrix(queries["vector"]), _to_matrix(targets["vector"]).T
-        excluded, cut = queries["excluded"].combine_chunks(), max(0, len(target_ids) - k)
+        matrix, partners = _to_matrix(queries["vector"]), _to_matrix(targets["vector"]).T.copy()
+        excluded = queries["excluded"].combine_chunks()
         for chunk in _row_chunks(matrix, len(target_ids)):
             scores, banned = matrix[chunk] @ partners, excluded[chunk]
             owners = np.repeat(np.arange(len(scores)), banned.value_lengths().fill_null(0))
             scores[owners, np.searchsorted(target_ids, banned.flatten())] = -np.inf
-            kth_best = np.partition(scores, cut, axis=1)[:, cut, None]
-            rows, columns = np.nonzero(scores >= np.maximum(kth_best, np.finfo(float).min))
-            values = scores[rows, columns]
-            best_first = np.lexsort((columns, -values, rows))
-            kept = best_first[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-            found.append((query_ids[chunk][rows[kept]], target_ids[columns[kept]], values[kept]))
+            rows, columns = _best_per_row(scores, k)
+            found.append((query_ids[chunk][rows], target_ids[columns], scores[rows, columns]))
     columns = [np.concatenate(column) for column in zip(*found)]
     return pa.table(columns, names=["query_id", "target_id", "score"])

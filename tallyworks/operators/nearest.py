@@ -1,28 +1,32 @@
-"""Exact search for the targets with the highest dot products, without pairing all with all.
+"""Exact search for each query's best targets by dot product, without pairing all with all.
 
-Targets are grouped by direction into cones. Each query first searches the cone it points at, which
-gives it a score to beat. It then searches only those other cones whose direction, width and longest
-vector leave room for such a score (Ram and Gray, 2012), so no better target can be missed.
+Targets are dealt into cells. A query first searches its most promising cell, which gives it a score
+to beat. It then searches only those other cells in which a bound leaves room for such a score, so
+no better target can be missed.
 
-A task multiplies a bounded slice of a cone's queries with a bounded piece of its targets and
-returns only each query's best. Neither side is broadcast or collected, apart from one row per cone.
+A task multiplies a bounded slice of a cell's queries with a bounded piece of its targets, and
+returns only each query's best. Neither side is broadcast or collected, apart from one row per cell.
+
+The inputs are ``(query_id, vector)``, ``(target_id, vector)`` and the ``(query_id, target_id)``
+pairs to pass over. They are read more than once, so they should be stored or cheap. The result is
+``(query_id, target_id, score, position)``, with ties to the lower id.
 """
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.kernels.dense import nearest_axis, reachable_cones, top_dot_products
+from tallyworks.functions.kernels.dense import nearest_axis, reachable_axes, top_dot_products
 from tallyworks.functions.numbers import hash_bucket
-from tallyworks.operators.ranking import top_per_group
+from tallyworks.operators.ranking import top_per_group, with_position
 from tallyworks.storage.scratch import materialize
 
-# Bounds every per-cone table that is collected or broadcast here.
-MAX_CONES = 16_384
+# Bounds every per-cell table that is collected or broadcast here.
+MAX_CELLS = 16_384
 _MIN_QUERIES_PER_TASK = 2_000
 
 
@@ -30,80 +34,47 @@ _MIN_QUERIES_PER_TASK = 2_000
 class TaskSize:
     """About the most targets and queries that a task multiplies. The result is the same for any."""
 
-    targets: int = 20_000
+    targets: int = 10_000
     queries: int = 200_000
 
 
-def _pick_axes(targets: DataFrame, n_cones: int) -> np.ndarray:
-    """The directions of a repeatable sample of targets, which puts more cones where they crowd."""
-    sample = targets.orderBy(F.xxhash64("target_id")).limit(n_cones).collect()
-    axes = np.array([row.vector for row in sample], dtype=float)
-    axes[~axes.any(axis=1), 0] = 1.0
-    return axes / np.linalg.norm(axes, axis=1, keepdims=True)
-
-
-def _fit(axes: np.ndarray) -> Column:
-    @F.arrow_udf("cone int, angle double, length double")
-    def fit(vectors: pa.Array) -> pa.Array:
-        return nearest_axis(vectors, axes)
-
-    return fit("vector")
-
-
-def _cones_that_reach(floor: Column, axes: np.ndarray, targets: DataFrame) -> Column:
-    widths, reaches = np.zeros(len(axes)), np.zeros(len(axes))
-    extents = targets.groupBy("cone").agg(F.max("angle"), F.max("length"))
-    for cone, width, reach in extents.collect():
-        widths[cone], reaches[cone] = width, reach
-
-    @F.arrow_udf("array<int>")
-    def cones(vectors: pa.Array, floors: pa.Array) -> pa.Array:
-        return reachable_cones(vectors, floors, axes, widths, reaches)
-
-    return cones("vector", floor)
-
-
-def _parts_per_cone(rows: DataFrame, part_size: int, name: str) -> DataFrame:
-    n_parts = F.ceil(F.count("*") / part_size).cast("int")
-    return F.broadcast(rows.groupBy("cone").agg(n_parts.alias(name)))
-
-
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
-
-
 def _each(n_parts: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(n_parts) - 1))
 
 
-def _search(
+def _search_cells(
     probes: DataFrame, targets: DataFrame, excluded: DataFrame, k: int, size: TaskSize
 ) -> DataFrame:
-    """For each query and ``cone`` of ``probes``, the ``k`` best targets in each of its pieces."""
-    pieces = _parts_per_cone(targets, size.targets, "n_pieces")
-    slices = _parts_per_cone(probes, size.queries, "n_slices")
-    placed = targets.join(pieces, "cone").withColumn(
+    """For each query and ``cell`` of ``probes``, the ``k`` best targets in each of its pieces."""
+    cores, n = targets.sparkSession.sparkContext.defaultParallelism, F.count("*")
+    to_fill_the_cores = F.least(F.ceil(n / _MIN_QUERIES_PER_TASK), F.lit(cores))
+    n_slices = F.greatest(F.ceil(n / size.queries), to_fill_the_cores).cast("int")
+    n_pieces = F.ceil(n / size.targets).cast("int")
+    slices = F.broadcast(probes.groupBy("cell").agg(n_slices.alias("n_slices")))
+    pieces = F.broadcast(targets.groupBy("cell").agg(n_pieces.alias("n_pieces")))
+
+    placed = targets.join(pieces, "cell").withColumn(
         "piece", hash_bucket(F.col("n_pieces"), "target_id")
     )
     # Exclusions are listed per piece, so that no list is longer than a piece.
     banned = (
-        excluded.join(placed.select("target_id", "cone", "piece"), "target_id")
-        .groupBy("query_id", "cone", "piece")
+        excluded.join(placed.select("target_id", "cell", "piece"), "target_id")
+        .groupBy("query_id", "cell", "piece")
         .agg(F.collect_set("target_id").alias("excluded"))
     )
-    task = ["cone", "piece", "slice"]
+    task = ["cell", "piece", "slice"]
     task_queries = (
-        probes.join(pieces, "cone")
+        probes.join(pieces, "cell")
         .withColumn("piece", _each("n_pieces"))
-        .join(banned, ["query_id", "cone", "piece"], "left")
-        .join(slices, "cone")
+        .join(banned, ["query_id", "cell", "piece"], "left")
+        .join(slices, "cell")
         .withColumn("slice", hash_bucket(F.col("n_slices"), "query_id"))
         .select(*task, "query_id", "vector", "excluded")
     )
     # Every slice needs a copy of the targets, so they are spread out before they are copied.
     task_targets = (
-        placed.repartition(_cores(targets), "target_id")
-        .join(slices, "cone")
+        placed.repartition(cores, "target_id")
+        .join(slices, "cell")
         .withColumn("slice", _each("n_slices"))
         .select(*task, "target_id", "vector")
     )
@@ -117,34 +88,85 @@ def _search(
     )
 
 
-def top_matches(
+def _best(found: DataFrame, k: int) -> DataFrame:
+    return top_per_group(found, ["query_id"], [F.desc("score"), "target_id"], k)
+
+
+def _search_one_cell(
+    queries: DataFrame, targets: DataFrame, excluded: DataFrame, k: int, size: TaskSize
+) -> DataFrame:
+    queries, targets = (rows.withColumn("cell", F.lit(0)) for rows in (queries, targets))
+    return _best(_search_cells(queries, targets, excluded, k, size), k)
+
+
+def _search_twice(
+    queries: DataFrame,
+    targets: DataFrame,
+    excluded: DataFrame,
+    k: int,
+    size: TaskSize,
+    reachable: Column,
+) -> DataFrame:
+    """Search each query's own ``cell``, then the ``reachable`` ones given its score ``to_beat``."""
+    near = materialize(_best(_search_cells(queries, targets, excluded, k, size), k))
+    kth_best = near.where(F.col("position") == k).selectExpr("query_id", "score AS to_beat")
+    other_cells = F.explode(F.array_remove(reachable, F.col("cell")))
+    probes = (
+        queries.join(kth_best, "query_id", "left")
+        .fillna(-math.inf, ["to_beat"])
+        .select("query_id", "vector", other_cells.alias("cell"))
+    )
+    far = _search_cells(materialize(probes), targets, excluded, k, size)
+    return _best(near.drop("position").unionByName(far), k)
+
+
+def best_products(
+    queries: DataFrame, targets: DataFrame, excluded: DataFrame, k: int, size: TaskSize = TaskSize()
+) -> DataFrame:
+    """The ``k`` highest dot products for vectors of any length.
+
+    No product exceeds that of the two lengths, so short targets can mostly be ruled out (Teflioudi,
+    Gemulla and Mykytiuk, 2015). The first cell holds the longest targets, and each further cell
+    twice as many as the one before.
+    """
+    if targets.count() <= size.targets:
+        return _search_one_cell(queries, targets, excluded, k, size)
+    length = F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))")
+    ranked = with_position(targets.withColumn("length", length), [F.desc("length"), "target_id"])
+    cell = F.floor(F.log2(F.ceil(F.col("position") / size.targets))).cast("int")
+    targets = materialize(ranked.withColumn("cell", cell))
+    longest = targets.groupBy("cell").agg(F.max("length")).collect()
+    # The small allowance keeps a rounding error from hiding a tie.
+    reach = F.col("length") * (1 + 1e-9)
+    cells = (F.when(reach * limit >= F.col("to_beat"), number) for number, limit in longest)
+    queries = queries.withColumns({"length": length, "cell": F.lit(0)})
+    return _search_twice(queries, targets, excluded, k, size, F.array_compact(F.array(*cells)))
+
+
+def best_cosines(
     queries: DataFrame, targets: DataFrame, excluded: DataFrame, k: int, size: TaskSize = TaskSize()
 ) -> DataFrame:
-    """``(query_id, target_id, score, position)``: each query's ``k`` best, ties to the lower id.
+    """The ``k`` highest dot products for vectors of length one or zero.
 
-    The inputs are ``(query_id, vector)``, ``(target_id, vector)`` and the ``(query_id, target_id)``
-    pairs to pass over. They are read more than once, so they should be stored or cheap.
+    A repeatable sample of the targets gives the axes, and a vector belongs to the cell of the
+    nearest one. Another cell is ruled out if even its border is too far from the query.
     """
+    n_cells = min(math.ceil(targets.count() / size.targets), MAX_CELLS)
+    if n_cells <= 1:
+        return _search_one_cell(queries, targets, excluded, k, size)
+    sample = targets.orderBy(F.xxhash64("target_id")).limit(n_cells).collect()
+    axes = np.array([row.vector for row in sample], dtype=float)
+    axes[~axes.any(axis=1), 0] = 1.0
+
+    @F.arrow_udf("int")
+    def own_cell(vectors: pa.Array) -> pa.Array:
+        return nearest_axis(vectors, axes)
+
+    @F.arrow_udf("array<int>")
+    def reachable(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+        return reachable_axes(vectors, floors, axes)
 
-    def best(found: DataFrame) -> DataFrame:
-        return top_per_group(found, ["query_id"], [F.desc("score"), "target_id"], k)
-
-    share_of_a_core = math.ceil(queries.count() / _cores(queries))
-    size = replace(size, queries=min(size.queries, max(share_of_a_core, _MIN_QUERIES_PER_TASK)))
-    n_cones = min(math.ceil(targets.count() / size.targets), MAX_CONES)
-    if n_cones <= 1:
-        queries, targets = (rows.withColumn("cone", F.lit(0)) for rows in (queries, targets))
-        return best(_search(queries, targets, excluded, k, size))
-
-    axes = _pick_axes(targets, n_cones)
-    targets = materialize(targets.withColumn("fit", _fit(axes)).select(*targets.columns, "fit.*"))
-    queries = materialize(queries.withColumn("cone", _fit(axes)["cone"]))
-    near = materialize(best(_search(queries, targets, excluded, k, size)))
-
-    to_beat = near.where(F.col("position") == k).select("query_id", "score")
-    cones = _cones_that_reach(F.coalesce("score", F.lit(-math.inf)), axes, targets)
-    probes = queries.join(to_beat, "query_id", "left").select(
-        "query_id", "vector", F.explode(F.array_remove(cones, F.col("cone"))).alias("cone")
+    queries, targets = (
+        materialize(rows.withColumn("cell", own_cell("vector"))) for rows in (queries, targets)
     )
-    far = _search(materialize(probes), targets, excluded, k, size)
-    return best(near.drop("position").unionByName(far))
+    return _search_twice(queries, targets, excluded, k, size, reachable("vector", "to_beat"))

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.vectors import unit_vector
-from tallyworks.operators.nearest import top_matches
+from tallyworks.functions.vectors import with_unit_vector
+from tallyworks.operators.nearest import best_cosines, best_products
+from tallyworks.operators.ranking import top_per_group
 from tallyworks.operators.ratings.model import FactorModel
 from tallyworks.operators.ratings.selection import PAIR, finite_ratings, one_side
 from tallyworks.storage.scratch import materialize
 
+# Vectors are single precision, so unit vectors closer than this differ only by rounding.
+_PRECISION = 1e-6
+
 
 def recommend_top_items(
     model: FactorModel, ratings: DataFrame, k: int = 10, min_raters: int = 20
@@ -25,7 +29,7 @@ def recommend_top_items(
         .where(F.col("n_raters") >= min_raters)
     )
     candidates = one_side(model.vectors, "item", "factors").join(well_known, "item_id", "left_semi")
-    matches = top_matches(
+    matches = best_products(
         one_side(model.vectors, "user", "factors").toDF("query_id", "vector"),
         materialize(candidates.toDF("target_id", "vector")),
         rated.toDF("query_id", "target_id"),
@@ -35,12 +39,20 @@ def recommend_top_items(
 
 
 def similar_items(model: FactorModel, k: int = 10) -> DataFrame:
-    """``(item_id, factors, neighbour_ids, cosines)``: the exact ``k`` nearest, nearest first."""
+    """``(item_id, factors, neighbour_ids, cosines)``: the ``k`` nearest by cosine, nearest first.
+
+    The search is exact to the precision of the vectors. Items that only one and the same user has
+    rated all point the same way, and there can be very many. Being interchangeable as neighbours,
+    ``k + 1`` of them are all that any search needs to see.
+    """
     items = one_side(model.vectors, "item", "factors")
-    directions = items.select("item_id", unit_vector("factors", model.rank))
-    matches = top_matches(
+    directions = with_unit_vector(items, "vector", "factors", model.rank).drop("factors")
+    heading = F.transform("vector", lambda value: F.rint(value / _PRECISION).cast("int"))
+    headed = directions.withColumn("heading", heading)
+    offered = top_per_group(headed, ["heading"], ["item_id"], k + 1)
+    matches = best_cosines(
         directions.toDF("query_id", "vector"),
-        directions.toDF("target_id", "vector"),
+        materialize(offered.selectExpr("item_id AS target_id", "vector")),
         items.selectExpr("item_id AS query_id", "item_id AS target_id"),
         k,
     )

@@ -124,10 +124,11 @@ def stream_capital_max(
     """Keep the all-time highest temperature of every listed capital, matching names by key."""
     table, listed = capital_maxima_table(spark, output_path), read_table(spark, capitals_path)
 
-    def add_batch(readings: DataFrame, batch_id: int) -> None:
-        table.append(capitals.capital_max_by_key(readings, listed), batch_id)
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        table.append(capitals.capital_max_by_key(batch, listed), batch_id)
 
-    run_stream(watch_table(spark, input_path, "readings", pace), output_path, add_batch, pace)
+    readings = watch_table(spark, input_path, "readings", pace).select("country", "city", "temp")
+    run_stream(readings, output_path, add_batch, pace)
     return table.read()
 
 
