@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.defaults import TRAIN_SHARE
 from tallyworks.operators.ratings import evaluation, recommend
 from tallyworks.operators.ratings.model import FactorModel
 from tallyworks.operators.ratings.selection import PAIR, finite_ratings, split_rows
@@ -30,7 +31,7 @@ def evaluate_recommender(
     input_path: str,
     output_path: str,
     *,
-    train: float = 0.7,
+    train: float = TRAIN_SHARE,
     settings: AlsSettings = AlsSettings(),
 ) -> DataFrame:
     """Split raw rating files, train on one part and report the squared error on the other.

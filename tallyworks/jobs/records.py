@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.defaults import STATE_FIELD
 from tallyworks.operators import records
-from tallyworks.operators.records import STATE_FIELD
 from tallyworks.sources.lines import read_lines
 from tallyworks.sources.tables import read_table
 from tallyworks.storage.table import StoredTable

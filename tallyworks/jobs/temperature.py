@@ -5,6 +5,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.defaults import (
+    CITIES_COUNTRY,
+    MONTHLY_REGION,
+    RECENT_YEAR,
+    SORTED_YEARS_REGION,
+    WARMEST_CITIES_COUNTRY,
+    YEARS_REGION,
+)
 from tallyworks.functions.numbers import two_decimals
 from tallyworks.operators.climate import capitals, summaries
 from tallyworks.operators.climate.cleaning import drop_missing, filter_equals
@@ -23,7 +31,7 @@ _NAME_COLUMNS = ("region", "country", "state", "city", "capital")
 
 
 def monthly_temperature(
-    spark: SparkSession, readings_path: str, output_path: str, *, region: str = "Asia"
+    spark: SparkSession, readings_path: str, output_path: str, *, region: str = MONTHLY_REGION
 ) -> DataFrame:
     """Write one region's mean per country and calendar month into a new, sorted folder."""
     readings = read_readings(spark, readings_path, numeric_dates=False)
@@ -57,8 +65,8 @@ def temperature_report(
     capitals_path: str,
     output_root: str,
     *,
-    region: str = "Europe",
-    country: str = "US",
+    region: str = SORTED_YEARS_REGION,
+    country: str = WARMEST_CITIES_COUNTRY,
     k: int = 10,
 ) -> DataFrame:
     """Replace four report folders, from one pass over raw temperature files.
@@ -114,9 +122,9 @@ def capital_report(
     capitals_path: str,
     output_root: str,
     *,
-    region: str = "Africa",
-    country: str = "Jordan",
-    min_year: int = 2012,
+    region: str = YEARS_REGION,
+    country: str = CITIES_COUNTRY,
+    min_year: int = RECENT_YEAR,
     multi_line: bool = False,
 ) -> DataFrame:
     """Replace six single-file reports of mean temperatures, from CSV files with headers.
@@ -161,7 +169,7 @@ def capital_sentences(
     capitals_path: str,
     output_path: str,
     *,
-    min_year: int = 2012,
+    min_year: int = RECENT_YEAR,
 ) -> DataFrame:
     """Replace a file that states each capital's mean since a year, from two typed tables."""
     readings, listed = read_table(spark, readings_path), read_table(spark, capitals_path)
@@ -176,7 +184,7 @@ def export_region(
     readings_path: str,
     output_path: str,
     *,
-    region: str = "Asia",
+    region: str = MONTHLY_REGION,
     replace: bool = False,
 ) -> DataFrame:
     """Export a region's readings, less placeholders, as text that is sorted across all files."""

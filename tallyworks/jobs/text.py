@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.defaults import EXACT_KEYWORDS, FOLDED_KEYWORDS
 from tallyworks.operators.text import bigrams, characters, counts, search
 from tallyworks.sources.lines import read_lines
 from tallyworks.sources.tables import read_table
@@ -22,7 +23,7 @@ def keyword_count(
     input_path: str,
     output_path: str,
     *,
-    keywords: Sequence[str] = counts.EXACT_KEYWORDS,
+    keywords: Sequence[str] = EXACT_KEYWORDS,
 ) -> DataFrame:
     """Count keywords, ignoring punctuation but not case, into a new folder of sorted lines."""
     found = counts.keyword_count_exact(read_lines(spark, input_path), keywords)
@@ -40,12 +41,13 @@ def text_statistics(
     input_path: str,
     output_path: str,
     *,
-    keywords: Sequence[str] = counts.FOLDED_KEYWORDS,
+    keywords: Sequence[str] = FOLDED_KEYWORDS,
     k: int = 20,
 ) -> DataFrame:
     """Report characters, case-blind keywords and the top bigrams into a new folder.
 
-    The lines are (report, term, n), and each report lists its commonest terms first.
+    The lines are (report, term, n), and each report lists its commonest terms first. The three
+    counts scan the files side by side, which costs less than caching a large corpus.
     """
     lines = read_lines(spark, input_path)
     pairs = bigrams.top_bigrams(lines, k).select(F.concat_ws(" ", "w1", "w2"), "n")

@@ -16,6 +16,7 @@ Null names match nothing.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.defaults import RECENT_YEAR
 from tallyworks.functions.numbers import two_decimals
 from tallyworks.functions.strings import clean_name, name_key
 from tallyworks.operators.climate.cleaning import has_valid_temp
@@ -124,7 +125,9 @@ def capital_avg_broadcast(readings: DataFrame, capitals: DataFrame) -> DataFrame
     return _as_capital_avg(avg_by(in_capitals, "country", "city"))
 
 
-def capital_avg_since(readings: DataFrame, capitals: DataFrame, min_year: int = 2012) -> DataFrame:
+def capital_avg_since(
+    readings: DataFrame, capitals: DataFrame, min_year: int = RECENT_YEAR
+) -> DataFrame:
     """``capital_avg`` over the readings from a year on."""
     return capital_avg(readings.where(F.col("year") >= min_year), capitals)
 

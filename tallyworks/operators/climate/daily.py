@@ -88,5 +88,7 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     Among versions received together, the highest temperature wins, and any beats a withdrawal.
     """
     newest = F.max(F.struct("received_at", "temp")).alias("newest")
-    winners = versions.groupBy("year", "month", "day", *_CITY_FIRST).agg(newest)
+    # This aggregate sorts by its keys, and a leading number spares it most comparisons of text.
+    day_number = F.expr("(bigint(year) * 100 + month) * 100 + day")
+    winners = versions.groupBy(day_number, *_CITY_FIRST, "year", "month", "day").agg(newest)
     return winners.select(*READING_KEY, "newest.temp", "newest.received_at")

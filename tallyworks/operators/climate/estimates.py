@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.defaults import SEED
 from tallyworks.functions.numbers import hash_uniform
 from tallyworks.operators.climate.cleaning import has_valid_temp
 from tallyworks.operators.climate.daily import READING_KEY
@@ -35,7 +36,7 @@ def _nth_smallest_ticket(identity: Column, copies: Column, n: Column, seed: int)
     )
 
 
-def sample_by_country(readings: DataFrame, size: int = 200, seed: int = 42) -> DataFrame:
+def sample_by_country(readings: DataFrame, size: int = 200, seed: int = SEED) -> DataFrame:
     """Draw ``size`` valid readings from every country, uniformly and without replacement.
 
     ``weight`` is the number of readings that a drawn one stands for. Each reading gets a random

@@ -8,6 +8,13 @@ count, and a mean is always over readings, never over the means of smaller group
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.defaults import (
+    CITIES_COUNTRY,
+    MONTHLY_REGION,
+    SORTED_YEARS_REGION,
+    WARMEST_CITIES_COUNTRY,
+    YEARS_REGION,
+)
 from tallyworks.functions.dates import padded_month
 from tallyworks.operators.climate.cleaning import filter_equals, has_valid_temp
 from tallyworks.operators.ranking import top_per_group
@@ -58,27 +65,29 @@ def min_max_by_region(readings: DataFrame) -> DataFrame:
     return summarize(readings, "region").select("region", "min_temp", "max_temp")
 
 
-def yearly_avg(readings: DataFrame, region: str = "Africa") -> DataFrame:
+def yearly_avg(readings: DataFrame, region: str = YEARS_REGION) -> DataFrame:
     """``(year, avg_temp)`` over all of one region's countries."""
     return avg_by(filter_equals(readings, "region", region), "year")
 
 
-def yearly_avg_sorted(readings: DataFrame, region: str = "Europe") -> DataFrame:
+def yearly_avg_sorted(readings: DataFrame, region: str = SORTED_YEARS_REGION) -> DataFrame:
     """``yearly_avg`` in the order of the years."""
     return yearly_avg(readings, region).orderBy("year")
 
 
-def avg_by_city(readings: DataFrame, country: str = "Jordan") -> DataFrame:
+def avg_by_city(readings: DataFrame, country: str = CITIES_COUNTRY) -> DataFrame:
     """``(city, avg_temp)`` for one country. Cities of the same name merge across its states."""
     return avg_by(filter_equals(readings, "country", country), "city")
 
 
-def warmest_cities(readings: DataFrame, country: str = "US", k: int = 10) -> DataFrame:
+def warmest_cities(
+    readings: DataFrame, country: str = WARMEST_CITIES_COUNTRY, k: int = 10
+) -> DataFrame:
     """The ``k`` warmest of ``avg_by_city``, warmest first and with ties by name."""
     return avg_by_city(readings, country).orderBy(F.desc("avg_temp"), "city").limit(k)
 
 
-def monthly_avg_by_country(readings: DataFrame, region: str = "Asia") -> DataFrame:
+def monthly_avg_by_country(readings: DataFrame, region: str = MONTHLY_REGION) -> DataFrame:
     """``(country, month, avg_temp)`` over all years, for a region named in any case.
 
     ``month`` is zero-padded text, so that it sorts and ``3`` merges with ``03``.

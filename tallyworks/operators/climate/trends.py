@@ -3,9 +3,10 @@
 import math
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.dates import FIRST_YEAR, LAST_YEAR
 from tallyworks.operators.climate.daily import PLACE, daily_values
 
 _ORIGIN = "2000-01-01"
@@ -30,6 +31,17 @@ def _coefficient(term: str) -> str:
     return f"try_divide({_determinant(with_temp)}, {_determinant(_TERMS)})"
 
 
+def _count_different(value: str, span: int) -> Column:
+    """An aggregate that counts different values out of ``span`` consecutive whole numbers.
+
+    Each value sets a bit, so unlike ``count_distinct`` this needs no shuffle of its own.
+    """
+    n_words = math.ceil(span / 64)
+    bit = f"pmod({value}, {64 * n_words})"
+    words = (f"if({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0L)" for word in range(n_words))
+    return F.expr(" + ".join(f"bit_count(bit_or({word}))" for word in words))
+
+
 def warming_trends(
     readings: DataFrame, min_days: int = 30, min_months: int = 4, min_years: int = 3
 ) -> DataFrame:
@@ -45,20 +57,15 @@ def warming_trends(
         F.covar_pop(*pair).alias(_covariance(*pair))
         for pair in combinations_with_replacement((*_TERMS, "temp"), 2)
     )
-    # Months and years are counted as bits. Four 64-bit words hold all the accepted years.
-    n_months = "bit_count(bit_or(shiftleft(1L, month(obs_date))))"
-    n_years = " + ".join(
-        f"bit_count(bit_or(if(year(obs_date) % 4 = {word},"
-        " shiftleft(1L, int(year(obs_date) div 4 % 64)), 0L)))"
-        for word in range(4)
-    )
+    n_months = _count_different("month(obs_date)", span=12)
+    n_years = _count_different("year(obs_date)", span=LAST_YEAR - FIRST_YEAR + 1)
     places = (
         daily_values(readings)
         .withColumns(terms)
         .groupBy(PLACE)
         .agg(
             F.count("*").alias("n_days"),
-            F.expr(f"{n_months} >= {min_months} AND {n_years} >= {min_years}").alias("is_spread"),
+            ((n_months >= min_months) & (n_years >= min_years)).alias("is_spread"),
             *covariances,
         )
         .where(F.col("is_spread") & (F.col("n_days") >= min_days))

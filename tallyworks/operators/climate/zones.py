@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.defaults import SEED
 from tallyworks.operators.climate.daily import PLACE, daily_values
 from tallyworks.storage.scratch import materialize
 
@@ -55,12 +56,15 @@ def assign_zones(profiles: DataFrame, centres: Sequence[Sequence[float]], k: int
         centres = [*used, farthest.profile]
 
 
-def climate_zones(readings: DataFrame, k: int = 6, seed: int = 42) -> DataFrame:
-    """``(country, state, city, profile, zone)``, by k-means over the monthly profiles."""
+def climate_zones(readings: DataFrame, k: int = 6, seed: int = SEED) -> DataFrame:
+    """``(country, state, city, profile, zone)``, by k-means over the profiles, coldest first."""
     profiles = materialize(monthly_profiles(readings))
-    if profiles.isEmpty():
+    centres = [row.profile for row in profiles.select("profile").distinct().take(k + 1)]
+    if not centres:
         return profiles.withColumn("zone", F.lit(1))
-    points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=100).fit(points)
-    coldest_first = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
-    return assign_zones(profiles, coldest_first, k)
+    # Up to k different profiles are their own centres, and Spark's k-means fails on a single one.
+    if len(centres) > k:
+        points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
+        model = KMeans(k=k, seed=seed, maxIter=100).fit(points)
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+    return assign_zones(profiles, sorted(centres, key=sum), k)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, DateType, IntegralType, StringType
 
 BROADCAST_LIMIT_SETTING = "spark.tallyworks.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 << 20
@@ -28,11 +28,15 @@ def measure_bytes(rows: DataFrame) -> int:
 def splittable(lookup: DataFrame) -> DataFrame:
     """Leave the join to adaptive execution, in a shape in which it can split a hot key.
 
-    Spark splits a skewed partition only if both sides come straight from the join's own shuffle.
-    A lookup that was just aggregated by the join key needs no such shuffle, which silently rules
-    splitting out. Rebalancing the lookup, the smaller side, brings the shuffle back.
+    Spark splits a skewed partition only if both sides come straight from the join's own shuffle. A
+    lookup that was just aggregated by the join key needs no such shuffle, which silently rules
+    splitting out. Spreading the lookup, the smaller side, in some other way brings the shuffle
+    back.
     """
-    return lookup.hint("rebalance")
+    # A sum of doubles may differ when a lost task is rerun, so none may decide where a row goes.
+    exact_types = (IntegralType, StringType, DateType)
+    exact = [field.name for field in lookup.schema if isinstance(field.dataType, exact_types)]
+    return lookup.repartition(F.xxhash64(*exact))
 
 
 def is_small(lookup: DataFrame, n_bytes: int | None = None) -> bool:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.defaults import SEED, TRAIN_SHARE
 from tallyworks.functions.numbers import hash_uniform, is_finite
 
 PAIR = ["user_id", "item_id"]
@@ -45,7 +46,7 @@ def _with_split(ratings: DataFrame, is_train: Column) -> DataFrame:
     return ratings.withColumn("split", F.when(is_train, "train").otherwise("test"))
 
 
-def split_ratings(ratings: DataFrame, train: float = 0.7, seed: int = 42) -> DataFrame:
+def split_ratings(ratings: DataFrame, train: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split``, ``train`` for about that share of the user and item pairs and else ``test``.
 
     All rows of a pair fall on one side, so no test rating leaks into training through a repeat. The
@@ -54,7 +55,7 @@ def split_ratings(ratings: DataFrame, train: float = 0.7, seed: int = 42) -> Dat
     return _with_split(ratings, _pair_draw(seed) < train)
 
 
-def split_rows(ratings: DataFrame, train: float = 0.7, seed: int = 42) -> DataFrame:
+def split_rows(ratings: DataFrame, train: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split`` by a draw for every row, so that the share holds however often pairs repeat.
 
     The draw follows the order of the rows. Apply it straight to a scan, whose order is fixed, and
@@ -63,6 +64,6 @@ def split_rows(ratings: DataFrame, train: float = 0.7, seed: int = 42) -> DataFr
     return _with_split(ratings, F.rand(seed) < train)
 
 
-def with_fold(ratings: DataFrame, n_folds: int, seed: int = 42) -> DataFrame:
+def with_fold(ratings: DataFrame, n_folds: int, seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 1, dealing user and item pairs evenly and repeatably."""
     return ratings.withColumn("fold", F.floor(_pair_draw(seed) * n_folds).cast("int") + 1)

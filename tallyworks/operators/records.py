@@ -7,13 +7,11 @@ empty fields at its end. So ``a,b,c,`` has three fields, while ``a,b,c,,e`` has
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.defaults import STATE_FIELD
 from tallyworks.functions.delimited import split_plain, with_parsed_column
 from tallyworks.functions.strings import trim
 from tallyworks.operators.postings import BLOCK_LINES, line_block, posting_blocks
 
-# Address records read id,name,town,state,postcode,street.
-STATE_FIELD = 3
-
 
 def _with_key(records: DataFrame, index: int, sep: str) -> DataFrame:
     field = F.get(split_plain(F.col("line"), sep, limit=index + 2), index)

@@ -5,12 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.defaults import EXACT_KEYWORDS, FOLDED_KEYWORDS
 from tallyworks.functions import tokens
 
-# The default keywords of the case-sensitive and of the case-blind count.
-EXACT_KEYWORDS = ("whale", "ocean", "Ahab")
-FOLDED_KEYWORDS = ("creature", "death", "nature")
-
 
 def _count_words(lines: DataFrame, words: Column) -> DataFrame:
     return lines.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n"))

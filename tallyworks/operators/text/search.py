@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyworks.defaults import FOLDED_KEYWORDS
 from tallyworks.functions import tokens
 from tallyworks.operators.postings import BLOCK_LINES, line_block, posting_blocks
-from tallyworks.operators.text.counts import FOLDED_KEYWORDS
 
 
 def word_index(book_lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions import tokens
-from tallyworks.operators.joins import splittable
+from tallyworks.operators.joins import broadcast_if_small
 from tallyworks.operators.ranking import top_per_group, with_running_totals
 from tallyworks.operators.text.counts import folded_word_count
 from tallyworks.storage.scratch import materialize
@@ -64,10 +64,15 @@ def distinctive_words(book_lines: DataFrame, k: int = 10) -> DataFrame:
     counts = materialize(
         _book_words(book_lines).groupBy("book_id", "word").agg(F.count("*").alias("n"))
     )
-    spread = counts.groupBy("word").agg(F.count("*").alias("n_books"))
     all_books = book_lines.agg(F.count_distinct("book_id")).scalar()
-    scored = counts.join(splittable(spread.where(F.col("n_books") < all_books)), "word").withColumn(
-        "score", F.col("n") * F.log(all_books / F.col("n_books"))
+    rarities = materialize(
+        counts.groupBy("word")
+        .agg(F.count("*").alias("n_books"))
+        .withColumn("rarity", F.log(all_books / F.col("n_books")))
+        .where(F.col("rarity") > 0)
+    )
+    scored = counts.join(broadcast_if_small(rarities), "word").withColumn(
+        "score", F.col("n") * F.col("rarity")
     )
     best = top_per_group(scored, ["book_id"], [F.desc("score"), "word"], k)
     return best.select("book_id", "word", "n", "n_books", "score")

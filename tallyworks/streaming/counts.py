@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.records import STATE_FIELD, count_by_field
+from tallyworks.defaults import STATE_FIELD
+from tallyworks.operators.records import count_by_field
 from tallyworks.operators.text.counts import word_count
 from tallyworks.storage.table import MergedTable, StoredTable
 from tallyworks.streaming.runner import Pace, run_stream, watch_text

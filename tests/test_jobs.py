@@ -15,6 +15,7 @@ from tallyworks.sources.tables import read_table
 from tests.datasets import write_parquet
 from tests.helpers import assert_rows, write_text, written_lines
 
+# All of these files, the addresses too, are made up for the tests.
 BOOK = ["The whale, the  ocean", "", "Death of the whale. of the"]
 
 ADDRESSES = ["1,Ann,Ely, West", "2,Bo,Ely,West,9", "3,Cy,Ely,East", "4,Di,Ely,East", "5,Ed,,N", "x"]
