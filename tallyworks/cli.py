@@ -16,7 +16,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.jobs import ingest, recommender, records, temperature, text
-from tallyworks.plans.catalog import run_query
+from tallyworks.plans.catalog import describe_queries, run_query
 from tallyworks.session import session_builder
 from tallyworks.streaming import counts, models, ratings, readings
 
@@ -100,7 +100,11 @@ def build_parser() -> argparse.ArgumentParser:
     for job in JOBS:
         description = inspect.getdoc(job)
         command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=description.split("\n")[0], description=description
+            job.__name__.replace("_", "-"),
+            help=description.split("\n")[0],
+            description=description,
+            epilog=f"queries:\n{describe_queries()}" if job is run_query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=job)
         for parameter in _parameters(job):

@@ -19,9 +19,14 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def describe_queries() -> str:
+    """One line per query, with its name and what it gives."""
+    return "\n".join(f"  {name:32}{query.__doc__}" for name, query in named_queries().items())
+
+
 def run_query(spark: SparkSession, name: str, data_dir: str, table_path: str) -> DataFrame:
     """Run a named query over a folder of the standard tables and store its result as a table."""
     queries = named_queries()
     if name not in queries:
-        raise ValueError(f"there is no query {name}; choose from {', '.join(sorted(queries))}")
+        raise ValueError(f"there is no query {name}; there are\n{describe_queries()}")
     return StoredTable(spark, table_path).replace(queries[name](spark, data_dir))
