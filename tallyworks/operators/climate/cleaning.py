@@ -6,7 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.strings import clean_name
+from tallyworks.functions.strings import clean_name, name_key
+from tallyworks.operators.joins import broadcast_if_small, measure_bytes
+from tallyworks.storage.scratch import materialize
 
 # Feeds mark a missing temperature with a placeholder such as -99. This value is missing too.
 MISSING_FLOOR = -90.0
@@ -45,3 +47,32 @@ def place_spellings(readings: DataFrame) -> DataFrame:
     return normalize_keys(spellings, ["country", "city"]).select(
         "raw_country", "raw_city", "country", "city", "country_key", "city_key", "n"
     )
+
+
+def unify_spellings(rows: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rewrite each name in ``cols`` to the commonest spelling with the same key in its column.
+
+    Reports compare names exactly, so without this ``ASIA`` and ``"Asia"`` are regions of their own.
+    Ties go to the first spelling in byte order. A name whose key is empty, as in another script, is
+    left as it is.
+    """
+    names = F.explode(F.create_map(*(part for col in cols for part in (F.lit(col), F.col(col)))))
+    spellings = materialize(
+        rows.select(names.alias("field", "spelling"))
+        .groupBy("field", "spelling")
+        .agg(F.count("*").alias("n"))
+        .withColumn("key", name_key(F.col("spelling")))
+    )
+    usual = (
+        spellings.where(F.col("key") != "")
+        .groupBy("field", "key")
+        .agg(F.min_by("spelling", F.struct(-F.col("n"), "spelling")).alias("_usual"))
+    )
+    variants = materialize(spellings.join(usual, ["field", "key"]).where("spelling <> _usual"))
+    n_bytes, unified = measure_bytes(variants), rows
+    for col in cols:
+        of_column = variants.where(F.col("field") == col)
+        lookup = of_column.select(F.col("spelling").alias(col), "_usual")
+        joined = unified.join(broadcast_if_small(lookup, n_bytes), col, "left")
+        unified = joined.withColumn(col, F.coalesce("_usual", col)).select(rows.columns)
+    return unified

@@ -27,9 +27,13 @@ def with_obs_date(readings: DataFrame) -> DataFrame:
     return readings.withColumn("obs_date", reading_date()).where(F.col("obs_date").isNotNull())
 
 
+def _named(readings: DataFrame) -> DataFrame:
+    return readings.where(F.col("country").isNotNull() & F.col("city").isNotNull())
+
+
 def dated_places(readings: DataFrame) -> DataFrame:
     """The readings that belong to a series: those with a country, a city and an ``obs_date``."""
-    return with_obs_date(readings.where(F.col("country").isNotNull() & F.col("city").isNotNull()))
+    return with_obs_date(_named(readings))
 
 
 def _per_day(dated: DataFrame, keys: list[str]) -> DataFrame:
@@ -55,7 +59,7 @@ def daily_series(readings: DataFrame, *, keep_missing: bool = False) -> DataFram
     Otherwise they are combined per day first, which spreads a crowded place over many tasks.
     """
     dated = dated_places(readings if keep_missing else readings.where(has_valid_temp()))
-    sizes = readings.groupBy(F.xxhash64(*PLACE)).count()
+    sizes = _named(readings).groupBy(F.xxhash64(*PLACE)).count()
     if (sizes.agg(F.max("count")).first()[0] or 0) > N_DATES:
         return _per_day(dated, ["obs_date", *_CITY_FIRST])
     return _per_day(dated.repartition(*_CITY_FIRST), [*_CITY_FIRST, "obs_date"])

@@ -52,6 +52,11 @@ def normalize_place_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.place_spellings(_readings(spark, data_dir))
 
 
+def unify_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings with every region, country and city in its commonest spelling."""
+    return cleaning.unify_spellings(_readings(spark, data_dir), ["region", "country", "city"])
+
+
 def reading_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per place and year, the days covered and the rows missing, misdated or in conflict."""
     return completeness.reading_coverage(_readings(spark, data_dir))

@@ -7,10 +7,20 @@ from tallyworks.plans.common_sql import (
     VALID_READING_LINES,
     VALID_TEMP,
     cleaned,
+    key,
     trimmed,
     whole_number,
 )
 
+
+def _usual(column: str) -> str:
+    return f"""coalesce((
+        SELECT first(name ORDER BY n DESC, name)
+        FROM (SELECT {column} AS name, count(*) AS n FROM readings GROUP BY 1)
+        WHERE {key("name")} = nullif({key(f"r.{column}")}, '')
+    ), r.{column}) AS {column}"""
+
+
 _TYPED_FIELDS = f"""
 region, country, state, city, {whole_number("month", "INT")} AS month,
 {whole_number("day", "INT")} AS day, {whole_number("year", "INT")} AS year, temp
@@ -72,6 +82,10 @@ SELECT raw_country, raw_city, coalesce({cleaned("raw_country")}, '') AS country,
 FROM (SELECT country AS raw_country, city AS raw_city, count(*) AS n FROM readings GROUP BY ALL)
 """
 
+UNIFY_PLACE_NAMES = f"""
+SELECT * REPLACE ({_usual("region")}, {_usual("country")}, {_usual("city")}) FROM readings r
+"""
+
 READING_COVERAGE = f"""
 SELECT country, state, city, year, count(*) AS n_rows, count(*) FILTER (NOT valid) AS n_missing,
        count(*) FILTER (valid AND obs_date IS NULL) AS n_bad_date,

@@ -1,5 +1,7 @@
 """Serving the factor model to a stream of requests, and keeping it current from the rating feed."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,17 +24,21 @@ def stream_score_requests(
 ) -> DataFrame:
     """Answer each arriving request once from a saved model, with means for unknown users and items.
 
-    A run keeps to the version of the model that was current when it started.
+    Each batch uses the version published last, so ``stream_model_refresh`` can run alongside.
     """
-    model = FactorModel.load(spark, model_path)
     schema = "request_id bigint, user_id bigint, item_id bigint, source string, prediction double"
     answers = StoredTable(spark, f"{output_path}/answers", schema)
 
+    @lru_cache(maxsize=1)
+    def model_at(version: int | None) -> FactorModel:
+        return FactorModel.load(spark, model_path)
+
     def answer(requests: DataFrame, batch_id: int) -> None:
         # Ids mostly rise, so their range spares reading most of the earlier answers.
         lowest, highest = requests.agg(F.min("request_id"), F.max("request_id")).first()
         answered = answers.read().where(F.col("request_id").between(lowest, highest))
         new = requests.dropDuplicates(["request_id"]).join(answered, "request_id", "left_anti")
+        model = model_at(StoredTable(spark, model_path).version())
         answers.append(model.predict_with_fallback(new), batch_id)
 
     requests = watch_table(spark, input_path, "score_requests", pace).select("request_id", *PAIR)
