@@ -1,13 +1,20 @@
 """Quick estimates per country: percentiles from a sketch, and a weighted sample."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.defaults import SEED
-from tallyworks.functions.numbers import hash_uniform
+from tallyworks.functions.numbers import hash_bucket, hash_uniform
 from tallyworks.operators.climate.cleaning import has_valid_temp
 from tallyworks.operators.climate.daily import READING_KEY
+from tallyworks.operators.joins import broadcast_if_small
 from tallyworks.operators.ranking import top_per_group
+from tallyworks.storage.scratch import materialize
+
+# Pruning leaves about one in this many of a large country's readings.
+_BUCKETS_PER_DRAW = 16
 
 
 def approx_percentiles(
@@ -24,41 +31,75 @@ def approx_percentiles(
     return countries.select("country", "n", *estimates)
 
 
-def _nth_smallest_ticket(identity: Column, copies: Column, n: Column, seed: int) -> Column:
-    """The n-th smallest of the exponential tickets of ``copies`` equal rows, without drawing all.
+def _draw(seed: int, number: Column) -> Column:
+    """One of the standard exponential draws that belong to a reading's ``identity``."""
+    return -F.log(hash_uniform(seed, "identity", number.cast("bigint")))
+
+
+def _nth_smallest_ticket(seed: int) -> Column:
+    """The ``n``-th smallest exponential ticket of ``copies`` equal rows, without drawing them all.
 
     The gaps between such order statistics are themselves exponential (Rényi, 1953).
     """
     return F.aggregate(
-        F.sequence(F.lit(1), n),
+        F.sequence(F.lit(1), "n"),
         F.lit(0.0),
-        lambda ticket, i: ticket - F.log(hash_uniform(seed, identity, i)) / (copies - i + 1),
+        lambda ticket, i: ticket + _draw(seed, i) / (F.col("copies") - i + 1),
+    )
+
+
+def _in_stratum() -> Column:
+    return F.col("country").eqNullSafe(F.col("stratum"))
+
+
+def _contenders(readings: DataFrame, size: int, seed: int) -> DataFrame:
+    """Leave out most of the readings that cannot win, and none that can.
+
+    The best first draws of ``size`` hash buckets are tickets that every winner has to match. A
+    reading's smallest ticket is its first draw over its copies, and those cannot outnumber its
+    bucket.
+    """
+    drawn = readings.withColumns(
+        {"bucket": hash_bucket(_BUCKETS_PER_DRAW * size, "identity"), "draw": _draw(seed, F.lit(1))}
     )
+    best_first = Window.partitionBy("stratum").orderBy("best")
+    whole_stratum = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    to_match = F.coalesce(F.nth_value("best", size).over(whole_stratum), F.lit(math.inf))
+    limits = materialize(
+        drawn.groupBy(F.col("country").alias("stratum"), F.col("bucket").alias("of_bucket"))
+        .agg(F.count("*").alias("n"), F.min("draw").alias("best"))
+        .select("stratum", "of_bucket", (to_match * F.col("n")).alias("limit"))
+    )
+    in_bucket = _in_stratum() & (F.col("bucket") == F.col("of_bucket"))
+    limited = drawn.join(broadcast_if_small(limits), in_bucket)
+    return limited.where(F.col("draw") <= F.col("limit")).select(readings.columns)
 
 
-def sample_by_country(readings: DataFrame, size: int = 200, seed: int = SEED) -> DataFrame:
+def sample_by_country(
+    readings: DataFrame, size: int = 200, seed: int = SEED, prune_from: int = 10_000_000
+) -> DataFrame:
     """Draw ``size`` valid readings from every country, uniformly and without replacement.
 
     ``weight`` is the number of readings that a drawn one stands for. Each reading gets a random
     ticket and the smallest win. Tickets come from the readings' values, so the sample does not
     depend on their order or partitioning, and yet every copy of a repeated reading has its own.
+
+    Counting copies takes a shuffle. From ``prune_from`` readings on, an extra pass keeps most of
+    them out of it, without changing the sample.
     """
     columns = [*READING_KEY, "temp"]
-    valid = readings.where(has_valid_temp())
     # Hashing skips nulls, so a null has to be marked for rows to stay distinguishable.
     identity = F.xxhash64(*columns, *(F.isnull(name) for name in columns))
+    valid = readings.where(has_valid_temp()).select(*columns, identity.alias("identity"))
+    contenders = _contenders(valid, size, seed) if readings.count() >= prune_from else valid
     tickets = (
-        valid.groupBy(columns)
+        contenders.groupBy(valid.columns)
         .agg(F.count("*").alias("copies"))
-        .withColumn("identity", identity)
         .withColumn("n", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)))))
-        .withColumn(
-            "ticket", _nth_smallest_ticket(F.col("identity"), F.col("copies"), F.col("n"), seed)
-        )
+        .withColumn("ticket", _nth_smallest_ticket(seed))
     )
-    drawn = top_per_group(tickets, ["country"], ["ticket"], size)
+    winners = top_per_group(tickets, ["country"], ["ticket"], size)
     weights = valid.groupBy(F.col("country").alias("stratum")).agg(
         (F.count("*") / F.least(F.count("*"), F.lit(size))).alias("weight")
     )
-    same_country = F.col("country").eqNullSafe(F.col("stratum"))
-    return drawn.join(weights, same_country).select(*columns, "weight")
+    return winners.join(weights, _in_stratum()).select(*columns, "weight")
