@@ -25,19 +25,3 @@ def follow_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for side, (ids, _, spare) in sides.items():
         fallen = ids[spare < 0].astype(np.int64)
         yield pa.record_batch([pa.repeat(side, len(fallen)), fallen], names=["side", "id"])
-
-
-def label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn a few edges ``(a, b)`` into ``(node, label)``, with one label per connected group."""
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node], node = parents[parent], parents[parent]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parents[root(a)] = root(b)
-    columns = [pa.array(ids, pa.int64()) for ids in (list(parents), list(map(root, parents)))]
-    yield pa.record_batch(columns, names=["node", "label"])

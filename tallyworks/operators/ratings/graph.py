@@ -6,7 +6,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.kernels.graph import follow_losses, label_remainder
+from tallyworks.functions.kernels.graph import follow_losses
+from tallyworks.operators.components import component_labels, relabel
 from tallyworks.operators.joins import broadcast_if_small, fixed_width_bytes, splittable
 from tallyworks.operators.ratings.selection import (
     PAIR,
@@ -72,44 +73,6 @@ def dense_core(ratings: DataFrame, min_links: int = 10) -> DataFrame:
                 links = materialize(links)
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the values of a column by their ``(node, label)`` entry, where they have one."""
-    joined = rows.join(labels.toDF(column, "new_label"), column, "left")
-    return joined.withColumn(column, F.coalesce("new_label", column)).select(rows.columns)
-
-
-def _distinct_edges(edges: DataFrame) -> DataFrame:
-    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
-
-
-def component_labels(edges: DataFrame, small_remainder: int = 10_000) -> DataFrame:
-    """``(node, label)`` for the graph ``(a, b)``: connected nodes share the id of one of them.
-
-    Every node moves into the neighbour, or itself, that a fresh hash ranks first, and the smaller
-    graph that results is treated alike. The number of passes is logarithmic even for a long chain
-    (Bögeholz, Brand and Todor, 2020), and a hub's neighbours are combined before the shuffle. Once
-    at most ``small_remainder`` edges are left, a task finishes them in one step.
-    """
-    moves = []
-    edges = materialize(_distinct_edges(edges))
-    while (n_edges := edges.count()) > small_remainder:
-        a_rank, b_rank = (F.xxhash64(F.lit(len(moves)), end) for end in ("a", "b"))
-        offers = edges.select(
-            F.explode(F.array("a", "b")).alias("node"),
-            F.when(a_rank < b_rank, F.col("a")).otherwise(F.col("b")).alias("label"),
-            F.least(a_rank, b_rank).alias("rank"),
-        )
-        move = materialize(offers.groupBy("node").agg(F.min_by("label", "rank").alias("label")))
-        moves.append(move)
-        lookup = broadcast_if_small(move, fixed_width_bytes(2 * n_edges, 2))
-        edges = materialize(_distinct_edges(_relabel(_relabel(edges, "a", lookup), "b", lookup)))
-    labels = materialize(edges.coalesce(1).mapInArrow(label_remainder, "node bigint, label bigint"))
-    for move in reversed(moves):
-        labels = _relabel(move, "label", labels)
-    return labels
-
-
 def components(ratings: DataFrame) -> DataFrame:
     """``(side, id, component_id, n_users, n_items)``: the groups that share no ratings.
 
@@ -124,7 +87,7 @@ def components(ratings: DataFrame) -> DataFrame:
         labels = component_labels(edges.toDF("a", "b"))
         users = anchors.selectExpr("'user' AS side", "user_id AS id", "label")
         items = links.selectExpr("'item' AS side", "item_id AS id", "item_id AS label").distinct()
-        members = materialize(_relabel(users.union(items), "label", labels), result_path)
+        members = materialize(relabel(users.union(items), "label", labels), result_path)
     is_user = F.col("side") == "user"
     sizes = members.groupBy("label").agg(
         F.min(F.when(is_user, F.col("id"))).alias("component_id"),

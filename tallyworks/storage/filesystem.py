@@ -16,6 +16,13 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def uri(self) -> str:
+        """The full address, by which code outside the JVM finds the same place."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
+    def create(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def holds(self, relative_path: str) -> bool:
         return self._fs.exists(self._make_path(self._path, relative_path))
 
@@ -42,7 +49,7 @@ class TemporaryFolder(SharedPath):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(f"{path} already exists")
-        self._fs.mkdirs(self._path)
+        self.create()
         self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:
