@@ -9,15 +9,19 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def whole_text() -> Column:
-    """The ``text`` column, with null as the empty text."""
-    return F.coalesce("text", F.lit("")).alias("text")
+    """The ``text`` column, with null as the empty text and U+FFFD for invalid UTF-8."""
+    return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
 
 
 def text_hash() -> Column:
-    """With ``doc_id``, this tells documents apart even where ids are null or repeated."""
     return F.xxhash64("text").alias("text_hash")
 
 
+def document_key() -> Column:
+    """A join key that tells documents apart even where ids are null or repeated."""
+    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash()).alias("key")
+
+
 def whole_row() -> Column:
     """All input columns in one struct, out of the way of the names that an operator adds."""
     return F.struct("*").alias("row")

@@ -3,9 +3,23 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm import mixing, quality_rules, sanitisation, token_counts
+from tallyworks.llm import (
+    decontamination,
+    jaccard_join,
+    language_model,
+    mixing,
+    quality_rules,
+    sanitisation,
+    site_quality,
+    token_counts,
+    toxicity,
+    warc,
+)
+from tallyworks.llm.columns import in_fold
 from tallyworks.llm.identifiers import DETECTORS
+from tallyworks.llm.positional_index import PositionalIndex
 from tallyworks.llm.tables import load_corpus_table
+from tallyworks.storage.scratch import scratch_path
 
 
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,12 +33,73 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge_quality(load_corpus_table(spark, data_dir, "documents"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under context mixing and word counts, with a seventh held out."""
+    docs = load_corpus_table(spark, data_dir, "documents")
+    return language_model.score_texts(docs, held_out=in_fold(7, 2))
+
+
+def _training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    labels = load_corpus_table(spark, data_dir, "labels").where(~_label_held_out())
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
+def _label_held_out() -> Column:
+    return in_fold(5, 0).alias("held_out")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, with its source as host and its language as path."""
+    docs = load_corpus_table(spark, data_dir, "documents")
+    classifier = site_quality.train_quality(docs, _training_labels(spark, data_dir, "quality"))
+    placed = docs.selectExpr("doc_id", "text", "source AS host", "lang AS path")
+    posteriors = site_quality.site_posteriors(site_quality.classify(placed, classifier))
+    return posteriors.select("*", _label_held_out())
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 5, 2 and 1 in turn."""
     docs = load_corpus_table(spark, data_dir, "documents")
     return mixing.plan_mix(docs, mixing.cyclic_weights(docs)).drop("budget")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where links are at least 90% of three-word shingles in common."""
+    docs = load_corpus_table(spark, data_dir, "documents")
+    return jaccard_join.similar_groups(docs, shingle_words=3, min_percent=90)
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of a WARC archive of all pages, as they are read back from its files."""
+    path = scratch_path(spark, "archive")
+    warc.write_archive(load_corpus_table(spark, data_dir, "pages"), path)
+    return warc.read_archive(spark, path).drop("url", "payload", "file")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending sentences, with a fifth of the labels held out."""
+    docs = load_corpus_table(spark, data_dir, "documents")
+    model = toxicity.train_toxicity(docs, _training_labels(spark, data_dir, "toxic"))
+    scores = toxicity.score_toxicity(docs, model)
+    return scores.select("doc_id", _label_held_out(), "score", "predicted", "offending")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document quote the benchmark, and a digest of the quoted items."""
+    docs = load_corpus_table(spark, data_dir, "documents")
+    index = PositionalIndex.build(docs, scratch_path(spark, "index"))
+    report = decontamination.contamination(index, load_corpus_table(spark, data_dir, "benchmark"))
+    listed = F.concat_ws(",", F.sort_array(F.col("item_ids").cast("array<string>")))
+    return report.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def _listed(spans: Column) -> Column:
     entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
     return F.concat_ws(",", entries)

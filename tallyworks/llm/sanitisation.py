@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.columns import bind, matches, text_hash, whole_row, whole_text, with_computed
+from tallyworks.llm.columns import bind, document_key, matches, whole_row, whole_text, with_computed
 from tallyworks.llm.identifiers import DETECTORS, Detector, identifier_spans
 from tallyworks.llm.spans import excerpt, in_pieces, located, reached_before, replace_spans
 from tallyworks.operators.joins import broadcast_if_small, measure_bytes, splittable
@@ -121,7 +121,7 @@ def _occurrences(docs: DataFrame, policy: Policy) -> DataFrame:
         .orderBy(F.desc("n_docs"), "term")
         .limit(_N_EVERYDAY_TERMS)
     )
-    terms = docs.select(_key(), F.posexplode(matches("text", _TERM)).alias("number", "term"))
+    terms = docs.select(document_key(), F.posexplode(matches("text", _TERM)).alias("number", "term"))
     hits = materialize(
         with_computed(terms.withColumnRenamed("term", "written"), term=F.lower("written"))
         .join(F.broadcast(everyday), "term", "left_anti")
@@ -132,10 +132,6 @@ def _occurrences(docs: DataFrame, policy: Policy) -> DataFrame:
     return broadcast_if_small(grouped, 2 * measure_bytes(hits))
 
 
-def _key() -> Column:
-    return F.struct("doc_id", text_hash()).alias("key")
-
-
 def _with_terms(text: Column, identifiers: Column, hits: Column, rank: int) -> Column:
     """The identifiers' spans, and those of the terms that they do not cover already."""
 
@@ -165,7 +161,7 @@ def _with_terms(text: Column, identifiers: Column, hits: Column, rank: int) -> C
 
 def _sanitised(docs: DataFrame, policy: Policy) -> DataFrame:
     text, identifiers = F.col("text"), F.col("identifiers")
-    rows = docs.select(whole_row(), _key(), whole_text())
+    rows = docs.select(whole_row(), document_key(), whole_text())
     rows = rows.join(_occurrences(docs, policy), "key", "left")
     rows = with_computed(rows, identifiers=identifier_spans(text, policy.detectors))
     spans = _with_terms(text, identifiers, F.col("hits"), len(policy.detectors))

@@ -86,7 +86,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str | None = None) -> DataFra
             lengths = pa.array((counter(text.as_py()) for text in batch["text"]), pa.int64())
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": lengths})
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(whole_text()).alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text())
     return texts.mapInArrow(count, "doc_id bigint, n_tokens bigint")
 
 
