@@ -16,14 +16,15 @@ SLOT_CELLS = 16
 # Marks the end of a text. It occurs in no UTF-8.
 END = 0xFF
 # The contexts: this many preceding bytes, and then the word so far.
-ORDERS = (1, 2, 4)
+ORDERS = (2, 3, 4)
 N_CONTEXTS = len(ORDERS) + 1
 LOGIT_SCALE = 12
-MIXER_RATE, MIXER_DAMPING = 0.12, 200
+MIXER_RATE, MIXER_DAMPING = 0.25, 64
 REFINER_RATE, REFINER_DAMPING = 2.0, 400
+LARGEST_STEP = 0.25
 N_LEVELS = 8
 N_GATES = 1 << N_CONTEXTS
-FIRST_BLOCK, LARGEST_BLOCK = 128, 8192
+FIRST_BLOCK, LARGEST_BLOCK = 128, 2048
 
 _LOWER_CASE = bytes(range(256)).lower()
 _HISTORY = 8
@@ -118,9 +119,14 @@ def first_weights() -> np.ndarray:
     return weights
 
 
-def _damped_means(keys: np.ndarray, rows: np.ndarray, n_keys: int, damping: int) -> np.ndarray:
-    sums = [np.bincount(keys, row, n_keys) for row in rows]
-    return np.array(sums) / (np.bincount(keys, minlength=n_keys) + damping)
+def _learn(
+    values: np.ndarray, keys: np.ndarray, gradients: np.ndarray, rate: float, damping: int
+) -> None:
+    """Move each value along its key's mean gradient; less far if the key was seldom used."""
+    n_keys = values.shape[-1]
+    sums = np.array([np.bincount(keys, row, n_keys) for row in gradients])
+    steps = rate * sums / (np.bincount(keys, minlength=n_keys) + damping)
+    values += steps.clip(-LARGEST_STEP, LARGEST_STEP).reshape(values.shape)
 
 
 def code_lengths(
@@ -150,8 +156,6 @@ def code_lengths(
         costs = np.log1p(odds_against).sum(axis=0)
         nats[rows] += np.bincount(owners, costs, rows.stop - rows.start)
         errors = odds_against / (1 + odds_against)
-        gradients = np.einsum("cbn,bn->cn", inputs, errors)
-        mixer += MIXER_RATE * _damped_means(gates, gradients, mixer.shape[1], MIXER_DAMPING)
+        _learn(mixer, gates, np.einsum("cbn,bn->cn", inputs, errors), MIXER_RATE, MIXER_DAMPING)
         pulls = (errors * sides).reshape(1, -1)
-        refiner += REFINER_RATE * _damped_means(levels.ravel(), pulls, len(refiner), REFINER_DAMPING)[0]
-    return nats
+        _learn(refiner, levels.ravel(), pulls, REFINER_RATE, REFINER_DAMPING)

@@ -98,7 +98,8 @@ def fit(bags: pa.Table, n_features: int, penalty: float) -> tuple[np.ndarray, fl
     n_plain = bags["n_sentences"].to_numpy() - sentences.value_lengths().to_numpy()
     owners, entries = sentences.value_parent_indices().to_numpy(), sentences.flatten()
     rows, columns = entries.value_parent_indices().to_numpy(), entries.flatten().to_numpy()
-    values = np.append(np.zeros(n_features), -5.0)
+    # From zero, the penalty would hold a weight down before its sentences could show their worth.
+    values = np.append(np.ones(n_features), -6.0)
     momentum, spread = np.zeros((2, len(values)))
     for step in range(1, _N_STEPS + 1):
         own = hazards(np.bincount(rows, values[columns], len(entries)) + values[-1])

@@ -76,7 +76,7 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_features: int = 2000,
-    penalty: float = 0.5,
+    penalty: float = 0.3,
     max_entries: int = 2_000_000,
 ) -> ToxicityModel:
     """Learn from the documents that ``(doc_id, label)`` marks as 0 or 1.
