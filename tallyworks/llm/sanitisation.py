@@ -45,7 +45,7 @@ class Policy:
 
 def _forms(text: Column, policy: Policy) -> Column:
     """The different lower-case terms of a text, and their broader forms."""
-    terms = F.array_distinct(matches(F.lower(text), _TERM))
+    terms = F.transform(F.array_distinct(matches(text, _TERM)), F.lower)
     return bind(terms, lambda each: F.array_union(each, F.transform(each, policy.broaden)))
 
 
@@ -121,9 +121,10 @@ def _occurrences(docs: DataFrame, policy: Policy) -> DataFrame:
         .orderBy(F.desc("n_docs"), "term")
         .limit(_N_EVERYDAY_TERMS)
     )
-    terms = docs.select(document_key(), F.posexplode(matches("text", _TERM)).alias("number", "term"))
+    keyed = with_computed(docs.select("doc_id", "text"), key=document_key())
+    terms = keyed.select("key", F.posexplode(matches(whole_text(), _TERM)).alias("number", "written"))
     hits = materialize(
-        with_computed(terms.withColumnRenamed("term", "written"), term=F.lower("written"))
+        with_computed(terms, term=F.lower("written"))
         .join(F.broadcast(everyday), "term", "left_anti")
         .join(broadcast_if_small(revealing), "term")
         .select("key", "number", "replacement")
