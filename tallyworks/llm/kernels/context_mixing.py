@@ -159,3 +159,4 @@ def code_lengths(
         _learn(mixer, gates, np.einsum("cbn,bn->cn", inputs, errors), MIXER_RATE, MIXER_DAMPING)
         pulls = (errors * sides).reshape(1, -1)
         _learn(refiner, levels.ravel(), pulls, REFINER_RATE, REFINER_DAMPING)
+    return nats

@@ -19,8 +19,11 @@ from tallyworks.operators.ranking import with_running_totals
 from tallyworks.storage.scratch import materialize
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
-# How byte-level BPE rank files expect a text to be cut before merging.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE rank files expect a text to be cut before merging. Taking white space 256 at a
+# time changes no match, but keeps a very long run from overflowing the matcher's stack.
+_SPLIT_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{256})*\s+(?!\S)|\s+"
+)
 
 Counter = Callable[[str], int]
 
