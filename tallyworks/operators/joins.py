@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, IntegralType, StringType
+from pyspark.sql.types import ArrayType, DataType, DateType, IntegralType, StringType, StructType
 
 BROADCAST_LIMIT_SETTING = "spark.tallyworks.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 << 20
@@ -25,6 +25,12 @@ def measure_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(width)).first()[0] or 0
 
 
+def _is_exact(data_type: DataType) -> bool:
+    if isinstance(data_type, StructType):
+        return all(_is_exact(field.dataType) for field in data_type)
+    return isinstance(data_type, (IntegralType, StringType, DateType))
+
+
 def splittable(lookup: DataFrame) -> DataFrame:
     """Leave the join to adaptive execution, in a shape in which it can split a hot key.
 
@@ -34,8 +40,7 @@ def splittable(lookup: DataFrame) -> DataFrame:
     back.
     """
     # A sum of doubles may differ when a lost task is rerun, so none may decide where a row goes.
-    exact_types = (IntegralType, StringType, DateType)
-    exact = [field.name for field in lookup.schema if isinstance(field.dataType, exact_types)]
+    exact = [field.name for field in lookup.schema if _is_exact(field.dataType)]
     return lookup.repartition(F.xxhash64(*exact))
 
 
