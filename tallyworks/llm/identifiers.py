@@ -80,7 +80,9 @@ def identifier_spans(text: Column, detectors: Sequence[Detector] = DETECTORS) ->
                 F.lit(f"[{detector.kind.upper()}]").alias("replacement"),
             )
 
-        valid = F.filter(located(text, detector.pattern), lambda span: detector.is_valid(span.value))
+        valid = F.filter(
+            located(text, detector.pattern), lambda span: detector.is_valid(span.value)
+        )
         return F.when(text.rlike(detector.hint), F.transform(valid, describe)).otherwise(F.array())
 
     return F.sort_array(F.concat(*(find(*ranked) for ranked in enumerate(detectors))))

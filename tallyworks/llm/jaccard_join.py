@@ -143,7 +143,9 @@ def _bitmap_overlap() -> Column:
     return (F.col("a_n") + F.col("b_n") - reduce(add, differences)) / 2
 
 
-def _candidates(members: DataFrame, bitmaps: DataFrame, percent: int, leads_only: bool) -> DataFrame:
+def _candidates(
+    members: DataFrame, bitmaps: DataFrame, percent: int, leads_only: bool
+) -> DataFrame:
     """Pairs from different groups that no filter rules out. Side ``a`` does not lead its bucket."""
     overlap = F.least(F.expr("a_n - a_missing"), F.expr("b_n - b_missing"))
     if leads_only:
@@ -208,7 +210,9 @@ def _verified(
 def _merges(texts: DataFrame, sets: DataFrame, size: int, percent: int) -> Iterator[DataFrame]:
     """Tables of ``(node, label)`` which, applied in turn, give all linked sets the same label."""
     members = _bucket_members(sets)
-    in_buckets = materialize(sets.select("node", "bitmap").join(members.select("node").distinct(), "node"))
+    in_buckets = materialize(
+        sets.select("node", "bitmap").join(members.select("node").distinct(), "node")
+    )
     bitmaps = _lookup(in_buckets, signatures.BITMAP_WORDS + 2)
     pair, tried = ["a_node", "b_node"], []
     for attempt in count():
@@ -232,7 +236,7 @@ def _merges(texts: DataFrame, sets: DataFrame, size: int, percent: int) -> Itera
 
 
 def _labelled(docs: DataFrame, size: int, percent: int, sketch_bits: int) -> DataFrame:
-    """``(doc_id, text_hash, n, first, group_size)`` per row; ``first`` is its group's lowest key."""
+    """``(doc_id, text_hash, n, first, group_size)`` per row, with the lowest key as ``first``."""
     if size < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need at least one word, and min_percent must be from 1 to 100")
     result_path = scratch_path(docs.sparkSession, "groups")

@@ -56,7 +56,7 @@ def nibble_codes(byte_counts: np.ndarray) -> np.ndarray:
 
 
 def _blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
-    """The next block of every text, again and again: each byte's text, the byte and its contexts."""
+    """Block after block of all texts at once: each byte's text, the byte and its contexts."""
     data, offsets = text_bytes(texts, _LOWER_CASE)
     padded = np.insert(data, np.repeat(offsets, _HISTORY), END)
     histories = np.ndarray(len(padded) - _HISTORY + 1, "<u8", padded, strides=(1,))
@@ -80,7 +80,7 @@ def _blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.n
 def cell_blocks(
     texts: pa.Array, codes: np.ndarray, slot_bits: int
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Some texts, each nibble's text among them, and its cell in every context, in reading order."""
+    """Some texts, each nibble's text among them, and its cell in every context, in order."""
     n_nibbles = np.count_nonzero(codes, axis=1)
     for rows in slices_of_about(text_sizes(texts) + FIRST_BLOCK, _BYTES_AT_ONCE):
         for owners, symbols, contexts in _blocks(texts[rows]):

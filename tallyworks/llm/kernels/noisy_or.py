@@ -47,7 +47,8 @@ def feature_presence(texts: pa.Array, labels: np.ndarray) -> dict[str, np.ndarra
     features = word_features(words.vocabulary)
     encoded = pa.array(features.ravel()).dictionary_encode()
     numbers = encoded.indices.to_numpy().reshape(features.shape)
-    owners, present = np.divmod(distinct((words.owners()[:, None] << 32 | numbers[words.codes]).ravel()), 1 << 32)
+    entries = words.owners()[:, None] << 32 | numbers[words.codes]
+    owners, present = np.divmod(distinct(entries.ravel()), 1 << 32)
     n_docs = np.bincount(present)
     n_toxic = np.bincount(present[labels[owners] == 1], minlength=len(n_docs))
     return {"feature": encoded.dictionary, "n_docs": n_docs, "n_toxic": n_toxic}

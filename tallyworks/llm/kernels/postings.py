@@ -19,7 +19,7 @@ def invert(words: Words) -> pa.ListArray:
 
 
 def phrases_by_length(words: Words, window: int | None) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each text's different windows, or all of it: the texts' numbers and a matrix of word codes."""
+    """Each text's different windows, or all of it: the texts' numbers and rows of word codes."""
     n_words = np.diff(words.bounds)
     lengths, found = np.minimum(n_words, window or n_words), []
     for length in set(lengths.tolist()) - {0}:
@@ -52,7 +52,8 @@ class Postings:
         rarest = terms[np.arange(len(terms)), by_rarity[:, 0]]
         phrases, nth = ranges(self._sizes[rarest] * (slop + 1))
         nth, slack = np.divmod(nth, slop + 1)
-        starts = self._positions[self._firsts[rarest][phrases] + nth] - by_rarity[phrases, 0] - slack
+        anchors = self._positions[self._firsts[rarest][phrases] + nth]
+        starts = anchors - by_rarity[phrases, 0] - slack
         phrases, starts = phrases[starts >= 0], starts[starts >= 0]
         for offsets in by_rarity.T[1:]:
             near = self._wait(terms[phrases, offsets[phrases]], starts + offsets[phrases]) <= slop
@@ -60,7 +61,7 @@ class Postings:
         return np.divmod(np.unique(phrases << _POSITION_BITS | starts), 1 << _POSITION_BITS)
 
     def search(self, terms: np.ndarray, slop: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """The row, start and end of matches: the terms in order, with up to ``slop`` words between."""
+        """The row, start and end of matches: the terms in order, among ``slop`` others at most."""
         n_candidates = self._sizes[terms].min(axis=1) * (slop + 1)
         possible = np.flatnonzero(n_candidates)
         for some in slices_of_about(n_candidates[possible], _CANDIDATES_AT_ONCE):

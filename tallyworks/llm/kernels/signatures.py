@@ -32,7 +32,8 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     hashes = hash_strings(words.vocabulary)[words.codes]
     for start, end in pairwise(words.bounds.tolist()):
         width = max(min(size, end - start), 1)
-        yield distinct(hash_together(*(hashes[start + i : end - width + 1 + i] for i in range(width))))
+        shifted = (hashes[start + i : end - width + 1 + i] for i in range(width))
+        yield distinct(hash_together(*shifted))
 
 
 def frequency_levels(counts: np.ndarray) -> np.ndarray:

@@ -43,7 +43,8 @@ def shape_features(texts: pa.Array) -> np.ndarray:
         starts = np.flatnonzero(np.arange(len(owners)) + width <= words.bounds[1:][owners])
         windows = hash_together(*(hashes[starts + step] for step in range(width))) >> 32
         different = distinct(owners[starts] << 32 | windows.view(np.int64)) >> 32
-        n_repeats = np.maximum(n_words - width + 1, 0) - np.bincount(different, minlength=len(texts))
+        n_windows = np.maximum(n_words - width + 1, 0)
+        n_repeats = n_windows - np.bincount(different, minlength=len(texts))
         shares.append(n_repeats / np.maximum(n_words, 1))
     sizes = [np.log1p(n_words), 1 / np.sqrt(n_words + 1), np.log1p(per_word(lengths[words.codes]))]
     return np.column_stack([*shares, *np.sqrt(shares), *sizes])

@@ -71,7 +71,9 @@ def find_words(texts: pa.Array, alphabet: bytes) -> Words:
     begins = inside & may_begin[:-1]
     offsets = np.flatnonzero(begins)
     edges = np.flatnonzero(np.append(begins[inside], True)).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(offsets), pa.py_buffer(edges), pa.py_buffer(data[inside]))
+    words = pa.StringArray.from_buffers(
+        len(offsets), pa.py_buffer(edges), pa.py_buffer(data[inside])
+    )
     encoded = words.dictionary_encode()
     bounds = np.searchsorted(offsets, text_offsets)
     return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets, bounds)

@@ -21,6 +21,7 @@ from tallyworks.llm.kernels.texts import BETWEEN_SPACES, SPACE, chunks, find_wor
 from tallyworks.storage.scratch import materialize
 
 _MIN_SLOT_BITS = 12
+_WORDS_TO_RANK_BYTES = 10_000
 # Longer words are never broadcast, which bounds the bytes of the frequent ones.
 _MAX_FREQUENT_BYTES = 32
 
@@ -56,13 +57,13 @@ def _frequent_word_scores(texts: pa.Array, frequent: pa.Table) -> dict[str, np.n
     return {
         "n_words": np.diff(words.bounds),
         "log_counts": log_counts.astype(float),
-        "rare_words": pa.ListArray.from_arrays(rare_bounds, words.vocabulary.take(words.codes[rare])),
+        "rare_words": pa.ListArray.from_arrays(
+            rare_bounds, words.vocabulary.take(words.codes[rare])
+        ),
     }
 
 
-def _scored(texts: DataFrame, frequent: pa.Table, slot_bits: int) -> DataFrame:
-    codes = context_mixing.nibble_codes(_byte_counts(frequent))
-
+def _scored(texts: DataFrame, frequent: pa.Table, codes: np.ndarray, slot_bits: int) -> DataFrame:
     def cells(batch: pa.Array) -> Iterator[np.ndarray]:
         return (block[-1] for block in context_mixing.cell_blocks(batch, codes, slot_bits))
 
@@ -96,13 +97,13 @@ def score_texts(
     """Score every row with models of those for which ``held_out`` is not true.
 
     ``score`` is the log10 probability of the text, with A to Z lower-cased, and of its end, and
-    ``bits_per_byte`` the same per byte and end. ``base_score`` is the log10 probability under add-one
-    counts of words and one end per text: ``n_tokens`` of these, of which ``n_known`` occur among the
-    ``train_tokens``.
+    ``bits_per_byte`` the same per byte and end. ``base_score`` is the log10 probability under
+    add-one counts of words and one end per text: ``n_tokens`` of these, of which ``n_known`` occur
+    among the ``train_tokens``.
 
-    The predictors grow with the training text up to ``2 ** max_slot_bits`` slots of 65 bytes, beyond
-    which more contexts share a slot. They are broadcast with the ``n_frequent`` commonest words. All
-    other words are joined to their counts, so the vocabulary may be of any size.
+    The predictors grow with the training text up to ``2 ** max_slot_bits`` slots of 65 bytes,
+    beyond which more contexts share a slot. They are broadcast with the ``n_frequent`` commonest
+    words. All other words are joined to their counts, so the vocabulary may be of any size.
 
     A null or empty text is just an end. Repeated rows are learnt and scored each time. Without
     training rows every bit is a toss-up, and ``base_score`` is 0.
@@ -112,10 +113,13 @@ def score_texts(
     training = texts.where("NOT held_out")
     counts, n_ends = materialize(word_counts(training)), training.count()
     n, size = F.col("n"), F.octet_length("word")
-    n_words, n_distinct, n_bytes = counts.agg(F.sum(n), F.count(n), F.sum(n * size)).fillna(0).first()
-    frequent = counts.where(size <= _MAX_FREQUENT_BYTES).orderBy(n.desc(), "word").limit(n_frequent)
+    totals = counts.agg(F.sum(n), F.count(n), F.sum(n * size))
+    n_words, n_distinct, n_bytes = totals.fillna(0).first()
+    ranked = counts.where(size <= _MAX_FREQUENT_BYTES).orderBy(n.desc(), "word")
+    frequent = ranked.limit(max(n_frequent, _WORDS_TO_RANK_BYTES)).toArrow().combine_chunks()
+    codes = context_mixing.nibble_codes(_byte_counts(frequent[:_WORDS_TO_RANK_BYTES]))
     slot_bits = max(min((n_bytes // 4).bit_length(), max_slot_bits), _MIN_SLOT_BITS)
-    scored = _scored(texts, frequent.toArrow().combine_chunks(), slot_bits)
+    scored = _scored(texts, frequent[:n_frequent], codes, slot_bits)
 
     rare = (
         scored.select("row", F.explode("rare_words").alias("word"))

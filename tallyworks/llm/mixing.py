@@ -77,7 +77,11 @@ def _thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
     wanted, size, missing = F.round("target").cast("bigint"), F.col("source_size"), F.col("missing")
     carried = [*targets.columns, "epochs"]
     boundaries = targets.where(size > 0).withColumns(
-        {"epochs": F.call_function("div", wanted, size), "missing": wanted % size, "bucket": F.lit(0)}
+        {
+            "epochs": F.call_function("div", wanted, size),
+            "missing": wanted % size,
+            "bucket": F.lit(0),
+        }
     )
     lower_buckets = Window.partitionBy("source", "budget").orderBy("bucket")
     for shift in range(_HASH_BITS - _BUCKET_BITS, -1, -_BUCKET_BITS):
@@ -85,7 +89,11 @@ def _thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
             _by_source(sized, boundaries)
             .where(F.shiftright("draw", shift + _BUCKET_BITS) == F.col("bucket"))
             .groupBy(*carried, "missing", F.shiftright("draw", shift).alias("bucket"))
-            .agg(F.sum("size").alias("words"), F.min("draw").alias("low"), F.max("draw").alias("high"))
+            .agg(
+                F.sum("size").alias("words"),
+                F.min("draw").alias("low"),
+                F.max("draw").alias("high"),
+            )
         )
         below = F.sum("words").over(lower_buckets) - F.col("words")
         histogram = histogram.withColumn("missing", missing - below)

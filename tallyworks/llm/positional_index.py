@@ -25,7 +25,7 @@ _ROWS = (
     "segment bigint, term string, positions array<int>,"
     " doc_id bigint, text_hash bigint, first_word bigint, n_words bigint"
 )
-_MATCH_COLUMNS = ("segment", "first_word", "doc_id", "text_hash", "n_words", "item_id", "start", "end")
+_MATCH_COLUMNS = "segment first_word doc_id text_hash n_words item_id start end".split()
 _SEGMENTS_PER_TASK = 1 << 32
 
 
@@ -44,7 +44,9 @@ def _index_rows(chunk: pa.RecordBatch, segment: int) -> list[pa.RecordBatch]:
     return rows.add_column(0, "segment", pa.repeat(segment, rows.num_rows)).to_batches()
 
 
-def _matches(documents: pa.Table, item_ids: pa.Array, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
+def _matches(
+    documents: pa.Table, item_ids: pa.Array, starts: np.ndarray, ends: np.ndarray
+) -> pa.Table:
     """Matches as words of their documents, without those that run on into the next document."""
     firsts = documents["first_word"].to_numpy()
     owners = np.searchsorted(firsts, starts, "right") - 1
@@ -103,7 +105,9 @@ class PositionalIndex:
         n_blocks = math.ceil(n_bytes / block_bytes)
         number = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
         blocks = (items.where(number == block).toArrow() for block in range(n_blocks))
-        return reduce(DataFrame.union, (self._search_block(block, window, slop) for block in blocks))
+        return reduce(
+            DataFrame.union, (self._search_block(block, window, slop) for block in blocks)
+        )
 
     def _search_block(self, items: pa.Table, window: int | None, slop: int) -> DataFrame:
         words = find_words(items["text"].combine_chunks(), ALPHANUMERIC)

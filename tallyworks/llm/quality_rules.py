@@ -69,7 +69,9 @@ def _shares(counts: Column, total: Column) -> Column:
     """The counts, and what they leave of the total, as shares of it. Null if the total is 0."""
 
     def divide(each: Column, n: Column) -> Column:
-        return F.when(n > 0, F.transform(F.array_append(each, n - array_sum(each)), lambda c: c / n))
+        return F.when(
+            n > 0, F.transform(F.array_append(each, n - array_sum(each)), lambda c: c / n)
+        )
 
     return bind(counts.cast("array<bigint>"), lambda each: bind(total, lambda n: divide(each, n)))
 
@@ -164,7 +166,9 @@ def language_references(docs: DataFrame, n_common: int = 20, min_docs: int = 10)
     characters = (
         with_computed(texts, shares=_char_shares(F.col("text")))
         .rollup("lang")
-        .agg(F.array(*medians).alias("mid"), F.count("*").alias("n"), F.grouping("lang").alias("all"))
+        .agg(
+            F.array(*medians).alias("mid"), F.count("*").alias("n"), F.grouping("lang").alias("all")
+        )
         .where((F.col("n") >= min_docs) & (F.col("lang").isNotNull() | (F.col("all") == 1)))
         .withColumn("total", array_sum(F.col("mid"), "double"))
         .where(F.col("total") > 0)

@@ -122,14 +122,18 @@ def _occurrences(docs: DataFrame, policy: Policy) -> DataFrame:
         .limit(_N_EVERYDAY_TERMS)
     )
     keyed = with_computed(docs.select("doc_id", "text"), key=document_key())
-    terms = keyed.select("key", F.posexplode(matches(whole_text(), _TERM)).alias("number", "written"))
+    terms = keyed.select(
+        "key", F.posexplode(matches(whole_text(), _TERM)).alias("number", "written")
+    )
     hits = materialize(
         with_computed(terms, term=F.lower("written"))
         .join(F.broadcast(everyday), "term", "left_anti")
         .join(broadcast_if_small(revealing), "term")
         .select("key", "number", "replacement")
     )
-    grouped = hits.groupBy("key").agg(F.collect_set(F.struct("number", "replacement")).alias("hits"))
+    grouped = hits.groupBy("key").agg(
+        F.collect_set(F.struct("number", "replacement")).alias("hits")
+    )
     return broadcast_if_small(grouped, 2 * measure_bytes(hits))
 
 
@@ -180,7 +184,9 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
 
     def public(span: Column) -> Column:
-        return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end", "replacement")))
+        return F.struct(
+            *(span[name].alias(name) for name in ("kind", "start", "end", "replacement"))
+        )
 
     spans = F.transform("spans", public).alias("spans")
     return _sanitised(docs, policy).select("row.doc_id", spans, "clean_text")

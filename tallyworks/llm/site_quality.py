@@ -113,7 +113,10 @@ def _prior_strengths(hosts: DataFrame, rate: float) -> tuple[float, float]:
     n = F.col("host_n").cast("double")
     sums = hosts.agg(
         F.count("*").alias("n_hosts"),
-        *(F.sum(name).alias(name) for name in ("n_paths", "host_n", "host_sum", "squares", "by_path")),
+        *(
+            F.sum(name).alias(name)
+            for name in ("n_paths", "host_n", "host_sum", "squares", "by_path")
+        ),
         F.sum(F.col("host_sum") ** 2 / n).alias("by_host"),
         F.sum(n * n).alias("host_sizes"),
         F.sum(F.col("path_sizes") / n).alias("path_sizes"),

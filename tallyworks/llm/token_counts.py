@@ -65,7 +65,9 @@ _COUNTERS = {
 
 def default_vocabulary_path() -> str:
     if "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"name a vocabulary, or the folder of {DEFAULT_VOCABULARY} in TOKENIZER_DIR")
+        raise ValueError(
+            f"name a vocabulary, or the folder of {DEFAULT_VOCABULARY} in TOKENIZER_DIR"
+        )
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
 
 

@@ -33,7 +33,9 @@ def _telling_features(examples: DataFrame, max_features: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, 8 << 20):
-            yield pa.record_batch(noisy_or.feature_presence(chunk["text"], chunk["label"].to_numpy()))
+            yield pa.record_batch(
+                noisy_or.feature_presence(chunk["text"], chunk["label"].to_numpy())
+            )
 
     rate = examples.agg(F.sum("label") / (F.count("*") + 1)).first()[0] or 0.0
     counts = (
@@ -96,7 +98,9 @@ def train_toxicity(
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: float = 0.5) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, min_sentence_score: float = 0.5
+) -> DataFrame:
     """``(doc_id, score, predicted, offending)`` for each row, from its text alone.
 
     ``offending`` lists ``(start, end, score)`` in code points for the sentences that reach
@@ -113,16 +117,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: fl
             scores = noisy_or.probabilities(np.bincount(found.owners, hazards, len(chunk)) + 0.0)
             own, worst = noisy_or.probabilities(hazards), np.zeros(len(chunk))
             np.maximum.at(worst, found.owners, own)
-            floors = np.where(scores >= 0.5, np.minimum(worst, min_sentence_score), min_sentence_score)
+            floors = np.where(
+                scores >= 0.5, np.minimum(worst, min_sentence_score), min_sentence_score
+            )
             shown = own >= floors[found.owners]
             fields = {"start": found.starts[shown], "end": found.ends[shown], "score": own[shown]}
             spans = pa.record_batch(fields).to_struct_array()
             offending = _grouped(found.owners[shown], len(chunk), spans)
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "score": scores, "offending": offending})
+            yield pa.record_batch(
+                {"doc_id": chunk["doc_id"], "score": scores, "offending": offending}
+            )
 
     scored = docs.select(F.col("doc_id").cast("bigint"), whole_text()).mapInArrow(
         score,
-        "doc_id bigint, score double, offending array<struct<start:bigint,end:bigint,score:double>>",
+        "doc_id bigint, score double,"
+        " offending array<struct<start: bigint, end: bigint, score: double>>",
     )
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", "score", predicted, "offending")

@@ -53,7 +53,9 @@ _BUFFER_BYTES = 4 << 20
 def _keyed(pages: DataFrame) -> DataFrame:
     """Add ``key``, a text that sorts by page id, null last, and then by payload digest."""
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
-    rows = pages.select(F.col("page_id").cast("bigint"), F.make_valid_utf8("url").alias("url"), payload)
+    rows = pages.select(
+        F.col("page_id").cast("bigint"), F.make_valid_utf8("url").alias("url"), payload
+    )
     rows = with_computed(rows, digest=F.sha2("payload", 256))
     unsigned = F.lpad(F.hex(F.col("page_id").bitwiseXOR(-(1 << 63))), 16, "0")
     return with_computed(rows, key=F.concat(F.coalesce(unsigned, F.lit("~")), "digest"))
@@ -74,7 +76,8 @@ def _shard_number(starts: list[str]) -> Column:
     strides = F.lit([1 << power for power in range(len(starts).bit_length(), -1, -1)])
 
     def advance(shard: Column, stride: Column) -> Column:
-        return F.when(F.get(listed, shard + stride) <= F.col("key"), shard + stride).otherwise(shard)
+        further = shard + stride
+        return F.when(F.get(listed, further) <= F.col("key"), further).otherwise(shard)
 
     return F.aggregate(strides, F.lit(0), advance)
 
@@ -85,7 +88,8 @@ def _originals(sizes: DataFrame, min_bytes: int) -> DataFrame:
     firsts = large.groupBy("digest").agg(
         F.min(F.struct("key", "url", "page_id")).alias("original"), F.count("*").alias("n")
     )
-    return large.join(splittable(firsts.where("n > 1")), "digest").select("key", "original").distinct()
+    repeated = large.join(splittable(firsts.where("n > 1")), "digest")
+    return repeated.select("key", "original").distinct()
 
 
 def _compressed(record: bytes) -> bytes:
@@ -101,7 +105,9 @@ def _members(rows: Iterable[dict], date: str) -> Iterator[bytes]:
                 original = row["original"]
                 continue
             is_first = original is None or (original["key"] == key and copy == 0)
-            yield _compressed(warc_records.page_record(row, copy, None if is_first else original, date))
+            yield _compressed(
+                warc_records.page_record(row, copy, None if is_first else original, date)
+            )
             copy += 1
 
 
@@ -123,7 +129,9 @@ def _write_shard(
                 digest.update(member)
                 member = next(members, None)
         files.move(unfinished, f"{folder}/{name}")
-        yield {"file": name, "n_records": n_records, "n_bytes": n_bytes, "sha256": digest.hexdigest()}
+        yield {
+            "file": name, "n_records": n_records, "n_bytes": n_bytes, "sha256": digest.hexdigest()
+        }
 
 
 def write_archive(
@@ -136,10 +144,10 @@ def write_archive(
 ) -> DataFrame:
     """Write a record for each ``(page_id, url, html)`` row, and return the manifest.
 
-    Of pages with the same payload of at least ``min_revisit_bytes``, the one with the smallest id is
-    a response and the others revisit it, as does a repeated row. Null ids come last, and ties go to
-    the smallest URL. A null ``html`` is an empty payload and a null URL ``about:blank``; characters
-    that a header cannot hold are percent-encoded. Only a file of one record can exceed
+    Of pages with the same payload of at least ``min_revisit_bytes``, the one with the smallest id
+    is a response and the others revisit it, as does a repeated row. Null ids come last, and ties go
+    to the smallest URL. A null ``html`` is an empty payload and a null URL ``about:blank``;
+    characters that a header cannot hold are percent-encoded. Only a file of one record can exceed
     ``max_file_bytes``. Raise both sizes to a gigabyte or so for crawls of many terabytes.
 
     The folder must be on a file system that pyarrow can write to, and must not hold a finished

@@ -16,7 +16,9 @@ def by_all_pairs(rows: list[tuple], size: int, percent: int) -> list[tuple]:
     sets = []
     for _, text in rows:
         words = words_of(folded(text))
-        sets.append({tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, 1))} - {()})
+        sets.append(
+            {tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, 1))} - {()}
+        )
     groups = list(range(len(rows)))
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         if groups[i] != groups[j] and a and 100 * len(a & b) >= percent * (len(a) + len(b - a)):
@@ -41,7 +43,9 @@ def tangled_rows() -> list[tuple]:
     texts += [" ".join(f"w{i}" for i in range(n)) for n in (9, 11, 12, 14)]
     rng.shuffle(texts)
     odd = odd_rows(5000)
-    return [*enumerate(texts), *odd, (-5, edited(rng, dict(odd)[9100], 20).upper().replace("É", "é"))]
+    return [
+        *enumerate(texts), *odd, (-5, edited(rng, dict(odd)[9100], 20).upper().replace("É", "é"))
+    ]
 
 
 @pytest.mark.parametrize("percent", [30, 80, 90, 100])
@@ -53,7 +57,9 @@ def test_sets_at_the_threshold_share_a_signature_that_passes_the_position_filter
         levels = rng.choice([0, 3, 7, 13], n_union, p=rng.dirichlet([0.3] * 4)).astype(np.uint8)
         n_common = -(-n_union * percent // 100)
         # The worst case is that the sets differ in the shingles that come first.
-        order = np.argsort(levels, kind="stable") if rng.random() < 0.5 else rng.permutation(n_union)
+        order = np.argsort(
+            levels, kind="stable"
+        ) if rng.random() < 0.5 else rng.permutation(n_union)
         differing = order[: n_union - n_common]
         in_first = rng.random(len(differing)) < rng.choice([0, 0.5])
         usable, bitmaps = [], []
@@ -96,7 +102,9 @@ def test_a_crowd_of_near_copies_takes_one_comparison_for_each(spark, monkeypatch
 
     monkeypatch.setattr(jaccard_join, "_verified", counting)
     original, other = prose(rng, 200), prose(rng, 50)
-    staying = [(0, original), (900, other), (900, prose(rng, 50)), (901, None), (902, ""), (None, "x")]
+    staying = [
+        (0, original), (900, other), (900, prose(rng, 50)), (901, None), (902, ""), (None, "x")
+    ]
     going = [(900, other), (None, other), *((n, edited(rng, original, 1)) for n in range(1, 400))]
     kept = jaccard_join.drop_near_duplicates(documents(spark, going + staying))
     assert_rows(kept, documents(spark, staying))

@@ -52,7 +52,9 @@ def test_pages_come_back_as_responses_and_revisits(spark, archive):
             firsts[payload] = page_id
     records = warc.read_archive(spark, archive)
     assert_rows(records.drop("url", "file"), expected)
-    assert "http://example.com/a%20b/%C3%A9%0D%0AWARC-Type:%20x" in {r.url for r in records.collect()}
+    assert "http://example.com/a%20b/%C3%A9%0D%0AWARC-Type:%20x" in {
+        r.url for r in records.collect()
+    }
 
 
 def test_files_are_sorted_rolled_and_listed(spark, archive):
@@ -103,6 +105,8 @@ def test_a_rerun_after_a_stop_writes_the_same_bytes(spark, archive, monkeypatch,
 
 def test_a_damaged_record_is_refused(tmp_path):
     # The record is damaged on purpose.
-    (tmp_path / "file").write_bytes(warc_records.file_header("f", "d").replace(b"format", b"f0rmat"))
+    (tmp_path / "file").write_bytes(
+        warc_records.file_header("f", "d").replace(b"format", b"f0rmat")
+    )
     with open(tmp_path / "file", "rb") as file, pytest.raises(ValueError, match="damaged"):
         list(warc_records.read_records(file))
