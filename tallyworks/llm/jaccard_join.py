@@ -2,7 +2,7 @@
 
 1. A sketch of shingle frequencies orders the shingles, and each text is reduced to the signatures
    of its prefix (see ``kernels.signatures``). Of equal sets, only one goes on.
-2. Sets that share a signature form a bucket. Only they can be similar.
+2. Sets of about the same size that share a signature form a bucket. Only they can be similar.
 3. The members of a bucket are compared with its most typical one. That settles a large group of
    near copies with one comparison for each.
 4. Members that are still apart are compared with the rest of their buckets, best partners first.
@@ -12,6 +12,7 @@ decided on the words themselves.
 """
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import lru_cache, partial, reduce
 from itertools import count
@@ -32,8 +33,6 @@ from tallyworks.operators.joins import broadcast_if_small, fixed_width_bytes, sp
 from tallyworks.operators.ranking import top_per_group
 from tallyworks.storage.scratch import materialize, scratch_path, scratch_scope
 
-# In buckets with more members, bitmaps are compared before a pair becomes a row.
-_CROWDED = 16
 _MEMBERS_PER_SLICE = 1000
 # Each pass verifies this many times more partners per set than the one before.
 _PARTNER_GROWTH = 8
@@ -93,22 +92,40 @@ def _copies(sets: DataFrame) -> DataFrame:
     return materialize(repeated.where("node <> first").select("node", "first"))
 
 
-def _bucket_members(sets: DataFrame) -> DataFrame:
-    """``(bucket, node, n, missing)``. Signatures that the very same sets share are one bucket."""
-    postings = sets.select("node", F.inline(F.arrays_zip("signature", "missing")))
+def _shared_postings(sets: DataFrame, percent: int) -> DataFrame:
+    """``(signature, node, missing)`` where a set of about the same size may have the signature too.
+
+    Similar sets are in the same or in neighbouring size classes. Each class is one of 64 bits, so
+    the classes of a signature are gathered in the pass that counts it.
+    """
+    size_class = F.floor(F.log("n") / math.log(101 / percent)).cast("int").alias("size_class")
+    own, *neighbours = (F.expr(f"shiftleft(1L, size_class + {step})") for step in (0, -1, 1))
+    postings = sets.select("node", size_class, F.inline(F.arrays_zip("signature", "missing")))
     shared = (
         postings.groupBy("signature")
-        .agg(F.count("*").alias("k"))
+        .agg(F.count("*").alias("k"), F.bit_or(own).alias("any"), F.bit_xor(own).alias("odd"))
         .where("k > 1")
-        .select("signature")
     )
-    postings = materialize(postings.join(splittable(shared), "signature"))
+    even = F.col("any").bitwiseXOR(F.col("odd"))
+    has_neighbour = reduce(Column.bitwiseOR, neighbours).bitwiseAND(F.col("any")) != 0
+    has_three_in_a_class = F.col("k") > F.bit_count("any") + F.bit_count(even)
+    return materialize(
+        postings.join(splittable(shared), "signature")
+        .where(has_neighbour | (own.bitwiseAND(even) != 0) | has_three_in_a_class)
+        .select("signature", "node", "missing")
+    )
+
+
+def _bucket_members(sets: DataFrame, percent: int) -> DataFrame:
+    """A row per set and bucket. Signatures that the very same sets share are one bucket."""
+    postings = _shared_postings(sets, percent)
     buckets = postings.groupBy("signature").agg(F.bit_xor(F.xxhash64("node")).alias("bucket"))
     return materialize(
         postings.join(splittable(buckets), "signature")
-        .join(sets.select("node", "n", "typicality"), "node")
-        .groupBy("bucket", "node", "n", "typicality")
+        .repartition("node")
+        .groupBy("node", "bucket")
         .agg(F.min("missing").alias("missing"))
+        .join(sets.select("node", "n", "typicality", "bitmap"), "node")
         .withColumn("label", F.col("node"))
     )
 
@@ -143,34 +160,27 @@ def _bitmap_overlap() -> Column:
     return (F.col("a_n") + F.col("b_n") - reduce(add, differences)) / 2
 
 
-def _candidates(
-    members: DataFrame, bitmaps: DataFrame, percent: int, leads_only: bool
-) -> DataFrame:
+def _candidates(members: DataFrame, percent: int, leads_only: bool) -> DataFrame:
     """Pairs from different groups that no filter rules out. Side ``a`` does not lead its bucket."""
-    overlap = F.least(F.expr("a_n - a_missing"), F.expr("b_n - b_missing"))
+    outsiders = members.where("NOT leads")
+    # A large bucket is cut into slices for different tasks, and the smaller side visits them all.
+    n_slices = F.ceil(F.col("n_members") / _MEMBERS_PER_SLICE)
+    one_slice = F.pmod(F.xxhash64("node"), n_slices)
+    every_slice = F.explode(F.sequence(F.lit(0), n_slices - 1))
     if leads_only:
-        keys, outsiders, partners = ["bucket"], members.where("NOT leads"), members.where("leads")
+        a = outsiders.withColumn("slice", one_slice)
+        b = members.where("leads").withColumn("slice", every_slice)
     else:
-        crowded = F.col("n_members") > _CROWDED
-        members = members.where(~crowded).unionByName(
-            members.where(crowded).join(bitmaps, "node"), allowMissingColumns=True
-        )
-        # A large bucket is cut into slices for different tasks, and an outsider visits them all.
-        n_slices = F.ceil(F.col("n_members") / _MEMBERS_PER_SLICE)
-        every_slice = F.explode(F.sequence(F.lit(0), n_slices - 1))
-        outsiders = members.where("NOT leads").withColumn("slice", every_slice)
-        partners = members.withColumn("slice", F.pmod(F.xxhash64("node"), n_slices))
-        keys, overlap = ["bucket", "slice"], F.least(overlap, _bitmap_overlap())
-    pairs = (
-        _side(outsiders, "a", *keys)
-        .join(_side(partners, "b", *keys), keys)
-        .where(F.expr("b_leads OR a_label > b_label") & _can_link(overlap, percent))
-        .select("a_node", "a_label", "a_n", "b_node", "b_label", "b_n", "b_typicality")
+        a, b = outsiders.withColumn("slice", every_slice), members.withColumn("slice", one_slice)
+    keys, overlap = ["bucket", "slice"], F.expr("least(a_n - a_missing, b_n - b_missing)")
+    return (
+        _side(a, "a", *keys)
+        .join(_side(b, "b", *keys), keys)
+        .where("b_leads OR a_label > b_label")
+        .where(_can_link(overlap, percent) & _can_link(_bitmap_overlap(), percent))
+        .select("a_node", "a_label", "b_node", "b_label", "b_typicality")
         .distinct()
     )
-    for side in "ab":
-        pairs = pairs.join(_side(bitmaps, side), f"{side}_node")
-    return pairs.where(_can_link(_bitmap_overlap(), percent)).drop("a_bitmap", "b_bitmap")
 
 
 def _verified(
@@ -209,15 +219,11 @@ def _verified(
 
 def _merges(texts: DataFrame, sets: DataFrame, size: int, percent: int) -> Iterator[DataFrame]:
     """Tables of ``(node, label)`` which, applied in turn, give all linked sets the same label."""
-    members = _bucket_members(sets)
-    in_buckets = materialize(
-        sets.select("node", "bitmap").join(members.select("node").distinct(), "node")
-    )
-    bitmaps = _lookup(in_buckets, signatures.BITMAP_WORDS + 2)
+    members = _bucket_members(sets, percent)
     pair, tried = ["a_node", "b_node"], []
     for attempt in count():
         members, limit = _open_members(members), _PARTNER_GROWTH**attempt
-        candidates = _candidates(members, bitmaps, percent, leads_only=attempt == 0)
+        candidates = _candidates(members, percent, leads_only=attempt == 0)
         if tried:
             candidates = candidates.join(_lookup(reduce(DataFrame.union, tried)), pair, "left_anti")
         # One partner beyond the limit shows whether another pass is needed.
@@ -245,7 +251,7 @@ def _labelled(docs: DataFrame, size: int, percent: int, sketch_bits: int) -> Dat
         profiles = _profiles(texts, size, percent, sketch_bits)
         copies = _lookup(_copies(profiles.where("n > 0")))
         rows = profiles.selectExpr("doc_id", "text_hash", "n", "node AS label")
-        distinct_sets = profiles.join(copies, "node", "left_anti")
+        distinct_sets = profiles.where("n > 0").join(copies, "node", "left_anti")
         for merge in (copies, *_merges(texts, distinct_sets, size, percent)):
             rows = relabel(rows, "label", merge)
         rows = materialize(rows, result_path)

@@ -22,8 +22,8 @@ from tallyworks.llm.kernels.texts import (
 )
 
 BITMAP_WORDS = 16
-# A level is the binary logarithm of a frequency. From these on, shingles go in pairs and triples.
-PAIR_LEVEL, TRIPLE_LEVEL = 6, 12
+# The level rises by 4 as a frequency doubles. From these on, shingles go in pairs and in triples.
+PAIR_LEVEL, TRIPLE_LEVEL = 24, 48
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -38,7 +38,8 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 def frequency_levels(counts: np.ndarray) -> np.ndarray:
     """Levels for a sketch in which many rare shingles share each counter, as the median shows."""
-    return np.log2(np.maximum(counts - np.median(counts), 1)).astype(np.uint8)
+    excess = counts - np.median(counts)
+    return np.copysign(4 * np.log2(1 + np.abs(excess)), excess).clip(-127, 127).astype(np.int8)
 
 
 def parity_bitmap(shingles: np.ndarray) -> np.ndarray:

@@ -54,7 +54,7 @@ def test_sets_at_the_threshold_share_a_signature_that_passes_the_position_filter
     for _ in range(400):
         n_union = int(rng.choice([rng.integers(1, 20), rng.integers(20, 600)]))
         shingles = np.sort(rng.integers(0, 2**64, n_union, np.uint64))
-        levels = rng.choice([0, 3, 7, 13], n_union, p=rng.dirichlet([0.3] * 4)).astype(np.uint8)
+        levels = rng.choice([-9, 3, 30, 50], n_union, p=rng.dirichlet([0.3] * 4))
         n_common = -(-n_union * percent // 100)
         # The worst case is that the sets differ in the shingles that come first.
         order = np.argsort(
