@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.llm.batches import map_batches
 from tallyworks.llm.kernels.texts import chunks
 
 _SHARD_CELLS = 1 << 17
@@ -49,7 +50,7 @@ def count_cells(
             yield pa.record_batch(_packed(shard, counts[shard]))
 
     team = (F.spark_partition_id() / _TASKS_PER_MERGE).cast("int")
-    parts = texts.select("text").mapInArrow(count, _SCHEMA).withColumn("team", team)
+    parts = texts.select("text").transform(map_batches, count, _SCHEMA).withColumn("team", team)
     for keys in (["shard", "team"], ["shard"]):
         parts = parts.groupBy(keys).applyInArrow(_merge, _SCHEMA)
     totals = np.zeros((n_shards, _SHARD_CELLS), np.float32)

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallyworks.llm.batches import map_batches
 from tallyworks.llm.columns import document_key, text_hash, whole_row, whole_text
 from tallyworks.llm.counters import count_cells
 from tallyworks.llm.kernels import signatures
@@ -81,7 +82,7 @@ def _profiles(texts: DataFrame, size: int, percent: int, sketch_bits: int) -> Da
             columns = zip(*map(describe, signatures.shingle_sets(chunk["text"], size)))
             yield pa.record_batch([chunk["doc_id"], chunk["text_hash"], *columns], schema=_PROFILE)
 
-    profiled = texts.mapInArrow(profile, from_arrow_schema(_PROFILE))
+    profiled = map_batches(texts, profile, from_arrow_schema(_PROFILE))
     return materialize(profiled.withColumn("node", F.monotonically_increasing_id()))
 
 
@@ -213,7 +214,7 @@ def _verified(
         pairs.join(_side(fetched, "a"), "a_node")
         .join(splittable(partners), "b_node")
         .selectExpr("a_label AS a", "b_label AS b", "a_text", "b_text")
-        .mapInArrow(verify, "a bigint, b bigint")
+        .transform(map_batches, verify, "a bigint, b bigint")
     )
 
 

@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.llm.batches import map_batches
 from tallyworks.llm.columns import text_hash, whole_text
 from tallyworks.llm.kernels.postings import Postings, invert, phrases_by_length
 from tallyworks.llm.kernels.texts import ALPHANUMERIC, chunks, find_words
@@ -74,7 +75,7 @@ class PositionalIndex:
 
         texts = docs.select(F.col("doc_id").cast("bigint"), text_hash(), whole_text())
         # The second version of Parquet stores sorted positions as their differences.
-        texts.mapInArrow(index, _ROWS).write.option("parquet.writer.version", "v2").parquet(path)
+        map_batches(texts, index, _ROWS).write.option("parquet.writer.version", "v2").parquet(path)
         return cls(docs.sparkSession, path)
 
     def _rows(self) -> DataFrame:

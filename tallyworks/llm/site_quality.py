@@ -17,6 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.llm.batches import map_batches
 from tallyworks.llm.columns import whole_text
 from tallyworks.llm.kernels.text_shape import shape_features
 from tallyworks.llm.kernels.texts import chunks
@@ -61,8 +62,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 500_000) -
             yield chunk.select(["label", "draw"]).append_column("features", features)
 
     examples = with_labels(docs.select("doc_id", whole_text()), labels)
-    described = examples.withColumn("draw", F.xxhash64("doc_id", "text")).mapInArrow(
-        describe, "label int, draw bigint, features array<double>"
+    described = examples.withColumn("draw", F.xxhash64("doc_id", "text")).transform(
+        map_batches, describe, "label int, draw bigint, features array<double>"
     )
     sample = bounded_sample(described, F.lit(1), max_rows)
     n_rows, n_good = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
@@ -94,7 +95,7 @@ def classify(docs: DataFrame, classifier: QualityClassifier) -> DataFrame:
             yield chunk.drop_columns("text").append_column("text_score", pa.array(scores))
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "host", "path", whole_text())
-    return texts.mapInArrow(score, "doc_id bigint, host string, path string, text_score double")
+    return map_batches(texts, score, "doc_id bigint, host string, path string, text_score double")
 
 
 def _prior_strength(between: float, n_free: int, spread: float, noise: float, rate: float) -> float:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.llm.batches import map_batches
 from tallyworks.llm.columns import whole_text
 from tallyworks.operators.ranking import with_running_totals
 from tallyworks.storage.scratch import materialize
@@ -92,7 +93,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str | None = None) -> DataFra
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": lengths})
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text())
-    return texts.mapInArrow(count, "doc_id bigint, n_tokens bigint")
+    return map_batches(texts, count, "doc_id bigint, n_tokens bigint")
 
 
 def length_histogram(lengths: DataFrame) -> DataFrame:

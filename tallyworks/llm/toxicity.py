@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.llm.batches import map_batches
 from tallyworks.llm.columns import whole_text
 from tallyworks.llm.kernels import noisy_or
 from tallyworks.llm.kernels.texts import chunks
@@ -39,7 +40,7 @@ def _telling_features(examples: DataFrame, max_features: int) -> np.ndarray:
 
     rate = examples.agg(F.sum("label") / (F.count("*") + 1)).first()[0] or 0.0
     counts = (
-        examples.mapInArrow(count, "feature bigint, n_docs bigint, n_toxic bigint")
+        map_batches(examples, count, "feature bigint, n_docs bigint, n_toxic bigint")
         .groupBy("feature")
         .agg(F.sum("n_docs").alias("n_docs"), F.sum("n_toxic").alias("n_toxic"))
     )
@@ -71,7 +72,9 @@ def _bags(examples: DataFrame, features: np.ndarray) -> DataFrame:
             )
 
     schema = "label int, draw bigint, n_sentences bigint, features array<array<bigint>>"
-    return examples.withColumn("draw", F.xxhash64("doc_id", "text")).mapInArrow(describe, schema)
+    return examples.withColumn("draw", F.xxhash64("doc_id", "text")).transform(
+        map_batches, describe, schema
+    )
 
 
 def train_toxicity(
@@ -128,7 +131,8 @@ def score_toxicity(
                 {"doc_id": chunk["doc_id"], "score": scores, "offending": offending}
             )
 
-    scored = docs.select(F.col("doc_id").cast("bigint"), whole_text()).mapInArrow(
+    scored = docs.select(F.col("doc_id").cast("bigint"), whole_text()).transform(
+        map_batches,
         score,
         "doc_id bigint, score double,"
         " offending array<struct<start: bigint, end: bigint, score: double>>",

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyworks.llm import warc_records
+from tallyworks.llm.batches import map_batches
 from tallyworks.llm.columns import with_computed
 from tallyworks.operators.joins import splittable
 from tallyworks.operators.ranking import with_running_totals
@@ -177,7 +178,7 @@ def write_archive(
             with_computed(rows, shard=_shard_number(starts))
             .repartitionById(max(len(starts), 1), "shard")
             .sortWithinPartitions("key", F.isnotnull("payload"), "url")
-            .mapInArrow(write, _MANIFEST)
+            .transform(map_batches, write, _MANIFEST)
             .write.json(f"{path}/{manifest}")
         )
     folder.create_marker(_COMMIT + manifest)
@@ -226,4 +227,6 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
     n_tasks = min(max(manifest.count(), 1), _MAX_SHARDS)
-    return manifest.repartitionByRange(n_tasks, "file").mapInArrow(read, from_arrow_schema(_RECORD))
+    return manifest.repartitionByRange(n_tasks, "file").transform(
+        map_batches, read, from_arrow_schema(_RECORD)
+    )
