@@ -42,7 +42,7 @@ def evaluate_recommender(
     ratings = materialize(split_rows(read_ratings(spark, input_path), train, settings.seed))
     training = ratings.where(F.col("split") == "train")
     held_out = ratings.where(F.col("split") == "test")
-    tested = als_train(training, settings).predict(held_out, keep_unknown=True)
+    tested = materialize(als_train(training, settings).predict(held_out, keep_unknown=True))
     error = report_error(held_out, tested.where(F.col("prediction").isNotNull()), output_path)
     rows = training.unionByName(tested, allowMissingColumns=True)
     return rows.withColumn("mse", F.lit(error.first()["mse"]).cast("double"))

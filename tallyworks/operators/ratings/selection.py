@@ -9,6 +9,8 @@ from tallyworks.functions.numbers import hash_uniform, is_finite
 PAIR = ["user_id", "item_id"]
 SIDES = ("user", "item")
 
+_COPIES_AT_ONCE = 100_000
+
 
 def finite_ratings(ratings: DataFrame) -> DataFrame:
     """The rows whose rating is a finite number. Repeats stay."""
@@ -58,10 +60,20 @@ def split_ratings(ratings: DataFrame, train: float = TRAIN_SHARE, seed: int = SE
 def split_rows(ratings: DataFrame, train: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split`` by a draw for every row, so that the share holds however often pairs repeat.
 
-    The draw follows the order of the rows. Apply it straight to a scan, whose order is fixed, and
-    store the result before using it twice.
+    The draw comes from a row's values and its number among equal rows, so the split is the same for
+    any order of the rows and any division into files.
     """
-    return _with_split(ratings, F.rand(seed) < train)
+    copies, first = F.col("copies"), F.col("first_copy")
+    numbered = (
+        ratings.groupBy(ratings.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_AT_ONCE))))
+        .withColumn(
+            "copy", F.explode(F.sequence(first, F.least(first + _COPIES_AT_ONCE - 1, copies)))
+        )
+    )
+    is_train = hash_uniform(seed, *ratings.columns, "copy") < train
+    return _with_split(numbered, is_train).select(*ratings.columns, "split")
 
 
 def with_fold(ratings: DataFrame, n_folds: int, seed: int = SEED) -> DataFrame:
