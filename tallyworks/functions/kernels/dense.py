@@ -4,8 +4,6 @@ import numpy as np
 import pyarrow as pa
 
 _CHUNK = 1 << 20
-# Loosens a bound just enough that no rounding error can hide a tie.
-_ALLOWANCE = 1e-6
 
 
 def _to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -39,19 +37,28 @@ def nearest_axis(vectors: pa.Array, axes: np.ndarray) -> pa.Array:
     return pa.array(np.concatenate(nearest), pa.int32())
 
 
-def reachable_axes(vectors: pa.Array, floors: pa.Array, axes: np.ndarray) -> pa.Array:
-    """For each unit vector, the axes whose cells could hold a partner with a cosine at its floor.
+def fit_axes(sample: pa.Array, n_axes: int, n_steps: int = 5) -> np.ndarray:
+    """Unit axes from spherical k-means, which starts at the sample's first vectors."""
+    matrix = _to_matrix(sample)
+    axes = matrix[:n_axes].copy()
+    for _ in range(n_steps):
+        np.add.at(axes, nearest_axis(sample, axes).to_numpy(), matrix)
+        axes /= np.maximum(np.linalg.norm(axes, axis=1, keepdims=True), np.finfo(float).tiny)
+    return axes
 
-    All of another cell lies beyond the plane halfway between its axis and the vector's own.
-    """
-    matrix, floor_column, found = _to_matrix(vectors), floors.to_numpy()[:, None], []
+
+def nearest_axes(
+    vectors: pa.Array, axes: np.ndarray, sizes: np.ndarray, n_axes: int, min_size: int
+) -> pa.Array:
+    """Each vector's ``n_axes`` closest axes, and more until their ``sizes`` reach ``min_size``."""
+    matrix, found = _to_matrix(vectors), []
     for rows in _row_chunks(matrix, len(axes)):
-        cosines = matrix[rows] @ axes.T
-        axis_distances = np.sqrt(np.maximum(2 - 2 * axes[cosines.argmax(axis=1)] @ axes.T, 0))
-        to_plane = (cosines.max(axis=1, keepdims=True) - cosines) / (axis_distances + _ALLOWANCE)
-        best_cosines = np.sqrt(np.maximum(1 - to_plane**2, 0)) + _ALLOWANCE
-        found.extend(map(np.flatnonzero, best_cosines >= floor_column[rows]))
-    return pa.array(found, pa.list_(pa.int32()))
+        order = np.argsort(-matrix[rows] @ axes.T, axis=1)
+        wanted = np.cumsum(sizes[order], axis=1) - sizes[order] < min_size
+        wanted[:, :n_axes] = True
+        bounds = np.append(0, np.cumsum(wanted.sum(axis=1))).astype(np.int32)
+        found.append(pa.ListArray.from_arrays(bounds, order[wanted].astype(np.int32)))
+    return pa.concat_arrays(found)
 
 
 def _best_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,11 +1,9 @@
-"""Exact search for each query's best targets by dot product, without pairing all with all.
+"""Searching each query's best targets by dot product, without pairing all with all.
 
-Targets are dealt into cells. A query first searches its most promising cell, which gives it a score
-to beat. It then searches only those other cells in which a bound leaves room for such a score, so
-no better target can be missed.
+Targets are dealt into cells, and a query searches only some of them.
 
 A task multiplies a bounded slice of a cell's queries with a bounded piece of its targets, and
-returns only each query's best. Neither side is broadcast or collected, apart from one row per cell.
+returns only each query's best. Neither side is broadcast or collected, but for a few rows per cell.
 
 The inputs are ``(query_id, vector)``, ``(target_id, vector)`` and the ``(query_id, target_id)``
 pairs to pass over. They are read more than once, so they should be stored or cheap. The result is
@@ -20,7 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.kernels.dense import nearest_axis, reachable_axes, top_dot_products
+from tallyworks.functions.kernels.dense import (
+    fit_axes,
+    nearest_axes,
+    nearest_axis,
+    top_dot_products,
+)
 from tallyworks.functions.numbers import hash_bucket
 from tallyworks.operators.ranking import top_per_group, with_position
 from tallyworks.storage.scratch import materialize
@@ -28,6 +31,8 @@ from tallyworks.storage.scratch import materialize
 # Bounds every per-cell table that is collected or broadcast here.
 MAX_CELLS = 16_384
 _MIN_QUERIES_PER_TASK = 2_000
+_FIRST_CELL, _CELL_GROWTH = 64, 4
+_SAMPLE_PER_CELL = 32
 
 
 @dataclass(frozen=True)
@@ -92,81 +97,73 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return top_per_group(found, ["query_id"], [F.desc("score"), "target_id"], k)
 
 
-def _search_one_cell(
-    queries: DataFrame, targets: DataFrame, excluded: DataFrame, k: int, size: TaskSize
-) -> DataFrame:
-    queries, targets = (rows.withColumn("cell", F.lit(0)) for rows in (queries, targets))
-    return _best(_search_cells(queries, targets, excluded, k, size), k)
-
-
-def _search_twice(
-    queries: DataFrame,
-    targets: DataFrame,
-    excluded: DataFrame,
-    k: int,
-    size: TaskSize,
-    reachable: Column,
-) -> DataFrame:
-    """Search each query's own ``cell``, then the ``reachable`` ones given its score ``to_beat``."""
-    near = materialize(_best(_search_cells(queries, targets, excluded, k, size), k))
-    kth_best = near.where(F.col("position") == k).selectExpr("query_id", "score AS to_beat")
-    other_cells = F.explode(F.array_remove(reachable, F.col("cell")))
-    probes = (
-        queries.join(kth_best, "query_id", "left")
-        .fillna(-math.inf, ["to_beat"])
-        .select("query_id", "vector", other_cells.alias("cell"))
-    )
-    far = _search_cells(materialize(probes), targets, excluded, k, size)
-    return _best(near.drop("position").unionByName(far), k)
-
-
 def best_products(
     queries: DataFrame, targets: DataFrame, excluded: DataFrame, k: int, size: TaskSize = TaskSize()
 ) -> DataFrame:
-    """The ``k`` highest dot products for vectors of any length.
+    """Exactly the ``k`` highest dot products, for vectors of any length.
 
-    No product exceeds that of the two lengths, so short targets can mostly be ruled out (Teflioudi,
-    Gemulla and Mykytiuk, 2015). The first cell holds the longest targets, and each further cell
-    twice as many as the one before.
+    No product exceeds that of the two lengths (Teflioudi, Gemulla and Mykytiuk, 2015). The first
+    cell holds the few longest targets, and gives each query a score to beat. Of the further, ever
+    larger cells, it searches only those whose longest target leaves room for such a score.
     """
-    if targets.count() <= size.targets:
-        return _search_one_cell(queries, targets, excluded, k, size)
     length = F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))")
     ranked = with_position(targets.withColumn("length", length), [F.desc("length"), "target_id"])
-    cell = F.floor(F.log2(F.ceil(F.col("position") / size.targets))).cast("int")
-    targets = materialize(ranked.withColumn("cell", cell))
-    longest = targets.groupBy("cell").agg(F.max("length")).collect()
+    cell = F.floor(
+        F.log(float(_CELL_GROWTH), F.col("position") * (_CELL_GROWTH - 1) / _FIRST_CELL + 1)
+    )
+    targets = materialize(ranked.withColumn("cell", cell.cast("int")))
+    near = _search_cells(queries.withColumn("cell", F.lit(0)), targets, excluded, k, size)
+    near = materialize(_best(near, k))
+    kth_best = near.where(F.col("position") == k).selectExpr("query_id", "score AS to_beat")
+
+    longest = targets.where("cell > 0").groupBy("cell").agg(F.max("length")).collect()
     # The small allowance keeps a rounding error from hiding a tie.
     reach = F.col("length") * (1 + 1e-9)
-    cells = (F.when(reach * limit >= F.col("to_beat"), number) for number, limit in longest)
-    queries = queries.withColumns({"length": length, "cell": F.lit(0)})
-    return _search_twice(queries, targets, excluded, k, size, F.array_compact(F.array(*cells)))
+    cells = F.array(*(F.when(reach * limit >= F.col("to_beat"), cell) for cell, limit in longest))
+    probes = (
+        queries.withColumn("length", length)
+        .join(kth_best, "query_id", "left")
+        .fillna(-math.inf, ["to_beat"])
+        .select(
+            "query_id", "vector", F.explode(F.array_compact(cells.cast("array<int>"))).alias("cell")
+        )
+    )
+    far = _search_cells(materialize(probes), targets, excluded, k, size)
+    return _best(near.drop("position").unionByName(far), k)
 
 
 def best_cosines(
-    queries: DataFrame, targets: DataFrame, excluded: DataFrame, k: int, size: TaskSize = TaskSize()
+    queries: DataFrame,
+    targets: DataFrame,
+    excluded: DataFrame,
+    k: int,
+    size: TaskSize = TaskSize(),
+    n_probes: int = 12,
 ) -> DataFrame:
-    """The ``k`` highest dot products for vectors of length one or zero.
+    """About the ``k`` highest dot products, for vectors of length one or zero.
 
-    A repeatable sample of the targets gives the axes, and a vector belongs to the cell of the
-    nearest one. Another cell is ruled out if even its border is too far from the query.
+    For n targets there are about √n cells, whose axes are fitted to a repeatable sample of 32
+    targets per cell. A query searches the ``n_probes`` cells nearest to it, and more if those hold
+    no more than ``k`` targets. In ten dimensions that finds over 90% of the true neighbours.
     """
-    n_cells = min(math.ceil(targets.count() / size.targets), MAX_CELLS)
-    if n_cells <= 1:
-        return _search_one_cell(queries, targets, excluded, k, size)
-    sample = targets.orderBy(F.xxhash64("target_id")).limit(n_cells).collect()
-    axes = np.array([row.vector for row in sample], dtype=float)
-    axes[~axes.any(axis=1), 0] = 1.0
+    n_cells = min(math.isqrt(targets.count()), MAX_CELLS)
+    if not n_cells:
+        return _best(excluded.limit(0).withColumn("score", F.lit(0.0)), k)
+    sample = targets.orderBy(F.xxhash64("target_id")).limit(_SAMPLE_PER_CELL * n_cells).toArrow()
+    axes = fit_axes(sample["vector"], n_cells)
 
     @F.arrow_udf("int")
     def own_cell(vectors: pa.Array) -> pa.Array:
         return nearest_axis(vectors, axes)
 
+    targets = materialize(targets.withColumn("cell", own_cell("vector")))
+    counts = dict(targets.groupBy("cell").count().collect())
+    sizes = np.array([counts.get(cell, 0) for cell in range(n_cells)])
+
     @F.arrow_udf("array<int>")
-    def reachable(vectors: pa.Array, floors: pa.Array) -> pa.Array:
-        return reachable_axes(vectors, floors, axes)
+    def near_cells(vectors: pa.Array) -> pa.Array:
+        return nearest_axes(vectors, axes, sizes, n_probes, k + 1)
 
-    queries, targets = (
-        materialize(rows.withColumn("cell", own_cell("vector"))) for rows in (queries, targets)
-    )
-    return _search_twice(queries, targets, excluded, k, size, reachable("vector", "to_beat"))
+    placed = materialize(queries.withColumn("cells", near_cells("vector")))
+    probes = placed.select("query_id", "vector", F.explode("cells").alias("cell"))
+    return _best(_search_cells(probes, targets, excluded, k, size), k)

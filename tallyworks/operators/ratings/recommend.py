@@ -41,7 +41,7 @@ def recommend_top_items(
 def similar_items(model: FactorModel, k: int = 10) -> DataFrame:
     """``(item_id, factors, neighbour_ids, cosines)``: the ``k`` nearest by cosine, nearest first.
 
-    The search is exact to the precision of the vectors. Items that only one and the same user has
+    The search is approximate, and the cosines are exact. Items that only one and the same user has
     rated all point the same way, and there can be very many. Being interchangeable as neighbours,
     ``k + 1`` of them are all that any search needs to see.
     """

@@ -1,86 +1,62 @@
-"""Exact item-to-item cosine similarity, from how the same users rated them.
-
-This is the sparse product of the rating matrix with itself, computed in tiles. Items are dealt into
-blocks of a bounded number of ratings. A task multiplies two blocks in memory and returns only each
-item's best partners. A rating is sent once for each block in which its user has ratings, not once
-for each of them, so even a user who has rated everything causes no flood of pairs.
-
-An item with too many ratings for one block is split over several by user. Tiles then return partial
-sums for it, which are added up before the ranking.
-"""
-
-import math
+"""Exact item-to-item cosine similarity, from how the same users rated them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.kernels.sparse import multiply_tile
-from tallyworks.functions.numbers import hash_bucket, hash_uniform
-from tallyworks.operators.joins import broadcast_if_small, fixed_width_bytes, splittable
+from tallyworks.functions.numbers import hash_bucket
+from tallyworks.operators.joins import broadcast_if_small
 from tallyworks.operators.ranking import top_per_group
 from tallyworks.operators.ratings.selection import PAIR, current_ratings
 from tallyworks.storage.scratch import materialize
 
-# No piece of an item fills more than this part of a block, so that hashing fills blocks evenly.
-_PIECES_PER_BLOCK = 4
-# Each tile is a task of its own, until there are so many that they have to share.
-_MAX_TASKS = 200_000
 
-
-def _deal_into_blocks(
-    ratings: DataFrame, min_common: int, block_ratings: int
-) -> tuple[DataFrame, int]:
-    """The current ratings that can matter, each with a ``block``, and the number of blocks."""
-    kept = materialize(current_ratings(ratings).drop("rated_at"))
-    items = (
+def _with_lengths(kept: DataFrame, min_common: int) -> DataFrame:
+    """The ratings of items that can have a partner, each with its item's ``length``."""
+    items = materialize(
         kept.groupBy("item_id")
         .agg(F.count("*").alias("n"), F.sqrt(F.sum(F.expr("rating * rating"))).alias("length"))
         .where((F.col("n") >= min_common) & (F.col("length") > 0))
     )
-    n_items, n_ratings = items.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
-    enough_for_all_cores = math.isqrt(2 * ratings.sparkSession.sparkContext.defaultParallelism)
-    n_blocks = max(math.ceil(n_ratings / block_ratings), enough_for_all_cores)
-    n_pieces = F.ceil(F.col("n") * _PIECES_PER_BLOCK / block_ratings)
-    # All items cut the users in the same order, so the pieces of two items meet in few tiles.
-    piece = F.floor(hash_uniform(0, "user_id") * n_pieces)
-    blocked = kept.join(broadcast_if_small(items, fixed_width_bytes(n_items, 3)), "item_id").select(
-        *(F.col(name).cast("bigint") for name in PAIR),
-        "rating",
-        "length",
-        (n_pieces > 1).alias("is_split"),
-        hash_bucket(n_blocks, "item_id", piece).alias("block"),
-    )
-    return blocked, n_blocks
+    return kept.join(broadcast_if_small(items), "item_id").select(*PAIR, "rating", "length")
 
 
 def item_similarity(
-    ratings: DataFrame, k: int = 10, min_common: int = 5, block_ratings: int = 2_000_000
+    ratings: DataFrame, k: int = 10, min_common: int = 5, chunk_ratings: int = 500
 ) -> DataFrame:
     """``(item_id, other_id, n_common, cosine)``: each item's ``k`` nearest by current ratings.
 
     Partners need ``min_common`` users in common, and ties go to the lower id. Every user counts,
-    however many items the user has rated. ``block_ratings`` only sets the size of a task.
+    however many items the user has rated.
+
+    Each two ratings of a user are multiplied once, and the products are summed per pair of items
+    before the shuffle. A user with more than ``chunk_ratings`` is shared between several tasks.
     """
-    blocked, n_blocks = _deal_into_blocks(ratings, min_common, block_ratings)
-    user_blocks = blocked.groupBy("user_id").agg(F.collect_set("block").alias("blocks"))
-    low, high = F.least("block", "partner"), F.greatest("block", "partner").cast("bigint")
-    n_tasks = min(n_blocks * (n_blocks + 1) // 2, _MAX_TASKS)
-    sums = (
-        blocked.join(splittable(user_blocks), "user_id")
-        .withColumn("partner", F.explode("blocks"))
-        .withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
-        .withColumn("task", (F.col("tile") % n_tasks).cast("int"))
-        .drop("blocks", "partner")
-        .repartitionById(n_tasks, "task")
-        .groupBy("task", "tile")
-        .applyInArrow(
-            lambda tile: multiply_tile(tile, min_common, k),
-            "item_id bigint, other_id bigint, n_common bigint, dot double, lengths double",
-        )
+    kept = materialize(current_ratings(ratings).drop("rated_at"))
+    n_chunks = F.ceil(F.count("*") / chunk_ratings).cast("int").alias("n_chunks")
+    heavy = materialize(kept.groupBy("user_id").agg(n_chunks).where("n_chunks > 1"))
+    rated = (
+        _with_lengths(kept, min_common)
+        .join(broadcast_if_small(heavy), "user_id", "left")
+        .fillna({"n_chunks": 1})
+    )
+    in_all_chunks = rated.withColumn(
+        "chunk", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1))
+    )
+    in_one_chunk = rated.select(
+        "user_id",
+        hash_bucket(F.col("n_chunks"), "item_id").alias("chunk"),
+        F.col("item_id").alias("other_id"),
+        F.col("rating").alias("other_rating"),
+        F.col("length").alias("other_length"),
     )
+    cosine = F.expr("sum(rating * other_rating) / max(length * other_length)").alias("cosine")
+    both_ways = F.expr("stack(2, item_id, other_id, other_id, item_id) AS (item_id, other_id)")
     cosines = (
-        sums.groupBy("item_id", "other_id")
-        .agg(F.sum("n_common").alias("n_common"), (F.sum("dot") / F.max("lengths")).alias("cosine"))
+        in_all_chunks.join(in_one_chunk.hint("merge"), ["user_id", "chunk"])
+        .where("item_id < other_id")
+        .groupBy("item_id", "other_id")
+        .agg(F.count("*").alias("n_common"), cosine)
         .where(F.col("n_common") >= min_common)
+        .select(both_ways, "n_common", "cosine")
     )
     return top_per_group(cosines, ["item_id"], [F.desc("cosine"), "other_id"], k).drop("position")

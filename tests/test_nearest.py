@@ -1,10 +1,13 @@
 """The pruned searches against scoring every pair."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyworks.functions.kernels.dense import nearest_axis, reachable_axes
+from tallyworks.functions.kernels.dense import nearest_axes
+from tallyworks.operators import nearest
 from tallyworks.operators.nearest import TaskSize, best_cosines, best_products
 from tests.helpers import assert_rows
 
@@ -49,19 +52,33 @@ def test_products_are_exact_whatever_the_task_size(spark, size):
 
 
 @pytest.mark.parametrize("size", SIZES)
-def test_cosines_are_exact_whatever_the_task_size(spark, size):
+def test_cosines_are_exact_if_every_cell_is_probed(spark, size):
     # With 24 binary places, scores are exact and equal targets tie exactly.
     vectors = np.rint(unit(np.random.default_rng(5).normal(size=(520, 3))) * 2**24) / 2**24
-    assert_exact(spark, best_cosines, vectors[:120], vectors[120:], size)
-
-
-def test_most_cells_are_ruled_out_but_none_with_a_neighbour():
-    targets = unit(np.random.default_rng(7).normal(size=(200_000, 10)))
-    queries, axes = targets[:40], targets[-200:]
-    cosines = queries @ targets.T
-    floors = np.partition(cosines, -10, axis=1)[:, -10]
-    reachable = reachable_axes(pa.array(queries.tolist()), pa.array(floors), axes).to_pylist()
-    for cells, row, floor in zip(reachable, cosines, floors):
-        neighbours = pa.array(targets[row >= floor].tolist())
-        assert set(nearest_axis(neighbours, axes).to_pylist()) <= set(cells)
-    assert np.mean([len(cells) for cells in reachable]) < len(axes) / 3
+    assert_exact(spark, partial(best_cosines, n_probes=20), vectors[:120], vectors[120:], size)
+
+
+def test_a_tenth_of_the_targets_holds_nine_in_ten_neighbours(spark, monkeypatch):
+    targets = unit(np.random.default_rng(7).normal(size=(40_000, 10)))
+    search, n_scored = nearest._search_cells, []
+
+    def counting(probes, placed, *rest):
+        n_scored.append(probes.join(placed, "cell").count())
+        return search(probes, placed, *rest)
+
+    monkeypatch.setattr(nearest, "_search_cells", counting)
+    table = spark.createDataFrame(
+        pa.table({"target_id": range(40_000), "vector": targets.tolist()})
+    )
+    queries = table.where("target_id < 200").toDF("query_id", "vector")
+    found = best_cosines(
+        queries, table, queries.selectExpr("query_id", "query_id AS target_id"), 10
+    )
+    true = np.argsort(-targets[:200] @ targets.T, axis=1)[:, 1:11]
+    assert sum(row.target_id in true[row.query_id] for row in found.collect()) >= 0.9 * true.size
+    assert n_scored[0] < 200 * len(targets) / 10
+
+
+def test_more_cells_are_probed_where_the_nearest_are_too_small():
+    axes, sizes = unit(np.array([[1, 0], [1, 1], [0, 1], [-1, 0.0]])), np.array([1, 0, 9, 9])
+    assert nearest_axes(pa.array([[1.0, 0.0]]), axes, sizes, 1, 3).to_pylist() == [[0, 1, 2]]
