@@ -1,14 +1,11 @@
 """Calendar expressions. None of them depends on the session's time zone."""
 
-import datetime as dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Dates outside these years are typing errors. The range also bounds the length of a daily series.
 FIRST_YEAR = 1900
 LAST_YEAR = 2100
-N_DATES = (dt.date(LAST_YEAR + 1, 1, 1) - dt.date(FIRST_YEAR, 1, 1)).days
 
 
 def _clamp(value: Column, lowest: int, highest: int) -> Column:

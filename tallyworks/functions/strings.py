@@ -34,3 +34,12 @@ def clean_name(name: Column) -> Column:
 def name_key(name: Column) -> Column:
     """The key under which spellings of one name match: the cleaned name in lower case."""
     return F.lower(clean_name(name))
+
+
+def spelling_key(name: Column) -> Column:
+    """A name apart from case, spacing, double quotes and invisible characters.
+
+    Unlike ``name_key`` it keeps every letter and accent, so different names never share it.
+    """
+    spaced = F.regexp_replace(name, r"[\t\n\r\p{Z}]+", " ")
+    return F.lower(F.trim(F.regexp_replace(spaced, r'["\p{Cc}\p{Cf}]', "")))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.strings import clean_name, name_key
+from tallyworks.functions.strings import clean_name, spelling_key
 from tallyworks.operators.joins import broadcast_if_small, measure_bytes
 from tallyworks.storage.scratch import materialize
 
@@ -50,18 +50,17 @@ def place_spellings(readings: DataFrame) -> DataFrame:
 
 
 def unify_spellings(rows: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rewrite each name in ``cols`` to the commonest spelling with the same key in its column.
+    """Rewrite each name in ``cols`` to its column's commonest with the same ``spelling_key``.
 
     Reports compare names exactly, so without this ``ASIA`` and ``"Asia"`` are regions of their own.
-    Ties go to the first spelling in byte order. A name whose key is empty, as in another script, is
-    left as it is.
+    Ties go to the first spelling in byte order. A blank name is left as it is.
     """
     names = F.explode(F.create_map(*(part for col in cols for part in (F.lit(col), F.col(col)))))
     spellings = materialize(
         rows.select(names.alias("field", "spelling"))
         .groupBy("field", "spelling")
         .agg(F.count("*").alias("n"))
-        .withColumn("key", name_key(F.col("spelling")))
+        .withColumn("key", spelling_key(F.col("spelling")))
     )
     usual = (
         spellings.where(F.col("key") != "")

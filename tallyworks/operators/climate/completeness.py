@@ -7,7 +7,7 @@ from tallyworks.operators.climate.cleaning import has_valid_temp
 from tallyworks.operators.climate.daily import (
     PLACE,
     by_date,
-    daily_series,
+    daily_values,
     dated_places,
     reading_date,
 )
@@ -78,7 +78,7 @@ def fill_missing_temperatures(readings: DataFrame) -> DataFrame:
     known = F.when(F.col("temp").isNotNull(), F.struct("obs_date", "temp"))
     # A frame that reaches to the end would be scanned anew for every row; these offsets are not.
     days = (
-        daily_series(readings, keep_missing=True)
+        daily_values(readings, keep_missing=True)
         .withColumn("known", known)
         .withColumn("before", F.expr("lag(known) IGNORE NULLS").over(in_order))
         .withColumn("after", F.expr("lead(known) IGNORE NULLS").over(in_order))

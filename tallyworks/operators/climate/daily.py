@@ -7,7 +7,7 @@ it has, its series has at most one row for each accepted date, so windows over a
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyworks.functions.dates import N_DATES, real_date
+from tallyworks.functions.dates import real_date
 from tallyworks.operators.climate.cleaning import has_valid_temp
 
 PLACE = ["country", "state", "city"]
@@ -27,42 +27,25 @@ def with_obs_date(readings: DataFrame) -> DataFrame:
     return readings.withColumn("obs_date", reading_date()).where(F.col("obs_date").isNotNull())
 
 
-def _named(readings: DataFrame) -> DataFrame:
-    return readings.where(F.col("country").isNotNull() & F.col("city").isNotNull())
-
-
 def dated_places(readings: DataFrame) -> DataFrame:
     """The readings that belong to a series: those with a country, a city and an ``obs_date``."""
-    return with_obs_date(_named(readings))
-
-
-def _per_day(dated: DataFrame, keys: list[str]) -> DataFrame:
-    latest_valid = F.max(F.when(has_valid_temp(), F.struct("received_at", "temp")))["temp"]
-    return dated.groupBy(keys).agg(latest_valid.alias("temp")).select(*PLACE, "obs_date", "temp")
+    return with_obs_date(readings.where(F.col("country").isNotNull() & F.col("city").isNotNull()))
 
 
-def daily_values(readings: DataFrame) -> DataFrame:
+def daily_values(readings: DataFrame, *, keep_missing: bool = False) -> DataFrame:
     """``(country, state, city, obs_date, temp)`` for every date with a valid reading.
 
-    ``temp`` is the valid temperature received last, or the highest of those received together.
+    ``temp`` is the valid temperature received last, or the highest of those received together. With
+    ``keep_missing``, a date that has only placeholders stays, with a null ``temp``. Readings are
+    combined per day before any window sees them, which spreads a crowded place over many tasks.
     """
-    return _per_day(dated_places(readings.where(has_valid_temp())), ["obs_date", *_CITY_FIRST])
-
-
-def daily_series(readings: DataFrame, *, keep_missing: bool = False) -> DataFrame:
-    """The ``daily_values``, for use with windows over a place.
-
-    With ``keep_missing``, a date that has only placeholders stays, with a null ``temp``.
-
-    The readings per place are counted first. If no place has more than a series can be long, they
-    go straight to their place's task, and one shuffle serves both the days and the windows.
-    Otherwise they are combined per day first, which spreads a crowded place over many tasks.
-    """
-    dated = dated_places(readings if keep_missing else readings.where(has_valid_temp()))
-    sizes = _named(readings).groupBy(F.xxhash64(*PLACE)).count()
-    if (sizes.agg(F.max("count")).first()[0] or 0) > N_DATES:
-        return _per_day(dated, ["obs_date", *_CITY_FIRST])
-    return _per_day(dated.repartition(*_CITY_FIRST), [*_CITY_FIRST, "obs_date"])
+    latest_valid = F.max(F.when(has_valid_temp(), F.struct("received_at", "temp")))["temp"]
+    return (
+        dated_places(readings if keep_missing else readings.where(has_valid_temp()))
+        .groupBy("obs_date", *_CITY_FIRST)
+        .agg(latest_valid.alias("temp"))
+        .select(*PLACE, "obs_date", "temp")
+    )
 
 
 def over_place(*also_within: Column | str) -> WindowSpec:

@@ -75,25 +75,22 @@ def _contenders(readings: DataFrame, size: int, seed: int) -> DataFrame:
     return limited.where(F.col("draw") <= F.col("limit")).select(readings.columns)
 
 
-def sample_by_country(
-    readings: DataFrame, size: int = 200, seed: int = SEED, prune_from: int = 10_000_000
-) -> DataFrame:
+def sample_by_country(readings: DataFrame, size: int = 200, seed: int = SEED) -> DataFrame:
     """Draw ``size`` valid readings from every country, uniformly and without replacement.
 
     ``weight`` is the number of readings that a drawn one stands for. Each reading gets a random
     ticket and the smallest win. Tickets come from the readings' values, so the sample does not
     depend on their order or partitioning, and yet every copy of a repeated reading has its own.
 
-    Counting copies takes a shuffle. From ``prune_from`` readings on, an extra pass keeps most of
-    them out of it, without changing the sample.
+    Counting copies takes a shuffle, which only the few readings that can still win go through.
     """
     columns = [*READING_KEY, "temp"]
     # Hashing skips nulls, so a null has to be marked for rows to stay distinguishable.
     identity = F.xxhash64(*columns, *(F.isnull(name) for name in columns))
     valid = readings.where(has_valid_temp()).select(*columns, identity.alias("identity"))
-    contenders = _contenders(valid, size, seed) if readings.count() >= prune_from else valid
     tickets = (
-        contenders.groupBy(valid.columns)
+        _contenders(valid, size, seed)
+        .groupBy(valid.columns)
         .agg(F.count("*").alias("copies"))
         .withColumn("n", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)))))
         .withColumn("ticket", _nth_smallest_ticket(seed))

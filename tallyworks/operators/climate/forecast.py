@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.operators.climate.daily import PLACE, by_date, calendar_days, daily_series
+from tallyworks.operators.climate.daily import PLACE, by_date, calendar_days, daily_values
 from tallyworks.operators.climate.series import previous_day_temp
 from tallyworks.storage.scratch import materialize
 
@@ -17,7 +17,7 @@ def _features(readings: DataFrame) -> DataFrame:
     frames = calendar_days(-3, -1), calendar_days(-14, -1), same_month
     means = {name: F.avg("temp").over(frame) for name, frame in zip(_FEATURES, frames)}
     return (
-        daily_series(readings)
+        daily_values(readings)
         .withColumns({"previous_temp": previous_day_temp(), **means})
         .where(F.col("previous_temp").isNotNull())
         .withColumns({name: F.zeroifnull(F.col(name) - F.col("previous_temp")) for name in means})

@@ -7,13 +7,13 @@ from tallyworks.operators.climate.daily import (
     PLACE,
     by_date,
     calendar_days,
-    daily_series,
+    daily_values,
     over_place,
 )
 
 
 def _series_with_month(readings: DataFrame) -> DataFrame:
-    return daily_series(readings).withColumn("month", F.month("obs_date"))
+    return daily_values(readings).withColumn("month", F.month("obs_date"))
 
 
 def previous_day_temp() -> Column:
@@ -37,7 +37,7 @@ def monthly_normals(readings: DataFrame) -> DataFrame:
 def moving_average(readings: DataFrame, days: int = 30) -> DataFrame:
     """Each daily value with the number and mean of those in the ``days`` calendar days up to it."""
     trailing = calendar_days(1 - days, 0)
-    return daily_series(readings).select(
+    return daily_values(readings).select(
         "*",
         F.count("*").over(trailing).cast("int").alias("n_days"),
         F.avg("temp").over(trailing).alias("avg_temp"),
@@ -89,7 +89,7 @@ def heat_waves(readings: DataFrame, percentile: int = 90, min_days: int = 3) ->
     whole_series = by_temp.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     reaches = 100 * F.row_number().over(by_temp) >= percentile * F.count("*").over(whole_series)
     hot_days = (
-        daily_series(readings)
+        daily_values(readings)
         .withColumn("reaches", reaches)
         .withColumn("threshold", F.min(F.when(F.col("reaches"), F.col("temp"))).over(whole_series))
         .where(F.col("temp") > F.col("threshold"))

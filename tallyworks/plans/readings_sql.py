@@ -7,17 +7,21 @@ from tallyworks.plans.common_sql import (
     VALID_READING_LINES,
     VALID_TEMP,
     cleaned,
-    key,
     trimmed,
     whole_number,
 )
 
 
+def _plain(name: str) -> str:
+    spaced = rf"regexp_replace({name}, '[\t\n\r\pZ]+', ' ', 'g')"
+    return rf"""lower(trim(regexp_replace({spaced}, '["\p{{Cc}}\p{{Cf}}]', '', 'g'), ' '))"""
+
+
 def _usual(column: str) -> str:
     return f"""coalesce((
         SELECT first(name ORDER BY n DESC, name)
         FROM (SELECT {column} AS name, count(*) AS n FROM readings GROUP BY 1)
-        WHERE {key("name")} = nullif({key(f"r.{column}")}, '')
+        WHERE {_plain("name")} = nullif({_plain(f"r.{column}")}, '')
     ), r.{column}) AS {column}"""
 
 
