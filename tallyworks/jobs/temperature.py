@@ -13,13 +13,14 @@ from tallyworks.defaults import (
     WARMEST_CITIES_COUNTRY,
     YEARS_REGION,
 )
-from tallyworks.functions.numbers import two_decimals
+from tallyworks.functions.numbers import parse_decimal, parse_whole_number, two_decimals
+from tallyworks.functions.strings import trim
 from tallyworks.operators.climate import capitals, summaries
 from tallyworks.operators.climate.cleaning import drop_missing, filter_equals
 from tallyworks.operators.climate.daily import READING_KEY
 from tallyworks.session import run_concurrently
 from tallyworks.sources.capitals import read_capital_entries
-from tallyworks.sources.inferred_csv import read_csv_inferred
+from tallyworks.sources.inferred_csv import read_csv_text
 from tallyworks.sources.readings import read_readings
 from tallyworks.sources.tables import read_table
 from tallyworks.storage.scratch import materialize
@@ -27,7 +28,6 @@ from tallyworks.storage.text_output import deliver_lines, write_lines, write_tsv
 
 # The finest grouping that any of the reports needs. They all start from one summary at this grain.
 _REPORT_GRAIN = ("region", "country", "city", "year")
-_NAME_COLUMNS = ("region", "country", "state", "city", "capital")
 
 
 def monthly_temperature(
@@ -108,11 +108,14 @@ def temperature_report(
 
 def _read_headed_readings(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
     """Readings from CSV with a header, in any case; the temperature may be ``AvgTemperature``."""
-    rows = read_csv_inferred(spark, path, text_columns=_NAME_COLUMNS, multi_line=multi_line)
+    rows = read_csv_text(spark, path, multi_line=multi_line)
     named = rows.toDF(*(name.lower() for name in rows.columns))
-    # A single stray word makes a whole column text, which must not fail the report.
+    # Values are typed one by one, so the files are read once and a stray word spoils only its row.
     return named.withColumnRenamed("avgtemperature", "temp").withColumns(
-        {"temp": F.col("temp").try_cast("double"), "year": F.col("year").try_cast("bigint")}
+        {
+            "temp": parse_decimal(trim(F.col("temp"))),
+            "year": parse_whole_number(trim(F.col("year"))),
+        }
     )
 
 
@@ -134,9 +137,7 @@ def capital_report(
     (report, name, country, avg_temp).
     """
     readings = _read_headed_readings(spark, readings_path, multi_line)
-    listed = read_csv_inferred(
-        spark, capitals_path, text_columns=_NAME_COLUMNS, multi_line=multi_line
-    )
+    listed = read_csv_text(spark, capitals_path, multi_line=multi_line)
     summary = materialize(summaries.summarize(readings, *_REPORT_GRAIN))
     reports = {
         "region": summaries.avg_by_region(summary),

@@ -2,41 +2,67 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tallyworks.functions.numbers import parse_decimal, parse_whole_number
 
-def _plain_type(inferred: T.DataType) -> T.DataType:
-    """Undo Spark's guesses at dates, booleans and decimals."""
-    if isinstance(inferred, (T.IntegerType, T.LongType)):
-        return inferred
-    return T.DoubleType() if isinstance(inferred, T.NumericType) else T.StringType()
+# Each type holds all values of those before it.
+_TYPES = ("int", "bigint", "double", "string")
+_NON_FINITE = ("NaN", "Infinity", "+Infinity", "-Infinity", "Inf", "+Inf", "-Inf")
+
+
+def _narrowest_type(text: Column) -> Column:
+    """The place in ``_TYPES`` of the first type that holds a value; null for null."""
+    return (
+        F.when(text.isin(*_NON_FINITE), _TYPES.index("double"))
+        # No other number starts with a character after the digits, which settles most text.
+        .when(text >= ":", _TYPES.index("string"))
+        .when(parse_whole_number(text, "int").isNotNull(), _TYPES.index("int"))
+        .when(parse_whole_number(text).isNotNull(), _TYPES.index("bigint"))
+        .when(parse_decimal(text).isNotNull(), _TYPES.index("double"))
+        .when(text.isNotNull(), _TYPES.index("string"))
+    )
+
+
+def _by_position(rows: DataFrame) -> DataFrame:
+    """The columns as ``c1``, ``c2`` and so on, as header names may hold dots or backticks."""
+    return rows.toDF(*(f"c{position}" for position in range(1, len(rows.columns) + 1)))
+
+
+def read_csv_text(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
+    """Load CSV files with headers, with every column as text. Empty fields are null.
+
+    Reading fails if the files' headers differ in more than case. ``multi_line`` allows line breaks
+    inside quotes, at the price that a file can no longer be split between tasks.
+    """
+    options = {"header": True, "escape": '"', "multiLine": multi_line}
+    first = spark.read.csv(path, **options)
+    return spark.read.csv(path, first.schema, enforceSchema=len(first.inputFiles()) < 2, **options)
 
 
 def read_csv_inferred(
     spark: SparkSession, path: str, *, text_columns: Collection[str] = (), multi_line: bool = False
 ) -> DataFrame:
-    """Load CSV files with headers. Empty fields are null.
+    """The rows of ``read_csv_text`` with types.
 
     Each column gets the first of int, bigint, double and string that holds all its values in all
     files, which takes one pass over them. ``text_columns``, given in lower case, stay text even if
-    they look like numbers. ``multi_line`` allows line breaks inside quotes, at the price that a
-    file can no longer be split between tasks.
+    they look like numbers.
     """
-    options = {"header": True, "escape": '"', "multiLine": multi_line}
-    inferred = spark.read.csv(path, inferSchema=True, **options).schema
-    schema = T.StructType()
-    for field in inferred:
-        is_text = field.name.lower() in text_columns
-        schema.add(field.name, T.StringType() if is_text else _plain_type(field.dataType))
-    return spark.read.csv(path, schema=schema, **options)
+    texts = read_csv_text(spark, path, multi_line=multi_line)
+    numbered = _by_position(texts)
+    places = numbered.select([F.max(_narrowest_type(F.col(c))) for c in numbered.columns]).first()
+    types = (
+        "string" if place is None or name.lower() in text_columns else _TYPES[place]
+        for name, place in zip(texts.columns, places or ())
+    )
+    typed = [F.col(column).cast(data_type) for column, data_type in zip(numbered.columns, types)]
+    return numbered.select(typed).toDF(*texts.columns)
 
 
 def describe_columns(rows: DataFrame) -> DataFrame:
     """``(position, column_name, data_type, n_rows, n_null)`` for every column, in one pass."""
-    # Header names may hold dots or backticks, so the columns are addressed by position.
-    numbered = rows.toDF(*(f"c{position}" for position in range(1, len(rows.columns) + 1)))
     descriptions = (
         F.struct(
             F.lit(position).alias("position"),
@@ -47,4 +73,5 @@ def describe_columns(rows: DataFrame) -> DataFrame:
         )
         for position, field in enumerate(rows.schema, start=1)
     )
-    return numbered.agg(F.array(*descriptions).alias("columns")).select(F.inline("columns"))
+    described = _by_position(rows).agg(F.array(*descriptions).alias("columns"))
+    return described.select(F.inline("columns"))
