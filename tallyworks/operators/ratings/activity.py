@@ -59,13 +59,8 @@ def with_week(ratings: DataFrame) -> DataFrame:
     return dated_ratings(ratings).withColumn("week_start", week_start(F.col("rated_at")))
 
 
-def weekly_chart(ratings: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most rated items of each week, with ties to the lower id, and their mean rating."""
-    totals = (
-        with_week(ratings)
-        .groupBy("week_start", "item_id")
-        .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("avg_rating"))
-    )
+def weekly_chart(totals: DataFrame, k: int = 10) -> DataFrame:
+    """Each week's ``k`` items with the highest ``n_ratings``, with ties to the lower id."""
     ranked = top_per_group(totals, ["week_start"], [F.desc("n_ratings"), "item_id"], k)
     return ranked.select("week_start", "position", "item_id", "n_ratings", "avg_rating")
 

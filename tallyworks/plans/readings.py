@@ -98,11 +98,11 @@ def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly summary after two runs; the second is offered the first one's files again."""
+    """The monthly summary after two runs; a third of the files are delivered to both."""
     lines, output_path = _lines(spark, data_dir), new_output(spark)
-    lands_early = F.xxhash64("file_id") < 0
+    third = F.pmod("file_id", F.lit(3))
     with temporary_path(spark, "landing") as landing_path:
-        for lands_now in (lands_early, ~lands_early):
+        for lands_now in (third <= 1, third >= 1):
             replay.land_source_files(lines.where(lands_now), landing_path)
             streams.refresh_monthly_summary(spark, landing_path, output_path)
     return streams.monthly_summary(spark, output_path)

@@ -10,6 +10,7 @@ class SharedPath:
         self.path = path
         self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._make_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
+        self._jvm = spark._jvm
         self._path = self._make_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -31,7 +32,10 @@ class SharedPath:
         if not self.exists():
             return []
         matching = self._fs.listStatus(self._path, self._make_filter(pattern))
-        return [status.getPath().getName() for status in matching]
+        # Joining the paths in the JVM takes one call, however many there are.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matching)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
     def size(self) -> int:
         """The bytes of all files under the path."""
@@ -42,16 +46,26 @@ class SharedPath:
         self._fs.create(self._make_path(self._path, name), False).close()
 
 
-class TemporaryFolder(SharedPath):
-    """A folder that this process creates, and that is removed at the latest when the JVM ends."""
+class OwnFolder(SharedPath):
+    """A folder that does not exist yet and that this process is about to make, so may remove."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(f"{path} already exists")
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A folder that this process creates, and that is removed at the latest when the JVM ends."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         self.create()
         self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        self._fs.delete(self._path, True)
+        super().remove()
         self._fs.cancelDeleteOnExit(self._path)

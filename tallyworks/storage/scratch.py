@@ -18,6 +18,10 @@ from tallyworks.storage.filesystem import TemporaryFolder
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
+def _new_name() -> str:
+    return f"tallyworks-{uuid.uuid4().hex}"
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
@@ -25,7 +29,7 @@ def scratch_root(spark: SparkSession) -> str:
     if not root:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="tallyworks-")
+        root = TemporaryFolder(spark, f"file:{tempfile.gettempdir()}/{_new_name()}").path
     if context.getCheckpointDir() is None:
         # Spark's ALS cuts its own lineage only if the context knows the folder.
         context.setCheckpointDir(root)
@@ -33,7 +37,7 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def _new_folder(spark: SparkSession) -> TemporaryFolder:
-    return TemporaryFolder(spark, f"{scratch_root(spark)}/tallyworks-{uuid.uuid4().hex}")
+    return TemporaryFolder(spark, f"{scratch_root(spark)}/{_new_name()}")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

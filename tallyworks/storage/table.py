@@ -4,24 +4,28 @@ Every update writes a new sub-folder, a segment, and then marks it as committed.
 committed segments, so a stopped job changes nothing, and nothing is ever overwritten. A segment's
 name says which updates it stands for; a later segment that covers them supersedes it.
 
-A table has one writer at a time.
+A table has one writer at a time. A process removes the segments that it wrote itself some updates
+after they are superseded, so a stream that keeps running leaves a bounded number behind.
 """
 
 import math
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyworks.storage.filesystem import SharedPath
+from tallyworks.storage.filesystem import OwnFolder, SharedPath
 
 _COMMITTED = "_COMMITTED"
 # Up to this size, rewriting a segment costs less than having one more.
 _SMALL_SEGMENT_BYTES = 8 << 20
+# A reader has this many further updates in which to finish.
+_GRACE_UPDATES = 10
 
 
 class _Segment(NamedTuple):
@@ -30,6 +34,16 @@ class _Segment(NamedTuple):
     name: str
 
 
+@dataclass
+class _OwnSegment:
+    folder: OwnFolder
+    first: int
+    superseded_by: float = math.inf
+
+
+_own_segments: dict[str, list[_OwnSegment]] = defaultdict(list)
+
+
 def _list_segments(spark: SparkSession, path: str, prefix: str) -> list[_Segment]:
     pattern = re.compile(rf"{prefix}-(\d+)-(\d+)-[0-9a-f]{{12}}")
     matches = map(pattern.fullmatch, SharedPath(spark, path).names(f"{prefix}-*"))
@@ -63,7 +77,7 @@ class StoredTable:
         return next((segment.last for segment in self._current_segments()), None)
 
     def read(self) -> DataFrame:
-        """The rows committed so far. Later updates do not change the returned DataFrame."""
+        """The rows committed so far. The next ten updates do not affect the returned DataFrame."""
         return self._read(list(self._current_segments()))
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
@@ -134,9 +148,22 @@ class StoredTable:
 
     def _commit(self, rows: DataFrame, first: int, last: int) -> None:
         path = f"{self.path}/{self._SEGMENT_PREFIX}-{first:08d}-{last:08d}-{uuid.uuid4().hex[:12]}"
+        folder = OwnFolder(self.spark, path)
         rows.write.parquet(path)
-        SharedPath(self.spark, path).create_marker(_COMMITTED)
+        folder.create_marker(_COMMITTED)
         self._schema = rows.schema
+        self._retire_segments(_OwnSegment(folder, first), last)
+
+    def _retire_segments(self, newest: _OwnSegment, number: int) -> None:
+        remaining = [newest]
+        for segment in _own_segments[self.path]:
+            if segment.first >= newest.first:
+                segment.superseded_by = min(segment.superseded_by, number)
+            if number - segment.superseded_by < _GRACE_UPDATES:
+                remaining.append(segment)
+            else:
+                segment.folder.remove()
+        _own_segments[self.path] = remaining
 
 
 def in_zones_of(rows: DataFrame, zone: Column) -> Column:
@@ -144,33 +171,6 @@ def in_zones_of(rows: DataFrame, zone: Column) -> Column:
     return zone.isin([value for (value,) in rows.select(zone).distinct().collect()])
 
 
-class DistinctTable(StoredTable):
-    """An append-only table that holds each row once, and so remembers what a stream has seen.
-
-    Its files are sorted by the column ``zone``, such as a month. An append looks only at the zones
-    that its rows fall in, and Parquet's statistics skip the rest of the history.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, zone: str):
-        super().__init__(spark, path, schema)
-        self._zone = zone
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        stored = self.read().where(in_zones_of(rows, F.col(self._zone)))
-        # Grouping, unlike an anti-join, treats nulls as equal and combines copies early.
-        new = (
-            rows.withColumn("is_stored", F.lit(False))
-            .unionByName(stored.withColumn("is_stored", F.lit(True)))
-            .groupBy(rows.columns)
-            .agg(F.max("is_stored").alias("is_stored"))
-            .where(~F.col("is_stored"))
-        )
-        super().append(new.drop("is_stored"), batch_id)
-
-    def _fold(self, rows: DataFrame, segments: list[_Segment]) -> DataFrame:
-        return super()._fold(rows, segments).sortWithinPartitions(self._zone)
-
-
 class MergedTable(StoredTable):
     """A table with one row per key, kept current without rewriting all of it for every batch.
 

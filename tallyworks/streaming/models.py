@@ -10,6 +10,7 @@ from tallyworks.operators.ratings.model import FactorModel
 from tallyworks.operators.ratings.selection import PAIR, split_ratings
 from tallyworks.operators.ratings.training import AlsSettings, als_train
 from tallyworks.storage.table import StoredTable
+from tallyworks.streaming.memory import with_new_ids
 from tallyworks.streaming.ratings import current_ratings_table, upsert_feed_batch
 from tallyworks.streaming.runner import Pace, run_stream, watch_table
 
@@ -34,12 +35,11 @@ def stream_score_requests(
         return FactorModel.load(spark, model_path)
 
     def answer(requests: DataFrame, batch_id: int) -> None:
-        # Ids mostly rise, so their range spares reading most of the earlier answers.
-        lowest, highest = requests.agg(F.min("request_id"), F.max("request_id")).first()
-        answered = answers.read().where(F.col("request_id").between(lowest, highest))
-        new = requests.dropDuplicates(["request_id"]).join(answered, "request_id", "left_anti")
+        new = with_new_ids(requests, answers.read(), "request_id")
         model = model_at(StoredTable(spark, model_path).version())
-        answers.append(model.predict_with_fallback(new), batch_id)
+        answers.append(
+            model.predict_with_fallback(new).sortWithinPartitions("request_id"), batch_id
+        )
 
     requests = watch_table(spark, input_path, "score_requests", pace).select("request_id", *PAIR)
     run_stream(requests, output_path, answer, pace)
@@ -52,6 +52,7 @@ def stream_model_refresh(
     output_path: str,
     *,
     train: float = 0.8,
+    max_rating: float = 10_000.0,
     settings: AlsSettings = AlsSettings(),
     pace: Pace = Pace(),
 ) -> DataFrame:
@@ -60,14 +61,17 @@ def stream_model_refresh(
     The held-out pairs are chosen by a hash, so no version has ever been trained on them. The model
     is published under ``model`` in the output folder, with the batch as its version. Returns the
     log of decisions, one row per batch.
+
+    A rating beyond plus or minus ``max_rating`` could overflow every vector, and is quarantined.
     """
     ratings = current_ratings_table(spark, output_path)
     models = StoredTable(spark, f"{output_path}/model")
     decisions = StoredTable(spark, f"{output_path}/decisions", _DECISION_SCHEMA)
 
     def refresh(feed: DataFrame, batch_id: int) -> None:
-        upsert_feed_batch(spark, output_path, feed, batch_id)
-        split = split_ratings(ratings.read(), train, settings.seed)
+        upsert_feed_batch(spark, output_path, feed, batch_id, max_rating)
+        trainable = ratings.read().where(F.abs("rating") <= max_rating)
+        split = split_ratings(trainable, train, settings.seed)
         candidate = als_train(split.where(F.col("split") == "train"), settings)
         published = None if models.version() is None else FactorModel(models.read())
         verdict = compare_models(candidate, published, split.where(F.col("split") == "test"))

@@ -1,16 +1,20 @@
 """Current ratings, sittings and weekly charts from ratings as they arrive."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import epoch_seconds
+from tallyworks.operators.joins import broadcast_if_small
 from tallyworks.operators.ratings import activity
 from tallyworks.operators.ratings.selection import PAIR
 from tallyworks.sources.ratings import parse_rating_lines
 from tallyworks.sources.tables import SCHEMAS
-from tallyworks.storage.table import DistinctTable, MergedTable, StoredTable, in_zones_of
+from tallyworks.storage.scratch import materialize
+from tallyworks.storage.table import MergedTable, StoredTable
+from tallyworks.streaming.memory import DistinctTable
 from tallyworks.streaming.runner import Pace, run_stream, watch_table
 
 
@@ -27,13 +31,18 @@ def current_ratings_table(spark: SparkSession, output_path: str) -> MergedTable:
 
 
 def upsert_feed_batch(
-    spark: SparkSession, output_path: str, feed: DataFrame, batch_id: int
+    spark: SparkSession,
+    output_path: str,
+    feed: DataFrame,
+    batch_id: int,
+    max_rating: float = math.inf,
 ) -> None:
-    """Quarantine a batch's malformed lines and merge the others into the current ratings.
+    """Quarantine a batch's malformed and outsize ratings, and merge the others into the table.
 
     A line without a readable time of its own takes the time at which it was received.
     """
-    parsed, is_valid = parse_rating_lines(feed), F.col("reason").isNull()
+    reason = F.coalesce("reason", F.when(F.abs("rating") > max_rating, "rating_too_large"))
+    parsed, is_valid = parse_rating_lines(feed).withColumn("reason", reason), F.isnull("reason")
     malformed = parsed.where(~is_valid).select(*feed.columns, "reason")
     StoredTable(spark, f"{output_path}/quarantine").append(malformed, batch_id)
     time = F.coalesce("epoch_seconds", epoch_seconds(F.col("received_at"))).alias("epoch_seconds")
@@ -85,18 +94,35 @@ def stream_trending_items(
 ) -> DataFrame:
     """Keep a chart of each week's most rated items. Repeated deliveries count once.
 
-    Each rating is stored once, and a batch redraws the charts of just the weeks that it touches.
+    A batch adds its new ratings to stored totals per week and item. Totals only rise, so the new
+    chart is drawn from the old one and the totals that have just changed.
     """
     seen_schema = f"{SCHEMAS['ratings']}, week_start date"
     seen = DistinctTable(spark, f"{output_path}/ratings", seen_schema, zone="week_start")
     schema = "week_start date, position int, item_id bigint, n_ratings bigint, avg_rating double"
     chart = StoredTable(spark, f"{output_path}/chart", schema)
 
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(entry).agg(
+            *(F.sum(name).alias(name) for name in ("n_ratings", "total"))
+        )
+
+    entry = ["week_start", "item_id"]
+    totals_schema = "week_start date, item_id bigint, n_ratings bigint, total double"
+    totals = MergedTable(spark, f"{output_path}/totals", totals_schema, add_up)
+    if totals.version() is None and seen.version() is not None:
+        raise FileExistsError(f"{output_path} has ratings but not their totals; use a new folder")
+
     def update_chart(batch: DataFrame, batch_id: int) -> None:
-        seen.append(batch, batch_id)
-        is_touched = in_zones_of(batch, F.col("week_start"))
-        redrawn = activity.weekly_chart(seen.read().where(is_touched), k)
-        chart.replace(chart.read().where(~is_touched).unionByName(redrawn), batch_id)
+        new = materialize(seen.unseen(batch))
+        totals.append(new.selectExpr(*entry, "1L AS n_ratings", "rating AS total"), batch_id)
+        touched = broadcast_if_small(new.select(entry))
+        risen = totals.read().join(touched, entry, "left_semi")
+        contenders = risen.selectExpr(*entry, "n_ratings", "total / n_ratings AS avg_rating")
+        holders = chart.read().drop("position").join(touched, entry, "left_anti")
+        chart.replace(activity.weekly_chart(contenders.unionByName(holders), k), batch_id)
+        # Remembered last: after a stop before this, the same ratings are found new again.
+        seen.append_unseen(new, batch_id)
 
     ratings = activity.with_week(watch_table(spark, input_path, "ratings", pace))
     run_stream(ratings, output_path, update_chart, pace)

@@ -1,5 +1,7 @@
 """Validating, de-duplicating and summarizing temperature readings as they arrive."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,9 @@ from tallyworks.operators.climate.daily import with_obs_date
 from tallyworks.operators.climate.summaries import mean_temp, summarize
 from tallyworks.sources.readings import READING_FIELDS, parse_reading_lines, with_numeric_dates
 from tallyworks.sources.tables import read_table
-from tallyworks.storage.table import DistinctTable, MergedTable, StoredTable
-from tallyworks.streaming.runner import Pace, run_stream, watch_table, watch_text
+from tallyworks.storage.table import MergedTable, StoredTable
+from tallyworks.streaming.memory import DistinctTable
+from tallyworks.streaming.runner import Pace, run_stream, watch_files, watch_table
 
 _READING_SCHEMA = (
     "region string, country string, state string, city string, month int, day int, year int,"
@@ -19,6 +22,7 @@ _READING_SCHEMA = (
 )
 _SUMMARY_KEYS = ("region", "country", "month")
 _MONTH_KEYS = ("country", "year", "month")
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def stream_ingest_readings(
@@ -50,7 +54,7 @@ def stream_dedup_readings(
     """Append each arriving reading once, dropping copies and re-deliveries however late they come.
 
     The table itself is the memory of what has been seen, so no second copy grows in a state store.
-    A batch is compared only with the stored readings of the months that it touches.
+    A batch reads only the months that it touches, and shuffles only the readings that it repeats.
     """
     schema = f"{_READING_SCHEMA}, period int"
     table = DistinctTable(spark, f"{output_path}/readings", schema, zone="period")
@@ -148,22 +152,43 @@ def monthly_summary(spark: SparkSession, output_path: str) -> DataFrame:
     return summary.select(*_SUMMARY_KEYS, "n", mean_temp(), "min_temp", "max_temp")
 
 
+def _first_deliveries(landed: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Those of the landed paths that do not deliver a source file for a second time."""
+    source = F.regexp_replace("file", r"(/file_id=[^/]*)/[^/]*\z", "$1").alias("source")
+    delivery = F.regexp_extract("file", r"/part-\d+-([0-9a-f-]{36})[^/]*\z", 1).alias("delivery")
+    landed = landed.select("file", source, delivery, F.lit(True).alias("is_new"))
+    loaded = loaded.select("file", source, delivery, F.lit(False))
+    first = F.min_by("delivery", F.struct("is_new", "delivery")).alias("delivery")
+    chosen = landed.union(loaded).groupBy("source").agg(first)
+    return landed.join(chosen, ["source", "delivery"]).select("file")
+
+
 def refresh_monthly_summary(
     spark: SparkSession, input_path: str, output_path: str, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Merge the raw CSV files that no earlier run has loaded into the stored monthly summary.
 
-    Files are known by their path, so one that is offered again is not even opened. The table
-    ``loaded_files`` records which batch brought each file and how many lines it had.
+    A file is known by its path, or, if it comes in parts, by its sub-folder ``file_id=ID``. Only
+    the parts of its first delivery count, and one that is offered again is not even opened. The
+    table ``loaded_files`` records which batch brought each path.
     """
     summary = _summary_table(spark, output_path)
-    loaded_files = StoredTable(spark, f"{output_path}/loaded_files")
-
-    def load(lines: DataFrame, batch_id: int) -> None:
+    schema = "file string, batch_id bigint"
+    loaded_files = StoredTable(spark, f"{output_path}/loaded_files", schema)
+
+    def load(landed: DataFrame, batch_id: int) -> None:
+        accepted = _first_deliveries(landed, loaded_files.read())
+        # These are no more names than Spark has just listed to plan the batch.
+        paths = [row.file for row in accepted.collect()]
+        if not paths:
+            return
+        literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
+        lines = spark.read.text(literal_paths).toDF("line")
         readings = parse_reading_lines(lines).withColumn("month", padded_month(F.col("month")))
         summary.append(summarize(readings, *_SUMMARY_KEYS), batch_id)
-        files = lines.groupBy("file").agg(F.count("*").alias("n_lines"))
-        loaded_files.append(files.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        loaded_files.append(
+            accepted.selectExpr("file", f"bigint({batch_id}) AS batch_id"), batch_id
+        )
 
-    run_stream(watch_text(spark, input_path, pace), output_path, load, pace)
+    run_stream(watch_files(spark, input_path, pace), output_path, load, pace)
     return monthly_summary(spark, output_path)

@@ -32,8 +32,14 @@ def _watch(spark: SparkSession, pace: Pace) -> DataStreamReader:
 
 
 def watch_text(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
-    """``(file, line)`` of the text files that land anywhere under a folder."""
-    return _watch(spark, pace).text(path).selectExpr("_metadata.file_path AS file", "value AS line")
+    """Each ``line`` of the text files that land anywhere under a folder."""
+    return _watch(spark, pace).text(path).toDF("line")
+
+
+def watch_files(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
+    """The path, as ``file``, of each file that lands under a folder. None of them is opened."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return _watch(spark, pace).load(path, "binaryFile", schema).selectExpr("path AS file")
 
 
 def watch_table(spark: SparkSession, path: str, table: str, pace: Pace) -> DataFrame:

@@ -69,3 +69,17 @@ def executed_plan(result: DataFrame) -> str:
     """The physical plan as it was finally run."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def rows_shuffled(result: DataFrame) -> int:
+    """How many rows computing the result writes to shuffles."""
+
+    def below(step) -> int:
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        written, children = step.metrics().get("shuffleRecordsWritten"), step.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(i)) for i in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())

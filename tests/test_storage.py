@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallyworks.session import run_concurrently
 from tallyworks.sources.tables import read_table
 from tallyworks.storage.scratch import materialize, scratch_path, scratch_root, scratch_scope
-from tallyworks.storage.table import DistinctTable, MergedTable, StoredTable
+from tallyworks.storage.table import MergedTable, StoredTable
 from tallyworks.storage.text_output import write_lines, write_tsv
+from tallyworks.streaming.memory import DistinctTable
 from tests.helpers import assert_rows, write_text, written_lines
 
 
@@ -75,6 +76,16 @@ def test_a_replayed_batch_is_skipped(spark, tmp_path):
     assert_rows(table.read(), [(0,), (1,), (2,)])
 
 
+def test_a_process_clears_away_only_its_own_superseded_segments(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("tallyworks.storage.table._GRACE_UPDATES", 2)
+    inherited = tmp_path / "updates-00000000-00000000-ffffffffffff"
+    spark.range(9).write.parquet(str(inherited))
+    (inherited / "_COMMITTED").touch()
+    readers = [StoredTable(spark, str(tmp_path)).replace(spark.range(n)) for n in range(8)]
+    assert inherited.exists() and len(list(tmp_path.iterdir())) == 4
+    assert [reader.count() for reader in readers[-3:]] == [5, 6, 7]
+
+
 def test_a_distinct_table_holds_each_row_once_also_after_folding(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(StoredTable, "_SEGMENTS_BEFORE_FOLDING", 3)
     table = DistinctTable(spark, str(tmp_path), "id bigint, zone bigint", zone="zone")
