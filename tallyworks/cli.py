@@ -28,9 +28,12 @@ JOBS: tuple[Job, ...] = (
     text.initial_letters,
     text.text_statistics,
     text.word_index,
+    text.search_index,
+    text.next_word,
     records.state_count,
     records.top_state,
     records.state_index,
+    records.address_table,
     temperature.monthly_temperature,
     temperature.capital_max_last_listed,
     temperature.capital_max_all_listed,
@@ -94,10 +97,10 @@ def _argument(parameter: inspect.Parameter, parsed: argparse.Namespace) -> Any:
     return getattr(parsed, parameter.name)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyworks", description="Run one of the Spark jobs.")
+def build_parser(jobs: Sequence[Job] = JOBS, prog: str = "tallyworks") -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=prog, description="Run one of the Spark jobs.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__.replace("_", "-"),
@@ -118,9 +121,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    parser: argparse.ArgumentParser | None = None,
+) -> int:
     """Run the command in ``argv`` and return the exit status."""
-    parsed = build_parser().parse_args(argv)
+    parsed = (parser or build_parser()).parse_args(argv)
     arguments = {each.name: _argument(each, parsed) for each in _parameters(parsed.job)}
     session = spark or session_builder(f"tallyworks {parsed.job.__name__}").getOrCreate()
     try:

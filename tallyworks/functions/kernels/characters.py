@@ -4,16 +4,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _CHUNK = 1 << 20
 
 
 def count_characters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn batches of ``(group, text)``, the text as UTF-8 bytes, into ``(group, ch, n)``."""
+    """Turn batches of ``(group, text)``, the text as UTF-8 bytes, into ``(group, ch, n)``.
+
+    Line feeds keep the texts apart, so that broken bytes cannot join up, and are counted too.
+    """
     for batch in batches:
         grouped = pa.table(batch).group_by("group", use_threads=False).aggregate([("text", "list")])
-        for group, texts in zip(grouped["group"], grouped["text_list"]):
-            text = "".join(piece.decode("utf-8", "replace") for piece in texts.as_py())
+        joined = pc.binary_join(grouped["text_list"], pa.scalar(b"\n", batch["text"].type))
+        for group, encoded in zip(grouped["group"], joined):
+            text = encoded.as_py().decode("utf-8", "replace")
             for start in range(0, len(text), _CHUNK):
                 codes = np.frombuffer(text[start : start + _CHUNK].encode("utf-32-le"), "<u4")
                 counts = np.bincount(codes)

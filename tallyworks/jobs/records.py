@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.defaults import STATE_FIELD
-from tallyworks.operators import records
+from tallyworks.operators import addresses, records
 from tallyworks.sources.lines import read_lines
 from tallyworks.sources.tables import read_table
 from tallyworks.storage.table import StoredTable
@@ -36,3 +36,16 @@ def state_index(
     blocks = records.field_index(read_table(spark, record_lines_path), field)
     by_state = blocks.withColumnRenamed("key", "state").sortWithinPartitions("state")
     return StoredTable(spark, index_path).replace(by_state)
+
+
+def address_table(spark: SparkSession, record_lines_path: str, output_root: str) -> DataFrame:
+    """Build one record per id, with states checked against postcodes and missing ones filled in.
+
+    The input is a table of (file_id, line_no, line). Replaces the tables ``addresses`` and
+    ``quarantine``, which gets the lines without an id.
+    """
+    lines = read_table(spark, record_lines_path).select("file_id", "line_no", "line")
+    rejected = addresses.with_id(lines).where("id IS NULL").drop("id")
+    StoredTable(spark, f"{output_root}/quarantine").replace(rejected)
+    checked = addresses.check_states(addresses.latest_addresses(lines))
+    return StoredTable(spark, f"{output_root}/addresses").replace(checked)

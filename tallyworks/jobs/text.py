@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.defaults import EXACT_KEYWORDS, FOLDED_KEYWORDS
-from tallyworks.operators.text import bigrams, characters, counts, search
+from tallyworks.operators.text import bigrams, characters, counts, search, suggestions
 from tallyworks.sources.lines import read_lines
 from tallyworks.sources.tables import read_table
 from tallyworks.storage.table import StoredTable
-from tallyworks.storage.text_output import deliver_lines
+from tallyworks.storage.text_output import deliver_lines, write_lines
 
 
 def word_count(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
@@ -46,16 +46,16 @@ def text_statistics(
 ) -> DataFrame:
     """Report characters, case-blind keywords and the top bigrams into a new folder.
 
-    The lines are (report, term, n), and each report lists its commonest terms first. The three
-    counts scan the files side by side, which costs less than caching a large corpus.
+    The lines are (report, term, n), and each report lists its commonest terms first. Characters
+    and words are counted in two scans side by side, which costs less than caching a large corpus.
     """
     lines = read_lines(spark, input_path)
-    pairs = bigrams.top_bigrams(lines, k).select(F.concat_ws(" ", "w1", "w2"), "n")
+    kind = F.when(F.isnull("w2"), "keyword").otherwise("bigram")
+    words = bigrams.keywords_and_top_bigrams(lines, keywords, k)
     reports = (
         characters.char_count(lines)
         .select(F.lit("char"), "*")
-        .union(counts.keyword_count_folded(lines, keywords).select(F.lit("keyword"), "*"))
-        .union(pairs.select(F.lit("bigram"), "*"))
+        .union(words.select(kind, F.concat_ws(" ", "w1", "w2"), "n"))
         .toDF("report", "term", "n")
     )
     order = ["report", F.desc("n"), "term"]
@@ -70,3 +70,33 @@ def word_index(spark: SparkSession, book_lines_path: str, index_path: str) -> Da
     blocks = search.word_index(read_table(spark, book_lines_path))
     # Sorted files let a lookup skip most of the index by Parquet's statistics.
     return StoredTable(spark, index_path).replace(blocks.sortWithinPartitions("word"))
+
+
+def search_index(
+    spark: SparkSession, index_path: str, table_path: str, *, words: Sequence[str] = (
+        "whale", "ocean"
+    )
+) -> DataFrame:
+    """Replace a table with the lines that hold all the words, from a stored word index alone."""
+    found = search.lines_with_all(read_table(spark, index_path), words)
+    return StoredTable(spark, table_path).replace(found)
+
+
+def next_word(
+    spark: SparkSession,
+    book_lines_path: str,
+    output_root: str,
+    *,
+    k: int = 3,
+    train_percent: int = 70,
+) -> DataFrame:
+    """Learn next-word suggestions from the first part of every book, and test them on the rest.
+
+    Replaces the table ``suggestions`` and the one-line report ``hit_rate``.
+    """
+    tested, hit_rate = suggestions.next_words(read_table(spark, book_lines_path), k, train_percent)
+    rate = F.lit(hit_rate).cast("double").alias("hit_rate")
+    stored = StoredTable(spark, f"{output_root}/suggestions").replace(tested.select("*", rate))
+    report = spark.range(1).select(F.format_string("Hit rate: %s", rate).alias("line"))
+    write_lines(report, f"{output_root}/hit_rate", replace=True)
+    return stored

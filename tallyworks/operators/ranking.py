@@ -50,5 +50,22 @@ def with_running_totals(
 
 
 def with_position(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    """Number all rows from 1 without gaps, in ``position``."""
-    return with_running_totals(rows, order_by, position=F.lit(1))
+    """Number all rows from 1 without gaps, in ``position``.
+
+    Each sorted range numbers its own rows as it is written, so they are shuffled only once.
+    """
+    ranged = materialize(
+        rows.repartitionByRange(*order_by)
+        .sortWithinPartitions(*order_by)
+        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+    )
+    # One row per shuffle partition, which bounds both this window and the broadcast.
+    shifts = (
+        ranged.groupBy("_range")
+        .agg(F.count("*").alias("n"), F.max("_id").alias("last"))
+        .select(
+            "_range", (F.sum("n").over(Window.orderBy("_range")) - F.col("last")).alias("_shift")
+        )
+    )
+    position = (F.col("_id") + F.col("_shift")).alias("position")
+    return ranged.join(F.broadcast(shifts), "_range").select(*rows.columns, position)

@@ -1,6 +1,7 @@
 """Pairs of neighbouring words. A pair crosses punctuation but never a line."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,22 @@ def top_bigrams(lines: DataFrame, k: int = 20) -> DataFrame:
     return bigram_count(lines).orderBy(F.desc("n"), "w1", "w2").limit(k)
 
 
+def keywords_and_top_bigrams(lines: DataFrame, keywords: Sequence[str], k: int = 20) -> DataFrame:
+    """The ``top_bigrams`` and, with a null ``w2``, the case-blind keyword counts, in one pass."""
+    is_keyword, is_pair = F.col("w1").isin([word.lower() for word in keywords]), F.isnotnull("w2")
+    also_alone = F.when(is_keyword & is_pair, F.array("w2", F.lit(None))).otherwise(F.array("w2"))
+    counts = (
+        word_occurrences(lines)
+        .where(is_keyword | is_pair)
+        .select("w1", F.explode(also_alone).alias("w2"))
+        .groupBy("w1", "w2")
+        .agg(F.count("*").alias("n"))
+        .withColumn("is_pair", is_pair)
+    )
+    ranked = top_per_group(counts, ["is_pair"], [F.desc("n"), "w1", "w2"], max(k, len(keywords)))
+    return ranked.where(~is_pair | (F.col("position") <= k)).select("w1", "w2", "n")
+
+
 def top_bigrams_per_book(book_lines: DataFrame, k: int = 20) -> DataFrame:
     """``(book_id, position, w1, w2, n)``: the ``k`` most frequent pairs of every book."""
     counts = bigram_count(book_lines, "book_id")

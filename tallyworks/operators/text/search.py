@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.defaults import FOLDED_KEYWORDS
 from tallyworks.functions import tokens
+from tallyworks.operators.joins import broadcast_if_small, fixed_width_bytes
 from tallyworks.operators.postings import BLOCK_LINES, line_block, posting_blocks
+from tallyworks.operators.ranking import with_position
+from tallyworks.storage.scratch import materialize
 
 
 def word_index(book_lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -31,43 +34,36 @@ def lines_with_all(index: DataFrame, words: Sequence[str]) -> DataFrame:
     )
 
 
-def _neighbours(order: WindowSpec, width: int) -> dict[str, Column]:
-    steps = range(1, width + 1)
-    return {
-        "text_before": F.concat_ws(" ", *(F.lag("line", n).over(order) for n in reversed(steps))),
-        "text_after": F.concat_ws(" ", *(F.lead("line", n).over(order) for n in steps)),
-    }
+def _with_neighbouring_lines(lines: DataFrame, is_wanted: Column, width: int) -> DataFrame:
+    """The wanted lines, each with the ``width`` lines of its book before and after it.
 
-
-def _with_neighbouring_lines(lines: DataFrame, width: int, block_lines: int) -> DataFrame:
-    """Add the ``width`` lines before and after each line of a book, without sorting whole books.
-
-    Most lines find their neighbours in their own block. Those within ``width`` of a block's end
-    find them in a second, far smaller pass over the first and last ``2 * width`` of each block.
+    Lines are numbered without gaps in parallel ranges, and a wanted line fetches its neighbours by
+    number. No task sees a whole book, however its own line numbers are spaced.
     """
-    in_block = Window.partitionBy("book_id", line_block(block_lines)).orderBy("line_no")
-    in_book = Window.partitionBy("book_id").orderBy("line_no")
 
-    def within_of_end(distance: int) -> Column:
-        before, after = F.lag("line_no", distance), F.lead("line_no", distance)
-        return before.over(in_block).isNull() | after.over(in_block).isNull()
+    def joined(is_part: Column) -> Column:
+        parts = F.collect_list(F.when(is_part, F.struct("step", "line")))
+        return F.concat_ws(" ", F.sort_array(parts)["line"])
 
-    placed = lines.withColumns(
-        {
-            "at_end": within_of_end(width),
-            "near_end": within_of_end(2 * width),
-            **_neighbours(in_block, width),
-        }
+    numbered, step = with_position(lines, ["book_id", "line_no"]), F.col("step")
+    wanted = materialize(numbered.where(is_wanted).select("book_id", "line_no", "position"))
+    requests = wanted.withColumn("step", F.explode(F.sequence(F.lit(-width), F.lit(width))))
+    requests = requests.withColumn("position", F.col("position") + step)
+    n_bytes = fixed_width_bytes(wanted.count() * (2 * width + 1), len(requests.columns))
+    return (
+        numbered.drop("line_no")
+        .join(broadcast_if_small(requests, n_bytes), ["book_id", "position"])
+        .groupBy("book_id", "line_no")
+        .agg(
+            joined(step < 0).alias("text_before"),
+            joined(step == 0).alias("line"),
+            joined(step > 0).alias("text_after"),
+        )
     )
-    ends = placed.where("near_end").withColumns(_neighbours(in_book, width)).where("at_end")
-    return placed.where(~F.col("at_end")).unionByName(ends)
 
 
 def concordance(
-    book_lines: DataFrame,
-    words: Sequence[str] = FOLDED_KEYWORDS,
-    width: int = 5,
-    block_lines: int = BLOCK_LINES,
+    book_lines: DataFrame, words: Sequence[str] = FOLDED_KEYWORDS, width: int = 5
 ) -> DataFrame:
     """Every occurrence of the keywords, with up to ``width`` words on either side.
 
@@ -78,8 +74,7 @@ def concordance(
     # Among lines that have a word, ``width`` neighbouring lines are sure to hold enough words.
     worded = book_lines.select("book_id", "line_no", "line").where(tokens.has_words(line))
     candidates = (
-        _with_neighbouring_lines(worded, width, block_lines)
-        .where(tokens.may_hold_any(line, keywords))
+        _with_neighbouring_lines(worded, tokens.may_hold_any(line, keywords), width)
         .select(
             "book_id",
             "line_no",

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.jobs import ingest
-from tallyworks.operators.ratings import activity, baselines, graph, selection, similarity
+from tallyworks.operators.ratings import (
+    activity,
+    associations,
+    baselines,
+    graph,
+    selection,
+    similarity,
+)
 from tallyworks.plans.running import as_files, new_output, run_as_stream, run_on_files
 from tallyworks.sources import ratings
 from tallyworks.sources.tables import load_table, table_path
@@ -54,6 +61,11 @@ def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.item_similarity(_ratings(spark, data_dir))
 
 
+def item_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules from the sets of items that many users like together."""
+    return associations.association_rules(_ratings(spark, data_dir))
+
+
 def rating_dense_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users and items that have ten links among one another."""
     return graph.dense_core(_ratings(spark, data_dir))

@@ -54,3 +54,8 @@ def stream_state_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts and leaders after the records have arrived in several batches."""
     text = _records(spark, data_dir).select("line")
     return run_as_stream(streams.stream_state_leaders, text, file_format="text")
+
+
+def address_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One address per id, with its state checked against its postcode."""
+    return jobs.address_table(spark, table_path(data_dir, "record_lines"), new_output(spark))

@@ -1,6 +1,6 @@
 """What the record queries return, in DuckDB's SQL."""
 
-from tallyworks.plans.common_sql import trimmed
+from tallyworks.plans.common_sql import csv_fields, csv_value, trimmed, whole_number
 
 _FIELDS = f"""(
     SELECT file_id, line_no, field_index, {trimmed("field")} AS value FROM (
@@ -37,3 +37,27 @@ STATE_RECORD_INDEX = f"""
 SELECT state, file_id, count(*) AS n, list(line_no ORDER BY line_no) AS line_nos
 FROM {_STATES} GROUP BY state, file_id
 """
+
+_ADDRESS_FIELDS = ", ".join(
+    f"nullif({csv_value(f'f[{place}]')}, '') AS {name}"
+    for place, name in enumerate(("name", "town", "raw_state", "postcode", "street"), start=2)
+)
+
+ADDRESS_TABLE_JOB = f"""
+WITH latest AS (
+    SELECT {whole_number(csv_value("f[1]"))} AS id, {_ADDRESS_FIELDS}
+    FROM (SELECT *, {csv_fields("line")} AS f FROM record_lines) WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_id DESC, line_no DESC) = 1
+), usual_states AS (
+    SELECT postcode, first(raw_state ORDER BY n DESC, raw_state) AS usual
+    FROM (SELECT postcode, raw_state, count(*) AS n FROM latest GROUP BY ALL)
+    WHERE raw_state IS NOT NULL GROUP BY postcode
+)
+SELECT * EXCLUDE (usual, status),
+       if(status IN ('filled', 'agrees'), usual, raw_state) AS state, status
+FROM (
+    SELECT latest.*, usual,
+           CASE WHEN usual IS NULL THEN 'unchecked' WHEN raw_state IS NULL THEN 'filled'
+                WHEN lower(raw_state) = lower(usual) THEN 'agrees' ELSE 'conflict' END AS status
+    FROM latest LEFT JOIN usual_states USING (postcode))
+"""

@@ -1,10 +1,10 @@
-"""Queries over ``book_lines`` and ``documents``."""
+"""Queries over ``book_lines``, ``searches`` and ``documents``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.jobs import text as jobs
 from tallyworks.operators.postings import whole_postings
-from tallyworks.operators.text import bigrams, characters, counts, search, vocabulary
+from tallyworks.operators.text import bigrams, characters, counts, relevance, search, vocabulary
 from tallyworks.plans.running import as_files, new_output, run_as_stream, run_on_files
 from tallyworks.sources import lines
 from tallyworks.sources.tables import load_table, table_path
@@ -103,8 +103,19 @@ def word_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that hold both "whale" and "ocean", looked up in the stored word index."""
-    index = jobs.word_index(spark, table_path(data_dir, "book_lines"), new_output(spark))
-    return search.lines_with_all(index, ["whale", "ocean"])
+    index_path = new_output(spark)
+    jobs.word_index(spark, table_path(data_dir, "book_lines"), index_path)
+    return jobs.search_index(spark, index_path, new_output(spark))
+
+
+def rank_books_by_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most relevant books for every saved search, by BM25."""
+    return relevance.rank_books(_books(spark, data_dir), load_table(spark, data_dir, "searches"))
+
+
+def next_word_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-word suggestions from the first 70% of every book, and their hits in the rest."""
+    return jobs.next_word(spark, table_path(data_dir, "book_lines"), new_output(spark))
 
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,3 +141,44 @@ SELECT 'char' AS report, ch AS term, n FROM ({CHAR_COUNT})
 UNION ALL SELECT 'keyword', word, n FROM ({KEYWORD_COUNT_FOLDED})
 UNION ALL SELECT 'bigram', w1 || ' ' || w2, n FROM ({TOP_BIGRAMS})
 """
+
+NEXT_WORD_JOB = f"""
+WITH lines AS (
+    SELECT {_WORDS} AS w, row_number() OVER (PARTITION BY book_id ORDER BY line_no)
+           <= 7 * count(*) OVER (PARTITION BY book_id) // 10 AS is_train
+    FROM book_lines
+), pairs AS (
+    SELECT w[i] AS word, w[i + 1] AS next_word, count(*) FILTER (is_train) AS n_train,
+           count(*) FILTER (NOT is_train) AS n_hits
+    FROM (SELECT *, unnest(range(1, len(w))) AS i FROM lines) GROUP BY ALL
+), suggested AS (
+    SELECT word,
+           (row_number() OVER (PARTITION BY word ORDER BY n_train DESC, next_word))::INT
+               AS position,
+           next_word, n_train, n_hits, (sum(n_hits) OVER (PARTITION BY word))::BIGINT AS n_test
+    FROM pairs QUALIFY position <= 3 AND n_train > 0
+)
+SELECT *, sum(n_hits) OVER () / (SELECT nullif(sum(n_hits), 0) FROM pairs) AS hit_rate
+FROM suggested
+"""
+
+RANK_BOOKS_BY_RELEVANCE = f"""
+WITH books AS (
+    SELECT book_id, length / avg(length) OVER () AS size, count(*) OVER () AS n_books
+    FROM (SELECT book_id, sum(len({_WORDS})) AS length FROM book_lines GROUP BY 1)
+), counts AS (
+    SELECT book_id, word, count(*) AS n, count(*) OVER (PARTITION BY word) AS n_with
+    FROM (SELECT book_id, unnest({_WORDS}) AS word FROM book_lines) GROUP BY book_id, word
+), asked AS (
+    SELECT DISTINCT search_id, unnest({_WORDS}) AS word
+    FROM (SELECT search_id, terms AS line FROM searches)
+), scores AS (
+    SELECT search_id, book_id, count(*)::INT AS n_matched,
+           sum(ln(1 + (n_books - n_with + 0.5) / (n_with + 0.5))
+               * 2.2 * n / (n + 1.2 * (0.25 + 0.75 * size))) AS score
+    FROM asked JOIN counts USING (word) JOIN books USING (book_id) GROUP BY ALL
+)
+SELECT search_id, (row_number() OVER best_first)::INT AS position, book_id, n_matched, score
+FROM scores WINDOW best_first AS (PARTITION BY search_id ORDER BY round(score, 12) DESC, book_id)
+QUALIFY position <= 10
+"""

@@ -10,6 +10,7 @@ _FILE_LINES = "file_id bigint, line_no bigint, line string"
 SCHEMAS = {
     "book_lines": "book_id bigint, line_no bigint, line string",
     "documents": "doc_id bigint, text string, lang string",
+    "searches": "search_id bigint, mode string, terms string",
     "record_lines": _FILE_LINES,
     "readings": (
         "region string, country string, state string, city string,"

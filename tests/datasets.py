@@ -202,6 +202,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
             (n, rng.choice([text, text, None]), rng.choice(["en", "EN", "", None]))
             for n, text in enumerate(prose)
         ],
+        "searches": [
+            (n, "all", terms) for n, terms in enumerate([None, "", "?", "DEATH death", *prose[:40]])
+        ],
         "record_lines": _numbered(rng, _records(rng)),
         "readings": _readings(rng),
         "reading_lines": _numbered(rng, _reading_lines(rng)),

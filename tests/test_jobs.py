@@ -248,3 +248,28 @@ def test_any_named_query_can_be_run_and_shown(spark, run, sample_dir, out, capsy
     assert "avg_temp" in capsys.readouterr().out
     assert read_table(spark, str(out)).count() == 10
     assert run("run-query", "coldest_cities", sample_dir, out) == 1
+
+
+def test_addresses_are_checked_and_rejected_lines_kept_on_every_run(spark, tmp_path):
+    lines = ["id,name", "", "1,Old,,ZZ,9", '+1,"Ann, A",Ely,Né,9,High St,x', "2,,,NÉ,9", "3,,,Né,9"]
+    lines += ["4,,,,9", "5,,,Sé,9", "6,,,Sé", f"{2**63},,,Sé,9"]
+    path = write_parquet(tmp_path / "in", "record_lines", [(0, *line) for line in enumerate(lines)])
+    for _ in range(2):
+        assert cli.main(["address-table", path, str(tmp_path / "out")], spark) == 0
+    addresses = read_table(spark, str(tmp_path / "out" / "addresses"))
+    assert addresses.where("id = 1").first()[1:6] == ("Ann, A", "Ely", "Né", "9", "High St")
+    expected = [(n, "Né", "agrees") for n in (1, 2, 3)]
+    expected += [(4, "Né", "filled"), (5, "Sé", "conflict"), (6, "Sé", "unchecked")]
+    assert_rows(addresses.select("id", "state", "status"), expected)
+    rejected = read_table(spark, str(tmp_path / "out" / "quarantine"))
+    assert_rows(rejected, [(0, n, lines[n]) for n in (0, 1, 9)])
+
+
+def test_next_words_are_learnt_from_the_first_lines_only(spark, tmp_path):
+    rows = [(1, 5, "a b a c"), (1, 70, "a b"), (1, 900, "a b z a d")]
+    path = write_parquet(tmp_path / "in", "book_lines", rows)
+    for _ in range(2):
+        assert cli.main(["next-word", path, str(tmp_path / "out"), "--k", "1"], spark) == 0
+    suggestions = read_table(spark, str(tmp_path / "out" / "suggestions"))
+    assert_rows(suggestions, [("a", 1, "b", 2, 1, 2, 0.25), ("b", 1, "a", 1, 0, 1, 0.25)])
+    assert written_lines(tmp_path / "out" / "hit_rate") == ["Hit rate: 0.25"]
