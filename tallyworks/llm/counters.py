@@ -50,7 +50,7 @@ def count_cells(
             yield pa.record_batch(_packed(shard, counts[shard]))
 
     team = (F.spark_partition_id() / _TASKS_PER_MERGE).cast("int")
-    parts = texts.select("text").transform(map_batches, count, _SCHEMA).withColumn("team", team)
+    parts = map_batches(texts.select("text"), count, _SCHEMA).withColumn("team", team)
     for keys in (["shard", "team"], ["shard"]):
         parts = parts.groupBy(keys).applyInArrow(_merge, _SCHEMA)
     totals = np.zeros((n_shards, _SHARD_CELLS), np.float32)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallyworks.llm.kernels.texts import (
-    BETWEEN_SPACES,
+    AS_WRITTEN,
     distinct,
     find_words,
     hash_strings,
@@ -28,7 +28,7 @@ _REPEAT_WINDOWS = (1, 3)
 
 def shape_features(texts: pa.Array) -> np.ndarray:
     """A row for each text: shares of kinds of words and of repetition, and measures of length."""
-    words = find_words(texts, BETWEEN_SPACES)
+    words = find_words(texts, AS_WRITTEN)
     owners, n_words = words.owners(), np.diff(words.bounds)
 
     def per_word(values: np.ndarray) -> np.ndarray:

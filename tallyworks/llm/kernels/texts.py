@@ -13,14 +13,10 @@ import pyarrow.compute as pc
 SPACE = ord(" ")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-
-def _alphabet(separators: bytes) -> bytes:
-    """A translation of bytes that lower-cases A to Z and turns the separators into spaces."""
-    return bytes.maketrans(separators, b" " * len(separators)).lower()
-
-
-BETWEEN_SPACES = _alphabet(string.whitespace.encode())
-ALPHANUMERIC = _alphabet(bytes(code for code in range(128) if not chr(code).isalnum()))
+# An alphabet is a translation of bytes that turns whatever separates words into spaces.
+AS_WRITTEN = bytes(SPACE if chr(code) in string.whitespace else code for code in range(256))
+BETWEEN_SPACES = AS_WRITTEN.lower()
+ALPHANUMERIC = bytes(c if c > 127 or chr(c).isalnum() else SPACE for c in range(256)).lower()
 
 
 class Words(NamedTuple):

@@ -15,6 +15,10 @@ def with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(unique, fixed_width_bytes(known.count(), 2)), "doc_id")
 
 
+def with_draw(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("draw", F.xxhash64("doc_id", "text"))
+
+
 def bounded_sample(rows: DataFrame, size: Column, limit: int) -> DataFrame:
     """The rows with the lowest hashes in ``draw``, as long as their sizes fit in the limit."""
     counted = with_running_totals(materialize(rows), ["draw"], size_so_far=size)

@@ -35,7 +35,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
             words = find_words(chunk["text"], BETWEEN_SPACES)
             yield pa.record_batch({"word": words.vocabulary, "n": np.bincount(words.codes)})
 
-    partial = texts.select("text").transform(map_batches, count, "word string, n bigint")
+    partial = map_batches(texts.select("text"), count, "word string, n bigint")
     return partial.groupBy("word").agg(F.sum("n").alias("n"))
 
 
@@ -79,8 +79,9 @@ def _scored(texts: DataFrame, frequent: pa.Table, codes: np.ndarray, slot_bits:
             columns["nats"] = context_mixing.code_lengths(chunk["text"], codes, *bit_tables)
             yield pa.record_batch(columns | _frequent_word_scores(chunk["text"], word_table))
 
-    scored = texts.withColumn("n_bytes", F.octet_length("text") + 1).transform(
-        map_batches, score,
+    scored = map_batches(
+        texts.withColumn("n_bytes", F.octet_length("text") + 1),
+        score,
         "doc_id bigint, held_out boolean, n_bytes int, nats double,"
         " n_words bigint, log_counts double, rare_words array<string>",
     )

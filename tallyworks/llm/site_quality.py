@@ -21,7 +21,7 @@ from tallyworks.llm.batches import map_batches
 from tallyworks.llm.columns import whole_text
 from tallyworks.llm.kernels.text_shape import shape_features
 from tallyworks.llm.kernels.texts import chunks
-from tallyworks.llm.labels import bounded_sample, with_labels
+from tallyworks.llm.labels import bounded_sample, with_draw, with_labels
 from tallyworks.operators.joins import broadcast_if_small
 from tallyworks.storage.scratch import materialize
 
@@ -62,9 +62,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 500_000) -
             yield chunk.select(["label", "draw"]).append_column("features", features)
 
     examples = with_labels(docs.select("doc_id", whole_text()), labels)
-    described = examples.withColumn("draw", F.xxhash64("doc_id", "text")).transform(
-        map_batches, describe, "label int, draw bigint, features array<double>"
-    )
+    schema = "label int, draw bigint, features array<double>"
+    described = map_batches(with_draw(examples), describe, schema)
     sample = bounded_sample(described, F.lit(1), max_rows)
     n_rows, n_good = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if n_good in (0, n_rows):
@@ -174,11 +173,15 @@ def site_posteriors(scored: DataFrame) -> DataFrame:
         broadcast_if_small(hosts), "host", "left"
     )
 
-    def shrunk(total: Column, n: Column, prior: Column, strength: float) -> Column:
+    def shrunk(total: Column, n: Column, prior: Column, strength: Column | float) -> Column:
         return F.coalesce((total + strength * prior) / (n + strength), prior)
 
     host_rate = shrunk(F.col("host_sum") - own, F.col("host_n") - 1, F.lit(rate), host_strength)
-    path_rate = shrunk(F.col("sum") - own, F.col("n") - 1, F.col("host_rate"), path_strength)
+    # A path's prior rests on the host's other paths, and is the weaker the less those tell.
+    n_elsewhere = F.col("host_n") - F.col("n")
+    elsewhere = shrunk(F.col("host_sum") - F.col("sum"), n_elsewhere, F.lit(rate), host_strength)
+    strength = 1 / (1 / (host_strength + n_elsewhere) + 1 / path_strength)
+    path_rate = shrunk(F.col("sum") - own, F.col("n") - 1, elsewhere, strength)
     evidence = _logit(own) - math.log(rate / (1 - rate))
     return (
         rows.withColumn("host_rate", host_rate)

@@ -17,7 +17,7 @@ from tallyworks.llm.batches import map_batches
 from tallyworks.llm.columns import whole_text
 from tallyworks.llm.kernels import noisy_or
 from tallyworks.llm.kernels.texts import chunks
-from tallyworks.llm.labels import bounded_sample, with_labels
+from tallyworks.llm.labels import bounded_sample, with_draw, with_labels
 
 
 @dataclass(frozen=True)
@@ -72,9 +72,7 @@ def _bags(examples: DataFrame, features: np.ndarray) -> DataFrame:
             )
 
     schema = "label int, draw bigint, n_sentences bigint, features array<array<bigint>>"
-    return examples.withColumn("draw", F.xxhash64("doc_id", "text")).transform(
-        map_batches, describe, schema
-    )
+    return map_batches(with_draw(examples), describe, schema)
 
 
 def train_toxicity(
@@ -131,8 +129,8 @@ def score_toxicity(
                 {"doc_id": chunk["doc_id"], "score": scores, "offending": offending}
             )
 
-    scored = docs.select(F.col("doc_id").cast("bigint"), whole_text()).transform(
-        map_batches,
+    scored = map_batches(
+        docs.select(F.col("doc_id").cast("bigint"), whole_text()),
         score,
         "doc_id bigint, score double,"
         " offending array<struct<start: bigint, end: bigint, score: double>>",

@@ -227,6 +227,5 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
     n_tasks = min(max(manifest.count(), 1), _MAX_SHARDS)
-    return manifest.repartitionByRange(n_tasks, "file").transform(
-        map_batches, read, from_arrow_schema(_RECORD)
-    )
+    by_file = manifest.repartitionByRange(n_tasks, "file")
+    return map_batches(by_file, read, from_arrow_schema(_RECORD))
