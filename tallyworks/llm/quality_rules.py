@@ -6,6 +6,7 @@ built-in expressions are used, and texts are judged where they are read.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,20 +77,29 @@ def _shares(counts: Column, total: Column) -> Column:
     return bind(counts.cast("array<bigint>"), lambda each: bind(total, lambda n: divide(each, n)))
 
 
-def _char_shares(text: Column, free_digits: int = 0) -> Column:
-    def class_counts(rest: Column) -> Column:
-        counts = [F.length(rest) - F.length(F.regexp_replace(rest, c, "")) for c in _CHAR_CLASSES]
-        blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
-        plain_letters = F.octet_length(text) - F.octet_length(rest) - blanks
-        return F.array(counts[0] + plain_letters, counts[1] + blanks, *counts[2:])
+def _unusual_characters(text: Column) -> Column:
+    """The small part of a text that the slow Unicode classes have to look at."""
+    return F.regexp_replace(text, "[a-z .,]+", "")
+
+
+def _char_shares(text: Column, unusual: Column, free_digits: int = 0) -> Column:
+    def occurrences(character: str) -> Column:
+        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+    def class_counts(usual: Column) -> Column:
+        small, spaces, capitals, marks, digits = (
+            F.length(unusual) - F.length(F.regexp_replace(unusual, c, "")) for c in _CHAR_CLASSES
+        )
+        plain_letters = F.octet_length(text) - F.octet_length(unusual) - usual[0] - usual[1]
+        return F.array(small + plain_letters, spaces + usual[0], capitals, marks + usual[1], digits)
 
     def shares(counts: Column) -> Column:
         *others, digits = (counts[i] for i in range(len(_CHAR_CLASSES)))
         overlooked = F.least(digits, F.lit(free_digits))
         return _shares(F.array(*others, digits - overlooked), F.length(text) - overlooked)
 
-    # The slow Unicode classes only have to look at what is neither a to z nor a blank.
-    return bind(bind(F.regexp_replace(text, "[a-z ]+", ""), class_counts), shares)
+    blanks_and_marks = F.array(occurrences(" "), occurrences(".") + occurrences(","))
+    return bind(bind(blanks_and_marks, class_counts), shares)
 
 
 def _word_shares(words: Column, common: Column) -> Column:
@@ -116,8 +126,8 @@ def _duplicate_lines(text: Column) -> Column:
     return bind(lines, lambda each: F.size(each) - F.size(F.array_distinct(each)))
 
 
-def _may_repeat(words: Column) -> Column:
-    """Whether two windows have the same hash. Most texts are cleared by this cheaper test."""
+def _suspect_windows(words: Column) -> Column:
+    """The starts of the windows that share a hash. Only they have to be compared as text."""
 
     def window_hashes(hashes: Column) -> Column:
         def combine(first: Column, start: Column) -> Column:
@@ -125,9 +135,20 @@ def _may_repeat(words: Column) -> Column:
 
         return F.transform(F.slice(hashes, 1, n_windows), combine)
 
+    def with_twins(keys: Column) -> Column:
+        def has_twin(key: Column, i: Column) -> Column:
+            beside = (F.shiftright(F.get(keys, i + step), 32) for step in (-1, 1))
+            return F.shiftright(key, 32).isin(*beside)
+
+        return F.transform(F.filter(keys, has_twin), lambda k: k.bitwiseAND(2**31 - 1).cast("int"))
+
+    def suspects(hashes: Column) -> Column:
+        keys = F.transform(hashes, lambda hashed, start: F.shiftleft(hashed, 32) + start)
+        are_all_different = F.size(F.array_distinct(hashes)) == n_windows
+        return F.when(are_all_different, F.array()).otherwise(bind(F.sort_array(keys), with_twins))
+
     n_windows = F.greatest(F.size(words) - _REPEAT_WINDOW + 1, F.lit(0))
-    windows = bind(F.transform(words, F.crc32), window_hashes)
-    return F.size(F.array_distinct(windows)) < n_windows
+    return bind(bind(F.transform(words, F.crc32), window_hashes), suspects)
 
 
 def _repeated_words(words: Column) -> Column:
@@ -147,24 +168,26 @@ def _repeated_words(words: Column) -> Column:
         steps = F.transform(starts, lambda start, i: start - F.get(starts, i - 1))
         return array_sum(F.transform(steps, lambda step: F.least(step, F.lit(_REPEAT_WINDOW))))
 
-    entries = F.transform(F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW), entry)
-    exact = bind(bind(F.sort_array(entries), repeated_starts), covered)
-    return F.when(_may_repeat(words), exact).otherwise(0)
+    entries = F.sort_array(F.transform(_suspect_windows(words), entry))
+    return bind(bind(entries, repeated_starts), covered)
 
 
-def language_references(docs: DataFrame, n_common: int = 20, min_docs: int = 10) -> DataFrame:
+def language_references(
+    docs: DataFrame, n_common: int = 20, max_letters: int = 6, min_docs: int = 10
+) -> DataFrame:
     """``(lang, char_shares, common_words, word_shares)``, learnt from all of the documents.
 
     Character shares are medians over documents, so junk does not pull them along. A language with
     fewer than ``min_docs`` non-empty texts gets no row. The row with a null ``lang`` holds the
-    character shares of the whole corpus. Common words consist of letters only, and equally
-    common ones rank alphabetically.
+    character shares of the whole corpus. Common words consist of up to ``max_letters`` letters, as
+    function words do, and equally common ones rank alphabetically.
     """
-    texts = docs.select("lang", "text").where(F.col("text") != "")
+    text, word = F.col("text"), F.col("word")
+    texts = docs.where(text != "").select("lang", whole_text())
     # Rounding bounds the values that an exact median has to hold.
     medians = (F.median(F.round(F.col("shares")[i], 3)) for i in range(len(_CHAR_CLASSES) + 1))
     characters = (
-        with_computed(texts, shares=_char_shares(F.col("text")))
+        with_computed(texts, shares=bind(_unusual_characters(text), partial(_char_shares, text)))
         .rollup("lang")
         .agg(
             F.array(*medians).alias("mid"), F.count("*").alias("n"), F.grouping("lang").alias("all")
@@ -176,11 +199,11 @@ def language_references(docs: DataFrame, n_common: int = 20, min_docs: int = 10)
     )
     counts = (
         texts.where(F.col("lang").isNotNull())
-        .select("lang", F.explode(split_words(F.col("text"))).alias("word"))
-        .groupBy("lang", "word")
+        .select("lang", F.explode(split_words(text)).alias("word"))
+        .groupBy("lang", F.when(F.length(word) <= max_letters, word).otherwise("").alias("word"))
         .agg(F.count("*").alias("n"))
     )
-    is_alphabetic = F.col("word").rlike(_ALPHABETIC)
+    is_alphabetic = word.rlike(_ALPHABETIC)
     words = (
         top_per_group(counts, ["lang"], [is_alphabetic.desc(), F.desc("n"), "word"], n_common)
         .where(is_alphabetic)
@@ -208,16 +231,17 @@ def _judged(docs: DataFrame, references: DataFrame | None, limits: QualityLimits
     text, words = F.col("text"), F.col("words")
     rows = docs.select(whole_row(), "lang", whole_text())
     rows = rows.join(broadcast_if_small(references), "lang", "left")
-    rows = with_computed(rows, words=split_words(text))
+    rows = with_computed(rows, words=split_words(text), unusual=_unusual_characters(text))
     rows = with_computed(
         rows,
         n_words=F.size(words).cast("bigint"),
         word_chars=F.length(F.concat_ws("", words)).cast("bigint"),
-        n_symbols=F.regexp_count(text, F.lit(_SYMBOL)).cast("bigint"),
+        n_symbols=F.regexp_count("unusual", F.lit(_SYMBOL)).cast("bigint"),
         n_dup_lines=_duplicate_lines(text).cast("bigint"),
         n_repeat_words=_repeated_words(words),
         char_distance=jensen_shannon_distance(
-            _char_shares(text, limits.free_digits), F.coalesce("char_shares", fallback)
+            _char_shares(text, F.col("unusual"), limits.free_digits),
+            F.coalesce("char_shares", fallback),
         ),
         word_distance=jensen_shannon_distance(
             _word_shares(words, F.col("common_words")), F.col("word_shares")
