@@ -59,6 +59,8 @@ def _lookup(rows: DataFrame, n_columns: int | None = None) -> DataFrame:
 
 def _profiles(texts: DataFrame, size: int, percent: int, sketch_bits: int) -> DataFrame:
     """One row per input row, numbered in ``node``."""
+    if size < 1 or not 0 < percent <= 100:
+        raise ValueError("shingles need at least one word, and min_percent must be from 1 to 100")
 
     def cells_of(shingles: np.ndarray) -> np.ndarray:
         return (shingles >> 16).view(np.int64) & ((1 << sketch_bits) - 1)
@@ -244,8 +246,6 @@ def _merges(texts: DataFrame, sets: DataFrame, size: int, percent: int) -> Itera
 
 def _labelled(docs: DataFrame, size: int, percent: int, sketch_bits: int) -> DataFrame:
     """``(doc_id, text_hash, n, first, group_size)`` per row, with the lowest key as ``first``."""
-    if size < 1 or not 0 < percent <= 100:
-        raise ValueError("shingles need at least one word, and min_percent must be from 1 to 100")
     result_path = scratch_path(docs.sparkSession, "groups")
     texts = docs.select(F.col("doc_id").cast("bigint"), text_hash(), whole_text())
     with scratch_scope():
@@ -280,6 +280,30 @@ def similar_groups(
     )
 
 
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, sketch_bits: int = 22
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different shingle sets, and which documents have which set.
+
+    The links are ``(doc_id, other_id)``, each once, with a set named by its smallest id. The
+    members are ``(doc_id, set_id)`` for each row with words. Links can grow with the square of a
+    group, so use ``similar_groups`` if the groups are all that matters.
+    """
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_hash(), whole_text())
+    profiles = _profiles(texts, shingle_words, min_percent, sketch_bits).where("n > 0")
+    copies = _lookup(_copies(profiles))
+    sets = profiles.join(copies, "node", "left_anti")
+    members = _open_members(_bucket_members(sets, min_percent)).withColumn("leads", F.lit(False))
+    candidates = materialize(_candidates(members, min_percent, leads_only=False))
+    links = materialize(_verified(candidates, texts, sets, shingle_words, min_percent))
+    rows = relabel(profiles.select("doc_id", "node"), "node", copies)
+    names = materialize(rows.groupBy("node").agg(F.min("doc_id").alias("set_id")))
+    named = links.join(names.toDF("a", "a_id"), "a").join(names.toDF("b", "b_id"), "b")
+    ends = F.array_sort(F.array("a_id", "b_id"))
+    pairs = named.select(ends[0].alias("doc_id"), ends[1].alias("other_id"))
+    return pairs, rows.join(names, "node").drop("node")
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, sketch_bits: int = 22
 ) -> DataFrame:

@@ -12,13 +12,13 @@ from tests.helpers import assert_rows
 from tests.llm.corpora import documents, edited, folded, odd_rows, prose, words_of
 
 
+def shingles_of(text: str | None, size: int) -> frozenset:
+    words = words_of(folded(text))
+    return frozenset(zip(*(words[i:] for i in range(min(size, len(words))))))
+
+
 def by_all_pairs(rows: list[tuple], size: int, percent: int) -> list[tuple]:
-    sets = []
-    for _, text in rows:
-        words = words_of(folded(text))
-        sets.append(
-            {tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, 1))} - {()}
-        )
+    sets = [shingles_of(text, size) for _, text in rows]
     groups = list(range(len(rows)))
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         if groups[i] != groups[j] and a and 100 * len(a & b) >= percent * (len(a) + len(b - a)):
@@ -85,6 +85,15 @@ def test_groups_are_those_of_comparing_all_pairs(spark):
     assert_rows(groups, by_all_pairs(rows, 3, 90))
 
 
+def test_no_link_between_different_sets_is_lost(spark):
+    rows = [(n, text) for n, text in tangled_rows() if n is not None and words_of(text)]
+    names = {shingles_of(text, 3): n for n, text in sorted(rows, reverse=True)}
+    links = [(a, b) for a, b in combinations(names, 2) if 100 * len(a & b) >= 90 * len(a | b)]
+    pairs, members = jaccard_join.similar_pairs(documents(spark, rows), 3, 90)
+    assert_rows(pairs, [sorted((names[a], names[b])) for a, b in links])
+    assert_rows(members, [(n, names[shingles_of(text, 3)]) for n, text in rows])
+
+
 def test_groups_need_no_broadcast_and_no_good_sketch(spark, configure, monkeypatch):
     configure({BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(jaccard_join, "_MEMBERS_PER_SLICE", 20)
