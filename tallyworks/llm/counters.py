@@ -1,5 +1,6 @@
-"""Counting hashed events over a corpus in an array of fixed size."""
+"""Corpus statistics of a bounded size, fit to be sent to every task."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -15,6 +16,15 @@ _TASKS_PER_MERGE = 1000
 _SCHEMA = "shard bigint, dtype string, counts binary"
 
 
+def most_frequent(counts: DataFrame, column: str, limit: int) -> DataFrame:
+    """At most ``limit`` rows: all whose count reaches some level. Nothing is sorted."""
+    level, lowest, n_rows = F.floor(4 * F.log2(column)), math.inf, 0
+    for each, size in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        if (n_rows := n_rows + size) <= limit:
+            lowest = each
+    return counts.where(level >= lowest)
+
+
 def _packed(shard: int, counts: np.ndarray) -> dict[str, list]:
     narrow = counts.astype(np.min_scalar_type(counts.max()))
     compressed = pa.compress(narrow.data, "zstd", asbytes=True)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import map_batches
 from tallyworks.llm.columns import whole_text
-from tallyworks.llm.counters import count_cells
+from tallyworks.llm.counters import count_cells, most_frequent
 from tallyworks.llm.kernels import context_mixing
 from tallyworks.llm.kernels.texts import BETWEEN_SPACES, SPACE, chunks, find_words, text_bytes
 from tallyworks.storage.scratch import materialize
@@ -117,11 +117,14 @@ def score_texts(
     n, size = F.col("n"), F.octet_length("word")
     totals = counts.agg(F.sum(n), F.count(n), F.sum(n * size))
     n_words, n_distinct, n_bytes = totals.fillna(0).first()
-    ranked = counts.where(size <= _MAX_FREQUENT_BYTES).orderBy(n.desc(), "word")
-    frequent = ranked.limit(max(n_frequent, _WORDS_TO_RANK_BYTES)).toArrow().combine_chunks()
-    codes = context_mixing.nibble_codes(_byte_counts(frequent[:_WORDS_TO_RANK_BYTES]))
+    short = counts.where(size <= _MAX_FREQUENT_BYTES)
+    frequent, commonest = (
+        most_frequent(short, "n", limit).toArrow().combine_chunks()
+        for limit in (n_frequent, _WORDS_TO_RANK_BYTES)
+    )
+    codes = context_mixing.nibble_codes(_byte_counts(commonest))
     slot_bits = max(min((n_bytes // 4).bit_length(), max_slot_bits), _MIN_SLOT_BITS)
-    scored = _scored(texts, frequent[:n_frequent], codes, slot_bits)
+    scored = _scored(texts, frequent, codes, slot_bits)
 
     rare = (
         scored.select("row", F.explode("rare_words").alias("word"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.columns import bind, document_key, matches, whole_row, whole_text, with_computed
+from tallyworks.llm.counters import most_frequent
 from tallyworks.llm.identifiers import DETECTORS, Detector, identifier_spans
 from tallyworks.llm.spans import excerpt, in_pieces, located, reached_before, replace_spans
 from tallyworks.operators.joins import broadcast_if_small, measure_bytes, splittable
@@ -114,12 +115,10 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def _occurrences(docs: DataFrame, policy: Policy) -> DataFrame:
     """``(key, hits)``: which terms of a document must go, by number, and what replaces them."""
     frequencies = _document_frequencies(docs, policy)
-    revealing = _revealing_terms(docs, frequencies, policy)
-    everyday = (
-        frequencies.where(F.length("term") <= _MAX_EVERYDAY_LENGTH)
-        .join(broadcast_if_small(revealing), "term", "left_anti")
-        .orderBy(F.desc("n_docs"), "term")
-        .limit(_N_EVERYDAY_TERMS)
+    revealing = broadcast_if_small(_revealing_terms(docs, frequencies, policy))
+    short = frequencies.where(F.length("term") <= _MAX_EVERYDAY_LENGTH)
+    everyday = most_frequent(short, "n_docs", _N_EVERYDAY_TERMS).join(
+        revealing, "term", "left_anti"
     )
     keyed = with_computed(docs.select("doc_id", "text"), key=document_key())
     terms = keyed.select(
@@ -128,7 +127,7 @@ def _occurrences(docs: DataFrame, policy: Policy) -> DataFrame:
     hits = materialize(
         with_computed(terms, term=F.lower("written"))
         .join(F.broadcast(everyday), "term", "left_anti")
-        .join(broadcast_if_small(revealing), "term")
+        .join(revealing, "term")
         .select("key", "number", "replacement")
     )
     grouped = hits.groupBy("key").agg(
