@@ -18,9 +18,10 @@ END = 0xFF
 # The contexts: this many preceding bytes, and then the word so far.
 ORDERS = (2, 3, 4)
 N_CONTEXTS = len(ORDERS) + 1
-LOGIT_SCALE = 12
-MIXER_RATE, MIXER_DAMPING = 0.25, 64
-REFINER_RATE, REFINER_DAMPING = 2.0, 400
+LOGIT_SCALE = 14
+MIXER_RATE, REFINER_RATE = 0.25, 1.0
+# Steps are means over a block's nibbles and so many more, which keeps the first ones small.
+DAMPING = 64
 LARGEST_STEP = 0.25
 N_LEVELS = 8
 N_GATES = 1 << N_CONTEXTS
@@ -31,6 +32,7 @@ _HISTORY = 8
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BYTES_AT_ONCE = 1 << 18
 _PRIOR = 0.4
+_LARGEST_LOGIT = 20
 _TRUSTED_COUNT = 8
 _BITS = np.arange(4)
 
@@ -41,7 +43,7 @@ def nibble_codes(byte_counts: np.ndarray) -> np.ndarray:
     The twelve commonest bytes are the nibbles 0 to 11, the next 48 begin with 12 to 14, and all
     others are 15 followed by their own two halves.
     """
-    codes = np.zeros((256, 3), np.uint16)
+    codes = np.zeros((256, 4), np.uint16)
     for rank, byte in enumerate(np.argsort(-byte_counts, kind="stable").tolist()):
         if rank < 12:
             nibbles = [rank]
@@ -73,7 +75,7 @@ def _blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.n
         at = (firsts + done)[owners] + steps
         history = histories[at]
         contexts = [history >> np.uint8(8 * (_HISTORY - order)) for order in ORDERS]
-        yield owners, padded[_HISTORY:][at], [*contexts, history >> word_shifts[at]]
+        yield owners, padded[_HISTORY:].take(at), [*contexts, history >> word_shifts.take(at)]
         done += size
 
 
@@ -81,33 +83,38 @@ def cell_blocks(
     texts: pa.Array, codes: np.ndarray, slot_bits: int
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Some texts, each nibble's text among them, and its cell in every context, in order."""
-    n_nibbles = np.count_nonzero(codes, axis=1)
     for rows in slices_of_about(text_sizes(texts) + FIRST_BLOCK, _BYTES_AT_ONCE):
         for owners, symbols, contexts in _blocks(texts[rows]):
-            byte, place = ranges(n_nibbles[symbols])
-            prefixes = codes.ravel().take(3 * symbols.astype(np.intp)[byte] + place).astype(np.intp)
+            spellings = codes.take(symbols, axis=0).ravel()
+            used = np.flatnonzero(spellings > 0)
+            byte, prefixes = used >> 2, spellings.take(used).astype(np.intp)
             cells = np.empty((N_CONTEXTS, len(byte)), np.intp)
-            for number, context in enumerate(contexts):
-                hashed = (context ^ np.uint64(number << 60)) * _MULTIPLIER
+            for number, (hashed, own_cells) in enumerate(zip(contexts, cells)):
+                hashed ^= np.uint64(number << 60)
+                hashed *= _MULTIPLIER
                 hashed >>= np.uint64(64 - slot_bits)
-                cells[number] = (hashed.view(np.intp) * SLOT_CELLS)[byte] ^ prefixes
-            yield rows, owners[byte], cells
+                hashed *= np.uint64(SLOT_CELLS)
+                np.bitwise_xor(hashed.view(np.intp).take(byte), prefixes, out=own_cells)
+            yield rows, owners.take(byte), cells
 
 
-def predictors(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each cell the scaled logits of its nibble's bits, and for each slot if it is trusted."""
+def predictors(counts: np.ndarray) -> np.ndarray:
+    """For each cell, the scaled logits of its nibble's four bits as the bytes of one integer.
+
+    The logits are even, which leaves the lowest bit to say whether the slot is trusted.
+    """
     counts = counts.reshape(-1, SLOT_CELLS)
-    totals = counts.sum(axis=1)
     logits = np.zeros((*counts.shape, len(_BITS)), np.int8)
-    for slots in np.array_split(np.flatnonzero(totals), 64):
+    for slots in np.array_split(np.flatnonzero(counts.any(axis=1)), 64):
         branches = counts[slots]
         for bit in _BITS[::-1]:
             zeros, ones = branches[:, 0::2], branches[:, 1::2]
-            for_one = np.rint(LOGIT_SCALE * np.log((ones + _PRIOR) / (zeros + _PRIOR)))
-            both = np.stack([-for_one, for_one], axis=2).clip(-127, 127).reshape(branches.shape)
+            for_one = 2 * np.rint(LOGIT_SCALE / 2 * np.log((ones + _PRIOR) / (zeros + _PRIOR)))
+            both = np.stack([-for_one, for_one], axis=2).clip(-126, 126).reshape(branches.shape)
             logits[slots, :, bit] = np.repeat(both.astype(np.int8), 8 >> bit, axis=1)
             branches = zeros + ones
-    return logits.reshape(-1, len(_BITS)), (totals >= _TRUSTED_COUNT).view(np.uint8)
+        logits[slots, :, 0] |= branches >= _TRUSTED_COUNT
+    return logits.view("<i4").ravel()
 
 
 def first_weights() -> np.ndarray:
@@ -119,20 +126,42 @@ def first_weights() -> np.ndarray:
     return weights
 
 
-def _learn(
-    values: np.ndarray, keys: np.ndarray, gradients: np.ndarray, rate: float, damping: int
-) -> None:
-    """Move each value along its key's mean gradient; less far if the key was seldom used."""
-    n_keys = values.shape[-1]
-    sums = np.array([np.bincount(keys, row, n_keys) for row in gradients])
-    steps = rate * sums / (np.bincount(keys, minlength=n_keys) + damping)
-    values += steps.clip(-LARGEST_STEP, LARGEST_STEP).reshape(values.shape)
+def _learn(values: np.ndarray, keys: np.ndarray, gradients: np.ndarray, rates: np.ndarray) -> None:
+    """Move each value along the sum of its key's gradients."""
+    sums = np.zeros_like(values)
+    np.add.at(sums, keys.ravel(), gradients.ravel())
+    values += (rates * sums).clip(-LARGEST_STEP, LARGEST_STEP)
 
 
-def code_lengths(
-    texts: pa.Array, codes: np.ndarray, logits: np.ndarray, trusted: np.ndarray
+def _code_block(
+    packed: np.ndarray, owners: np.ndarray, mixer: np.ndarray, refiner: np.ndarray
 ) -> np.ndarray:
-    """The nats that each text and its end cost.
+    """The nats of each nibble of a block, after which the mixer and the refiner learn from it."""
+    trust = np.left_shift(packed & 1, np.arange(N_CONTEXTS, dtype=np.int32)[:, None])
+    gates = owners * N_GATES + np.bitwise_or.reduce(trust)
+    inputs = np.empty((N_CONTEXTS, len(_BITS), len(owners)), np.float32)
+    inputs[:] = (packed & ~1).view(np.int8).reshape(N_CONTEXTS, -1, len(_BITS)).transpose(0, 2, 1)
+    mixed = np.einsum("cbn,cn->bn", inputs, (mixer / LOGIT_SCALE).take(gates, axis=1))
+
+    sides, logits = np.sign(mixed), np.abs(mixed, out=mixed)
+    levels = np.minimum(logits, N_LEVELS - 1).astype(np.intp)
+    levels += owners * N_LEVELS
+    logits += refiner.take(levels)
+    logits *= sides
+    odds = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+    errors = np.reciprocal(odds + 1)
+
+    n_gated = np.bincount(gates, minlength=mixer.shape[1])
+    for weights, gradients in zip(mixer, np.einsum("cbn,bn->cn", inputs, errors)):
+        _learn(weights, gates, gradients, MIXER_RATE / LOGIT_SCALE / (n_gated + DAMPING))
+    n_nibbles = np.repeat(n_gated.reshape(-1, N_GATES).sum(axis=1), N_LEVELS)
+    _learn(refiner, levels, errors * sides, REFINER_RATE / (n_nibbles + DAMPING))
+    odds *= errors
+    return -np.log(odds.prod(axis=0))
+
+
+def code_lengths(texts: pa.Array, codes: np.ndarray, logits: np.ndarray) -> np.ndarray:
+    """The nats that each text and its end cost, given the ``predictors``.
 
     The set of trusted contexts gates which weights mix the logits, and a map from the level of the
     mixed logit to a correction refines it. Both start afresh for each text, and take a gradient
@@ -140,23 +169,10 @@ def code_lengths(
     """
     weights = np.tile(first_weights(), len(texts))
     corrections = np.zeros(len(texts) * N_LEVELS, np.float32)
-    nats, packed_logits = np.zeros(len(texts)), logits.view(np.int32).ravel()
-    for rows, owners, cells in cell_blocks(texts, codes, len(trusted).bit_length() - 1):
+    nats, slot_bits = np.zeros(len(texts)), (len(logits) // SLOT_CELLS).bit_length() - 1
+    for rows, owners, cells in cell_blocks(texts, codes, slot_bits):
         mixer = weights[:, rows.start * N_GATES : rows.stop * N_GATES]
         refiner = corrections[rows.start * N_LEVELS : rows.stop * N_LEVELS]
-        inputs = packed_logits.take(cells).view(np.int8).reshape(N_CONTEXTS, -1, len(_BITS))
-        inputs = inputs.transpose(0, 2, 1).astype(np.float32, order="C")
-        inputs /= LOGIT_SCALE
-        trust = trusted.take(cells >> 4)
-        gates = owners * N_GATES + sum(flags << context for context, flags in enumerate(trust))
-        mixed = np.einsum("cbn,cn->bn", inputs, mixer.take(gates, axis=1))
-        sides = np.sign(mixed)
-        levels = owners * N_LEVELS + np.minimum(np.abs(mixed), N_LEVELS - 1).astype(np.uint8)
-        odds_against = np.exp(-(mixed + sides * refiner.take(levels)).clip(-30, 30))
-        costs = np.log1p(odds_against).sum(axis=0)
+        costs = _code_block(logits.take(cells), owners, mixer, refiner)
         nats[rows] += np.bincount(owners, costs, rows.stop - rows.start)
-        errors = odds_against / (1 + odds_against)
-        _learn(mixer, gates, np.einsum("cbn,bn->cn", inputs, errors), MIXER_RATE, MIXER_DAMPING)
-        pulls = (errors * sides).reshape(1, -1)
-        _learn(refiner, levels.ravel(), pulls, REFINER_RATE, REFINER_DAMPING)
     return nats

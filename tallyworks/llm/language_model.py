@@ -73,10 +73,10 @@ def _scored(texts: DataFrame, frequent: pa.Table, codes: np.ndarray, slot_bits:
     model = texts.sparkSession.sparkContext.broadcast((frequent, predictors))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_table, bit_tables = model.value
-        for chunk in chunks(batches, 8 << 20):
+        word_table, logits = model.value
+        for chunk in chunks(batches, 16 << 20):
             columns = {name: chunk[name] for name in ("doc_id", "held_out", "n_bytes")}
-            columns["nats"] = context_mixing.code_lengths(chunk["text"], codes, *bit_tables)
+            columns["nats"] = context_mixing.code_lengths(chunk["text"], codes, logits)
             yield pa.record_batch(columns | _frequent_word_scores(chunk["text"], word_table))
 
     scored = map_batches(

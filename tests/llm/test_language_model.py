@@ -32,7 +32,7 @@ def bit_by_bit(text: str, counts: np.ndarray) -> float:
             for bit in map(int, f"{cells[0] % 16:04b}"):
                 halves = [np.split(slot, 2) for slot in slots]
                 odds = [(ones.sum() + 0.4) / (zeros.sum() + 0.4) for zeros, ones in halves]
-                inputs = np.rint(np.log(odds) * mixing.LOGIT_SCALE) / mixing.LOGIT_SCALE
+                inputs = np.rint(np.log(odds) * mixing.LOGIT_SCALE / 2) * 2 / mixing.LOGIT_SCALE
                 mixed = weights[gate] @ inputs
                 level = min(int(abs(mixed)), mixing.N_LEVELS - 1)
                 one = 1 / (1 + math.exp(-mixed - np.sign(mixed) * corrections[level]))
@@ -40,13 +40,13 @@ def bit_by_bit(text: str, counts: np.ndarray) -> float:
                 gradients[gate][-1] += (bit - one) * inputs
                 pulls[level].append((bit - one) * np.sign(mixed))
                 slots = [pair[bit] for pair in halves]
-        for values, steps, rate, damping in (
-            (weights, gradients, mixing.MIXER_RATE, mixing.MIXER_DAMPING),
-            (corrections, pulls, mixing.REFINER_RATE, mixing.REFINER_DAMPING),
-        ):
-            for key, each in steps.items():
-                step = rate * sum(each) / (len(each) + damping)
-                values[key] += np.clip(step, -mixing.LARGEST_STEP, mixing.LARGEST_STEP)
+        limits = -mixing.LARGEST_STEP, mixing.LARGEST_STEP
+        for gate, each in gradients.items():
+            step = mixing.MIXER_RATE * sum(each) / (len(each) + mixing.DAMPING)
+            weights[gate] += np.clip(step, *limits)
+        for level, each in pulls.items():
+            step = mixing.REFINER_RATE * sum(each) / (block.shape[1] + mixing.DAMPING)
+            corrections[level] += np.clip(step, *limits)
     return nats
 
 
@@ -54,7 +54,7 @@ def test_the_kernel_agrees_with_coding_bit_by_bit():
     rng = random.Random(5)
     counts = np.bincount(np.hstack(cells_of(prose(rng, 3000))).ravel(), minlength=16 << 14)
     texts = [prose(rng, 150), "", "Z🌊\x00", "ab " * 200, prose(rng, 9)]
-    found = mixing.code_lengths(pa.array(texts), CODES, *mixing.predictors(counts))
+    found = mixing.code_lengths(pa.array(texts), CODES, mixing.predictors(counts))
     assert found == pytest.approx([bit_by_bit(text, counts) for text in texts], rel=1e-3)
 
 
