@@ -220,6 +220,13 @@ def _verified(
     )
 
 
+def _in_buckets_of(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The members of the buckets that hold side ``a`` of any of the pairs."""
+    holding = members.join(_lookup(pairs.selectExpr("a_node AS node")), "node", "left_semi")
+    buckets = materialize(holding.select("bucket").distinct())
+    return members.join(_lookup(buckets), "bucket", "left_semi")
+
+
 def _merges(texts: DataFrame, sets: DataFrame, size: int, percent: int) -> Iterator[DataFrame]:
     """Tables of ``(node, label)`` which, applied in turn, give all linked sets the same label."""
     members = _bucket_members(sets, percent)
@@ -242,6 +249,8 @@ def _merges(texts: DataFrame, sets: DataFrame, size: int, percent: int) -> Itera
             yield merge
         if attempt and most <= limit:
             return
+        if attempt:
+            members = _in_buckets_of(members, ranked.where(F.col("position") > limit))
 
 
 def _labelled(docs: DataFrame, size: int, percent: int, sketch_bits: int) -> DataFrame:
