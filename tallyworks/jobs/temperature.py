@@ -13,8 +13,8 @@ from tallyworks.defaults import (
     WARMEST_CITIES_COUNTRY,
     YEARS_REGION,
 )
-from tallyworks.functions.numbers import parse_decimal, parse_whole_number, two_decimals
-from tallyworks.functions.strings import trim
+from tallyworks.functions.delimited import with_parsed_column
+from tallyworks.functions.numbers import parse_decimal, two_decimals
 from tallyworks.operators.climate import capitals, summaries
 from tallyworks.operators.climate.cleaning import drop_missing, filter_equals
 from tallyworks.operators.climate.daily import READING_KEY
@@ -111,12 +111,10 @@ def _read_headed_readings(spark: SparkSession, path: str, multi_line: bool) -> D
     rows = read_csv_text(spark, path, multi_line=multi_line)
     named = rows.toDF(*(name.lower() for name in rows.columns))
     # Values are typed one by one, so the files are read once and a stray word spoils only its row.
-    return named.withColumnRenamed("avgtemperature", "temp").withColumns(
-        {
-            "temp": parse_decimal(trim(F.col("temp"))),
-            "year": parse_whole_number(trim(F.col("year"))),
-        }
+    typed = with_parsed_column(
+        named.withColumnRenamed("avgtemperature", "temp"), "temp", parse_decimal(F.trim("temp"))
     )
+    return typed.withColumn("year", F.col("year").try_cast("bigint"))
 
 
 def capital_report(

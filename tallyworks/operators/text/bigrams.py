@@ -33,18 +33,15 @@ def top_bigrams(lines: DataFrame, k: int = 20) -> DataFrame:
 
 def keywords_and_top_bigrams(lines: DataFrame, keywords: Sequence[str], k: int = 20) -> DataFrame:
     """The ``top_bigrams`` and, with a null ``w2``, the case-blind keyword counts, in one pass."""
-    is_keyword, is_pair = F.col("w1").isin([word.lower() for word in keywords]), F.isnotnull("w2")
-    also_alone = F.when(is_keyword & is_pair, F.array("w2", F.lit(None))).otherwise(F.array("w2"))
-    counts = (
-        word_occurrences(lines)
-        .where(is_keyword | is_pair)
-        .select("w1", F.explode(also_alone).alias("w2"))
-        .groupBy("w1", "w2")
-        .agg(F.count("*").alias("n"))
-        .withColumn("is_pair", is_pair)
+    counts = word_occurrences(lines).groupBy("w1", "w2").agg(F.count("*").alias("n"))
+    # Neither branch filters the counts themselves, so both read the same shuffle.
+    top = counts.orderBy(F.isnull("w2"), F.desc("n"), "w1", "w2").limit(k).where(F.isnotnull("w2"))
+    totals = (
+        F.struct(F.lit(word), F.lit(None), F.sum(F.when(F.col("w1") == word, F.col("n"))))
+        for word in {word.lower() for word in keywords}
     )
-    ranked = top_per_group(counts, ["is_pair"], [F.desc("n"), "w1", "w2"], max(k, len(keywords)))
-    return ranked.where(~is_pair | (F.col("position") <= k)).select("w1", "w2", "n")
+    listed = F.array(*totals).cast("array<struct<w1: string, w2: string, n: bigint>>")
+    return counts.agg(listed.alias("all")).select(F.inline("all")).where("n > 0").union(top)
 
 
 def top_bigrams_per_book(book_lines: DataFrame, k: int = 20) -> DataFrame:
