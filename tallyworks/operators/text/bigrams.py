@@ -1,7 +1,6 @@
 """Pairs of neighbouring words. A pair crosses punctuation but never a line."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,19 +30,6 @@ def top_bigrams(lines: DataFrame, k: int = 20) -> DataFrame:
     return bigram_count(lines).orderBy(F.desc("n"), "w1", "w2").limit(k)
 
 
-def keywords_and_top_bigrams(lines: DataFrame, keywords: Sequence[str], k: int = 20) -> DataFrame:
-    """The ``top_bigrams`` and, with a null ``w2``, the case-blind keyword counts, in one pass."""
-    counts = word_occurrences(lines).groupBy("w1", "w2").agg(F.count("*").alias("n"))
-    # Neither branch filters the counts themselves, so both read the same shuffle.
-    top = counts.orderBy(F.isnull("w2"), F.desc("n"), "w1", "w2").limit(k).where(F.isnotnull("w2"))
-    totals = (
-        F.struct(F.lit(word), F.lit(None), F.sum(F.when(F.col("w1") == word, F.col("n"))))
-        for word in {word.lower() for word in keywords}
-    )
-    listed = F.array(*totals).cast("array<struct<w1: string, w2: string, n: bigint>>")
-    return counts.agg(listed.alias("all")).select(F.inline("all")).where("n > 0").union(top)
-
-
 def top_bigrams_per_book(book_lines: DataFrame, k: int = 20) -> DataFrame:
     """``(book_id, position, w1, w2, n)``: the ``k`` most frequent pairs of every book."""
     counts = bigram_count(book_lines, "book_id")
