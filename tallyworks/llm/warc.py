@@ -11,6 +11,7 @@ import hashlib
 import math
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, suppress
 from datetime import datetime, timezone
 from itertools import count, groupby
 from operator import itemgetter
@@ -112,6 +113,20 @@ def _members(rows: Iterable[dict], date: str) -> Iterator[bytes]:
             copy += 1
 
 
+@contextmanager
+def _whole_file(files: pyarrow.fs.FileSystem, folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """A stream to a hidden file, which gets the name if the block ends well and else is removed."""
+    unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}.open"
+    try:
+        with files.open_output_stream(unfinished, None, _BUFFER_BYTES) as output:
+            yield output
+        files.move(unfinished, f"{folder}/{name}")
+    except BaseException:
+        with suppress(OSError):
+            files.delete_file(unfinished)
+        raise
+
+
 def _write_shard(
     members: Iterator[bytes], uri: str, shard: int, date: str, max_file_bytes: int
 ) -> Iterator[dict]:
@@ -122,14 +137,12 @@ def _write_shard(
             return
         name = f"pages-{shard:05d}-{number:05d}.warc.gz"
         header = _compressed(warc_records.file_header(name, date))
-        unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}.open"
-        with files.open_output_stream(unfinished, None, _BUFFER_BYTES) as output:
+        with _whole_file(files, folder, name) as output:
             n_bytes, n_records, digest = output.write(header), 0, hashlib.sha256(header)
             while member and (not n_records or n_bytes + len(member) <= max_file_bytes):
                 n_bytes, n_records = n_bytes + output.write(member), n_records + 1
                 digest.update(member)
                 member = next(members, None)
-        files.move(unfinished, f"{folder}/{name}")
         yield {
             "file": name, "n_records": n_records, "n_bytes": n_bytes, "sha256": digest.hexdigest()
         }

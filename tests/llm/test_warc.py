@@ -103,6 +103,16 @@ def test_a_rerun_after_a_stop_writes_the_same_bytes(spark, archive, monkeypatch,
         warc.read_archive(spark, str(tmp_path)).collect()
 
 
+def test_a_task_that_fails_leaves_only_its_finished_files(tmp_path):
+    def members():
+        yield from [gzip.compress(b"record")] * 2
+        raise RuntimeError("the input broke off")
+
+    with pytest.raises(RuntimeError, match="broke off"):
+        list(warc._write_shard(members(), tmp_path.as_uri(), 0, "date", max_file_bytes=1))
+    assert [file.name for file in tmp_path.iterdir()] == ["pages-00000-00000.warc.gz"]
+
+
 def test_a_damaged_record_is_refused(tmp_path):
     # The record is damaged on purpose.
     (tmp_path / "file").write_bytes(
