@@ -313,6 +313,25 @@ def similar_pairs(
     return pairs, rows.join(names, "node").drop("node")
 
 
+def link_counts(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """``(doc_id, set_id, n_links)`` for each member of a result of ``similar_pairs``.
+
+    A row links with the other rows of its set, repeated ones included, and with all rows of the
+    linked sets. They are counted from the sets' sizes, so copies are never paired. Null and
+    wordless texts are no members and get no row.
+    """
+    sizes = materialize(members.groupBy("set_id").agg(F.count("*").alias("n")))
+    both_ways = pairs.toDF("set_id", "other").unionByName(pairs.toDF("other", "set_id"))
+    linked = both_ways.join(sizes.toDF("sized", "n"), F.expr("other <=> sized"))
+    totals = (
+        linked.select("set_id", "n")
+        .union(sizes.selectExpr("set_id", "n - 1"))
+        .groupBy(F.col("set_id").alias("counted"))
+        .agg(F.sum("n").alias("n_links"))
+    )
+    return members.join(splittable(totals), F.expr("set_id <=> counted")).drop("counted")
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, sketch_bits: int = 22
 ) -> DataFrame:

@@ -88,6 +88,22 @@ def deduplicate(
     return _store(kept, table_path)
 
 
+def find_similar(
+    spark: SparkSession,
+    docs_path: str,
+    pairs_path: str,
+    table_path: str,
+    *,
+    shingle_words: int = 5,
+    min_percent: int = 80,
+    sketch_bits: int = 22,
+) -> DataFrame:
+    """Store all links between different texts, and each document's text and number of links."""
+    docs = read_table(spark, docs_path)
+    pairs, members = jaccard_join.similar_pairs(docs, shingle_words, min_percent, sketch_bits)
+    return _store(jaccard_join.link_counts(_store(pairs, pairs_path), members), table_path)
+
+
 def build_index(spark: SparkSession, docs_path: str, index_path: str) -> DataFrame:
     """Write the positions of all words of a corpus to a new folder."""
     return PositionalIndex.build(read_table(spark, docs_path), index_path).documents()
@@ -154,6 +170,11 @@ def write_warc(
     return warc.write_archive(read_table(spark, pages_path), archive_path, **sizes)
 
 
+def read_warc(spark: SparkSession, archive_path: str, table_path: str) -> DataFrame:
+    """Check an archive against its manifest and digests, and store its records."""
+    return _store(warc.read_archive(spark, archive_path), table_path)
+
+
 JOBS = (
     token_lengths,
     filter_quality,
@@ -161,10 +182,12 @@ JOBS = (
     score_sites,
     score_toxicity,
     deduplicate,
+    find_similar,
     build_index,
     find_contamination,
     decontaminate,
     sanitise,
     mix_sources,
     write_warc,
+    read_warc,
 )

@@ -9,7 +9,7 @@ from tallyworks.llm import jaccard_join
 from tallyworks.llm.kernels import signatures
 from tallyworks.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.helpers import assert_rows
-from tests.llm.corpora import documents, edited, folded, odd_rows, prose, words_of
+from tests.llm.corpora import documents, edited, folded, frame, odd_rows, prose, words_of
 
 
 def shingles_of(text: str | None, size: int) -> frozenset:
@@ -94,6 +94,15 @@ def test_no_link_between_different_sets_is_lost(spark):
     assert_rows(members, [(n, names[shingles_of(text, 3)]) for n, text in rows])
 
 
+def test_links_are_counted_as_if_all_copies_were_paired(spark):
+    pairs = frame(spark, [(1, 4), (4, 6), (6, None)], "doc_id bigint, other_id bigint")
+    expected = [(1, 1, 4), (2, 1, 4), (2, 1, 4), (4, 4, 5), (5, 4, 5), (6, 6, 3), (7, 7, 0)]
+    expected += [(None, None, 1)]
+    members = frame(spark, [row[:2] for row in expected], "doc_id bigint, set_id bigint")
+    assert_rows(jaccard_join.link_counts(pairs, members), expected)
+    assert jaccard_join.link_counts(pairs.limit(0), members.limit(0)).isEmpty()
+
+
 def test_groups_need_no_broadcast_and_no_good_sketch(spark, configure, monkeypatch):
     configure({BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(jaccard_join, "_MEMBERS_PER_SLICE", 20)
