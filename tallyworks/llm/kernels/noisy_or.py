@@ -42,7 +42,7 @@ def word_features(vocabulary: pa.Array) -> np.ndarray:
 
 
 def feature_presence(texts: pa.Array, labels: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
-    """For each feature, how many of the texts hold it, and how many of those labelled 1."""
+    """For each word or beginning, how many texts hold it, and how many of those labelled 1."""
     words = find_words(texts, ALPHANUMERIC)
     features = word_features(words.vocabulary)
     encoded = pa.array(features.ravel()).dictionary_encode()
@@ -51,11 +51,15 @@ def feature_presence(texts: pa.Array, labels: np.ndarray) -> dict[str, np.ndarra
     owners, present = np.divmod(distinct(entries.ravel()), 1 << 32)
     n_docs = np.bincount(present)
     n_toxic = np.bincount(present[labels[owners] == 1], minlength=len(n_docs))
-    return {"feature": encoded.dictionary, "n_docs": n_docs, "n_toxic": n_toxic}
+    is_word = np.bincount(numbers[:, 0], minlength=len(n_docs)) > 0
+    return {"feature": encoded.dictionary, "is_word": is_word, "n_docs": n_docs, "n_toxic": n_toxic}
 
 
-def find_sentences(texts: pa.Array, known: np.ndarray) -> Sentences:
-    """A sentence ends with a line, or with ``.``, ``!`` or ``?`` before white space."""
+def find_sentences(texts: pa.Array, known: np.ndarray, harmless: np.ndarray) -> Sentences:
+    """A sentence ends with a line, or with ``.``, ``!`` or ``?`` before white space.
+
+    The ``harmless`` words add no feature to it, however they begin.
+    """
     data, offsets = text_bytes(texts)
     words = find_words(texts, ALPHANUMERIC)
     gaps = np.flatnonzero(data <= SPACE)
@@ -74,7 +78,9 @@ def find_sentences(texts: pa.Array, known: np.ndarray) -> Sentences:
     features = word_features(words.vocabulary)
     numbers = pc.index_in(features.ravel(), pa.array(known)).fill_null(-1).to_numpy()
     numbers = numbers.reshape(features.shape)
-    marked = np.flatnonzero((numbers >= 0).any(axis=1)[words.codes])
+    is_telling = (numbers >= 0).any(axis=1)
+    is_telling[is_telling] = ~np.isin(features[is_telling, 0], harmless)
+    marked = np.flatnonzero(is_telling[words.codes])
     sentences = np.searchsorted(first_words, marked, "right") - 1
     entries = (sentences[:, None] << 32 | numbers[words.codes[marked]]).ravel()
     entries = np.divmod(distinct(entries[entries >= 0]), 1 << 32)

@@ -15,22 +15,29 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import map_batches
 from tallyworks.llm.columns import whole_text
+from tallyworks.llm.counters import most_frequent
 from tallyworks.llm.kernels import noisy_or
 from tallyworks.llm.kernels.texts import chunks
 from tallyworks.llm.labels import bounded_sample, with_draw, with_labels
+from tallyworks.storage.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's logit is the bias plus the weights of the hashed features in it."""
+    """A sentence's logit is the bias plus the weights of the hashed features in it.
+
+    Features are words and their beginnings. ``harmless`` holds the hashes of words that are known
+    to be innocent, and so do not count even if they begin like an insult.
+    """
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
+    harmless: np.ndarray
 
 
-def _telling_features(examples: DataFrame, max_features: int) -> np.ndarray:
-    """The features that lean furthest towards toxic documents, counted over all examples."""
+def _lexicon(examples: DataFrame, max_features: int, max_harmless: int) -> list[np.ndarray]:
+    """The features that lean furthest to toxic documents, and the commonest words that do not."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, 8 << 20):
@@ -39,16 +46,20 @@ def _telling_features(examples: DataFrame, max_features: int) -> np.ndarray:
             )
 
     rate = examples.agg(F.sum("label") / (F.count("*") + 1)).first()[0] or 0.0
-    counts = (
-        map_batches(examples, count, "feature bigint, n_docs bigint, n_toxic bigint")
-        .groupBy("feature")
+    schema = "feature bigint, is_word boolean, n_docs bigint, n_toxic bigint"
+    counts = materialize(
+        map_batches(examples, count, schema)
+        .groupBy("feature", "is_word")
         .agg(F.sum("n_docs").alias("n_docs"), F.sum("n_toxic").alias("n_toxic"))
+        .where("n_docs > 1")
     )
     n_docs, n_toxic = F.col("n_docs"), F.col("n_toxic")
     doubles_the_odds = n_toxic * (1 - rate) > 2 * rate * (n_docs - n_toxic)
     surprise = (n_toxic - rate * n_docs) / F.sqrt(n_docs)
     telling = counts.where((n_toxic > 1) & doubles_the_odds).orderBy(surprise.desc(), "feature")
-    return np.sort(telling.limit(max_features).toArrow()["feature"].to_numpy())
+    harmless = counts.where(F.col("is_word") & (n_docs - n_toxic > 1) & ~doubles_the_odds)
+    chosen = telling.limit(max_features), most_frequent(harmless, "n_docs", max_harmless)
+    return [np.sort(rows.select("feature").toArrow()["feature"].to_numpy()) for rows in chosen]
 
 
 def _grouped(owners: np.ndarray, n_owners: int, values: pa.Array | np.ndarray) -> pa.ListArray:
@@ -56,10 +67,10 @@ def _grouped(owners: np.ndarray, n_owners: int, values: pa.Array | np.ndarray) -
     return pa.ListArray.from_arrays(bounds, values)
 
 
-def _bags(examples: DataFrame, features: np.ndarray) -> DataFrame:
+def _bags(examples: DataFrame, features: np.ndarray, harmless: np.ndarray) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            found = noisy_or.find_sentences(chunk["text"], features)
+            found = noisy_or.find_sentences(chunk["text"], features, harmless)
             marked, rows = np.unique(found.entry_sentences, return_inverse=True)
             entries = _grouped(rows, len(marked), found.entry_features)
             yield pa.record_batch(
@@ -81,22 +92,25 @@ def train_toxicity(
     max_features: int = 2000,
     penalty: float = 0.3,
     max_entries: int = 2_000_000,
+    max_harmless: int = 100_000,
 ) -> ToxicityModel:
     """Learn from the documents that ``(doc_id, label)`` marks as 0 or 1.
 
-    Spark picks the ``max_features`` from all of them, and reduces each to those. The weights are
-    fitted on a repeatable sample of at most ``max_entries`` documents plus features of sentences.
-    Other labels are ignored, and contradictory ones count as 1. Without toxic examples, no text
-    reaches a score of 0.5.
+    Spark picks the ``max_features`` and up to ``max_harmless`` innocent words from all of them,
+    and reduces each to its features. The weights are fitted on a repeatable sample of at most
+    ``max_entries`` documents plus features of sentences. Other labels are ignored, and
+    contradictory ones count as 1. Without toxic examples, no text reaches a score of 0.5.
     """
     examples = with_labels(docs.select("doc_id", whole_text()), labels)
-    features = _telling_features(examples, max_features)
     size = F.size(F.flatten("features")) + 1
-    bags = bounded_sample(_bags(examples, features), size, max_entries).toArrow().sort_by("draw")
+    with scratch_scope():
+        features, harmless = _lexicon(examples, max_features, max_harmless)
+        sample = bounded_sample(_bags(examples, features, harmless), size, max_entries)
+        bags = sample.toArrow().sort_by("draw")
     if not bags["label"].to_numpy().any():
-        return ToxicityModel(features, np.zeros(len(features)), -np.inf)
+        return ToxicityModel(features, np.zeros(len(features)), -np.inf, harmless)
     weights, bias = noisy_or.fit(bags, len(features), penalty)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
+    return ToxicityModel(features[weights > 0], weights[weights > 0], bias, harmless)
 
 
 def score_toxicity(
@@ -111,7 +125,7 @@ def score_toxicity(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            found = noisy_or.find_sentences(chunk["text"], model.features)
+            found = noisy_or.find_sentences(chunk["text"], model.features, model.harmless)
             weights = model.weights[found.entry_features]
             logits = np.bincount(found.entry_sentences, weights, len(found.owners)) + model.bias
             hazards = noisy_or.hazards(logits)
