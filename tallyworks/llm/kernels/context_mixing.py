@@ -2,17 +2,29 @@
 
 A byte is spelt in one to three nibbles, frequent bytes in one. Each context of the bytes before it
 hashes to a slot of 16 cells, one per nibble, and the counts of a slot give a prediction for each of
-the nibble's four bits.
+the nibble's four bits. Slot numbers are so wide that contexts do not share them, and only the cells
+that occur are kept.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tallyworks.llm.kernels.texts import SPACE, ranges, slices_of_about, text_bytes, text_sizes
+from tallyworks.llm.kernels.texts import (
+    SPACE,
+    distinct,
+    ranges,
+    slices_of_about,
+    text_bytes,
+    text_sizes,
+)
 
 SLOT_CELLS = 16
+# All that a positive 64-bit number has left beside the nibble.
+SLOT_BITS = 59
 # Marks the end of a text. It occurs in no UTF-8.
 END = 0xFF
 # The contexts: this many preceding bytes, and then the word so far.
@@ -31,6 +43,7 @@ _LOWER_CASE = bytes(range(256)).lower()
 _HISTORY = 8
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BYTES_AT_ONCE = 1 << 18
+_CELLS_AT_ONCE = 1 << 21
 _PRIOR = 0.4
 _LARGEST_LOGIT = 20
 _TRUSTED_COUNT = 8
@@ -80,7 +93,7 @@ def _blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.n
 
 
 def cell_blocks(
-    texts: pa.Array, codes: np.ndarray, slot_bits: int
+    texts: pa.Array, codes: np.ndarray, slot_bits: int = SLOT_BITS
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Some texts, each nibble's text among them, and its cell in every context, in order."""
     for rows in slices_of_about(text_sizes(texts) + FIRST_BLOCK, _BYTES_AT_ONCE):
@@ -98,6 +111,38 @@ def cell_blocks(
             yield rows, owners.take(byte), cells
 
 
+def _cell_runs(texts: pa.Array, codes: np.ndarray) -> Iterator[np.ndarray]:
+    """The cells of all nibbles, a bounded number at a time."""
+    held, n_held = [], 0
+    for _, _, cells in cell_blocks(texts, codes):
+        held.append(cells.ravel())
+        if (n_held := n_held + cells.size) >= _CELLS_AT_ONCE:
+            yield np.concatenate(held)
+            held, n_held = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
+def distinct_cells(texts: pa.Array, codes: np.ndarray) -> np.ndarray:
+    """The different cells of some texts, in order."""
+    return distinct(np.concatenate([distinct(run) for run in _cell_runs(texts, codes)]))
+
+
+def cell_counts(
+    texts: pa.Array, is_learnt: pa.Array, codes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``distinct_cells`` of all the texts, and how often each occurs in the learnt ones."""
+    cells, counts = [], []
+    for weight, chosen in enumerate([pc.invert(is_learnt), is_learnt]):
+        for run in _cell_runs(texts.filter(chosen), codes):
+            found, n = np.unique(run, return_counts=True)
+            cells.append(found)
+            counts.append((weight * n).astype(np.uint32))
+    numbers, cells = pd.factorize(np.concatenate(cells), size_hint=1 << 20)
+    order = np.argsort(cells)
+    return cells[order], np.bincount(numbers, np.concatenate(counts)).astype(np.uint32)[order]
+
+
 def predictors(counts: np.ndarray) -> np.ndarray:
     """For each cell, the scaled logits of its nibble's four bits as the bytes of one integer.
 
@@ -117,6 +162,14 @@ def predictors(counts: np.ndarray) -> np.ndarray:
     return logits.view("<i4").ravel()
 
 
+def cell_predictors(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The ``predictors`` of listed cells. The counts of a cell that is listed again add up."""
+    numbers, slots = pd.factorize(cells // SLOT_CELLS)
+    places = numbers * SLOT_CELLS + (cells & SLOT_CELLS - 1)
+    totals = np.bincount(places, counts, len(slots) * SLOT_CELLS).astype(np.float32)
+    return predictors(totals).take(places)
+
+
 def first_weights() -> np.ndarray:
     """By gate: from the longest context down, each takes most of what is left if it is trusted."""
     weights, left = np.empty((N_CONTEXTS, N_GATES), np.float32), np.ones(N_GATES)
@@ -160,19 +213,28 @@ def _code_block(
     return -np.log(odds.prod(axis=0))
 
 
-def code_lengths(texts: pa.Array, codes: np.ndarray, logits: np.ndarray) -> np.ndarray:
+def code_lengths(
+    texts: pa.Array, codes: np.ndarray, logits: np.ndarray, listed: np.ndarray | None = None
+) -> np.ndarray:
     """The nats that each text and its end cost, given the ``predictors``.
 
+    These are a whole table, or belong to the ``listed`` cells, which include all of the texts'.
+
     The set of trusted contexts gates which weights mix the logits, and a map from the level of the
     mixed logit to a correction refines it. Both start afresh for each text, and take a gradient
     step after each block, so a bit's probability depends only on what precedes it in its own text.
     """
     weights = np.tile(first_weights(), len(texts))
     corrections = np.zeros(len(texts) * N_LEVELS, np.float32)
-    nats, slot_bits = np.zeros(len(texts)), (len(logits) // SLOT_CELLS).bit_length() - 1
+    if listed is None:
+        index, slot_bits = pd.RangeIndex(len(logits)), (len(logits) // SLOT_CELLS).bit_length() - 1
+    else:
+        index, slot_bits = pd.Index(listed), SLOT_BITS
+    nats = np.zeros(len(texts))
     for rows, owners, cells in cell_blocks(texts, codes, slot_bits):
         mixer = weights[:, rows.start * N_GATES : rows.stop * N_GATES]
         refiner = corrections[rows.start * N_LEVELS : rows.stop * N_LEVELS]
-        costs = _code_block(logits.take(cells), owners, mixer, refiner)
+        places = index.get_indexer(cells.ravel()).reshape(cells.shape)
+        costs = _code_block(logits.take(places), owners, mixer, refiner)
         nats[rows] += np.bincount(owners, costs, rows.stop - rows.start)
     return nats

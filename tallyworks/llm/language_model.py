@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import map_batches
 from tallyworks.llm.columns import whole_text
-from tallyworks.llm.counters import count_cells, most_frequent
+from tallyworks.llm.context_counts import map_code_lengths
+from tallyworks.llm.counters import most_frequent
 from tallyworks.llm.kernels import context_mixing
 from tallyworks.llm.kernels.texts import BETWEEN_SPACES, SPACE, chunks, find_words, text_bytes
-from tallyworks.storage.scratch import materialize
+from tallyworks.storage.scratch import materialize, scratch_path, scratch_scope
 
-_MIN_SLOT_BITS = 12
 _WORDS_TO_RANK_BYTES = 10_000
 # Longer words are never broadcast, which bounds the bytes of the frequent ones.
 _MAX_FREQUENT_BYTES = 32
@@ -64,30 +64,25 @@ def _frequent_word_scores(texts: pa.Array, frequent: pa.Table) -> dict[str, np.n
     }
 
 
-def _scored(texts: DataFrame, frequent: pa.Table, codes: np.ndarray, slot_bits: int) -> DataFrame:
-    def cells(batch: pa.Array) -> Iterator[np.ndarray]:
-        return (block[-1] for block in context_mixing.cell_blocks(batch, codes, slot_bits))
+def _scored(texts: DataFrame, frequent: pa.Table, codes: np.ndarray, shard_bits: int) -> DataFrame:
+    word_table = texts.sparkSession.sparkContext.broadcast(frequent)
 
-    n_cells = context_mixing.SLOT_CELLS << slot_bits
-    predictors = context_mixing.predictors(count_cells(texts.where("NOT held_out"), cells, n_cells))
-    model = texts.sparkSession.sparkContext.broadcast((frequent, predictors))
+    def describe(rows: pa.RecordBatch, nats: np.ndarray) -> pa.Table:
+        columns = {name: rows[name] for name in ("doc_id", "held_out", "n_bytes")} | {"nats": nats}
+        return pa.table(columns | _frequent_word_scores(rows["text"], word_table.value))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_table, logits = model.value
-        for chunk in chunks(batches, 16 << 20):
-            columns = {name: chunk[name] for name in ("doc_id", "held_out", "n_bytes")}
-            columns["nats"] = context_mixing.code_lengths(chunk["text"], codes, logits)
-            yield pa.record_batch(columns | _frequent_word_scores(chunk["text"], word_table))
-
-    scored = map_batches(
-        texts.withColumn("n_bytes", F.octet_length("text") + 1),
-        score,
-        "doc_id bigint, held_out boolean, n_bytes int, nats double,"
-        " n_words bigint, log_counts double, rare_words array<string>",
-    )
-    return materialize(
-        scored.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare_words")})
-    )
+    path = scratch_path(texts.sparkSession, "scored")
+    with scratch_scope():
+        scored = map_code_lengths(
+            texts.withColumn("n_bytes", F.octet_length("text") + 1),
+            codes,
+            shard_bits,
+            describe,
+            "doc_id bigint, held_out boolean, n_bytes int, nats double,"
+            " n_words bigint, log_counts double, rare_words array<string>",
+        )
+        added = {"row": F.monotonically_increasing_id(), "n_rare": F.size("rare_words")}
+        return materialize(scored.withColumns(added), path)
 
 
 def score_texts(
@@ -103,9 +98,10 @@ def score_texts(
     add-one counts of words and one end per text: ``n_tokens`` of these, of which ``n_known`` occur
     among the ``train_tokens``.
 
-    The predictors grow with the training text up to ``2 ** max_slot_bits`` slots of 65 bytes,
-    beyond which more contexts share a slot. They are broadcast with the ``n_frequent`` commonest
-    words. All other words are joined to their counts, so the vocabulary may be of any size.
+    Every context has counts of its own, however large the corpus. They are added up in shards that
+    are sized for ``2 ** max_slot_bits`` slots, and the result is the same for any size. The
+    ``n_frequent`` commonest words are broadcast. All other words are joined to their counts, so
+    the vocabulary may be of any size too.
 
     A null or empty text is just an end. Repeated rows are learnt and scored each time. Without
     training rows every bit is a toss-up, and ``base_score`` is 0.
@@ -115,16 +111,14 @@ def score_texts(
     training = texts.where("NOT held_out")
     counts, n_ends = materialize(word_counts(training)), training.count()
     n, size = F.col("n"), F.octet_length("word")
-    totals = counts.agg(F.sum(n), F.count(n), F.sum(n * size))
-    n_words, n_distinct, n_bytes = totals.fillna(0).first()
+    n_words, n_distinct = counts.agg(F.sum(n), F.count(n)).fillna(0).first()
     short = counts.where(size <= _MAX_FREQUENT_BYTES)
     frequent, commonest = (
         most_frequent(short, "n", limit).toArrow().combine_chunks()
         for limit in (n_frequent, _WORDS_TO_RANK_BYTES)
     )
     codes = context_mixing.nibble_codes(_byte_counts(commonest))
-    slot_bits = max(min((n_bytes // 4).bit_length(), max_slot_bits), _MIN_SLOT_BITS)
-    scored = _scored(texts, frequent, codes, slot_bits)
+    scored = _scored(texts, frequent, codes, max_slot_bits)
 
     rare = (
         scored.select("row", F.explode("rare_words").alias("word"))

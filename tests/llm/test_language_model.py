@@ -101,6 +101,44 @@ def test_word_scores_are_exact_and_no_score_depends_on_the_layout(spark):
     assert sorted(row.score for row in again) == pytest.approx(sorted(row.score for row in scores))
 
 
+@pytest.mark.parametrize("max_slot_bits", [8, 20])
+def test_every_context_is_predicted_from_its_own_counts(spark, monkeypatch, max_slot_bits):
+    def nibbles(text: str):
+        data = b"\xff" * 8 + folded(text).encode() + b"\xff"
+        for at in range(8, len(data)):
+            gaps = [i for i in range(at - 8, at) if data[i] <= 32 or data[i] == 255]
+            for prefix in filter(None, CODES[data[at]].tolist()):
+                for kind, start in enumerate([at - 2, at - 3, at - 4, max(gaps, default=at - 8)]):
+                    yield (kind, data[start:at], prefix // 16), prefix % 16
+
+    rng = random.Random(8)
+    rows = [(-2, "Qx jyq 🌊"), *((n, prose(rng, 150)) for n in range(-1, 40))]
+    seen = defaultdict(lambda: np.zeros(16))
+    for _, text in rows[2:]:
+        for context, nibble in nibbles(text):
+            seen[context][nibble] += 1
+
+    monkeypatch.setattr(mixing, "nibble_codes", lambda _: CODES)
+    docs = documents(spark, rows).repartition(3)
+    scores = score_texts(docs, docs.doc_id < 0, max_slot_bits).select("doc_id", "score").collect()
+    for doc_id, text in rows[:4]:
+        blocks = mixing.cell_blocks(pa.array([text]), CODES)
+        cells = np.hstack([block[-1] for block in blocks]).T.ravel()
+        contexts, own = zip(*nibbles(text))
+        logits = mixing.predictors(np.array([seen[context] for context in contexts]))
+        listed, first = np.unique(cells, return_index=True)
+        logits = logits[16 * first + np.array(own)[first]]
+        [nats] = mixing.code_lengths(pa.array([text]), CODES, logits, listed)
+        assert dict(scores)[doc_id] == pytest.approx(-nats / math.log(10), rel=1e-5)
+
+
+def test_scores_stay_the_same_when_the_contexts_outgrow_a_shard(spark):
+    rng = random.Random(9)
+    docs = documents(spark, [(n, prose(rng, 200)) for n in range(40)])
+    small, large = (score_texts(docs, docs.doc_id < 5, bits).collect() for bits in (8, 20))
+    assert_rows(small, large)
+
+
 def test_held_out_prose_compresses_and_noise_does_not(spark):
     rng = random.Random(7)
     unseen = prose(rng, 200)
