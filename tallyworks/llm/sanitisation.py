@@ -1,6 +1,6 @@
 """Removing personal data, and the terms that would give it away.
 
-Masking an identifier is not enough if a word beside it, such as a rare surname, points to the same
+Masking an identifier is not enough if another word, such as a rare surname, points to the same
 person. Following Sánchez and Batet (2016), a term t discloses the share PMI(e; t) / IC(e) of an
 entity e, where IC(e) = -log p(e) and PMI(e; t) = log(p(e | t) / p(e)). The probabilities are
 document counts over the whole corpus. A term that discloses too much is replaced by a broader form,
@@ -39,20 +39,23 @@ class Policy:
     # The share of an entity's information from which a term must go. At 1, that is only terms
     # which never occur without it.
     max_disclosure: float = 0.97
-    # A term occurs with an entity if it lies within this many characters of it.
+    # Mentions of an entity are copies of one passage if so many characters around them agree.
     context_chars: int = 60
     broaden: Callable[[Column], Column] = leading_characters
 
 
-def _forms(text: Column, policy: Policy) -> Column:
-    """The different lower-case terms of a text, and their broader forms."""
-    terms = F.transform(F.array_distinct(matches(text, _TERM)), F.lower)
+def _terms(text: Column) -> Column:
+    return F.transform(F.array_distinct(matches(text, _TERM)), F.lower)
+
+
+def _forms(terms: Column, policy: Policy) -> Column:
+    """The different terms, and their broader forms."""
     return bind(terms, lambda each: F.array_union(each, F.transform(each, policy.broaden)))
 
 
 def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
-    """``(document, entity, context)`` for every protected entity in every row."""
-    text, span, reach = F.col("text"), F.col("span"), policy.context_chars + 1
+    """``(document, mentions, forms)`` per row with an entity: its passages and all other terms."""
+    text, reach = F.col("text"), policy.context_chars + 1
 
     def with_context(found: Column, pieces: Column) -> Column:
         before = F.lpad(excerpt(pieces, found.start - reach, found.start), reach, " ")
@@ -60,39 +63,60 @@ def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
         # A term that touches the outermost character does not lie wholly within reach.
         context = F.regexp_replace(F.concat_ws(" ", before, after), rf"\A{_TERM}|{_TERM}\z", "")
         entity = F.xxhash64(found.kind, F.lower(found.value))
-        return F.struct(entity.alias("entity"), context.alias("context"))
+        return F.struct(entity.alias("entity"), F.xxhash64(context).alias("passage"))
 
     rows = docs.select(F.monotonically_increasing_id().alias("document"), whole_text())
     rows = with_computed(rows, spans=identifier_spans(text, policy.detectors))
     mentions = bind(
         in_pieces(text), lambda pieces: F.transform("spans", lambda s: with_context(s, pieces))
     )
-    exploded = rows.where(F.size("spans") > 0).withColumn("span", F.explode(mentions))
-    return exploded.select("document", span.entity.alias("entity"), span.context.alias("context"))
+    others = F.array_except(_terms(text), F.transform(F.col("spans.value"), F.lower))
+    return rows.where(F.size("spans") > 0).select(
+        "document", mentions.alias("mentions"), _forms(others, policy).alias("forms")
+    )
+
+
+def _sightings(mentions: DataFrame) -> DataFrame:
+    """``(document, entity, passage, n_entity)``, once for each entity of a document."""
+    seen = (
+        mentions.select("document", F.inline("mentions"))
+        .groupBy("document", "entity")
+        .agg(F.min("passage").alias("passage"))
+    )
+    # Copies of a passage are no independent evidence, so they count as one sighting.
+    entities = seen.groupBy("entity").agg(
+        F.count_distinct("passage").alias("n_entity"), F.count("*").alias("n_holders")
+    )
+    # Entities that only one document names all have the same counts, so one stands for the rest.
+    shared = F.when(F.col("n_holders") > 1, F.col("entity"))
+    return (
+        seen.join(splittable(entities), "entity")
+        .groupBy("document", shared.alias("shared"))
+        .agg(*(F.min(name).alias(name) for name in ("entity", "passage", "n_entity")))
+        .drop("shared")
+    )
 
 
 def _document_frequencies(docs: DataFrame, policy: Policy) -> DataFrame:
-    forms = docs.select(F.explode(_forms(whole_text(), policy)).alias("term"))
+    forms = docs.select(F.explode(_forms(_terms(whole_text()), policy)).alias("term"))
     return materialize(forms.groupBy("term").agg(F.count("*").alias("n_docs")))
 
 
 def _revealing_terms(docs: DataFrame, frequencies: DataFrame, policy: Policy) -> DataFrame:
-    mentions = materialize(_mentions(docs, policy)).withColumn("passage", F.xxhash64("context"))
-    # Copies of a passage are no independent evidence, so they count as one sighting.
-    n_sightings = F.least(F.count_distinct("document"), F.count_distinct("passage"))
-    entities = mentions.groupBy("entity").agg(n_sightings.alias("n_entity"))
+    mentions = materialize(_mentions(docs, policy))
     together = (
-        mentions.withColumn("term", F.explode(_forms(F.col("context"), policy)))
-        .groupBy("entity", "term")
-        .agg(n_sightings.alias("n_together"), F.count_distinct("document").alias("n_docs_together"))
+        _sightings(mentions)
+        .join(mentions.select("document", "forms"), "document")
+        .select("entity", "n_entity", "passage", F.explode("forms").alias("term"))
+        .groupBy("entity", "n_entity", "term")
+        .agg(F.count_distinct("passage").alias("n_together"), F.count("*").alias("n_docs_together"))
     )
-    n_apart = F.greatest(F.col("n_docs") - F.col("n_docs_together"), F.lit(0))
+    n_apart = F.col("n_docs") - F.col("n_docs_together")
     # One document more keeps the information positive for an entity that is in all of them.
     information = F.log2((docs.count() + 1) / F.col("n_entity"))
     mutual = information + F.log2(F.col("n_together") / (F.col("n_together") + n_apart))
     revealing = materialize(
         together.join(frequencies, "term")
-        .join(splittable(entities), "entity")
         .select("term", (mutual / information).alias("disclosure"))
         .where(F.col("disclosure") >= policy.max_disclosure)
         .groupBy("term")
