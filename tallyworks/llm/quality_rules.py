@@ -45,6 +45,8 @@ class QualityLimits:
     max_repeat_percent: int = 20
     max_char_distance: float = 0.14
     max_word_distance: float = 0.30
+    # A second limit for words, as a share of the distance of a text without any common word.
+    max_share_of_lacking: float = 0.9
     # Shorter texts say too little for the histogram in question, and are not held to it.
     min_chars_compared: int = 50
     min_words_compared: int = 50
@@ -224,6 +226,19 @@ def _too_far(distance: str, length: Column, limit: float, min_length: int, stray
     return F.coalesce((length >= min_length) & (F.col(distance) > widened), F.lit(False))
 
 
+def _lacks_common_words(n_words: Column, limits: QualityLimits) -> Column:
+    """Whether a text is about as far from its language as one without any of the common words.
+
+    The limit widens for short texts, but stays below that distance for all that are compared.
+    """
+    others = F.element_at("word_shares", -1)
+    lacking = jensen_shannon_distance(F.lit([0.0, 1.0]), F.array(1 - others, others))
+    share, shortest = limits.max_share_of_lacking, limits.min_words_compared
+    widened = F.sqrt(share**2 + F.try_divide(F.lit((1 - share**2) * (shortest - 1)), n_words))
+    too_far = F.col("word_distance") > lacking * widened
+    return F.coalesce((n_words >= shortest) & too_far, F.lit(False))
+
+
 def _judged(docs: DataFrame, references: DataFrame | None, limits: QualityLimits) -> DataFrame:
     references = language_references(docs) if references is None else references
     pooled = references.where(F.col("lang").isNull()).first()
@@ -264,7 +279,7 @@ def _judged(docs: DataFrame, references: DataFrame | None, limits: QualityLimits
         limits.min_words_compared,
         limits.stray_words,
     )
-    kept = ~(base_failed | odd_characters | odd_words)
+    kept = ~(base_failed | odd_characters | odd_words | _lacks_common_words(n_words, limits))
     return rows.withColumns({"base_failed": base_failed, "kept": kept})
 
 
