@@ -5,6 +5,7 @@ A document is a bag of sentences, and is toxic unless none of them is: its score
 compete for the blame, so the sentence model then points to the offending ones.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,6 +22,9 @@ from tallyworks.llm.kernels.texts import chunks
 from tallyworks.llm.labels import bounded_sample, with_draw, with_labels
 from tallyworks.storage.scratch import materialize, scratch_scope
 
+# A feature is significant if its toxic documents are so many standard deviations above chance.
+_SIGNIFICANCE = 3
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -36,8 +40,8 @@ class ToxicityModel:
     harmless: np.ndarray
 
 
-def _lexicon(examples: DataFrame, max_features: int, max_harmless: int) -> list[np.ndarray]:
-    """The features that lean furthest to toxic documents, and the commonest words that do not."""
+def _lexicon(examples: DataFrame, n_strongest: int, max_harmless: int) -> list[np.ndarray]:
+    """The features that lean to toxic documents, and the commonest words that do not."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, 8 << 20):
@@ -56,10 +60,12 @@ def _lexicon(examples: DataFrame, max_features: int, max_harmless: int) -> list[
     n_docs, n_toxic = F.col("n_docs"), F.col("n_toxic")
     doubles_the_odds = n_toxic * (1 - rate) > 2 * rate * (n_docs - n_toxic)
     surprise = (n_toxic - rate * n_docs) / F.sqrt(n_docs)
-    telling = counts.where((n_toxic > 1) & doubles_the_odds).orderBy(surprise.desc(), "feature")
+    telling = counts.where((n_toxic > 1) & doubles_the_odds)
+    significant = telling.where(surprise >= _SIGNIFICANCE * math.sqrt(rate * (1 - rate)))
+    strongest = telling.orderBy(surprise.desc(), "feature").limit(n_strongest)
     harmless = counts.where(F.col("is_word") & (n_docs - n_toxic > 1) & ~doubles_the_odds)
-    chosen = telling.limit(max_features), most_frequent(harmless, "n_docs", max_harmless)
-    return [np.sort(rows.select("feature").toArrow()["feature"].to_numpy()) for rows in chosen]
+    chosen = significant.union(strongest), most_frequent(harmless, "n_docs", max_harmless)
+    return [np.unique(rows.select("feature").toArrow()["feature"].to_numpy()) for rows in chosen]
 
 
 def _grouped(owners: np.ndarray, n_owners: int, values: pa.Array | np.ndarray) -> pa.ListArray:
@@ -89,22 +95,24 @@ def _bags(examples: DataFrame, features: np.ndarray, harmless: np.ndarray) -> Da
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    max_features: int = 2000,
+    n_strongest: int = 2000,
     penalty: float = 0.3,
     max_entries: int = 2_000_000,
     max_harmless: int = 100_000,
 ) -> ToxicityModel:
     """Learn from the documents that ``(doc_id, label)`` marks as 0 or 1.
 
-    Spark picks the ``max_features`` and up to ``max_harmless`` innocent words from all of them,
-    and reduces each to its features. The weights are fitted on a repeatable sample of at most
+    From all of them, Spark picks every feature that leans significantly to the toxic ones, however
+    many there are. As few labels make little significant, the ``n_strongest`` are taken in any
+    case. It also picks up to ``max_harmless`` innocent words, and reduces each document
+    to its features. The weights are fitted on a repeatable sample of at most
     ``max_entries`` documents plus features of sentences. Other labels are ignored, and
     contradictory ones count as 1. Without toxic examples, no text reaches a score of 0.5.
     """
     examples = with_labels(docs.select("doc_id", whole_text()), labels)
     size = F.size(F.flatten("features")) + 1
     with scratch_scope():
-        features, harmless = _lexicon(examples, max_features, max_harmless)
+        features, harmless = _lexicon(examples, n_strongest, max_harmless)
         sample = bounded_sample(_bags(examples, features, harmless), size, max_entries)
         bags = sample.toArrow().sort_by("draw")
     if not bags["label"].to_numpy().any():
