@@ -289,6 +289,42 @@ def similar_groups(
     )
 
 
+def _all_links(
+    docs: DataFrame, size: int, percent: int, sketch_bits: int
+) -> tuple[DataFrame, DataFrame]:
+    """``(a, b)`` for each link between different sets, and ``(doc_id, n, node)`` for each row."""
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_hash(), whole_text())
+    profiles = _profiles(texts, size, percent, sketch_bits)
+    copies = _lookup(_copies(profiles.where("n > 0")))
+    sets = profiles.where("n > 0").join(copies, "node", "left_anti")
+    members = _open_members(_bucket_members(sets, percent)).withColumn("leads", F.lit(False))
+    candidates = materialize(_candidates(members, percent, leads_only=False))
+    links = materialize(_verified(candidates, texts, sets, size, percent))
+    return links, relabel(profiles.select("doc_id", "n", "node"), "node", copies)
+
+
+def linked_groups(
+    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, sketch_bits: int = 22
+) -> DataFrame:
+    """The ``similar_groups``, and in ``n_links`` with how many other rows each row links.
+
+    Exact copies are counted without being paired. All pairs of near copies are verified, which
+    takes time in the square of their number.
+    """
+    result_path = scratch_path(docs.sparkSession, "groups")
+    with scratch_scope():
+        links, rows = _all_links(docs, shingle_words, min_percent, sketch_bits)
+        counted = link_counts(links, rows.withColumnRenamed("node", "set_id"))
+        merge = _lookup(materialize(component_labels(links)))
+        rows = materialize(relabel(counted, "set_id", merge), result_path)
+    groups = rows.groupBy("set_id").agg(
+        F.min("doc_id").alias("component_id"), F.count("*").alias("group_size")
+    )
+    return rows.join(splittable(groups), "set_id").selectExpr(
+        "doc_id", "n AS n_shingles", "component_id", "group_size", "n_links"
+    )
+
+
 def similar_pairs(
     docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, sketch_bits: int = 22
 ) -> tuple[DataFrame, DataFrame]:
@@ -298,14 +334,8 @@ def similar_pairs(
     members are ``(doc_id, set_id)`` for each row with words. Links can grow with the square of a
     group, so use ``similar_groups`` if the groups are all that matters.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_hash(), whole_text())
-    profiles = _profiles(texts, shingle_words, min_percent, sketch_bits).where("n > 0")
-    copies = _lookup(_copies(profiles))
-    sets = profiles.join(copies, "node", "left_anti")
-    members = _open_members(_bucket_members(sets, min_percent)).withColumn("leads", F.lit(False))
-    candidates = materialize(_candidates(members, min_percent, leads_only=False))
-    links = materialize(_verified(candidates, texts, sets, shingle_words, min_percent))
-    rows = relabel(profiles.select("doc_id", "node"), "node", copies)
+    links, rows = _all_links(docs, shingle_words, min_percent, sketch_bits)
+    rows = rows.where("n > 0").drop("n")
     names = materialize(rows.groupBy("node").agg(F.min("doc_id").alias("set_id")))
     named = links.join(names.toDF("a", "a_id"), "a").join(names.toDF("b", "b_id"), "b")
     ends = F.array_sort(F.array("a_id", "b_id"))

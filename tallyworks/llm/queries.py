@@ -64,9 +64,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group, where links are at least 90% of three-word shingles in common."""
+    """Each document's group and number of links, at 90% or more of three-word shingles shared."""
     docs = load_corpus_table(spark, data_dir, "documents")
-    return jaccard_join.similar_groups(docs, shingle_words=3, min_percent=90)
+    return jaccard_join.linked_groups(docs, shingle_words=3, min_percent=90)
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,12 @@ WITH RECURSIVE shingles AS (
 ), reached AS (
     SELECT doc_id, doc_id AS other FROM documents
     UNION SELECT doc_id, b FROM reached JOIN links ON other = a
+), degrees AS (
+    SELECT doc_id, count(*) FILTER (a <> b) AS n_links
+    FROM documents LEFT JOIN links ON doc_id = a GROUP BY 1
 )
-SELECT doc_id, n AS n_shingles, min(other) AS component_id, count(*) AS group_size
-FROM reached JOIN sizes USING (doc_id) GROUP BY ALL
+SELECT doc_id, n AS n_shingles, min(other) AS component_id, count(*) AS group_size, n_links
+FROM reached JOIN sizes USING (doc_id) JOIN degrees USING (doc_id) GROUP BY ALL
 """
 
 WARC_ROUND_TRIP = """

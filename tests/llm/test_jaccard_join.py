@@ -85,6 +85,14 @@ def test_groups_are_those_of_comparing_all_pairs(spark):
     assert_rows(groups, by_all_pairs(rows, 3, 90))
 
 
+def test_each_row_gets_its_group_and_the_number_of_its_links(spark):
+    rows = tangled_rows()
+    sets = [shingles_of(text, 3) for _, text in rows]
+    n_links = [sum(10 * len(a & b) >= 9 * len(a | b) for b in sets) - 1 if a else 0 for a in sets]
+    expected = [(*group, n) for group, n in zip(by_all_pairs(rows, 3, 90), n_links)]
+    assert_rows(jaccard_join.linked_groups(documents(spark, rows), 3, 90), expected)
+
+
 def test_no_link_between_different_sets_is_lost(spark):
     rows = [(n, text) for n, text in tangled_rows() if n is not None and words_of(text)]
     names = {shingles_of(text, 3): n for n, text in sorted(rows, reverse=True)}
