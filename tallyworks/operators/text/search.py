@@ -34,6 +34,45 @@ def lines_with_all(index: DataFrame, words: Sequence[str]) -> DataFrame:
     )
 
 
+def _spaced(words: Column) -> Column:
+    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+
+
+def answer_searches(index: DataFrame, book_lines: DataFrame, searches: DataFrame) -> DataFrame:
+    """``(search_id, book_id, line_no)`` for every line that a search matches.
+
+    The ``word_index`` gives the lines with all words of the ``terms``. If the ``mode`` is
+    ``phrase``, in any case, they must also follow one another in the line. Any other mode, null
+    too, asks just for all the words. A search without words matches nothing.
+    """
+    words = tokens.words(F.col("terms"))
+    asked = searches.select(
+        "search_id",
+        F.size(F.array_distinct(words)).alias("n_wanted"),
+        F.lower(F.trim("mode")).eqNullSafe("phrase").alias("is_phrase"),
+        F.explode(F.array_distinct(words)).alias("word"),
+    )
+    lists = F.col("lists")
+    in_all = F.aggregate(lists, lists[0], lambda a, b: F.array_intersect(a, b))
+    found = materialize(
+        index.join(broadcast_if_small(asked), "word")
+        .groupBy("search_id", "n_wanted", "is_phrase", "book_id", "block")
+        .agg(F.collect_list("line_nos").alias("lists"))
+        .where(F.size(lists) == F.col("n_wanted"))
+        .select("search_id", "is_phrase", "book_id", F.explode(in_all).alias("line_no"))
+    )
+    phrases = searches.select("search_id", _spaced(words).alias("phrase"))
+    own = _spaced(tokens.words(F.col("line"))).alias("own")
+    verified = (
+        found.where("is_phrase")
+        .join(book_lines.select("book_id", "line_no", own), ["book_id", "line_no"])
+        .join(broadcast_if_small(phrases), "search_id")
+        .where(F.col("own").contains(F.col("phrase")))
+    )
+    columns = ["search_id", "book_id", "line_no"]
+    return found.where("NOT is_phrase").select(columns).union(verified.select(columns))
+
+
 def _with_neighbouring_lines(lines: DataFrame, is_wanted: Column, width: int) -> DataFrame:
     """The wanted lines, each with the ``width`` lines of its book before and after it.
 

@@ -102,10 +102,10 @@ def word_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that hold both "whale" and "ocean", looked up in the stored word index."""
-    index_path = new_output(spark)
-    jobs.word_index(spark, table_path(data_dir, "book_lines"), index_path)
-    return jobs.search_index(spark, index_path, new_output(spark))
+    """The lines that each saved search matches, looked up in the stored word index."""
+    index = jobs.word_index(spark, table_path(data_dir, "book_lines"), new_output(spark))
+    searches = load_table(spark, data_dir, "searches")
+    return search.answer_searches(index, _books(spark, data_dir), searches)
 
 
 def rank_books_by_relevance(spark: SparkSession, data_dir: str) -> DataFrame:

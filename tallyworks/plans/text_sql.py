@@ -133,7 +133,17 @@ FROM {_OCCURRENCES} GROUP BY word, book_id
 """
 
 WORD_INDEX_SEARCH = f"""
-SELECT book_id, line_no FROM book_lines WHERE list_has_all({_WORDS}, ['whale', 'ocean'])
+WITH asked AS (
+    SELECT search_id, mode, {_WORDS} AS wanted FROM (SELECT *, terms AS line FROM searches)
+), lines AS (
+    SELECT *, unnest(list_distinct(words)) AS word
+    FROM (SELECT book_id, line_no, {_WORDS} AS words FROM book_lines)
+)
+SELECT search_id, book_id, line_no FROM asked JOIN lines ON word = wanted[1]
+WHERE CASE WHEN lower(trim(mode, ' ')) = 'phrase'
+           THEN contains(' ' || array_to_string(words, ' ') || ' ',
+                         ' ' || array_to_string(wanted, ' ') || ' ')
+           ELSE list_has_all(words, wanted) END
 """
 
 TEXT_STATISTICS_JOB = f"""
