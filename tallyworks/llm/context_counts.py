@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import map_batches
-from tallyworks.llm.kernels import context_mixing
-from tallyworks.llm.kernels.texts import chunks, text_bytes, text_sizes
+from tallyworks.llm.kernels import context_mixing, pieces
+from tallyworks.llm.kernels.texts import chunks, text_sizes
 from tallyworks.storage.scratch import materialize
 
 _BUNDLE_BYTES = 16 << 20
@@ -36,23 +36,20 @@ def _unbundled(rows: pa.Scalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(rows.as_py()).read_next_batch()
 
 
-def _cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The bytes of the values between each two bounds."""
-    offsets = (bounds * values.itemsize).astype(np.int64)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
-
-
-def _joined(pieces: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    """The values and bounds that were ``_cut``."""
-    data, offsets = text_bytes(pieces.cast(pa.large_binary()).combine_chunks())
-    return data.view(dtype), offsets // np.dtype(dtype).itemsize
+def _answer(parts: pa.Table) -> pa.Table:
+    cells = pieces.from_gaps(*pieces.unsqueezed(parts["gaps"]))
+    counts, bounds = pieces.unsqueezed(parts["counts"])
+    logits = context_mixing.cell_predictors(cells, counts)
+    return parts.select(["bundle", "shard"]).append_column("logits", pieces.cut(logits, bounds))
 
 
-def _answer(parts: pa.Table) -> pa.Table:
-    cells, bounds = _joined(parts["cells"], np.int64)
-    logits = context_mixing.cell_predictors(cells, _joined(parts["counts"], np.uint32)[0])
-    return parts.select(["bundle", "shard"]).append_column("logits", _cut(logits, bounds))
+def _question(rows: pa.RecordBatch, codes: np.ndarray, n_shards: int) -> pa.RecordBatch:
+    """A bundle's cells and their counts, by shard."""
+    cells, counts = context_mixing.cell_counts(rows["text"], pc.invert(rows["held_out"]), codes)
+    shards, starts = np.unique((cells >> 32) * n_shards >> 31, return_index=True)
+    bounds = np.append(starts, len(cells))
+    gaps, counts = (pieces.squeezed(each, bounds) for each in (pieces.gaps(cells, bounds), counts))
+    return pa.record_batch({"shard": shards, "gaps": gaps, "counts": counts})
 
 
 def map_code_lengths(
@@ -75,27 +72,17 @@ def map_code_lengths(
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for bundle, rows in zip(batch["bundle"], map(_unbundled, batch["rows"])):
-                is_learnt = pc.invert(rows["held_out"])
-                cells, counts = context_mixing.cell_counts(rows["text"], is_learnt, codes)
-                shards, starts = np.unique((cells >> 32) * n_shards >> 31, return_index=True)
-                bounds = np.append(starts, len(cells))
-                yield pa.record_batch(
-                    {
-                        "bundle": pa.repeat(bundle, len(shards)),
-                        "shard": shards,
-                        "cells": _cut(cells, bounds),
-                        "counts": _cut(counts, bounds),
-                    }
-                )
+                question = _question(rows, codes, n_shards)
+                yield question.add_column(0, "bundle", pa.repeat(bundle, len(question)))
 
     def code(bundle: pa.Table, answers: pa.Table) -> pa.Table:
         rows = _unbundled(bundle["rows"][0])
-        logits, _ = _joined(answers.sort_by("shard")["logits"], np.int32)
+        logits, _ = pieces.joined(answers.sort_by("shard")["logits"], np.int32)
         # The cells are found again, as sending them back would triple the size of the answers.
-        cells = context_mixing.distinct_cells(rows["text"], codes)
-        return describe(rows, context_mixing.code_lengths(rows["text"], codes, logits, cells))
+        return describe(rows, context_mixing.own_code_lengths(rows["text"], codes, logits))
 
-    parts = map_batches(bundles, ask, "bundle bigint, shard bigint, cells binary, counts binary")
+    asked = f"bundle bigint, shard bigint, gaps {pieces.SQUEEZED}, counts {pieces.SQUEEZED}"
+    parts = map_batches(bundles, ask, asked)
     answered = parts.groupBy("shard").applyInArrow(
         _answer, "bundle bigint, shard bigint, logits binary"
     )

@@ -13,14 +13,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyworks.llm.kernels.texts import (
-    SPACE,
-    distinct,
-    ranges,
-    slices_of_about,
-    text_bytes,
-    text_sizes,
-)
+from tallyworks.llm.kernels.texts import SPACE, slices_of_about, text_bytes, text_sizes
 
 SLOT_CELLS = 16
 # All that a positive 64-bit number has left beside the nibble.
@@ -43,7 +36,7 @@ _LOWER_CASE = bytes(range(256)).lower()
 _HISTORY = 8
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BYTES_AT_ONCE = 1 << 18
-_CELLS_AT_ONCE = 1 << 21
+_KEYS_AT_ONCE = 1 << 16
 _PRIOR = 0.4
 _LARGEST_LOGIT = 20
 _TRUSTED_COUNT = 8
@@ -70,77 +63,123 @@ def nibble_codes(byte_counts: np.ndarray) -> np.ndarray:
     return codes
 
 
-def _blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
-    """Block after block of all texts at once: each byte's text, the byte and its contexts."""
+def _word_shifts(histories: np.ndarray) -> np.ndarray:
+    """How many bits precede the last gap in each column of ``_HISTORY`` bytes."""
+    shifts = np.zeros(histories.shape[1], np.uint8)
+    for place in range(1, _HISTORY):
+        is_gap = (histories[place] <= SPACE) | (histories[place] == END)
+        np.maximum(shifts, is_gap.view(np.uint8) * np.uint8(8 * place), out=shifts)
+    return shifts
+
+
+def _events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each byte's and end's event, and for each event one history that leads to it and its byte."""
     data, offsets = text_bytes(texts, _LOWER_CASE)
     padded = np.insert(data, np.repeat(offsets, _HISTORY), END)
-    histories = np.ndarray(len(padded) - _HISTORY + 1, "<u8", padded, strides=(1,))
-    is_gap = (padded <= SPACE) | (padded == END)
-    word_shifts = np.zeros(len(histories), np.uint8)
-    for place in range(1, _HISTORY):
-        gap_shifts = is_gap[place : place + len(histories)] * np.uint8(8 * place)
-        np.maximum(word_shifts, gap_shifts, out=word_shifts)
-    firsts, lengths = offsets[:-1] + _HISTORY * np.arange(len(texts)), np.diff(offsets) + 1
-    done = 0
-    while done < lengths.max():
-        size = min(max(done, FIRST_BLOCK), LARGEST_BLOCK)
-        owners, steps = ranges(np.clip(lengths - done, 0, size))
-        at = (firsts + done)[owners] + steps
-        history = histories[at]
-        contexts = [history >> np.uint8(8 * (_HISTORY - order)) for order in ORDERS]
-        yield owners, padded[_HISTORY:].take(at), [*contexts, history >> word_shifts.take(at)]
-        done += size
+    symbols = padded[_HISTORY:]
+    histories = np.ndarray(len(symbols), "<u8", padded, strides=(1,))
+    by_place = np.ndarray((_HISTORY, len(symbols)), np.uint8, padded, strides=(1, 1))
+    runs = [slice(at, at + _KEYS_AT_ONCE) for at in range(0, len(symbols), _KEYS_AT_ONCE)]
+    # The keys are a task's largest array, so what earlier texts have freed is given back first.
+    pool = pa.system_memory_pool()
+    pool.release_unused()
+    keys = np.empty(len(symbols), np.uint64)
+    for run in runs:
+        shifts = np.minimum(_word_shifts(by_place[:, run]), 8 * (_HISTORY - max(ORDERS)))
+        keys[run] = (histories[run] >> shifts) * _MULTIPLIER ^ symbols[run]
+    # The padding after a text repeats the event of its end, so that it adds none.
+    ends = offsets[1:] + _HISTORY * np.arange(len(texts))
+    keys[ends[:, None] + np.arange(1, _HISTORY)] = keys[ends, None]
+    encoded = pc.dictionary_encode(pa.array(keys), memory_pool=pool)
+    events, examples = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.intp)
+    for run in runs:
+        examples[events[run]] = np.arange(*run.indices(len(events)))
+    examples[events[ends]] = ends
+    return events, histories[examples], symbols[examples]
+
+
+class Spelling:
+    """Some texts as a series of events, each a byte after its longest context.
+
+    That context decides the shorter ones, and most events recur, so ``cells`` has a row only for
+    each nibble of each different event, with a column for each context.
+    """
+
+    def __init__(self, texts: pa.Array, codes: np.ndarray, slot_bits: int = SLOT_BITS):
+        self.sizes = text_sizes(texts).astype(np.intp)
+        self._starts = np.cumsum(self.sizes + _HISTORY) - self.sizes - _HISTORY
+        self._events, history, symbols = _events(texts)
+        self._n_nibbles = np.count_nonzero(codes, axis=1).astype(np.uint8).take(symbols)
+        self._row_ends = np.cumsum(self._n_nibbles, dtype=np.uint32)
+        spellings = codes.take(symbols, axis=0).ravel()
+        prefixes = spellings.compress(spellings > 0)
+        shifts = [np.uint8(8 * (_HISTORY - order)) for order in ORDERS]
+        shifts.append(_word_shifts(history.view(np.uint8).reshape(-1, _HISTORY).T.copy()))
+        self.cells = np.empty((len(prefixes), N_CONTEXTS), np.intp, order="F")
+        for number, shift in enumerate(shifts):
+            hashed = (history >> shift ^ np.uint64(number << 60)) * _MULTIPLIER
+            slots = (hashed >> np.uint64(64 - slot_bits)).view(np.intp)
+            self.cells[:, number] = np.repeat(slots * SLOT_CELLS, self._n_nibbles) ^ prefixes
+
+    def occurrences(self, is_counted: np.ndarray) -> np.ndarray:
+        """How often each row of ``cells`` occurs in the chosen texts."""
+        lengths = np.where(is_counted, self.sizes + 1, 0)
+        stretches = np.column_stack([lengths, self.sizes + _HISTORY - lengths]).ravel()
+        chosen = self._events[np.repeat(np.tile([True, False], len(lengths)), stretches)]
+        counts = np.zeros(len(self._n_nibbles), np.uint32)
+        np.add.at(counts, chosen, np.uint32(1))
+        return np.repeat(counts, self._n_nibbles)
+
+    def blocks(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Block after block: some texts, each nibble's text among them and its row of ``cells``."""
+        for rows in slices_of_about(self.sizes + FIRST_BLOCK, _BYTES_AT_ONCE):
+            starts, lengths, done = self._starts[rows], self.sizes[rows] + 1, 0
+            while done < lengths.max():
+                size = min(max(done, FIRST_BLOCK), LARGEST_BLOCK)
+                taken = np.clip(lengths - done, 0, size)
+                at, text_ends = _runs_up_to(starts + done + taken, taken)
+                events = self._events.take(at).astype(np.intp)
+                found, ends = _runs_up_to(self._row_ends.take(events), self._n_nibbles.take(events))
+                n_nibbles = np.diff(np.append(0, ends).take(text_ends), prepend=0)
+                yield rows, np.repeat(np.arange(len(taken)), n_nibbles), found
+                done += size
+
+
+def _runs_up_to(stops: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """So many consecutive numbers before each stop, all in a row, and where each run ends."""
+    ends = np.cumsum(lengths, dtype=np.intp)
+    return np.repeat(stops - ends, lengths) + np.arange(ends[-1]), ends
 
 
 def cell_blocks(
     texts: pa.Array, codes: np.ndarray, slot_bits: int = SLOT_BITS
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Some texts, each nibble's text among them, and its cell in every context, in order."""
-    for rows in slices_of_about(text_sizes(texts) + FIRST_BLOCK, _BYTES_AT_ONCE):
-        for owners, symbols, contexts in _blocks(texts[rows]):
-            spellings = codes.take(symbols, axis=0).ravel()
-            used = np.flatnonzero(spellings > 0)
-            byte, prefixes = used >> 2, spellings.take(used).astype(np.intp)
-            cells = np.empty((N_CONTEXTS, len(byte)), np.intp)
-            for number, (hashed, own_cells) in enumerate(zip(contexts, cells)):
-                hashed ^= np.uint64(number << 60)
-                hashed *= _MULTIPLIER
-                hashed >>= np.uint64(64 - slot_bits)
-                hashed *= np.uint64(SLOT_CELLS)
-                np.bitwise_xor(hashed.view(np.intp).take(byte), prefixes, out=own_cells)
-            yield rows, owners.take(byte), cells
-
-
-def _cell_runs(texts: pa.Array, codes: np.ndarray) -> Iterator[np.ndarray]:
-    """The cells of all nibbles, a bounded number at a time."""
-    held, n_held = [], 0
-    for _, _, cells in cell_blocks(texts, codes):
-        held.append(cells.ravel())
-        if (n_held := n_held + cells.size) >= _CELLS_AT_ONCE:
-            yield np.concatenate(held)
-            held, n_held = [], 0
-    if held:
-        yield np.concatenate(held)
-
-
-def distinct_cells(texts: pa.Array, codes: np.ndarray) -> np.ndarray:
-    """The different cells of some texts, in order."""
-    return distinct(np.concatenate([distinct(run) for run in _cell_runs(texts, codes)]))
+    spelling = Spelling(texts, codes, slot_bits)
+    return ((rows, owners, spelling.cells[found].T) for rows, owners, found in spelling.blocks())
+
+
+def _numbered(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different cells in order, and the place of each cell among them."""
+    places, found = np.empty(cells.shape, np.uint32), []
+    for context in range(N_CONTEXTS):
+        numbers, own = pd.factorize(cells[:, context], size_hint=1 << 16)
+        places[:, context] = numbers + sum(map(len, found))
+        found.append(own)
+    ordered, ranks = np.unique(np.concatenate(found), return_inverse=True)
+    return ordered, ranks.astype(np.uint32)[places]
 
 
 def cell_counts(
     texts: pa.Array, is_learnt: pa.Array, codes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ``distinct_cells`` of all the texts, and how often each occurs in the learnt ones."""
-    cells, counts = [], []
-    for weight, chosen in enumerate([pc.invert(is_learnt), is_learnt]):
-        for run in _cell_runs(texts.filter(chosen), codes):
-            found, n = np.unique(run, return_counts=True)
-            cells.append(found)
-            counts.append((weight * n).astype(np.uint32))
-    numbers, cells = pd.factorize(np.concatenate(cells), size_hint=1 << 20)
-    order = np.argsort(cells)
-    return cells[order], np.bincount(numbers, np.concatenate(counts)).astype(np.uint32)[order]
+    """The different cells of all texts in order, and how often each occurs in the learnt ones."""
+    spelling = Spelling(texts, codes)
+    occurrences = spelling.occurrences(is_learnt.to_numpy(zero_copy_only=False))
+    cells, places = _numbered(spelling.cells)
+    counts = np.zeros(len(cells), np.uint32)
+    np.add.at(counts, places.ravel(), np.repeat(occurrences, N_CONTEXTS))
+    return cells, counts
 
 
 def predictors(counts: np.ndarray) -> np.ndarray:
@@ -187,19 +226,23 @@ def _learn(values: np.ndarray, keys: np.ndarray, gradients: np.ndarray, rates: n
 
 
 def _code_block(
-    packed: np.ndarray, owners: np.ndarray, mixer: np.ndarray, refiner: np.ndarray
+    scaled: np.ndarray,
+    trust: np.ndarray,
+    owners: np.ndarray,
+    mixer: np.ndarray,
+    refiner: np.ndarray,
 ) -> np.ndarray:
     """The nats of each nibble of a block, after which the mixer and the refiner learn from it."""
-    trust = np.left_shift(packed & 1, np.arange(N_CONTEXTS, dtype=np.int32)[:, None])
-    gates = owners * N_GATES + np.bitwise_or.reduce(trust)
-    inputs = np.empty((N_CONTEXTS, len(_BITS), len(owners)), np.float32)
-    inputs[:] = (packed & ~1).view(np.int8).reshape(N_CONTEXTS, -1, len(_BITS)).transpose(0, 2, 1)
-    mixed = np.einsum("cbn,cn->bn", inputs, (mixer / LOGIT_SCALE).take(gates, axis=1))
-
-    sides, logits = np.sign(mixed), np.abs(mixed, out=mixed)
-    levels = np.minimum(logits, N_LEVELS - 1).astype(np.intp)
-    levels += owners * N_LEVELS
-    logits += refiner.take(levels)
+    gates = owners * N_GATES + trust
+    inputs = scaled.T.astype(np.float32, order="C").reshape(N_CONTEXTS, len(_BITS), -1)
+    mixed = np.einsum("cbn,cn->bn", inputs, (mixer / LOGIT_SCALE).take(gates, axis=1, mode="wrap"))
+
+    sides = ((mixed > 0).view(np.int8) - (mixed < 0).view(np.int8)).astype(np.float32)
+    logits = np.abs(mixed, out=mixed)
+    levels = logits.clip(0, N_LEVELS - 1).astype(np.int32)
+    levels += (owners * N_LEVELS).astype(np.int32)
+    levels = levels.astype(np.intp)
+    logits += refiner.take(levels, mode="wrap")
     logits *= sides
     odds = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
     errors = np.reciprocal(odds + 1)
@@ -213,28 +256,42 @@ def _code_block(
     return -np.log(odds.prod(axis=0))
 
 
-def code_lengths(
-    texts: pa.Array, codes: np.ndarray, logits: np.ndarray, listed: np.ndarray | None = None
-) -> np.ndarray:
-    """The nats that each text and its end cost, given the ``predictors``.
-
-    These are a whole table, or belong to the ``listed`` cells, which include all of the texts'.
+def _coded(spelling: Spelling, logits: np.ndarray) -> np.ndarray:
+    """The nats of each text, given the predictor of each of the spelling's cells.
 
     The set of trusted contexts gates which weights mix the logits, and a map from the level of the
     mixed logit to a correction refines it. Both start afresh for each text, and take a gradient
     step after each block, so a bit's probability depends only on what precedes it in its own text.
     """
-    weights = np.tile(first_weights(), len(texts))
-    corrections = np.zeros(len(texts) * N_LEVELS, np.float32)
-    if listed is None:
-        index, slot_bits = pd.RangeIndex(len(logits)), (len(logits) // SLOT_CELLS).bit_length() - 1
-    else:
-        index, slot_bits = pd.Index(listed), SLOT_BITS
-    nats = np.zeros(len(texts))
-    for rows, owners, cells in cell_blocks(texts, codes, slot_bits):
+    packed, n_texts = logits.reshape(-1, N_CONTEXTS), len(spelling.sizes)
+    trust = sum((packed[:, i] & 1).astype(np.uint8) << i for i in range(N_CONTEXTS))
+    inputs = (packed & ~1).view(np.int8)
+    weights = np.tile(first_weights(), n_texts)
+    corrections = np.zeros(n_texts * N_LEVELS, np.float32)
+    nats = np.zeros(n_texts)
+    for rows, owners, found in spelling.blocks():
         mixer = weights[:, rows.start * N_GATES : rows.stop * N_GATES]
         refiner = corrections[rows.start * N_LEVELS : rows.stop * N_LEVELS]
-        places = index.get_indexer(cells.ravel()).reshape(cells.shape)
-        costs = _code_block(logits.take(places), owners, mixer, refiner)
+        costs = _code_block(inputs.take(found, axis=0), trust.take(found), owners, mixer, refiner)
         nats[rows] += np.bincount(owners, costs, rows.stop - rows.start)
     return nats
+
+
+def code_lengths(
+    texts: pa.Array, codes: np.ndarray, logits: np.ndarray, listed: np.ndarray | None = None
+) -> np.ndarray:
+    """The nats that each text and its end cost, given the ``predictors``.
+
+    These are a whole table, or belong to the ``listed`` cells, which include all of the texts'.
+    """
+    if listed is None:
+        spelling = Spelling(texts, codes, (len(logits) // SLOT_CELLS).bit_length() - 1)
+        return _coded(spelling, logits.take(spelling.cells))
+    spelling = Spelling(texts, codes)
+    return _coded(spelling, logits.take(pd.Index(listed).get_indexer(spelling.cells.ravel())))
+
+
+def own_code_lengths(texts: pa.Array, codes: np.ndarray, logits: np.ndarray) -> np.ndarray:
+    """The ``code_lengths``, given the predictors of the cells that ``cell_counts`` lists."""
+    spelling = Spelling(texts, codes)
+    return _coded(spelling, logits[_numbered(spelling.cells)[1]])

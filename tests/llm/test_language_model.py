@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.llm import context_counts
 from tallyworks.llm.counters import count_cells
 from tallyworks.llm.kernels import context_mixing as mixing
 from tallyworks.llm.language_model import score_texts
@@ -69,6 +70,27 @@ def test_contexts_never_look_ahead():
     assert (one[:, :7] == other[:, :7]).all() and (one[:, 7] // 16 == other[:, 7] // 16).all()
 
 
+def test_a_recurring_context_is_spelt_once_and_counted_each_time():
+    texts = [prose(random.Random(3), 300), "", "\x00\x00 a\x00bcdefghijk 🌊"]
+    once, often = (mixing.Spelling(pa.array(texts * n), CODES) for n in (1, 50))
+    assert len(often.cells) == len(once.cells)
+    spelt = [block[-1] for block in mixing.cell_blocks(pa.array(texts), CODES)]
+    expected, n = np.unique(np.hstack(spelt), return_counts=True)
+    cells, counts = mixing.cell_counts(pa.array(texts * 50), pa.array(np.arange(150) < 120), CODES)
+    assert np.array_equal(cells, expected) and np.array_equal(counts, 40 * n)
+
+
+def test_cells_reach_their_shards_whole_in_under_ten_bytes_each():
+    texts = pa.array([prose(random.Random(n), 300) for n in range(20)])
+    rows = pa.record_batch({"text": texts, "held_out": np.arange(20) < 5})
+    cells, counts = mixing.cell_counts(texts, pa.array(np.arange(20) >= 5), CODES)
+    question = context_counts._question(rows, CODES, 7)
+    assert question.nbytes < 10 * len(cells)
+    parts = [question.append_column("bundle", pa.repeat(n, len(question))) for n in range(3)]
+    answers = context_counts._answer(pa.Table.from_batches(parts))["logits"]
+    assert b"".join(answers.to_pylist()) == mixing.cell_predictors(cells, 3 * counts).tobytes() * 3
+
+
 def test_counts_of_all_tasks_are_added_up(spark):
     texts = spark.range(3000, numPartitions=5).select(F.lit("x").alias("text"))
     counts = count_cells(texts, lambda batch: [np.tile([7, 7, 299_999], len(batch))], 300_000)
