@@ -6,6 +6,7 @@
 3. The members of a bucket are compared with its most typical one. That settles a large group of
    near copies with one comparison for each.
 4. Members that are still apart are compared with the rest of their buckets, best partners first.
+5. If links are to be counted, those among near copies are counted in bulk (see ``crowds``).
 
 Sizes, prefix positions and bitmaps only rule out pairs that cannot be similar. Every link is
 decided on the words themselves.
@@ -27,6 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyworks.llm.batches import map_batches
 from tallyworks.llm.columns import document_key, text_hash, whole_row, whole_text
 from tallyworks.llm.counters import count_cells
+from tallyworks.llm.crowds import crowd_links, crowd_members
 from tallyworks.llm.kernels import signatures
 from tallyworks.llm.kernels.texts import chunks
 from tallyworks.operators.components import component_labels, relabel
@@ -186,6 +188,17 @@ def _candidates(members: DataFrame, percent: int, leads_only: bool) -> DataFrame
     )
 
 
+def _texts_of(sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(node, text)`` for each of the sets."""
+    key = F.struct("doc_id", "text_hash").alias("key")
+    return (
+        texts.select(key, F.col("text").cast("binary"))
+        .join(_lookup(materialize(sets.select("node", key)), 4), "key")
+        .groupBy("node")
+        .agg(F.first("text").alias("text"))
+    )
+
+
 def _verified(
     pairs: DataFrame, texts: DataFrame, sets: DataFrame, size: int, percent: int
 ) -> DataFrame:
@@ -202,15 +215,8 @@ def _verified(
             links = pa.array(map(is_link, batch["a_text"], batch["b_text"]), pa.bool_())
             yield batch.select(["a", "b"]).filter(links)
 
-    key = F.struct("doc_id", "text_hash").alias("key")
     involved = pairs.select(F.explode(F.array("a_node", "b_node")).alias("node"))
-    keys = materialize(sets.join(involved.distinct(), "node").select("node", key))
-    fetched = (
-        texts.select(key, F.col("text").cast("binary"))
-        .join(_lookup(keys, 4), "key")
-        .groupBy("node")
-        .agg(F.first("text").alias("text"))
-    )
+    fetched = _texts_of(sets.join(involved.distinct(), "node"), texts)
     partners = _side(fetched, "b").join(pairs.select("b_node").distinct(), "b_node")
     return (
         pairs.join(_side(fetched, "a"), "a_node")
@@ -227,9 +233,10 @@ def _in_buckets_of(members: DataFrame, pairs: DataFrame) -> DataFrame:
     return members.join(_lookup(buckets), "bucket", "left_semi")
 
 
-def _merges(texts: DataFrame, sets: DataFrame, size: int, percent: int) -> Iterator[DataFrame]:
+def _merges(
+    texts: DataFrame, sets: DataFrame, members: DataFrame, size: int, percent: int
+) -> Iterator[DataFrame]:
     """Tables of ``(node, label)`` which, applied in turn, give all linked sets the same label."""
-    members = _bucket_members(sets, percent)
     pair, tried = ["a_node", "b_node"], []
     for attempt in count():
         members, limit = _open_members(members), _PARTNER_GROWTH**attempt
@@ -262,7 +269,8 @@ def _labelled(docs: DataFrame, size: int, percent: int, sketch_bits: int) -> Dat
         copies = _lookup(_copies(profiles.where("n > 0")))
         rows = profiles.selectExpr("doc_id", "text_hash", "n", "node AS label")
         distinct_sets = profiles.where("n > 0").join(copies, "node", "left_anti")
-        for merge in (copies, *_merges(texts, distinct_sets, size, percent)):
+        members = _bucket_members(distinct_sets, percent)
+        for merge in (copies, *_merges(texts, distinct_sets, members, size, percent)):
             rows = relabel(rows, "label", merge)
         rows = materialize(rows, result_path)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first")
@@ -303,24 +311,70 @@ def _all_links(
     return links, relabel(profiles.select("doc_id", "n", "node"), "node", copies)
 
 
+def _links_within(
+    grouped: DataFrame, texts: DataFrame, members: DataFrame, size: int, percent: int
+) -> DataFrame:
+    """Rows of ``(node, n_links)`` that add up to the ``n_rows`` of the sets linked with a set."""
+    grouped = grouped.select("label", "node", "n_rows", "typicality", "doc_id", "text_hash")
+    groups = grouped.groupBy("label").agg(
+        F.count("*").alias("n_sets"),
+        F.sum("n_rows").alias("group_size"),
+        F.max(F.struct("typicality", "node")).node.alias("pivot_node"),
+    )
+    linked = materialize(grouped.join(splittable(groups.where("n_sets > 1")), "label"))
+    couples = linked.where("n_sets = 2").selectExpr("node", "group_size - n_rows AS n_links")
+    larger = linked.where("n_sets > 2")
+    fetched = materialize(_texts_of(larger, texts).join(larger, "node"))
+    pivots = fetched.where("node = pivot_node").selectExpr("label", "text AS pivot")
+    with_pivot = fetched.join(splittable(pivots), "label")
+    crowds = materialize(crowd_members(with_pivot, size, percent))
+    counted = couples.union(crowd_links(crowds, percent))
+
+    # Sets far from their pivot, as in a drifting chain, find their partners through the buckets.
+    strays = materialize(larger.join(crowds, "node", "left_anti").selectExpr("node AS a_node"))
+    if strays.isEmpty():
+        return counted
+    roles = crowds.selectExpr("node", "true AS leads").union(strays.selectExpr("a_node", "false"))
+    nearby = _open_members(_in_buckets_of(members, strays)).drop("leads").join(roles, "node")
+    candidates = materialize(_candidates(nearby, percent, leads_only=False))
+    links = materialize(_verified(candidates, texts, larger, size, percent))
+    both_ways = links.toDF("node", "other").unionByName(links.toDF("other", "node"))
+    sizes = splittable(larger.selectExpr("node AS other", "n_rows"))
+    return counted.union(both_ways.join(sizes, "other").select("node", "n_rows"))
+
+
 def linked_groups(
     docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, sketch_bits: int = 22
 ) -> DataFrame:
     """The ``similar_groups``, and in ``n_links`` with how many other rows each row links.
 
-    Exact copies are counted without being paired. All pairs of near copies are verified, which
-    takes time in the square of their number.
+    The counts are exact. Copies, and near copies close to their group's most typical text, are
+    counted without being paired.
     """
     result_path = scratch_path(docs.sparkSession, "groups")
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_hash(), whole_text())
     with scratch_scope():
-        links, rows = _all_links(docs, shingle_words, min_percent, sketch_bits)
-        counted = link_counts(links, rows.withColumnRenamed("node", "set_id"))
-        merge = _lookup(materialize(component_labels(links)))
-        rows = materialize(relabel(counted, "set_id", merge), result_path)
-    groups = rows.groupBy("set_id").agg(
+        profiles = _profiles(texts, shingle_words, min_percent, sketch_bits)
+        copies = _lookup(_copies(profiles.where("n > 0")))
+        sets = profiles.where("n > 0").join(copies, "node", "left_anti")
+        members = _bucket_members(sets, min_percent)
+        rows = relabel(profiles.select("doc_id", "n", "node"), "node", copies)
+        rows = rows.withColumn("label", F.col("node"))
+        for merge in _merges(texts, sets, members, shingle_words, min_percent):
+            rows = relabel(rows, "label", merge)
+        rows = materialize(rows)
+        sizes = rows.groupBy("node", "label").agg(F.count("*").alias("n_rows"))
+        totals = (
+            _links_within(sets.join(sizes, "node"), texts, members, shingle_words, min_percent)
+            .union(sizes.selectExpr("node", "n_rows - 1"))
+            .groupBy("node")
+            .agg(F.sum("n_links").alias("n_links"))
+        )
+        rows = materialize(rows.join(splittable(totals), "node"), result_path)
+    groups = rows.groupBy("label").agg(
         F.min("doc_id").alias("component_id"), F.count("*").alias("group_size")
     )
-    return rows.join(splittable(groups), "set_id").selectExpr(
+    return rows.join(splittable(groups), "label").selectExpr(
         "doc_id", "n AS n_shingles", "component_id", "group_size", "n_links"
     )
 

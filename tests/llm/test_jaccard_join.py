@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tallyworks.llm import jaccard_join
+from tallyworks.llm import crowds, jaccard_join
 from tallyworks.llm.kernels import signatures
 from tallyworks.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.helpers import assert_rows
@@ -93,6 +93,26 @@ def test_each_row_gets_its_group_and_the_number_of_its_links(spark):
     assert_rows(jaccard_join.linked_groups(documents(spark, rows), 3, 90), expected)
 
 
+def test_links_in_a_crowd_are_counted_without_listing_its_pairs(spark, configure, monkeypatch):
+    rng, verify, compared = random.Random(13), jaccard_join._verified, Counter()
+
+    def counting(pairs, *rest):
+        compared["pairs"] += pairs.count()
+        return verify(pairs, *rest)
+
+    configure({BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    monkeypatch.setattr(crowds, "_MEMBERS_PER_TILE", 70)
+    original = prose(rng, 200)
+    rows = [(n, edited(rng, original, rng.randint(0, 3))) for n in range(300)]
+    rows += rows[:30]
+    sets = [shingles_of(text, 3) for _, text in rows]
+    n_links = [sum(10 * len(a & b) >= 9 * len(a | b) for b in sets) - 1 for a in sets]
+    expected = [(*group, n) for group, n in zip(by_all_pairs(rows, 3, 90), n_links)]
+    assert_rows(jaccard_join.linked_groups(documents(spark, rows), 3, 90), expected)
+    assert compared["pairs"] < 2 * len(rows)
+
+
 def test_no_link_between_different_sets_is_lost(spark):
     rows = [(n, text) for n, text in tangled_rows() if n is not None and words_of(text)]
     names = {shingles_of(text, 3): n for n, text in sorted(rows, reverse=True)}
