@@ -1,13 +1,43 @@
 """Sets of items that many users like together."""
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.kernels.itemsets import count_sets, item_bitmaps
+from tallyworks.functions.numbers import hash_bucket
 from tallyworks.operators.joins import broadcast_if_small
 from tallyworks.operators.ratings.selection import PAIR, current_ratings
 from tallyworks.storage.scratch import materialize
 
+_USERS_PER_BLOCK = 16_384
+_SETS_PER_BATCH = 20_000
+
+
+def _larger_sets(sets: DataFrame) -> DataFrame:
+    """The unions of any two sorted sets that differ only in their last item."""
+    ends = sets.selectExpr("slice(items, 1, size(items) - 1)", "element_at(items, -1)")
+    siblings = ends.toDF("stem", "a").join(ends.toDF("stem", "b"), "stem").where("a < b")
+    return siblings.select(F.concat("stem", F.array("a", "b")).alias("items"))
+
+
+def _frequent_sets(singles: DataFrame, blocks: DataFrame, needed: int) -> DataFrame:
+    """``(items, freq)``, size after size. Every block of users counts every batch of candidates."""
+    levels, n_tasks = [singles], singles.sparkSession.sparkContext.defaultParallelism
+    while n_candidates := (candidates := _larger_sets(levels[-1])).count():
+        n_batches = -(-n_candidates // _SETS_PER_BATCH)
+        batches = candidates.groupBy(hash_bucket(n_batches, "items").alias("batch")).agg(
+            F.collect_list("items").alias("candidates")
+        )
+        work = blocks.hint("shuffle_replicate_nl").crossJoin(
+            batches.repartition(min(n_batches, n_tasks), "batch")
+        )
+        counts = work.mapInArrow(count_sets, singles.schema.toNullable())
+        totals = counts.groupBy("items").agg(F.sum("freq").alias("freq"))
+        levels.append(materialize(totals.where(F.col("freq") >= needed)))
+    return reduce(DataFrame.union, levels)
+
 
 def association_rules(
     ratings: DataFrame, min_rating: float = 4.0, min_users: int = 10, min_percent: int = 1
@@ -16,24 +46,25 @@ def association_rules(
 
     A user likes an item whose current rating is ``min_rating`` or more. There is a rule for each
     item of each set, of any size, that ``min_users`` and ``min_percent`` of those who like anything
-    all like. A user's basket holds only frequent items, of which there are at most 100 times the
-    mean number of likes over ``min_percent``.
+    all like. Sets are counted in blocks of users, which hold a bitmap for each frequent item. Of
+    these there are at most 100 times the mean number of likes over ``min_percent``.
     """
     likes = materialize(current_ratings(ratings).where(F.col("rating") >= min_rating).select(PAIR))
     n_likers = likes.agg(F.count_distinct("user_id")).first()[0]
     needed = max(min_users, -(-n_likers * min_percent // 100), 1)
     by_item = likes.groupBy("item_id").agg(F.count("*").alias("n_item"))
-    frequent = broadcast_if_small(materialize(by_item.where(F.col("n_item") >= needed)))
-    baskets = materialize(
-        likes.join(frequent, "item_id").groupBy("user_id").agg(
-            F.collect_list("item_id").alias("items")
-        )
-    )
-    # Spark rounds the share up to a count; half a user less keeps that safe from rounding errors.
-    miner = FPGrowth(minSupport=(needed - 0.5) / max(baskets.count(), needed))
-    sets = materialize(
-        miner.fit(baskets).freqItemsets.select(F.sort_array("items").alias("items"), "freq")
+    counted = materialize(by_item.where(F.col("n_item") >= needed))
+    frequent = broadcast_if_small(counted)
+    block = hash_bucket(n_likers // _USERS_PER_BLOCK + 1, "user_id")
+    item_type = likes.schema["item_id"].dataType.simpleString()
+    blocks = materialize(
+        likes.join(frequent, "item_id")
+        .select(*PAIR, block.alias("block"))
+        .groupBy("block")
+        .applyInArrow(item_bitmaps, f"item_ids array<{item_type}>, bitmaps binary")
     )
+    singles = counted.select(F.array("item_id").alias("items"), F.col("n_item").alias("freq"))
+    sets = _frequent_sets(singles, blocks, needed)
     confidence = F.col("n_users") / F.col("n_given")
     return (
         sets.select("items", F.col("freq").alias("n_users"), F.explode("items").alias("item_id"))
