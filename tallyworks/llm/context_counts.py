@@ -15,13 +15,20 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import map_batches
 from tallyworks.llm.kernels import context_mixing, pieces
-from tallyworks.llm.kernels.texts import chunks, text_sizes
+from tallyworks.llm.kernels.texts import chunks, slices_of_about, text_sizes
 from tallyworks.storage.scratch import materialize
 
 _BUNDLE_BYTES = 16 << 20
+_DESCRIBED_BYTES = 4 << 20
 _TEXT_BYTES_PER_SLOT = 4
 
 
+def _release_freed_memory() -> None:
+    """Arrow and numpy each keep what they have freed, and neither can use the other's."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for chunk in chunks(batches, _BUNDLE_BYTES):
@@ -33,7 +40,7 @@ def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _unbundled(rows: pa.Scalar) -> pa.RecordBatch:
-    return pa.ipc.open_stream(rows.as_py()).read_next_batch()
+    return pa.ipc.open_stream(rows.as_buffer()).read_next_batch()
 
 
 def _answer(parts: pa.Table) -> pa.Table:
@@ -72,14 +79,22 @@ def map_code_lengths(
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for bundle, rows in zip(batch["bundle"], map(_unbundled, batch["rows"])):
+                _release_freed_memory()
                 question = _question(rows, codes, n_shards)
+                _release_freed_memory()
                 yield question.add_column(0, "bundle", pa.repeat(bundle, len(question)))
 
     def code(bundle: pa.Table, answers: pa.Table) -> pa.Table:
         rows = _unbundled(bundle["rows"][0])
         logits, _ = pieces.joined(answers.sort_by("shard")["logits"], np.int32)
+        _release_freed_memory()
         # The cells are found again, as sending them back would triple the size of the answers.
-        return describe(rows, context_mixing.own_code_lengths(rows["text"], codes, logits))
+        nats = context_mixing.own_code_lengths(rows["text"], codes, logits)
+        _release_freed_memory()
+        runs = slices_of_about(text_sizes(rows["text"]), _DESCRIBED_BYTES)
+        described = pa.concat_tables(describe(rows[run], nats[run]) for run in runs)
+        _release_freed_memory()
+        return described
 
     asked = f"bundle bigint, shard bigint, gaps {pieces.SQUEEZED}, counts {pieces.SQUEEZED}"
     parts = map_batches(bundles, ask, asked)

@@ -11,8 +11,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 
+from tallyworks.llm.kernels.numbering import Numbering
 from tallyworks.llm.kernels.texts import SPACE, slices_of_about, text_bytes, text_sizes
 
 SLOT_CELLS = 16
@@ -72,29 +72,39 @@ def _word_shifts(histories: np.ndarray) -> np.ndarray:
     return shifts
 
 
+def _runs(length: int, keys_each: int = 1) -> list[slice]:
+    size = _KEYS_AT_ONCE // keys_each
+    return [slice(at, min(at + size, length)) for at in range(0, length, size)]
+
+
 def _events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each byte's and end's event, and for each event one history that leads to it and its byte."""
     data, offsets = text_bytes(texts, _LOWER_CASE)
-    padded = np.insert(data, np.repeat(offsets, _HISTORY), END)
-    symbols = padded[_HISTORY:]
-    histories = np.ndarray(len(symbols), "<u8", padded, strides=(1,))
-    by_place = np.ndarray((_HISTORY, len(symbols)), np.uint8, padded, strides=(1, 1))
-    runs = [slice(at, at + _KEYS_AT_ONCE) for at in range(0, len(symbols), _KEYS_AT_ONCE)]
-    # The keys are a task's largest array, so what earlier texts have freed is given back first.
-    pool = pa.system_memory_pool()
-    pool.release_unused()
-    keys = np.empty(len(symbols), np.uint64)
-    for run in runs:
-        shifts = np.minimum(_word_shifts(by_place[:, run]), 8 * (_HISTORY - max(ORDERS)))
-        keys[run] = (histories[run] >> shifts) * _MULTIPLIER ^ symbols[run]
-    # The padding after a text repeats the event of its end, so that it adds none.
+    data = np.insert(data, np.repeat(offsets, _HISTORY), END)
+    symbols = data[_HISTORY:]
+    histories = np.ndarray(len(symbols), "<u8", data, strides=(1,))
+    by_place = np.ndarray((_HISTORY, len(symbols)), np.uint8, data, strides=(1, 1))
     ends = offsets[1:] + _HISTORY * np.arange(len(texts))
-    keys[ends[:, None] + np.arange(1, _HISTORY)] = keys[ends, None]
-    encoded = pc.dictionary_encode(pa.array(keys), memory_pool=pool)
-    events, examples = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.intp)
-    for run in runs:
-        examples[events[run]] = np.arange(*run.indices(len(events)))
-    examples[events[ends]] = ends
+    padding = (ends[:, None] + np.arange(1, _HISTORY)).ravel()
+
+    def hashed(run: slice) -> np.ndarray:
+        shifts = np.minimum(_word_shifts(by_place[:, run]), 8 * (_HISTORY - max(ORDERS)))
+        return ((histories[run] >> shifts) * _MULTIPLIER ^ symbols[run]).view(np.intp)
+
+    numbering, events = Numbering(len(symbols) // 8), np.empty(len(symbols), np.int32)
+    examples = [np.empty(0, np.uint32)]
+    for run in _runs(len(symbols)):
+        keys, (first, last) = hashed(run), padding.searchsorted([run.start, run.stop])
+        # The padding after a text repeats the very first event, so that it adds none.
+        keys[padding[first:last] - run.start] = hashed(slice(1))
+        n_known = len(numbering)
+        events[run] = numbering.numbers(keys)
+        new = np.flatnonzero(events[run] >= n_known) + run.start
+        examples.append(np.empty(len(numbering) - n_known, np.uint32))
+        examples[-1][events[new] - n_known] = new
+    del numbering
+    examples = np.concatenate(examples)
+    examples[events[:1]] = 0
     return events, histories[examples], symbols[examples]
 
 
@@ -107,42 +117,74 @@ class Spelling:
 
     def __init__(self, texts: pa.Array, codes: np.ndarray, slot_bits: int = SLOT_BITS):
         self.sizes = text_sizes(texts).astype(np.intp)
+        self.by_size = np.argsort(self.sizes, kind="stable")
         self._starts = np.cumsum(self.sizes + _HISTORY) - self.sizes - _HISTORY
-        self._events, history, symbols = _events(texts)
+        self._events, self._histories, symbols = _events(texts)
         self._n_nibbles = np.count_nonzero(codes, axis=1).astype(np.uint8).take(symbols)
         self._row_ends = np.cumsum(self._n_nibbles, dtype=np.uint32)
-        spellings = codes.take(symbols, axis=0).ravel()
-        prefixes = spellings.compress(spellings > 0)
+        self._symbols, self._codes, self._slot_bits = symbols, codes, slot_bits
+
+    def _cells_of(self, events: slice) -> np.ndarray:
+        history, n_nibbles = self._histories[events], self._n_nibbles[events]
+        spellings = self._codes.take(self._symbols[events], axis=0).ravel()
         shifts = [np.uint8(8 * (_HISTORY - order)) for order in ORDERS]
         shifts.append(_word_shifts(history.view(np.uint8).reshape(-1, _HISTORY).T.copy()))
-        self.cells = np.empty((len(prefixes), N_CONTEXTS), np.intp, order="F")
+        slots = np.empty((len(history), N_CONTEXTS), np.intp)
         for number, shift in enumerate(shifts):
             hashed = (history >> shift ^ np.uint64(number << 60)) * _MULTIPLIER
-            slots = (hashed >> np.uint64(64 - slot_bits)).view(np.intp)
-            self.cells[:, number] = np.repeat(slots * SLOT_CELLS, self._n_nibbles) ^ prefixes
+            slots[:, number] = (hashed >> np.uint64(64 - self._slot_bits)).view(np.intp)
+        cells = np.repeat(slots * SLOT_CELLS, n_nibbles, axis=0)
+        cells ^= spellings.compress(spellings > 0)[:, None]
+        return cells
+
+    @property
+    def cells(self) -> np.ndarray:
+        """The whole table, made anew. For many texts, ``numbered_cells`` takes far less memory."""
+        return self._cells_of(slice(None))
+
+    def numbered_cells(self) -> tuple[np.ndarray, np.ndarray]:
+        """The different cells in order, and the place of each of the ``cells`` among them."""
+        numbering, at = Numbering(2 * len(self._symbols)), 0
+        places = np.empty(int(self._n_nibbles.sum()) * N_CONTEXTS, np.int32)
+        for run in _runs(len(self._symbols), N_CONTEXTS):
+            cells = self._cells_of(run).ravel()
+            places[at : at + len(cells)] = numbering.numbers(cells)
+            at += len(cells)
+        ordered, ranks = np.sort(numbering.keys), np.empty(len(numbering), np.int32)
+        for run in _runs(len(ordered)):
+            ranks[numbering.numbers(ordered[run])] = np.arange(run.start, run.stop, dtype=np.int32)
+        for run in _runs(len(places)):
+            places[run] = ranks.take(places[run])
+        return ordered, places.reshape(-1, N_CONTEXTS)
 
     def occurrences(self, is_counted: np.ndarray) -> np.ndarray:
         """How often each row of ``cells`` occurs in the chosen texts."""
         lengths = np.where(is_counted, self.sizes + 1, 0)
         stretches = np.column_stack([lengths, self.sizes + _HISTORY - lengths]).ravel()
-        chosen = self._events[np.repeat(np.tile([True, False], len(lengths)), stretches)]
+        is_chosen = np.repeat(np.tile([True, False], len(lengths)), stretches)
         counts = np.zeros(len(self._n_nibbles), np.uint32)
-        np.add.at(counts, chosen, np.uint32(1))
+        for run in _runs(len(is_chosen)):
+            np.add.at(counts, self._events[run][is_chosen[run]], np.uint32(1))
         return np.repeat(counts, self._n_nibbles)
 
-    def blocks(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """Block after block: some texts, each nibble's text among them and its row of ``cells``."""
-        for rows in slices_of_about(self.sizes + FIRST_BLOCK, _BYTES_AT_ONCE):
-            starts, lengths, done = self._starts[rows], self.sizes[rows] + 1, 0
+    def blocks(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray, bool]]:
+        """Some texts, each nibble's text among them, its row of ``cells``, and whether all end.
+
+        The texts are a slice of ``by_size``, as texts of like size share nearly all their blocks.
+        """
+        for rows in slices_of_about(self.sizes[self.by_size] + FIRST_BLOCK, _BYTES_AT_ONCE):
+            texts = self.by_size[rows]
+            starts, lengths, done = self._starts[texts], self.sizes[texts] + 1, 0
             while done < lengths.max():
                 size = min(max(done, FIRST_BLOCK), LARGEST_BLOCK)
                 taken = np.clip(lengths - done, 0, size)
                 at, text_ends = _runs_up_to(starts + done + taken, taken)
-                events = self._events.take(at).astype(np.intp)
-                found, ends = _runs_up_to(self._row_ends.take(events), self._n_nibbles.take(events))
+                events = self._events.take(at, mode="wrap").astype(np.intp)
+                stops = self._row_ends.take(events, mode="wrap")
+                found, ends = _runs_up_to(stops, self._n_nibbles.take(events, mode="wrap"))
                 n_nibbles = np.diff(np.append(0, ends).take(text_ends), prepend=0)
-                yield rows, np.repeat(np.arange(len(taken)), n_nibbles), found
-                done += size
+                owners, done = np.repeat(np.arange(len(taken)), n_nibbles), done + size
+                yield rows, owners, found, done >= lengths.max()
 
 
 def _runs_up_to(stops: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -153,21 +195,12 @@ def _runs_up_to(stops: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.
 
 def cell_blocks(
     texts: pa.Array, codes: np.ndarray, slot_bits: int = SLOT_BITS
-) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Some texts, each nibble's text among them, and its cell in every context, in order."""
     spelling = Spelling(texts, codes, slot_bits)
-    return ((rows, owners, spelling.cells[found].T) for rows, owners, found in spelling.blocks())
-
-
-def _numbered(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different cells in order, and the place of each cell among them."""
-    places, found = np.empty(cells.shape, np.uint32), []
-    for context in range(N_CONTEXTS):
-        numbers, own = pd.factorize(cells[:, context], size_hint=1 << 16)
-        places[:, context] = numbers + sum(map(len, found))
-        found.append(own)
-    ordered, ranks = np.unique(np.concatenate(found), return_inverse=True)
-    return ordered, ranks.astype(np.uint32)[places]
+    cells = spelling.cells
+    for rows, owners, found, _ in spelling.blocks():
+        yield spelling.by_size[rows], owners, cells[found].T
 
 
 def cell_counts(
@@ -176,9 +209,10 @@ def cell_counts(
     """The different cells of all texts in order, and how often each occurs in the learnt ones."""
     spelling = Spelling(texts, codes)
     occurrences = spelling.occurrences(is_learnt.to_numpy(zero_copy_only=False))
-    cells, places = _numbered(spelling.cells)
+    cells, places = spelling.numbered_cells()
     counts = np.zeros(len(cells), np.uint32)
-    np.add.at(counts, places.ravel(), np.repeat(occurrences, N_CONTEXTS))
+    for in_context in places.T:
+        np.add.at(counts, in_context, occurrences)
     return cells, counts
 
 
@@ -231,8 +265,9 @@ def _code_block(
     owners: np.ndarray,
     mixer: np.ndarray,
     refiner: np.ndarray,
+    is_last: bool,
 ) -> np.ndarray:
-    """The nats of each nibble of a block, after which the mixer and the refiner learn from it."""
+    """The nats of each nibble of a block. The mixer and the refiner learn from all but the last."""
     gates = owners * N_GATES + trust
     inputs = scaled.T.astype(np.float32, order="C").reshape(N_CONTEXTS, len(_BITS), -1)
     mixed = np.einsum("cbn,cn->bn", inputs, (mixer / LOGIT_SCALE).take(gates, axis=1, mode="wrap"))
@@ -246,14 +281,17 @@ def _code_block(
     logits *= sides
     odds = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
     errors = np.reciprocal(odds + 1)
+    odds *= errors
+    nats = -np.log(odds.prod(axis=0))
+    if is_last:
+        return nats
 
     n_gated = np.bincount(gates, minlength=mixer.shape[1])
     for weights, gradients in zip(mixer, np.einsum("cbn,bn->cn", inputs, errors)):
         _learn(weights, gates, gradients, MIXER_RATE / LOGIT_SCALE / (n_gated + DAMPING))
     n_nibbles = np.repeat(n_gated.reshape(-1, N_GATES).sum(axis=1), N_LEVELS)
     _learn(refiner, levels, errors * sides, REFINER_RATE / (n_nibbles + DAMPING))
-    odds *= errors
-    return -np.log(odds.prod(axis=0))
+    return nats
 
 
 def _coded(spelling: Spelling, logits: np.ndarray) -> np.ndarray:
@@ -262,18 +300,21 @@ def _coded(spelling: Spelling, logits: np.ndarray) -> np.ndarray:
     The set of trusted contexts gates which weights mix the logits, and a map from the level of the
     mixed logit to a correction refines it. Both start afresh for each text, and take a gradient
     step after each block, so a bit's probability depends only on what precedes it in its own text.
+
+    The ``logits`` are overwritten, which saves a copy of them.
     """
     packed, n_texts = logits.reshape(-1, N_CONTEXTS), len(spelling.sizes)
     trust = sum((packed[:, i] & 1).astype(np.uint8) << i for i in range(N_CONTEXTS))
-    inputs = (packed & ~1).view(np.int8)
+    inputs = np.bitwise_and(packed, ~1, out=packed).view(np.int8)
     weights = np.tile(first_weights(), n_texts)
     corrections = np.zeros(n_texts * N_LEVELS, np.float32)
     nats = np.zeros(n_texts)
-    for rows, owners, found in spelling.blocks():
+    for rows, owners, found, is_last in spelling.blocks():
         mixer = weights[:, rows.start * N_GATES : rows.stop * N_GATES]
         refiner = corrections[rows.start * N_LEVELS : rows.stop * N_LEVELS]
-        costs = _code_block(inputs.take(found, axis=0), trust.take(found), owners, mixer, refiner)
-        nats[rows] += np.bincount(owners, costs, rows.stop - rows.start)
+        scaled, trusted = (each.take(found, axis=0, mode="wrap") for each in (inputs, trust))
+        costs = _code_block(scaled, trusted, owners, mixer, refiner, is_last)
+        nats[spelling.by_size[rows]] += np.bincount(owners, costs, rows.stop - rows.start)
     return nats
 
 
@@ -294,4 +335,4 @@ def code_lengths(
 def own_code_lengths(texts: pa.Array, codes: np.ndarray, logits: np.ndarray) -> np.ndarray:
     """The ``code_lengths``, given the predictors of the cells that ``cell_counts`` lists."""
     spelling = Spelling(texts, codes)
-    return _coded(spelling, logits[_numbered(spelling.cells)[1]])
+    return _coded(spelling, logits[spelling.numbered_cells()[1]])

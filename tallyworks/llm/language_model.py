@@ -50,8 +50,10 @@ def _byte_counts(frequent: pa.Table) -> np.ndarray:
 def _frequent_word_scores(texts: pa.Array, frequent: pa.Table) -> dict[str, np.ndarray | pa.Array]:
     """Per text, the word model's sums over frequent words, and the other words as a list."""
     words = find_words(texts, BETWEEN_SPACES)
-    found = frequent["n"].take(pc.index_in(words.vocabulary, frequent["word"]))
-    counts = found.fill_null(0).to_numpy()
+    # The texts' own words are the ones to hash, as they are far fewer than the frequent ones.
+    places = pc.index_in(frequent["word"], words.vocabulary)
+    counts = np.zeros(len(words.vocabulary), np.int64)
+    counts[places.drop_null().to_numpy()] = frequent["n"].filter(places.is_valid()).to_numpy()
     rare = np.flatnonzero((counts == 0)[words.codes])
     rare_bounds = np.searchsorted(rare, words.bounds).astype(np.int32)
     log_counts = np.bincount(words.owners(), np.log10(counts + 1)[words.codes], len(texts))

@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm import context_counts
 from tallyworks.llm.counters import count_cells
 from tallyworks.llm.kernels import context_mixing as mixing
+from tallyworks.llm.kernels.numbering import Numbering
 from tallyworks.llm.language_model import score_texts
 from tests.helpers import assert_rows
 from tests.llm.corpora import documents, folded, odd_rows, prose, words_of
@@ -91,6 +93,59 @@ def test_cells_reach_their_shards_whole_in_under_ten_bytes_each():
     assert b"".join(answers.to_pylist()) == mixing.cell_predictors(cells, 3 * counts).tobytes() * 3
 
 
+@pytest.mark.parametrize("expected", [0, 100_000])
+def test_each_different_key_keeps_a_number_of_its_own(expected):
+    rng = np.random.default_rng(1)
+    pool = np.hstack([np.arange(-50, 50), np.arange(-8, 8) << 60, rng.integers(0, 2**63, 9000)])
+    parts = [np.zeros(3, np.int64), *(rng.choice(pool, n) for n in (0, 1, 70, 900, 4000, 30_000))]
+    numbering, keys = Numbering(expected), np.concatenate(parts)
+    numbers = np.concatenate([numbering.numbers(part) for part in parts])
+    assert np.array_equal(numbering.keys[numbers], keys)
+    assert np.array_equal(np.sort(numbering.keys), np.unique(keys))
+
+
+def test_a_bundle_is_counted_and_coded_in_under_eight_times_its_size():
+    text = prose(random.Random(4), 300)
+    texts = pa.array([text] * ((12 << 20) // len(text)))
+    tracemalloc.start()
+    try:
+        cells, counts = mixing.cell_counts(texts, pa.repeat(True, len(texts)), CODES)
+        mixing.own_code_lengths(texts, CODES, mixing.cell_predictors(cells, counts))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * texts.nbytes
+
+
+@pytest.mark.parametrize("keys_at_once", [4, 13, 200])
+def test_no_count_or_code_length_depends_on_where_the_keys_are_cut(monkeypatch, keys_at_once):
+    texts = pa.array(["", prose(random.Random(2), 100), "", "", "Z🌊\x00", "ab " * 50, "a"])
+
+    def results() -> list[list]:
+        cells, counts = mixing.cell_counts(texts, pa.array(np.arange(7) != 4), CODES)
+        nats = mixing.own_code_lengths(texts, CODES, mixing.cell_predictors(cells, counts))
+        return [cells.tolist(), counts.tolist(), nats.tolist()]
+
+    uncut = results()
+    monkeypatch.setattr(mixing, "_KEYS_AT_ONCE", keys_at_once)
+    assert results() == uncut
+
+
+def test_a_bundle_is_described_in_parts_that_keep_each_row_with_its_code_length(spark):
+    def describe(rows: pa.RecordBatch, nats: np.ndarray) -> pa.Table:
+        return pa.table({"id": rows["id"], "nats": nats, "n_rows": [len(rows)] * len(rows)})
+
+    columns = {"text": F.repeat(F.lit("ab "), 1000 + F.col("id") % 7), "held_out": F.lit(True)}
+    texts = spark.range(3000, numPartitions=1).withColumns(columns)
+    schema = "id bigint, nats double, n_rows bigint"
+    rows = context_counts.map_code_lengths(texts, CODES, 20, describe, schema).collect()
+    ids, nats, n_rows = zip(*sorted(rows))
+    assert ids == tuple(range(3000)) and max(n_rows) < 1500
+    # Nothing is learnt, so each nibble costs four bits. "ab " has five, and the end three.
+    n_nibbles = [5 * (1000 + n % 7) + 3 for n in ids]
+    assert nats == pytest.approx([n * math.log(16) for n in n_nibbles], rel=1e-5)
+
+
 def test_counts_of_all_tasks_are_added_up(spark):
     texts = spark.range(3000, numPartitions=5).select(F.lit("x").alias("text"))
     counts = count_cells(texts, lambda batch: [np.tile([7, 7, 299_999], len(batch))], 300_000)
